@@ -30,7 +30,9 @@ def mentions(records: DataFrame) -> DataFrame:
     """One row per company id that a record names, as registrant or as manufacturer."""
 
     def mention(columns: tuple[str, ...]) -> Column:
-        details = (F.col(column).alias(name) for column, name in zip(columns, _MENTION, strict=True))
+        details = (
+            F.col(column).alias(name) for column, name in zip(columns, _MENTION, strict=True)
+        )
         return F.struct(*details, F.lit(columns == _AS_REGISTRANT).alias("is_registrant"))
 
     both = F.array(mention(_AS_REGISTRANT), mention(_AS_MANUFACTURER))

@@ -52,7 +52,7 @@ def successive_listings(archive: DataFrame, runs: DataFrame, layout: RecordLayou
     fingerprint of the key's last item in that run, and is null if the run lacks the key.
     """
     archived = checkpointed(runs.join(archive.select("run_id").distinct(), "run_id", "left_semi"))
-    neighbours = Sequences.of(archived.rows, ["job_name"], ["run_id"]).measure(
+    neighbours = Sequences.of(archived, ["job_name"], ["run_id"]).measure(
         run_before=previous(F.col("run_id")),
         end_before=previous(F.col("ended_at")),
         run_after=following(F.col("run_id")),
@@ -73,7 +73,9 @@ def successive_listings(archive: DataFrame, runs: DataFrame, layout: RecordLayou
     )
     raw = layout.only(*(field.column for field in layout.raw_fields))
     listing = F.struct(
-        "record_id", F.col(layout.version).alias("version"), fingerprint(raw.columns).alias("content")
+        "record_id",
+        F.col(layout.version).alias("version"),
+        fingerprint(raw.columns).alias("content"),
     )
     items = (
         flatten(archive, raw, ["record_id", "run_id"])
@@ -177,7 +179,9 @@ def reconcile(fetches: DataFrame, main: DataFrame, layout: RecordLayout) -> Data
         return rows.select(layout.key, version, fingerprint(layout.columns).alias(side), *keep)
 
     order = ["fetch_id", "pos"]
-    fetched = cast_types(flatten(unwrap_items(fetches, layout, ["fetch_id"]), layout, order), layout)
+    fetched = cast_types(
+        flatten(unwrap_items(fetches, layout, ["fetch_id"]), layout, order), layout
+    )
     keyed = summarised(fetched.where(F.isnotnull(layout.key)), "source", *order)
     state = first_name_where(
         {

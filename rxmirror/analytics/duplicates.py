@@ -1,7 +1,5 @@
 """Registrations and brand names that are almost the same."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from rxmirror.operators.similarity import (
     tile_count,
     tile_of,
 )
-from rxmirror.scratch import Saved, checkpointed, written
+from rxmirror.scratch import Saved, checkpointed
 from rxmirror.session import spread_factor
 
 _SHINGLE_WIDTH = 3
@@ -48,7 +46,9 @@ def _descriptions(registry: DataFrame) -> DataFrame:
         return F.regexp_replace(F.lower(column), r"[ \t\r\n;]+", "")
 
     texts = registry.select(KEY, squeezed(DRUG_NAME), squeezed(INGREDIENTS)).toDF(KEY, *_TEXTS)
-    return texts.where((F.length("name") >= _SHINGLE_WIDTH) & (F.length("ingredients") >= _SHINGLE_WIDTH))
+    return texts.where(
+        (F.length("name") >= _SHINGLE_WIDTH) & (F.length("ingredients") >= _SHINGLE_WIDTH)
+    )
 
 
 def _profiles(descriptions: DataFrame) -> Saved:
@@ -73,18 +73,25 @@ def _similar_profiles(profiles: Saved, threshold: float, recall: float) -> DataF
     tasks = int(profiles.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = _hashes_per_band(profiles.count)
     bands = bands_needed(threshold, sum(hashes.values()), recall)
-    signed = written(
-        profiles.rows.repartition(tasks, "id")
-        .select("id", *(shingles(F.col(text), _SHINGLE_WIDTH).alias(text) for text in _TEXTS))
-        .withColumn("buckets", minhash_buckets(hashes, bands))
+    sets = profiles.rows.repartition(tasks, "id").select(
+        "id", *(shingles(F.col(text), _SHINGLE_WIDTH).alias(text) for text in _TEXTS)
     )
-    pairs = bucket_mates(signed.rows)
+    signed = checkpointed(sets.select("id", minhash_buckets(hashes, bands).alias("buckets")))
+    pairs = checkpointed(bucket_mates(signed.rows)).rows
     for side, other in ("ab", "ba"):
-        sets = signed.rows.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", *_TEXTS)))
-        pairs = lookup(pairs, replace(signed, rows=sets), [f"id_{side}"], spread_by=f"id_{other}")
-    similarities = (jaccard(f"{text}_a", f"{text}_b") for text in _TEXTS)
-    scored = pairs.select("id_a", "id_b", *similarities).toDF("id_a", "id_b", *_SIMILARITIES)
-    return scored.where((F.col("name_similarity") >= threshold) & (F.col("ingredient_similarity") >= threshold))
+        texts = profiles.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", *_TEXTS)))
+        pairs = lookup(pairs, texts, [f"id_{side}"], spread_by=f"id_{other}")
+    similarities = (
+        jaccard(*(shingles(F.col(f"{text}_{side}"), _SHINGLE_WIDTH) for side in "ab"))
+        for text in _TEXTS
+    )
+    # The one-row generator keeps the filter below from computing every similarity a second time.
+    scored = pairs.select(
+        "id_a", "id_b", F.inline(F.array(F.struct(*similarities))).alias(*_SIMILARITIES)
+    )
+    return scored.where(
+        (F.col("name_similarity") >= threshold) & (F.col("ingredient_similarity") >= threshold)
+    )
 
 
 def near_duplicate_pairs(
@@ -104,16 +111,20 @@ def near_duplicate_pairs(
 
     tiles = tile_count(F.col("members"))
     for side, other in ("ab", "ba"):
-        sizes = replace(profiles, rows=profiles.rows.select("id", tiles).toDF(f"id_{side}", "tiles"))
+        sizes = profiles.select(F.col("id").alias(f"id_{side}"), tiles.alias("tiles"))
         pairs = (
             lookup(pairs, sizes, [f"id_{side}"], spread_by=f"id_{other}")
             .withColumn(f"tile_{side}", each_tile("tiles"))
             .drop("tiles")
         )
     members = checkpointed(
-        lookup(descriptions, profiles, _TEXTS, spread_by=KEY).select("id", tile_of(KEY, tiles).alias("tile"), KEY)
+        lookup(descriptions, profiles, _TEXTS, spread_by=KEY).select(
+            "id", tile_of(KEY, tiles).alias("tile"), KEY
+        )
+    )
+    pairs = pairs.repartition(
+        spread_factor(registry.sparkSession), "id_a", "id_b", "tile_a", "tile_b"
     )
-    pairs = pairs.repartition(spread_factor(registry.sparkSession), "id_a", "id_b", "tile_a", "tile_b")
     for side in "ab":
         cell = [f"id_{side}", f"tile_{side}"]
         pairs = pairs.join(members.join_side.toDF(*cell, f"key_{side}"), cell)
@@ -125,7 +136,9 @@ def near_duplicate_pairs(
     )
 
 
-def duplicate_groups(registry: DataFrame, threshold: float = 0.6, recall: float = 0.99) -> DataFrame:
+def duplicate_groups(
+    registry: DataFrame, threshold: float = 0.6, recall: float = 0.99
+) -> DataFrame:
     """The registrations that chains of near duplicates join, as groups rather than pairs.
 
     One row per member: its ``group_number``, the group's lowest number, and the ``group_size``.

@@ -27,30 +27,36 @@ def known_versions(main: DataFrame, staged: DataFrame, layout: RecordLayout) ->
 def _timelines(versions: DataFrame, keys: list[str], version: str) -> Sequences:
     """Each key's versions in time order, with one row per time: the last to arrive."""
     distinct = best_per_key(versions, [*keys, version], ["arrival_id"]).drop("arrival_id")
-    return Sequences.of(distinct, keys, [version], sample_from=versions)
+    return Sequences.of(checkpointed(distinct), keys, [version])
 
 
 def version_history(versions: DataFrame, layout: RecordLayout) -> DataFrame:
     """Each key's real changes, with ``version_no``, ``valid_to`` and ``is_current``.
 
-    A version that only moves the time and repeats the content before it is left out.
+    A version that only moves the time and repeats the content before it is left out. The
+    timelines are worked out on fingerprints, so the wide rows are shuffled only once.
     """
-    content = F.struct(*layout.content_columns)
-    changes = (
-        _timelines(versions, [layout.key], layout.version)
+    identity, content = [layout.key, layout.version], F.col("content")
+    narrow = versions.select(
+        *identity, "arrival_id", fingerprint(layout.content_columns).alias("content")
+    )
+    periods = (
+        _timelines(narrow, [layout.key], layout.version)
         .measure(content_before=previous(content))
         .where(~content.eqNullSafe(F.col("content_before")))
         .measure(earlier=rows_before(), valid_to=following(F.col(layout.version)))
+        .rows.select(*identity, (F.col("earlier") + 1).alias("version_no"), "valid_to")
     )
-    return changes.rows.select(
-        *layout.columns,
-        (F.col("earlier") + 1).alias("version_no"),
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
+    return (
+        best_per_key(versions, identity, ["arrival_id"])
+        .join(periods.hint("merge"), identity)
+        .select(*layout.columns, "version_no", "valid_to", F.isnull("valid_to").alias("is_current"))
     )
 
 
-def state_as_of(versions: DataFrame, layout: RecordLayout, moments: Sequence[datetime]) -> DataFrame:
+def state_as_of(
+    versions: DataFrame, layout: RecordLayout, moments: Sequence[datetime]
+) -> DataFrame:
     """For each of ``moments`` (``as_of``), every key's latest version at or before it.
 
     The moments cut time into periods. Only a key's best version of each period is kept, and it
@@ -101,7 +107,10 @@ def version_conflicts(staged: DataFrame, layout: RecordLayout) -> DataFrame:
     dated = staged.where(F.isnotnull(layout.version))
     variants = checkpointed(
         dated.groupBy(*group, fingerprint(layout.content_columns).alias("content"))
-        .agg(F.count_distinct("arrival_id").alias("deliveries"), F.max("arrival_id").alias("arrival_id"))
+        .agg(
+            F.count_distinct("arrival_id").alias("deliveries"),
+            F.max("arrival_id").alias("arrival_id"),
+        )
         .drop("content")
     ).rows
     conflicts = variants.groupBy(group).count().where(F.col("count") > 1).drop("count")
@@ -132,7 +141,7 @@ def arrival_order(staged: DataFrame, layout: RecordLayout) -> DataFrame:
     date = F.col("staged_at").cast("date").alias("staged_date")
     arrivals = staged.select(layout.key, "arrival_id", layout.version, date).distinct()
     version, mark = F.col(layout.version), F.col("mark")
-    in_order = Sequences.of(arrivals, [layout.key], ["arrival_id"], sample_from=staged)
+    in_order = Sequences.of(checkpointed(arrivals), [layout.key], ["arrival_id"])
     return (
         in_order.measure(mark=max_before(version))
         .rows.groupBy("staged_date")

@@ -88,7 +88,9 @@ def in_force_by_month(registry: DataFrame, first_month: date, last_month: date)
 
     def event(month: Column, issued: int = 0, expired: int = 0, change: int = 0) -> Column:
         amounts = {"issued": issued, "expired": expired, "change": change}
-        return F.struct(month.alias("month"), *(F.lit(n).alias(name) for name, n in amounts.items()))
+        return F.struct(
+            month.alias("month"), *(F.lit(n).alias(name) for name, n in amounts.items())
+        )
 
     issue, expiry = F.col(ISSUED), F.col(EXPIRY)
     events = F.array(

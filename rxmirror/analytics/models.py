@@ -1,28 +1,21 @@
-"""Models learned from the register. Features are hashed, so a model's size is fixed."""
+"""Predictions learned from the register. Features are hashed, so a model's size is bounded."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmirror.analytics import terms
-from rxmirror.analytics.terms import (
-    DRUG_CLASS,
-    DRUG_CLASSES,
-    DRUG_ID,
-    KEY,
-    MANUFACTURER,
-    ingredient_set,
-    is_withdrawn,
-)
+from rxmirror.analytics.terms import DRUG_CLASS, DRUG_CLASSES, DRUG_ID, KEY, is_withdrawn
 from rxmirror.functions.text import first_word, folded_name
-from rxmirror.scratch import checkpointed, temporary_folder
+from rxmirror.scratch import temporary_folder
 
 _FEWEST_FEATURES, _MOST_FEATURES = 1 << 12, 1 << 20
-_MAX_ITERATIONS = 25
+# Most ingredients occur in one class only, so an unseen pairing is given little credit.
+_SMOOTHING = 0.05
+# The precision of a normal prior on each weight: a small manufacturer has to earn its own risk.
+_WEIGHT_PRECISION = 5.0
 
 
 def in_training_set() -> Column:
@@ -31,90 +24,79 @@ def in_training_set() -> Column:
 
 
 def _facts(**values: Column) -> Column:
-    """One feature, ``name=value``, per keyword. A null value is a feature of its own."""
+    """One fact, ``name=value``, per keyword. A null value is a fact of its own."""
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def _each(name: str, values: Column) -> Column:
-    return F.transform(F.array_distinct(values), lambda value: F.concat(F.lit(f"{name}="), value))
-
+def _matches(name: str, column: str, pattern: str) -> Column:
+    """One fact per match of the pattern's group in the column's lower-cased text."""
+    found = F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(pattern), 1)
+    return F.transform(found, lambda value: F.concat(F.lit(f"{name}="), value))
 
-def _without_summary(model: LogisticRegressionModel, rows: DataFrame) -> LogisticRegressionModel:
-    """A stored model drops its training summary, which Spark may fail to send to executors."""
-    path = temporary_folder(rows.sparkSession)
-    model.save(path)
-    return LogisticRegressionModel.load(path)
 
+def _label_counts(examples: DataFrame) -> dict[int, int]:
+    counted = examples.where(F.isnotnull("label")).groupBy("label").count()
+    return dict(sorted(counted.collect()))
 
-def _held_out_probabilities(examples: DataFrame, labels: int, penalty: float) -> DataFrame:
-    """Fit a logistic regression where ``label`` (from 0) is set, and score the other rows.
 
-    ``facts`` holds the features, and ``probabilities`` gets one entry per label. ``penalty`` is the
-    precision of a normal prior on each weight: a rare feature has to earn its influence.
-    """
-    label = F.col("label")
-    examples = checkpointed(examples, **{f"{n}": F.count_if(label == n) for n in range(labels)})
-    counts = list(examples.totals.values())
-    trained = sum(counts)
-    if max(counts) == trained:
-        shares = [count / trained if trained else 1 / labels for count in counts]
-        return examples.rows.where(label.isNull()).withColumn("probabilities", F.lit(shares))
-
-    width = min(max(2 << trained.bit_length(), _FEWEST_FEATURES), _MOST_FEATURES)
+def _split_hashed(examples: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The examples with a ``label`` and those without, their ``facts`` hashed to ``features``."""
+    width = min(max(1 << width.bit_length(), _FEWEST_FEATURES), _MOST_FEATURES)
     hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=width, binary=True)
-    hashed = hashing.transform(examples.rows)
-    model = LogisticRegression(
-        regParam=penalty / trained, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
-    ).fit(hashed.where(label.isNotNull()))
-    scored = _without_summary(model, hashed).transform(hashed.where(label.isNull()))
-    return scored.withColumn("probabilities", vector_to_array("probability"))
+    hashed = hashing.transform(examples)
+    return hashed.where(F.isnotnull("label")), hashed.where(F.isnull("label"))
 
 
 def predict_classes(registry: DataFrame, training: Column | None = None) -> DataFrame:
     """Learn the drug class from the description, and predict it for all rows not learned from.
 
-    ``training`` picks the rows to learn from, of those that have a class; by default
-    ``in_training_set()``. ``known_class`` is returned for comparison only.
+    The model is naive Bayes, which takes one pass. ``training`` picks the rows to learn from, of
+    those that have a class; by default ``in_training_set()``. ``known_class`` is returned for
+    comparison only.
     """
     training = in_training_set() if training is None else training
     known = F.when(F.col(DRUG_CLASS).isin(*DRUG_CLASSES), F.col(DRUG_CLASS))
-    ingredients = F.col("ingredients")
-    units = F.regexp_extract_all(F.lower(F.coalesce(terms.STRENGTHS, F.lit(""))), F.lit(r"[^\d\s.,;]+"), 0)
     facts = F.concat(
         _facts(
-            brand=folded_name(first_word(terms.DRUG_NAME)),
+            brand=F.lower(first_word(terms.DRUG_NAME)),
             form=folded_name(terms.DOSAGE_FORM),
-            standard=folded_name(terms.STANDARD),
-            shelf_life=folded_name(terms.SHELF_LIFE),
+            standard=F.lower(terms.STANDARD),
+            shelf_life=F.lower(terms.SHELF_LIFE),
         ),
-        _each("unit", units),
-        _each("ingredient", ingredients),
-        # How an ingredient's name starts and ends tells its kind even if it was never seen.
-        _each("start", F.transform(ingredients, first_word)),
-        _each("ending", F.transform(ingredients, lambda name: F.right(first_word(name), F.lit(4)))),
+        terms.ingredient_set(),
+        _matches("unit", terms.STRENGTHS, r"([^\d\s.,;]+)"),
+        # An ingredient's first word and its ending tell its kind even if it was never seen.
+        _matches("start", terms.INGREDIENTS, r"([^\s;]+)[^;]*"),
+        _matches("ending", terms.INGREDIENTS, r"[^\s;]*([^\s;]{4})[^;]*"),
     )
-    examples = registry.withColumn("ingredients", ingredient_set()).select(
+    examples = registry.select(
         KEY,
         known.alias("known_class"),
-        F.when(training, known - 1).alias("label"),
+        F.when(training, known).alias("label"),
         facts.alias("facts"),
     )
-    likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
-    return _held_out_probabilities(examples, len(DRUG_CLASSES), penalty=5.0).select(
-        KEY, "known_class", likeliest.alias("predicted_class")
-    )
+    counts = _label_counts(examples)
+    labelled, wanted = _split_hashed(examples, width=4 * sum(counts.values()))
+    if len(counts) < 2:
+        predicted = F.lit(min(counts or DRUG_CLASSES))
+    else:
+        wanted = NaiveBayes(smoothing=_SMOOTHING).fit(labelled).transform(wanted)
+        # The model answers with a place among the labels that it saw, in ascending order.
+        predicted = F.get(F.lit(list(counts)), F.col("prediction").cast("int"))
+    return wanted.select(KEY, "known_class", predicted.alias("predicted_class"))
 
 
 def predict_withdrawals(registry: DataFrame, training: Column | None = None) -> DataFrame:
     """Learn which registrations get withdrawn, and give the ``risk`` of all rows not learned from.
 
-    The withdrawal letter and the modification time, which a withdrawal changes, are no features.
+    The model is a logistic regression, whose risks can be read as probabilities. It doesn't see
+    the withdrawal letter, nor the modification time, which a withdrawal changes.
     """
     training = in_training_set() if training is None else training
     facts = _facts(
         form=folded_name(terms.DOSAGE_FORM),
         country=folded_name(terms.MANUFACTURER_COUNTRY),
-        manufacturer=F.col(MANUFACTURER),
+        manufacturer=F.col(terms.MANUFACTURER),
         drug_class=F.col(DRUG_CLASS),
         issue_year=F.year(terms.ISSUED),
         issue_period=F.floor(F.year(terms.ISSUED) / 5),
@@ -125,63 +107,18 @@ def predict_withdrawals(registry: DataFrame, training: Column | None = None) ->
         F.when(training, is_withdrawn().cast("int")).alias("label"),
         facts.alias("facts"),
     )
-    return _held_out_probabilities(examples, 2, penalty=4.0).select(
-        KEY, "withdrawn", F.col("probabilities")[1].alias("risk")
-    )
-
-
-_SHARES = [f"share_{drug_class}" for drug_class in DRUG_CLASSES]
-
-
-def _with_nearest(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Add the nearest centre's index as ``segment``, and the squared ``distance`` to it."""
-
-    def distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({s} - {c!r}D, 2)" for s, c in zip(_SHARES, centre, strict=True))
-
-    distances = F.expr(f"array({', '.join(map(distance, centres))})")
-    segment = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    return profiles.withColumn("distances", distances).withColumns(
-        {"segment": segment, "distance": F.array_min("distances")}
-    )
-
-
-def manufacturer_segments(
-    registry: DataFrame, segments: int = 6, max_iterations: int = 10, tolerance: float = 0.02
-) -> DataFrame:
-    """Group manufacturers by their shares of the drug classes, with k-means (k at least 4).
-
-    The search starts with one centre per pure class, which groups manufacturers by their largest
-    share, and no step makes the grouping worse. Spare centres go to the manufacturers that lie
-    farthest out in the loosest segments. It stops when a step gains less than ``tolerance``.
-    """
-    shares = (F.avg((F.col(DRUG_CLASS) == n).cast("int")).alias(f"share_{n}") for n in DRUG_CLASSES)
-    profiles = checkpointed(
-        registry.where(F.isnotnull(MANUFACTURER) & F.col(DRUG_CLASS).isin(*DRUG_CLASSES))
-        .groupBy(MANUFACTURER)
-        .agg(F.count("*").alias("registrations"), *shares)
-    ).rows
-
-    centres = [[float(own == other) for other in DRUG_CLASSES] for own in DRUG_CLASSES]
-    last_cost = float("inf")
-    for _ in range(max_iterations):
-        groups = (
-            _with_nearest(profiles, centres)
-            .groupBy("segment")
-            .agg(
-                F.array(*map(F.avg, _SHARES)).alias("mean"),
-                F.sum("distance").alias("cost"),
-                F.max_by(F.array(*_SHARES), F.struct("distance", *_SHARES)).alias("outlier"),
-            )
-            .collect()
+    counts = _label_counts(examples)
+    trained = sum(counts.values())
+    labelled, wanted = _split_hashed(examples, width=trained // 4)
+    if len(counts) < 2:
+        risk = F.lit(float(min(counts, default=0)))
+    else:
+        regression = LogisticRegression(
+            regParam=_WEIGHT_PRECISION / trained, standardization=False, maxIter=25, tol=1e-4
         )
-        cost = sum(group.cost for group in groups)
-        if not groups:
-            break
-        groups.sort(key=lambda group: (-group.cost, group.segment))
-        spare = [group.outlier for group in groups if group.cost > 0]
-        centres = [group.mean for group in groups] + spare[: max(segments - len(groups), 0)]
-        if cost >= (1 - tolerance) * last_cost:
-            break
-        last_cost = cost
-    return _with_nearest(profiles, centres).select(*profiles.columns, "segment")
+        # A stored model drops its training summary, which Spark may fail to send to executors.
+        path = temporary_folder(registry.sparkSession)
+        regression.fit(labelled).save(path)
+        wanted = LogisticRegressionModel.load(path).transform(wanted)
+        risk = vector_to_array("probability")[1]
+    return wanted.select(KEY, "withdrawn", risk.alias("risk"))

@@ -128,10 +128,11 @@ def substitutes(registry: DataFrame, now: datetime) -> DataFrame:
     withdrawn = described.where(is_withdrawn()).select(KEY, *product, MANUFACTURER)
     with_supply = lookup(withdrawn, supply, [*product, MANUFACTURER], spread_by=KEY)
     leads_itself = F.col(MANUFACTURER) == F.col("leading_maker")
+    best = F.when(leads_itself, F.col("runner_up")).otherwise(F.col("leader"))
     return lookup(with_supply, leaders, product, spread_by=KEY).select(
         KEY,
         (F.zeroifnull("total") - F.zeroifnull("own")).alias("substitutes"),
-        F.when(leads_itself, F.col("runner_up")).otherwise(F.col("leader")).alias("best_substitute"),
+        best.alias("best_substitute"),
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmirror.analytics.terms import (
@@ -43,62 +43,53 @@ def offending_items(archive: DataFrame) -> DataFrame:
     return archive.where(any_of(checks.values())).withColumn("reasons", names_where(checks))
 
 
-def column_profile(tables: Mapping[str, DataFrame], layout: RecordLayout) -> DataFrame:
-    """Per table and record column: rows, nulls, exact distinct values, and for text its lengths.
-
-    Each table is scanned once. Its cells are counted by value first, so a common value is
-    reduced before the shuffle and a column of unique values spreads over all tasks.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    slots = ["text", "number", "time"]
-
-    def cell(index: int) -> str:
-        field = layout.fields[index]
-        if field.is_time:
-            return f"{index}, NULL, NULL, {field.column}"
-        if field.is_number:
-            return f"{index}, NULL, bigint({field.column}), NULL"
-        return f"{index}, {field.column}, NULL, NULL"
-
-    width = len(layout.fields)
-    unpivot = F.expr(f"stack({width}, {', '.join(map(cell, range(width)))})").alias("field", *slots)
-    cells = [
-        rows.select(F.lit(number).alias("table"), F.lit(1).alias("rows"), unpivot)
-        for number, rows in enumerate(tables.values())
-    ]
-    # Cells that count for nothing, so that an empty table is profiled too.
-    blanks = spark.range(0, len(tables) * width, 1, 1).selectExpr(
-        f"int(id DIV {width}) AS table", f"int(id % {width}) AS field", "0 AS rows"
+def _profile_columns(table: str, rows: DataFrame, columns: list[str], is_text: bool) -> DataFrame:
+    """Profile ``columns``, which all have the same type."""
+    cells = rows.select(
+        F.posexplode(F.array(*columns)).alias("place", "value"), F.lit(1).alias("rows")
     )
-    values = (
-        reduce(lambda left, right: left.union(right), cells)
-        .unionByName(blanks, allowMissingColumns=True)
-        .groupBy("table", "field", *slots)
-        .agg(F.sum("rows").alias("rows"))
-    )
-    has_value = any_of(F.isnotnull(slot) for slot in slots)
-    is_text = F.get(F.lit([not (f.is_time or f.is_number) for f in layout.fields]), "field")
+    # Cells that count for nothing, so that an empty table is profiled too.
+    blanks = rows.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "NULL", "0")
+    value, count = F.col("value"), F.col("rows")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
     return (
-        values.groupBy("table", "field")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(has_value, 0).otherwise(F.col("rows"))).alias("null_count"),
-            F.count_if(has_value).alias("distinct_values"),
-            F.sum(F.when(F.col("text") == "", F.col("rows")).otherwise(0)).alias("empty_count"),
-            F.max(F.length("text")).alias("max_length"),
+        cells.union(blanks)
+        .groupBy("place", value)
+        .agg(F.sum(count).alias("rows"))
+        .groupBy(
+            F.lit(table).alias("table_name"), F.get(F.lit(columns), "place").alias("column_name")
         )
-        .select(
-            F.get(F.lit(list(tables)), "table").alias("table_name"),
-            F.get(F.lit(layout.columns), "field").alias("column_name"),
-            "row_count",
-            "null_count",
-            "distinct_values",
-            F.when(is_text, F.col("empty_count")).alias("empty_count"),
-            "max_length",
+        .agg(
+            F.sum(count).alias("row_count"),
+            rows_where(value.isNull()).alias("null_count"),
+            F.count(value).alias("distinct_values"),
+            (rows_where(value == "") if is_text else F.lit(None)).cast("long").alias("empty_count"),
+            (F.max(F.length(value)) if is_text else F.lit(None)).cast("int").alias("max_length"),
         )
     )
 
 
+def column_profile(tables: Mapping[str, DataFrame], layout: RecordLayout) -> DataFrame:
+    """Per table and record column: rows, nulls, exact distinct values, and for text its lengths.
+
+    Each column is read once. Its cells are counted by value first, so a common value is reduced
+    before the shuffle and a column of unique values spreads over all tasks.
+    """
+    numbers = [field.column for field in layout.fields if field.is_number]
+    times = [field.column for field in layout.fields if field.is_time]
+    texts = [column for column in layout.columns if column not in numbers + times]
+    profiles = (
+        _profile_columns(table, rows, columns, is_text=columns is texts)
+        for table, rows in tables.items()
+        for columns in (texts, numbers, times)
+        if columns
+    )
+    return reduce(lambda left, right: left.union(right), profiles)
+
+
 def rule_violations(registry: DataFrame, now: datetime) -> DataFrame:
     """One row per registration and ``rule`` that it breaks."""
     rows = registry.withColumn("plain_key", F.regexp_replace(F.lower(KEY), SPACE, ""))

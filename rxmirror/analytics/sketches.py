@@ -22,7 +22,8 @@ def distinct_keys(staged: DataFrame, layout: RecordLayout, days: int = 7) -> Dat
     """Per date: its rows, and about how many keys it and the ``days`` that end with it brought."""
     # The sketch ignores empty strings, so it is given the keys' hashes.
     daily = staged.groupBy(_staged_date()).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64(layout.key), _HLL_BITS).alias("keys")
+        F.count("*").alias("rows"),
+        F.hll_sketch_agg(F.xxhash64(layout.key), _HLL_BITS).alias("keys"),
     )
     same_day = F.col("days_later") == 0
     return (
@@ -61,21 +62,19 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     # Sketches are merged in groups first, so that no task has to merge one per input split.
     merged_once = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
         F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate(string({c}), {_TRACKED_VALUES}) AS {c}") for c in columns),
-    )
-    leaders = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.expr(
-                f"approx_top_k_estimate(approx_top_k_combine({column}, {_TRACKED_VALUES}), "
-                f"{int(2 / cut)}) AS leaders"
-            ),
-        )
-        for column in columns
+        *(
+            F.expr(f"approx_top_k_accumulate(string({c}), {_TRACKED_VALUES}) AS {c}")
+            for c in columns
+        ),
     )
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_VALUES})"
+    leaders = f"approx_top_k_estimate({merged}, {int(2 / cut)})"
     return (
-        merged_once.agg(F.sum("rows").alias("total_rows"), F.array(*leaders).alias("columns"))
-        .select("total_rows", F.inline("columns"))
-        .select("column_name", F.inline("leaders").alias("hot_value", "estimated_rows"), "total_rows")
+        merged_once.unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(leaders).alias("leaders"))
+        .select(
+            "column_name", F.inline("leaders").alias("hot_value", "estimated_rows"), "total_rows"
+        )
         .where(F.isnotnull("hot_value") & (F.col("estimated_rows") >= cut * F.col("total_rows")))
     )

@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DRAFTS = "_drafts"
 _NOTE = "_note.json"
+_SMALLEST_SPLIT = 4 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,6 +42,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefixes))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, or of the file at this path."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def note(self) -> dict:
         with closing(self._files.open(self.child(_NOTE)._path)) as stream:
             return json.loads(stream.readAllBytes())
@@ -83,3 +88,14 @@ class Folder:
         self._files.mkdirs(child._path)
         self._files.deleteOnExit(child._path)
         return child
+
+
+def spread_if_few_splits(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Deal out the ``rows`` read from ``path`` if its files would keep under half the cores busy.
+
+    Spark sizes tasks by stored bytes, but JSON packs tenfold and is slow to parse. Inputs that
+    are large enough are never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = Folder(rows.sparkSession, path).size() // _SMALLEST_SPLIT + 1
+    return rows.repartition(cores, by) if 2 * splits <= cores else rows

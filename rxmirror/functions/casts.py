@@ -4,18 +4,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rxmirror.functions.text import SPACE
+from rxmirror.functions.times import from_instant
 
-_HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
-NUMBER_TEXT = rf"\A{SPACE}*[+-]?\d+(?:\.\d+)?{SPACE}*\z"
-TIME_TEXT = (
-    r"\A\d{4}-\d\d-\d\d"
-    rf"(?:T{_HOURS_MINUTES}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOURS_MINUTES})?)?\z"
-)
+_NUMBER = rf"{SPACE}*[+-]?\d+(?:\.\d+)?{SPACE}*"
+_DATE = r"\d{4}-\d\d-\d\d"
+_CLOCK = r"T\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+
+
+def _is_wholly(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def parse_integer(text: Column) -> Column:
     """Read a signed 32-bit integer. Outer white space is allowed and a fraction is cut off."""
-    return F.when(text.rlike(NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
+    return F.when(_is_wholly(text, _NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def parse_time(text: Column, source_zone: str = "UTC") -> Column:
@@ -23,17 +26,9 @@ def parse_time(text: Column, source_zone: str = "UTC") -> Column:
 
     ``source_zone``, a region or an offset, applies only to texts without ``Z`` or an offset.
     """
-    ending = F.substring(text, -6, 6)
-    has_offset = ending.like("___:__") & ~ending.startswith(":")
-    offset = F.make_dt_interval(
-        hours=F.substring(text, -6, 3).cast("int"),
-        mins=F.concat(F.substring(text, -6, 1), F.substring(text, -2, 2)).cast("int"),
+    zoned = (
+        F.when(_is_wholly(text, _DATE + _CLOCK + _ZONE), text)
+        .when(_is_wholly(text, _DATE + _CLOCK), F.concat(text, F.lit(f" {source_zone}")))
+        .when(_is_wholly(text, _DATE), F.concat(text, F.lit(f"T00:00:00 {source_zone}")))
     )
-    before_offset = F.substring(text, 1, F.octet_length(text) - 6).try_cast("timestamp_ntz")
-
-    clock = text.try_cast("timestamp_ntz")
-    if source_zone != "UTC":
-        converted = F.convert_timezone(F.lit(source_zone), F.lit("UTC"), clock)
-        clock = F.when(text.endswith("Z"), clock).otherwise(converted)
-    in_utc = F.when(has_offset, before_offset - offset).otherwise(clock)
-    return F.when(text.rlike(TIME_TEXT), in_utc)
+    return from_instant(zoned.try_cast("timestamp_ltz"))

@@ -20,6 +20,8 @@ _FRACTIONAL_MEMBER = (
     r'"(?<=\w")(\s*+:\s*+)'
     r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
 )
+# A quicker test for texts that may have one: it leaps from colon to colon.
+_MAY_HAVE_FRACTION = r"\A(?:(?>[^:]*):(?!\s*+-?\d++[.eE][\deE+-]*+\s*+[,}]))*+[^:]*+:"
 
 
 def parse_json_once(text: Column, value_type: DataType) -> Column:
@@ -56,7 +58,7 @@ def quote_fractions(text: Column) -> Column:
     Spark would read them as doubles first, and hand back ``1.5`` and ``1000.0``.
     """
     quoted = F.regexp_replace(text, _FRACTIONAL_MEMBER, '"$1"$2"')
-    return F.when(text.rlike(_FRACTIONAL_MEMBER), quoted).otherwise(text)
+    return F.when(text.rlike(_MAY_HAVE_FRACTION), quoted).otherwise(text)
 
 
 def to_json_text(value: Column) -> Column:

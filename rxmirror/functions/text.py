@@ -78,12 +78,5 @@ def folded_name(text: Column | str) -> Column:
 
 
 def shingles(text: Column, width: int) -> Column:
-    """The distinct substrings of ``width`` code points, of a text that is at least as long."""
-    letters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-
-    def windows(of: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(of) - (width - 1))
-        return F.transform(starts, lambda start: F.array_join(F.slice(of, start, width), ""))
-
-    # The one-element array makes the text split once, not once for each substring.
-    return F.array_distinct(F.transform(F.array(letters), windows)[0])
+    """The distinct substrings of ``width`` code points."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))

@@ -32,7 +32,7 @@ def source_states(
     outcomes, pages = complete_runs(runs, fetches, crawl.page_size)
     listed = flatten(pages.select("run_id", F.inline("items")), key_only, ["run_id"])
 
-    jobs = outcomes.groupBy("job_name").agg(F.bool_or(F.isnull("failure")).alias("crawled"))
+    jobs = outcomes.rows.groupBy("job_name").agg(F.bool_or(F.isnull("failure")).alias("crawled"))
     crawled_runs = lookup(runs, jobs, ["job_name"], "run_id").select("run_id", "crawled")
     archived = flatten(archive, key_only, ["run_id", "record_id"])
     sightings = (

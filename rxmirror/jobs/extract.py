@@ -57,12 +57,15 @@ def extract(
     runs_with_cursor = lookup(runs, warehouse.cursors.read(), ["job_name"], spread_by="run_id")
     fetches = lookup(crawl.fetches, runs_with_cursor, ["run_id"], "fetch_id", how="inner")
     sifted = written(sift_pages(fetches, warehouse.layout, lookback, source_zone)).rows
-    outcomes, pages = complete_runs(runs, sifted, crawl.page_size)
-
-    complete, failed, digest = outcomes.agg(
-        F.count_if(F.isnull("failure")), F.count("failure"), F.hex(F.bit_xor(F.xxhash64("*")))
-    ).first()
-    crawl_name = f"crawl-{digest}"
+    judged, pages = complete_runs(
+        runs,
+        sifted,
+        crawl.page_size,
+        failed=F.count("failure"),
+        digest=F.hex(F.bit_xor(F.xxhash64("run_id", "good_pages", "last_fetch_at", "failure"))),
+    )
+    outcomes, failed = judged.rows, judged.totals["failed"]
+    complete, crawl_name = judged.count - failed, f"crawl-{judged.totals['digest']}"
     if warehouse.cursors.note().get("crawl") == crawl_name:
         return Extraction(outcomes, complete, failed, repeated=True)
     if failed:
@@ -76,7 +79,9 @@ def extract(
     run_together(
         warehouse.spark,
         lambda: topic.publish(messages),
-        lambda: warehouse.rejected_items.append(pages.select(*PAGE, F.inline("rejects")), crawl_name),
+        lambda: warehouse.rejected_items.append(
+            pages.select(*PAGE, F.inline("rejects")), crawl_name
+        ),
         lambda: warehouse.failed_runs.append(outcomes.where(F.isnotnull("failure")), crawl_name),
     )
     finished = outcomes.where(F.isnull("failure"))

@@ -3,39 +3,38 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from rxmirror.layout import DRUG_RECORD, RecordLayout
+from rxmirror.layout import BIGINT, DRUG_RECORD, INT, TEXT, TIME, RecordLayout
 from rxmirror.operators.keys import key_report
 from rxmirror.session import run_together
+from rxmirror.sources.schemas import CURSORS, MESSAGES, columns, joined, main_schema, staging_schema
 from rxmirror.sources.tables import BatchTable, KeyedTable, TableSpec
 
-_ARRIVAL = "arrival_id bigint, batch_id bigint, staged_at timestamp_ntz"
-_ORIGIN = "message_id bigint, pos int"
-_SOURCE_STATE = "source_state string, last_listed_run_id bigint"
-_CURSORS = "job_name string, last_crawl_time timestamp_ntz"
-_FAILED_RUNS = (
-    "run_id bigint, job_name string, total_count bigint, planned_pages bigint, "
-    "good_pages bigint, last_fetch_at timestamp_ntz, failure string"
-)
-_REJECTED_ITEMS = "run_id bigint, skip_count bigint, pos int, reason string, record string"
-_QUARANTINE = (
-    "message_id bigint, sent_at timestamp_ntz, payload binary, "
-    "faults array<struct<pos:int,reason:string>>"
+_ORIGIN = columns(message_id=BIGINT, pos=INT)
+_SOURCE_STATE = columns(source_state=TEXT, last_listed_run_id=BIGINT)
+_FAILED_RUNS = columns(
+    run_id=BIGINT,
+    job_name=TEXT,
+    total_count=BIGINT,
+    planned_pages=BIGINT,
+    good_pages=BIGINT,
+    last_fetch_at=TIME,
+    failure=TEXT,
 )
+_REJECTED_ITEMS = columns(run_id=BIGINT, skip_count=BIGINT, pos=INT, reason=TEXT, record=TEXT)
+_QUARANTINE = joined(MESSAGES, columns(faults=ArrayType(columns(pos=INT, reason=TEXT))))
 
 
 def main_spec(layout: RecordLayout) -> TableSpec:
-    """The key, then the other fields. A row may also say where it came from and if it is listed."""
-    schema = StructType(sorted(layout.stored_schema, key=lambda column: column.name != layout.key))
-    optional = StructType.fromDDL(f"arrival_id bigint, {_ORIGIN}, {_SOURCE_STATE}")
-    return TableSpec(schema, [layout.key], optional)
+    """A row of main may also say where it came from, and whether the portal still lists it."""
+    optional = joined(columns(arrival_id=BIGINT), _ORIGIN, _SOURCE_STATE)
+    return TableSpec(main_schema(layout), [layout.key], optional)
 
 
 def staging_spec(layout: RecordLayout) -> TableSpec:
-    """The arrival, then the fields. A row may also name its message and count its copies."""
-    schema = StructType([*StructType.fromDDL(_ARRIVAL), *layout.stored_schema])
-    return TableSpec(schema, [layout.key], StructType.fromDDL(f"{_ORIGIN}, copies bigint"))
+    """A staged row may also name its message, and count the copies that it stands for."""
+    return TableSpec(staging_schema(layout), [layout.key], joined(_ORIGIN, columns(copies=BIGINT)))
 
 
 class Warehouse:
@@ -48,14 +47,14 @@ class Warehouse:
         self.main = KeyedTable(spark, f"{self.location}/main", main_spec(layout))
         self.staging = BatchTable(spark, f"{self.location}/staging", staging_spec(layout))
         self.cursors = KeyedTable(
-            spark, f"{self.location}/cursors", TableSpec.of(_CURSORS, "job_name")
+            spark, f"{self.location}/cursors", TableSpec(CURSORS, ["job_name"])
         )
         self.failed_runs = self._log("failed_runs", _FAILED_RUNS)
         self.rejected_items = self._log("rejected_items", _REJECTED_ITEMS)
         self.quarantine = self._log("quarantined_messages", _QUARANTINE)
 
-    def _log(self, name: str, columns: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.location}/{name}", TableSpec.of(columns))
+    def _log(self, name: str, schema: StructType) -> BatchTable:
+        return BatchTable(self.spark, f"{self.location}/{name}", TableSpec(schema))
 
     @property
     def tables(self) -> list[KeyedTable | BatchTable]:

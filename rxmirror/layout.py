@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 
 from rxmirror.functions.text import address_with_country
 
-TEXT, CODE, ID, TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
+TEXT, INT, BIGINT, TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Field:
 
     @property
     def is_number(self) -> bool:
-        return self.stored_type in (CODE, ID)
+        return self.stored_type in (INT, BIGINT)
 
     @property
     def is_time(self) -> bool:
@@ -117,16 +117,16 @@ def _manufacturer_address(record: Mapping[str, Column]) -> Column:
 # A drug registration: the portal's field names, in table order.
 DRUG_RECORD = RecordLayout(
     fields=(
-        Field("idThuoc", ID, raw_name="id"),  # drug id
-        Field("phanLoaiThuocEnum", CODE),  # drug class
+        Field("idThuoc", BIGINT, raw_name="id"),  # drug id
+        Field("phanLoaiThuocEnum", INT),  # drug class
         Field("tenCongTyDangKy", parent="congTyDangKy"),  # registrant's name
         Field("diaChiDangKy", parent="congTyDangKy"),  # registrant's address
         Field("nuocDangKy", parent="congTyDangKy"),  # registrant's country
-        Field("congTyDangKyId", ID),  # registrant's company id
+        Field("congTyDangKyId", BIGINT),  # registrant's company id
         Field("tenCongTySanXuat", parent="congTySanXuat"),  # manufacturer's name
         Field("diaChiSanXuat", parent="congTySanXuat"),  # manufacturer's address
         Field("nuocSanXuat", parent="congTySanXuat"),  # manufacturer's country
-        Field("congTySanXuatId", ID),  # manufacturer's company id
+        Field("congTySanXuatId", BIGINT),  # manufacturer's company id
         Field("fullAddress", derive=_manufacturer_address),
         Field("soDangKy"),  # registration number
         Field("soDangKyCu"),  # former registration number

@@ -45,12 +45,15 @@ def encode_pages(
     )
 
 
-def with_records(messages: DataFrame, layout: RecordLayout) -> DataFrame:
-    """Add ``records``, the payload's array of text records; null unless it is readable."""
+def with_records(messages: DataFrame, layout: RecordLayout, exact_digits: bool = True) -> DataFrame:
+    """Add ``records``, the payload's array of text records; null unless it is readable.
+
+    A caller that only asks whether values are there can do without ``exact_digits``.
+    """
     text = F.col("payload").cast("string")
     lone = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
     array_text = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    if layout.fields:
+    if exact_digits:
         array_text = quote_fractions(array_text)
     parsed = parse_json_once(
         F.when(F.is_valid_utf8(text), array_text), ArrayType(layout.message_schema)
@@ -114,4 +117,6 @@ def faulty_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     faults = F.coalesce(of_records, F.array(fault(F.lit(WHOLE_MESSAGE), message_reason)))
     # Filtering inside the generator checks each record once; a separate filter would repeat it.
     if_any = F.explode(F.filter(F.array(faults), lambda found: F.size(found) > 0))
-    return with_records(messages, layout).withColumn("faults", if_any).drop("records")
+    checks_numbers = any(field.is_number for field in layout.fields)
+    parsed = with_records(messages, layout, exact_digits=checks_numbers)
+    return parsed.withColumn("faults", if_any).drop("records")

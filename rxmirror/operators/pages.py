@@ -15,7 +15,7 @@ from rxmirror.functions.json_text import parse_json_once, quote_fractions
 from rxmirror.functions.rows import first_name_where
 from rxmirror.layout import RecordLayout
 from rxmirror.operators.joins import lookup
-from rxmirror.scratch import checkpointed
+from rxmirror.scratch import Saved, checkpointed
 
 PAGE_SIZE = 100
 PAGE = ["run_id", "skip_count"]
@@ -47,9 +47,11 @@ def with_item_count(fetches: DataFrame) -> DataFrame:
 
 def unwrap_items(fetches: DataFrame, layout: RecordLayout, keep: Sequence[str]) -> DataFrame:
     """One row per item of each good body: ``keep``, ``pos``, ``total_count`` and its members."""
+    # Names are lowered after the explode, or the filter that it implies would repeat the cast.
     return (
-        with_items(fetches, layout)
+        with_parsed_items(fetches, quote_fractions(F.col("body")), layout.item_schema())
         .select(*keep, "listed_count", F.posexplode("items").alias("pos", "item"))
+        .withColumn("item", F.col("item").cast(layout.item_schema(str.lower)))
         .select(*keep, "pos", F.col("listed_count").alias("total_count"), "item.*")
     )
 
@@ -122,26 +124,23 @@ def page_status(runs: DataFrame, fetches: DataFrame, page_size: int = PAGE_SIZE)
     )
 
 
-def accepted_fetches(fetches: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per page that was fetched: the first good ``fetch_id`` and the last ``fetched_at``.
+def _is_usable(page_size: int) -> Column:
+    return F.isnotnull("item_count") & is_planned(page_size)
 
-    The id is null if no fetch was good or the page wasn't planned. ``fetches`` needs
-    ``item_count`` and its run's ``total_count``.
-    """
-    usable = F.isnotnull("item_count") & is_planned(page_size)
+
+def _fetched_pages(fetches: DataFrame, page_size: int) -> DataFrame:
+    """Per page: its ``usable`` fetches, the ``first_usable`` id, and its last fetch time."""
+    usable_id = F.when(_is_usable(page_size), F.col("fetch_id"))
     return fetches.groupBy(PAGE).agg(
-        F.min(F.when(usable, F.col("fetch_id"))).alias("fetch_id"),
+        F.count(usable_id).alias("usable"),
+        F.min(usable_id).alias("first_usable"),
         F.max("fetched_at").alias("fetched_at"),
     )
 
 
-def run_outcomes(runs: DataFrame, accepted: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Add to each run ``planned_pages``, ``good_pages``, ``last_fetch_at`` and ``failure``.
-
-    ``failure`` is null for a *complete* run: one with a count and a good fetch of every page.
-    """
-    arrived = accepted.groupBy("run_id").agg(
-        F.count("fetch_id").alias("good_pages"), F.max("fetched_at").alias("last_fetch_at")
+def _run_outcomes(runs: DataFrame, pages: DataFrame, page_size: int) -> DataFrame:
+    arrived = pages.groupBy("run_id").agg(
+        F.count("first_usable").alias("good_pages"), F.max("fetched_at").alias("last_fetch_at")
     )
     failure = first_name_where(
         {
@@ -158,17 +157,24 @@ def run_outcomes(runs: DataFrame, accepted: DataFrame, page_size: int = PAGE_SIZ
 
 
 def complete_runs(
-    runs: DataFrame, fetches: DataFrame, page_size: int = PAGE_SIZE
-) -> tuple[DataFrame, DataFrame]:
-    """The outcome of every run, and the rows of ``fetches`` that make up the complete ones.
+    runs: DataFrame, fetches: DataFrame, page_size: int = PAGE_SIZE, **totals: Column
+) -> tuple[Saved, DataFrame]:
+    """The outcome of every run, and the first good fetch of each page of the complete ones.
+
+    An outcome adds ``planned_pages``, ``good_pages``, ``last_fetch_at`` and ``failure`` to its
+    run, and ``totals`` are measured over the outcomes. ``failure`` is null for a *complete* run:
+    one with a count and a good fetch of every planned page.
 
-    ``fetches`` is as for ``accepted_fetches``. It is read twice, so it should be stored.
+    ``fetches`` needs ``item_count`` and its run's ``total_count``. It is read twice.
     """
-    accepted = checkpointed(accepted_fetches(fetches, page_size)).rows
-    outcomes = checkpointed(run_outcomes(runs, accepted, page_size)).rows
+    pages = checkpointed(_fetched_pages(fetches, page_size))
+    outcomes = checkpointed(_run_outcomes(runs, pages.rows, page_size), **totals)
     complete = outcomes.where(F.isnull("failure")).select("run_id")
-    chosen = lookup(
-        accepted.where(F.isnotnull("fetch_id")), complete, ["run_id"], "fetch_id", how="left_semi"
+    # Few pages are answered twice, so even a huge crawl can usually broadcast these.
+    repeated = pages.where(F.col("usable") > 1).select(*PAGE, "first_usable")
+
+    usable = lookup(
+        fetches.where(_is_usable(page_size)), complete, ["run_id"], "fetch_id", "left_semi"
     )
-    chosen_ids = checkpointed(chosen.select("fetch_id"))
-    return outcomes, fetches.join(chosen_ids.join_side, "fetch_id", "left_semi")
+    is_first = F.isnull("first_usable") | (F.col("first_usable") == F.col("fetch_id"))
+    return outcomes, lookup(usable, repeated, PAGE, "fetch_id").where(is_first).drop("first_usable")

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rxmirror.scratch import Saved
 from rxmirror.session import spread_factor
 
 MIN_SLICE_SETTING = "spark.rxmirror.minSliceRows"
@@ -91,20 +92,15 @@ class Sequences:
     cuts: DataFrame | None
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        sample_from: DataFrame | None = None,
-    ) -> "Sequences":
+    def of(cls, rows: DataFrame | Saved, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
         """Prepare ``rows``, whose keys aren't null. With no keys, all rows form one sequence.
 
-        If ``rows`` is costly to compute, name the table that it was reduced from as
-        ``sample_from``. The sample only balances the work; it never changes a result.
+        The rows are read several times, so they should come straight from storage. The sample
+        only balances the work; it never changes a result.
         """
         keys, order = list(keys), list(order)
-        cuts, most_cuts = _find_cuts(rows if sample_from is None else sample_from, keys, order[0])
+        rows, count = (rows.rows, rows.count) if isinstance(rows, Saved) else (rows, rows.count())
+        cuts, most_cuts = _find_cuts(rows, count, keys, order[0])
         if cuts is None:
             return cls(rows.withColumn("_slice", F.lit(0)), keys, order, None)
         return cls(_number_slices(rows, keys, order[0], cuts, most_cuts), keys, order, cuts)
@@ -127,7 +123,9 @@ class Sequences:
             far = self._across_slices(measures)
             rows = rows.join(F.broadcast(far), [*self.keys, "_slice"], "left")
         combined = {n: m.combine(F.col(n), F.col(f"_far_{n}")) for n, m in measures.items()}
-        return replace(self, sliced=rows.withColumns(combined).drop(*(f"_far_{n}" for n in measures)))
+        return replace(
+            self, sliced=rows.withColumns(combined).drop(*(f"_far_{n}" for n in measures))
+        )
 
     def _across_slices(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of the keys that were cut: at most twice as many as there are cuts."""
@@ -143,14 +141,15 @@ class Sequences:
         return summaries.select(*self.keys, "_slice", *far)
 
 
-def _find_cuts(rows: DataFrame, keys: list[str], lead: str) -> tuple[DataFrame | None, int]:
+def _find_cuts(
+    rows: DataFrame, total: int, keys: list[str], lead: str
+) -> tuple[DataFrame | None, int]:
     """Per oversized key, the sorted values of ``lead`` at which a new slice starts (``_cuts``).
 
     Also returns the length of the longest list. The sample, and with it the number of cuts, is
     a fixed multiple of the number of shuffle partitions, however large the table is.
     """
     spark = rows.sparkSession
-    total = rows.count()
     smallest = int(spark.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(total // spread_factor(spark), smallest)
     if total < 2 * slice_rows:

@@ -30,10 +30,15 @@ def one_edit_pairs(words: DataFrame, word: str) -> DataFrame:
         F.overlay("rest", F.lit(""), "place", 1).alias("rest"), "place", "row"
     )
     row, other = F.col("row"), F.col("other")
-    replaced = shortened.join(shortened.withColumnRenamed("row", "other"), ["rest", "place"])
+
+    def partners(of: DataFrame) -> DataFrame:
+        # Spark's size estimate misses the explode, and would broadcast a side that isn't small.
+        return of.withColumnRenamed("row", "other").hint("merge")
+
+    replaced = shortened.join(partners(shortened), ["rest", "place"])
     # Leaving out any letter of a run such as "ll" gives the same word; count the run's last only.
     ends_run = F.substring(row[word], "place", 1) != F.substring("rest", "place", 1)
-    deleted = shortened.where(ends_run).join(rows.withColumnRenamed("row", "other"), "rest")
+    deleted = shortened.where(ends_run).join(partners(rows), "rest")
     in_order = row[word] < other[word]
     return (
         replaced.where(in_order)
@@ -86,7 +91,9 @@ def minhash_buckets(hashes_per_set: Mapping[str, int], bands: int) -> Column:
         offsets = np.arange(len(sets[0]) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(offsets, result.T.ravel().view(np.int64))
 
-    return buckets(*(F.transform(name, lambda member: F.xxhash64(member)) for name in hashes_per_set))
+    return buckets(
+        *(F.transform(name, lambda member: F.xxhash64(member)) for name in hashes_per_set)
+    )
 
 
 def tile_count(members: Column) -> Column:
@@ -124,7 +131,7 @@ def bucket_mates(rows: DataFrame) -> DataFrame:
         right = tiled.select("id", "bucket", every.alias("tile_a"), own.alias("tile_b"))
         cell = ["bucket", "tile_a", "tile_b"]
 
-    # A fixed number of partitions: Spark would merge them by input size, but the work is the output.
+    # Spark would merge partitions by their input size, but the work here lies in the output.
     tasks = spread_factor(rows.sparkSession)
     left, right = (side.repartition(tasks, *cell).hint("merge") for side in (left, right))
     return (

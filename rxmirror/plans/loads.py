@@ -95,7 +95,9 @@ def upsert_newer_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the missed daily promotes, and return what each date did to the main table."""
     data = Dataset(spark, data_dir)
-    return promote_by_date(Sandbox(spark, "backfill").set_up().load(data.registry(), data.staging()))
+    return promote_by_date(
+        Sandbox(spark, "backfill").set_up().load(data.registry(), data.staging())
+    )
 
 
 def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxmirror.analytics import companies, duplicates, lineage, market, models, products
+from rxmirror.analytics import companies, duplicates, lineage, market, models, products, segments
 from rxmirror.scratch import new_folder, write_and_read
 from rxmirror.sources.dataset import Dataset
 
@@ -111,4 +111,4 @@ def predict_withdrawal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group manufacturers into six segments by the mix of drug classes that they make."""
-    return models.manufacturer_segments(Dataset(spark, data_dir).registry())
+    return segments.manufacturer_segments(Dataset(spark, data_dir).registry())

@@ -63,7 +63,9 @@ def cast_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the cursor filter over all archived crawls, and store the items it rejects."""
     data = Dataset(spark, data_dir)
-    kept, rejected = replay_cursor_filter(data.archive(), data.runs(), DRUG_RECORD, DEFAULT_LOOKBACK)
+    kept, rejected = replay_cursor_filter(
+        data.archive(), data.runs(), DRUG_RECORD, DEFAULT_LOOKBACK
+    )
     rejected.write.parquet(new_folder(spark, "undated_items"))
     return kept
 
@@ -80,7 +82,9 @@ def decode_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_within_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each key's best record per hour of messages, and count the copies it stands for."""
-    hourly = Dataset(spark, data_dir).messages().withColumn("batch_start", hour_start(F.col("sent_at")))
+    hourly = Dataset(spark, data_dir).messages().withColumn(
+        "batch_start", hour_start(F.col("sent_at"))
+    )
     records = messages.decode_keyed(hourly, DRUG_RECORD, keep=["batch_start", "message_id"])
     best = best_with_totals(
         records, ["batch_start", KEY], streamed_rank(DRUG_RECORD), copies=F.count("*")

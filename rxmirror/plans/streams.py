@@ -33,7 +33,8 @@ def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.md5("payload").alias("payload_md5"),
     )
     table = BatchTable.ensure(spark, box.location, TableSpec(receipts.schema))
-    subscription.start(receipts, lambda batch: table.append(batch.rows, batch.name)).awaitTermination()
+    query = subscription.start(receipts, lambda batch: table.append(batch.rows, batch.name))
+    query.awaitTermination()
     return table.read()
 
 

@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
 
@@ -72,6 +72,15 @@ class Saved:
         """The rows, marked for a broadcast join if they are small, else for a shuffled join."""
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
+    def select(self, *columns: Column | str) -> "Saved":
+        """Fewer or renamed columns. The size stays as an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def where(self, condition: Column) -> "Saved":
+        """Fewer rows, stored and measured anew unless all of them together were small already."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows) if self.is_small else checkpointed(rows)
+
 
 def checkpointed(rows: DataFrame, **totals: Column) -> Saved:
     """Cut lineage with a reliable checkpoint: the cheaper way for a few narrow columns."""
@@ -93,12 +102,24 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_measuring(rows: DataFrame, path: str, **totals: Column) -> dict[str, Any]:
+    """Write ``rows`` as Parquet, and return aggregates over them without a second pass."""
+    observed, observation = _observe(rows, totals)
+    observed.write.parquet(path)
+    return observation.get
+
+
+def _observe(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(c.alias(name) for name, c in totals.items())), observation
+
+
 def _save(
     rows: DataFrame, totals: dict[str, Column], store: Callable[[DataFrame], DataFrame]
 ) -> Saved:
-    measures = {"_count": F.count("*"), "_size": F.sum(_row_size(rows.schema)), **totals}
-    observation = Observation()
-    stored = store(rows.observe(observation, *(c.alias(name) for name, c in measures.items())))
+    extent = {"_count": F.count("*"), "_size": F.sum(_row_size(rows.schema))}
+    observed, observation = _observe(rows, {**extent, **totals})
+    stored = store(observed)
     measured = dict(observation.get)
     return Saved(stored, measured.pop("_count"), measured.pop("_size") or 0, measured)
 

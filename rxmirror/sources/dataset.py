@@ -3,7 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rxmirror.files import spread_if_few_splits
+from rxmirror.layout import DRUG_RECORD
+from rxmirror.sources import schemas
 from rxmirror.sources.portal import RecordedPortal
 from rxmirror.sources.topics import ArchivedTopic
 
@@ -18,36 +22,40 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
+
+    def _json_table(self, name: str, schema: StructType) -> DataFrame:
+        return spread_if_few_splits(self.table(name, schema), self.path(name), by=schema.names[0])
 
     def cursors(self) -> DataFrame:
         """Each crawl job's saved progress."""
-        return self.table("crawl_cursors")
+        return self.table("crawl_cursors", schemas.CURSORS)
 
     def runs(self) -> DataFrame:
         """The runs of all crawl jobs."""
-        return self.table("crawl_runs")
+        return self.table("crawl_runs", schemas.RUNS)
 
     def fetches(self) -> DataFrame:
         """The portal's answers to the open runs."""
-        return self.table("portal_pages")
+        return self._json_table("portal_pages", schemas.FETCHES)
 
     def archive(self) -> DataFrame:
         """The raw items of earlier full crawls."""
-        return self.table("portal_records")
+        return self.table("portal_records", schemas.archive_schema(DRUG_RECORD))
 
     def messages(self) -> DataFrame:
         """The messages that weren't consumed yet."""
-        return self.table("topic_messages")
+        return self._json_table("topic_messages", schemas.MESSAGES)
 
     def staging(self) -> DataFrame:
         """The typed records that weren't promoted yet."""
-        return self.table("drug_staging")
+        return self.table("drug_staging", schemas.staging_schema(DRUG_RECORD))
 
     def registry(self) -> DataFrame:
         """The main table."""
-        return self.table("drug_registry")
+        return self.table("drug_registry", schemas.main_schema(DRUG_RECORD))
 
     def portal(self) -> RecordedPortal:
         return RecordedPortal(self.runs(), self.fetches())

@@ -18,6 +18,7 @@ from rxmirror.functions.times import moment, utc_now
 from rxmirror.operators.joins import lookup
 from rxmirror.operators.pages import PAGE_SIZE, plan_offsets, with_item_count
 from rxmirror.scratch import written
+from rxmirror.sources.schemas import FETCHES
 
 
 @dataclass(frozen=True)
@@ -133,16 +134,11 @@ class LivePortal:
 
     def _fetch(self, wanted: DataFrame, page_size: int) -> DataFrame:
         work = partial(_fetch_pages, self.transport, self.policy, page_size)
-        answers = wanted.repartition(self.policy.workers).mapInPandas(work, _ANSWER_SCHEMA)
+        all_but_id = FETCHES[1:]
+        answers = wanted.repartition(self.policy.workers).mapInPandas(work, all_but_id)
         return written(answers.withColumn("fetch_id", F.monotonically_increasing_id())).rows
 
 
-_ANSWER_SCHEMA = (
-    "run_id bigint, skip_count bigint, fetched_at timestamp_ntz, "
-    "http_status int, elapsed_ms int, body string"
-)
-
-
 def _holds_items(body: str | None) -> bool:
     try:
         items = json.loads(body)["result"]["items"]
@@ -166,7 +162,9 @@ def _fetch_pages(
                 elapsed_ms = int(1000 * (time.monotonic() - started))
             except (OSError, HTTPException):
                 status = body = elapsed_ms = None
-            yield pd.DataFrame([(page.run_id, page.skip_count, fetched_at, status, elapsed_ms, body)])
+            yield pd.DataFrame(
+                [(page.run_id, page.skip_count, fetched_at, status, elapsed_ms, body)]
+            )
             if _holds_items(body):
                 break
             not_before = max(not_before, time.monotonic() + policy.retry_pause_seconds)

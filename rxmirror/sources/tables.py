@@ -18,7 +18,7 @@ from rxmirror.functions.rows import any_of
 from rxmirror.operators.keys import key_measures, key_statistics, rows_per_key
 from rxmirror.operators.merge import upsert, without_keys
 from rxmirror.operators.ranking import best_per_key
-from rxmirror.scratch import checkpointed
+from rxmirror.scratch import checkpointed, write_measuring
 
 
 class SchemaError(ValueError):
@@ -175,7 +175,7 @@ class KeyedTable(_Table):
         ):
             kept = without_keys(self.read_all_columns(version), changed_keys.join_side, keys)
             merged = kept.unionByName(changes, allowMissingColumns=True)
-            return self._write_full_copy(merged, version + 1, note)
+            return self._write_full_copy(merged, version + 1, note, keys_are_checked=True)
 
         base = {name: current[name] for name in ("full_copy", "full_rows")}
         note = {**note, **base, "patched_rows": patched_rows}
@@ -188,14 +188,16 @@ class KeyedTable(_Table):
         oldest_needed = self._name(self.note()["full_copy"])
         return self._paths([name for name in self._names("v") if name < oldest_needed])
 
-    def _write_full_copy(self, rows: DataFrame, version: int, note: dict) -> int:
+    def _write_full_copy(
+        self, rows: DataFrame, version: int, note: dict, keys_are_checked: bool = False
+    ) -> int:
         note = {**note, "full_copy": version, "patched_rows": 0}
         with self.folder.commit(self._name(version), note) as draft:
-            rows.write.parquet(draft)
-            stored = self.spark.read.schema(self.spec.schema).parquet(draft)
-            found = key_statistics(stored, self.spec.keys, self.spec.null_is_value).first()
-            self._check_keys(found.asDict())
-            note["full_rows"] = found["row_count"]
+            note.update(write_measuring(rows, draft, full_rows=F.count("*")))
+            if not keys_are_checked:
+                stored = self.spark.read.schema(self.spec.schema).parquet(draft)
+                found = key_statistics(stored, self.spec.keys, self.spec.null_is_value).first()
+                self._check_keys(found.asDict())
         return version
 
     def _check_keys(self, found: dict[str, int]) -> None:
@@ -272,11 +274,8 @@ class BatchTable(_Table):
         return names, set(retired)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        self.spec.conform(rows).write.parquet(path)
-        if not self.spec.keys:
-            return
-        stored = self.spark.read.schema(self.spec.schema).parquet(path)
-        keyless = stored.where(any_of(F.isnull(key) for key in self.spec.keys)).count()
+        lacks_key = F.count_if(any_of(F.isnull(key) for key in self.spec.keys))
+        keyless = write_measuring(self.spec.conform(rows), path, keyless=lacks_key)["keyless"]
         if keyless:
             raise KeyRuleError(
                 f"{self.folder.path} needs a key {list(self.spec.keys)}: {keyless} rows have none"

@@ -7,15 +7,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmirror.files import Folder
+from rxmirror.files import Folder, spread_if_few_splits
 from rxmirror.functions.times import from_instant, moment, utc_now
-
-MESSAGE_SCHEMA = (
-    "message_id bigint, sent_at timestamp_ntz, payload binary, headers map<string,string>"
-)
+from rxmirror.scratch import write_measuring
+from rxmirror.sources.schemas import MESSAGES_WITH_HEADERS
 
 # "earliest", "latest", or a place in the topic: a message id, or Kafka's offsets as JSON.
 Position = str | int
@@ -74,7 +72,7 @@ class ArchivedTopic:
         return f"{self.path[:-1]}[{self.path[-1]}]"
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(MESSAGES_WITH_HEADERS).parquet(self.path)
 
     def next_id(self) -> int:
         """An id above that of every message so far."""
@@ -85,8 +83,8 @@ class ArchivedTopic:
         return self.next_id() if position == "latest" else position
 
     def subscribe(self, position: Position) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self._options)
-        messages = reader.parquet(self._pattern())
+        reader = self.spark.readStream.schema(MESSAGES_WITH_HEADERS).options(**self._options)
+        messages = spread_if_few_splits(reader.parquet(self._pattern()), self.path, "message_id")
         if position == "earliest":
             return messages
         return messages.where(F.col("message_id") >= int(position))
@@ -106,7 +104,7 @@ class FolderTopic(ArchivedTopic):
 
     def read(self) -> DataFrame:
         segments = (f"{self.path}/{name}" for name in self.folder.names(self._SEGMENT))
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*segments)
+        return self.spark.read.schema(MESSAGES_WITH_HEADERS).parquet(*segments)
 
     def next_id(self) -> int:
         return self._end()[1] or 0
@@ -134,11 +132,12 @@ class FolderTopic(ArchivedTopic):
         return int(last.removeprefix(self._SEGMENT)) + 1, self.folder.child(last).note()["next_id"]
 
     def _add_segment(self, messages: DataFrame, segment: int, next_id: int | None) -> None:
-        ids, note = Observation(), {"next_id": next_id}
+        note = {"next_id": next_id}
         with self.folder.commit(f"{self._SEGMENT}{segment:010d}", note) as draft:
-            span = F.min("message_id").alias("first"), F.max("message_id").alias("last")
-            messages.observe(ids, *span).write.parquet(draft)
-            first, last = ids.get["first"], ids.get["last"]
+            ids = write_measuring(
+                messages, draft, first=F.min("message_id"), last=F.max("message_id")
+            )
+            first, last = ids["first"], ids["last"]
             if last is not None:
                 if next_id is not None and first < next_id:
                     raise ValueError(f"message {first} lies before the end of {self.path}")
@@ -179,7 +178,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def _configure(self, reader_or_writer, **own):
-        options = {"kafka.bootstrap.servers": self.servers, **self.options, **own}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            # Decoding is the costly part, so even a topic with one partition should use all cores.
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            **self.options,
+            **own,
+        }
         return reader_or_writer.format("kafka").options(**options)
 
     def read(self) -> DataFrame:
@@ -192,7 +197,10 @@ class KafkaTopic:
 
     def subscribe(self, position: Position) -> DataFrame:
         reader = self._configure(
-            self.spark.readStream, subscribe=self.name, includeHeaders=True, startingOffsets=position
+            self.spark.readStream,
+            subscribe=self.name,
+            includeHeaders=True,
+            startingOffsets=position,
         )
         return from_kafka_records(reader.load())
 

@@ -84,7 +84,9 @@ class BoundedResendFilter:
         origin = StructType.fromDDL("message_id bigint, pos int, sent_at timestamp_ntz")
         specs = {
             "records": TableSpec(StructType([*origin, *layout.stored_schema])),
-            "late_messages": TableSpec.of("message_id bigint, sent_at timestamp_ntz, payload binary"),
+            "late_messages": TableSpec.of(
+                "message_id bigint, sent_at timestamp_ntz, payload binary"
+            ),
             "memory": TableSpec.of("digest struct<high:bigint,low:bigint>, last_seen bigint"),
         }
         self.records, self.late_messages, self.memory = (
@@ -109,7 +111,9 @@ class BoundedResendFilter:
         )
         if clocked.clock is not None:
             horizon = clocked.clock - self._lookback
-            recent = sightings.rows.select("digest", "last_seen").where(F.col("last_seen") >= horizon)
+            recent = sightings.rows.select("digest", "last_seen").where(
+                F.col("last_seen") >= horizon
+            )
             self.memory.append(recent, batch.name, clock=clocked.clock)
             self._forget_before(horizon)
 
@@ -121,7 +125,7 @@ class BoundedResendFilter:
         saved = F.lit(self.memory.note(parts[-1])["clock"] if parts else None).cast("long")
         own = F.greatest(epoch_microseconds(F.col("sent_at")), saved)
         times = checkpointed(messages.select("message_id", own.alias("own")), last=F.max("own"))
-        in_order = Sequences.of(times.rows, keys=[], order=["message_id"])
+        in_order = Sequences.of(times, keys=[], order=["message_id"])
         clocks = in_order.measure(earlier=max_before(F.col("own"))).rows.select(
             "message_id", F.greatest("own", "earlier").alias("clock")
         )

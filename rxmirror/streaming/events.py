@@ -24,6 +24,7 @@ from rxmirror.scratch import checkpointed
 from rxmirror.sources.tables import BatchTable, KeyedTable, TableSpec
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 
+_BEFORE_ALL_MESSAGES = -(1 << 63)
 _LAST_EVENT = (
     f"{KEY} string, event_no bigint, message_id bigint, pos int, "
     f"{VERSION} timestamp_ntz, {EXPIRY} timestamp_ntz"
@@ -45,33 +46,32 @@ def version_events(records: DataFrame, last_events: DataFrame | None = None) ->
 
     ``last_events`` holds each key's last event from before these records, if there were any.
     """
-    state = F.struct("event_no", VERSION, EXPIRY).alias("known")
-    if last_events is None:
-        no_state = f"struct<event_no:bigint,{VERSION}:timestamp_ntz,{EXPIRY}:timestamp_ntz>"
-        candidates = records.withColumn("known", F.lit(None).cast(no_state))
-    else:
-        known = _with_keys_of(last_events, records).select(KEY, state)
-        candidates = lookup(records, known, [KEY], spread_by="message_id")
-
-    version, mark = F.col(VERSION), F.greatest("mark", f"known.{VERSION}")
+    # A key's last event goes first in its sequence, and weighs as much as all events up to it.
+    candidates = checkpointed(records.withColumns({"weight": F.lit(1), "is_new": F.lit(True)}))
+    if last_events is not None:
+        known = _with_keys_of(last_events, candidates.rows).withColumns(
+            {"message_id": F.lit(_BEFORE_ALL_MESSAGES), "is_new": F.lit(False)}
+        )
+        candidates = checkpointed(
+            candidates.rows.unionByName(known.withColumnRenamed("event_no", "weight"))
+        )
+
+    version, mark, expiry = F.col(VERSION), F.col("previous_version"), F.col(EXPIRY)
     events = (
-        Sequences.of(candidates, [KEY], ["message_id", "pos"], sample_from=records)
-        .measure(mark=max_before(version))
+        Sequences.of(candidates, [KEY], ["message_id", "pos"])
+        .measure(previous_version=max_before(version))
         .where(mark.isNull() | (version > mark))
-        .measure(earlier_events=sum_before(F.lit(1)), previous_expiry=previous(F.col(EXPIRY)))
-    )
-    previous_expiry = F.when(F.col("earlier_events") > 0, F.col("previous_expiry")).otherwise(
-        F.col(f"known.{EXPIRY}")
+        .measure(earlier_events=sum_before(F.col("weight")), previous_expiry=previous(expiry))
     )
-    return events.rows.select(
+    return events.rows.where("is_new").select(
         KEY,
-        (F.zeroifnull("known.event_no") + F.col("earlier_events") + 1).alias("event_no"),
+        (F.col("earlier_events") + 1).alias("event_no"),
         "message_id",
         "pos",
-        VERSION,
-        EXPIRY,
-        mark.alias("previous_version"),
-        (mark.isNotNull() & ~previous_expiry.eqNullSafe(F.col(EXPIRY))).alias("expiry_changed"),
+        version,
+        expiry,
+        mark,
+        (mark.isNotNull() & ~expiry.eqNullSafe(F.col("previous_expiry"))).alias("expiry_changed"),
     )
 
 
@@ -96,7 +96,7 @@ class VersionTracker:
         """The state is taken from the stored events, so a replay can't see it half updated."""
         if not self.events.has_batch(batch.name):
             state = self.last_events.read() if self.last_events.version() else None
-            self.events.append(version_events(checkpointed(batch.rows).rows, state), batch.name)
+            self.events.append(version_events(batch.rows, state), batch.name)
         stored = self.events.read_batch(batch.name).select(self.last_events.spec.schema.names)
         self.last_events.upsert(best_per_key(stored, [KEY], ["event_no"]))
 

@@ -28,7 +28,9 @@ def _sent_hour():
     return hour_start(F.col("sent_at")).alias("hour_start")
 
 
-def _keep_totals(subscription: Subscription, totals: DataFrame, table: KeyedTable) -> StreamingQuery:
+def _keep_totals(
+    subscription: Subscription, totals: DataFrame, table: KeyedTable
+) -> StreamingQuery:
     """Upsert the totals that each batch changed. They are absolute, so a replay does no harm."""
     return subscription.start(
         totals, lambda batch: table.upsert(checkpointed(batch.rows).rows), "update"
@@ -50,7 +52,7 @@ class ThroughputMonitor:
     def start(self, subscription: Subscription) -> StreamingQuery:
         size = F.array_size("records")
         totals = (
-            with_records(subscription.messages(), DRUG_RECORD.only())
+            with_records(subscription.messages(), DRUG_RECORD.only(), exact_digits=False)
             .groupBy(_sent_hour())
             .agg(
                 F.count("*").alias("messages"),
@@ -140,7 +142,7 @@ class RegistrantTraffic:
         return _keep_totals(subscription, totals, self.hours)
 
     def leaders(self, window_hours: int = 6, places: int = 5) -> DataFrame:
-        """The busiest registrants of each window, as of the last batch. Windows slide by the hour."""
+        """The busiest registrants of each window so far. Windows slide by the hour."""
         hour = F.lit(timedelta(hours=1))
         windows = (
             self.hours.read()

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmirror.functions.times import moment, utc_now
+from rxmirror.jobs.export import staging_table
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import RecordLayout
 from rxmirror.operators.messages import decode_keyed, faulty_messages
 from rxmirror.operators.ranking import Rank, best_per_key, newest
 from rxmirror.scratch import checkpointed
 from rxmirror.session import run_together
-from rxmirror.sources.database import Database, DatabaseTable
+from rxmirror.sources.database import Database
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 
 
@@ -89,8 +90,7 @@ def stage_messages_in_database(
     subscription: Subscription, warehouse: Warehouse, database: Database, table_name: str
 ) -> StreamingQuery:
     """Stream the topic into a database table instead; the warehouse keeps only the quarantine."""
-    table = DatabaseTable(warehouse.spark, database, table_name, identity=["arrival_id", "pos"])
-    table.create(warehouse.staging.spec.schema_with("message_id", "pos"))
+    table = staging_table(warehouse, database, table_name)
     writer = StagingWriter(warehouse, arrival_offset=0)
 
     def handle(batch: MicroBatch) -> None:
