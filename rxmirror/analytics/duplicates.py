@@ -1,5 +1,7 @@
 """Registrations and brand names that are almost the same."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,25 @@ from rxmirror.operators.similarity import (
     bucket_mates,
     each_tile,
     jaccard,
+    may_be_alike,
     minhash_buckets,
     one_edit_pairs,
+    outline,
     tile_count,
     tile_of,
+    with_suffix,
 )
 from rxmirror.scratch import Saved, checkpointed
-from rxmirror.session import spread_factor
+from rxmirror.session import tasks_for
 
 _SHINGLE_WIDTH = 3
 _TEXTS = ["name", "ingredients"]
 _SIMILARITIES = ["name_similarity", "ingredient_similarity"]
+_PROFILES_PER_TASK = 2500
+_PAIRS_PER_TASK = 100_000
+# Chance matches grow with the square of the table, so a larger one needs stricter buckets, and
+# more of them. Up to each number of profiles: the hashes per band of name and of ingredients.
+_HASHES_PER_BAND = {3e5: (2, 1), 3e6: (2, 2), 3e7: (3, 2), 3e8: (4, 2), float("inf"): (4, 3)}
 
 
 def lookalike_brands(registry: DataFrame, shortest: int = 5) -> DataFrame:
@@ -59,39 +69,40 @@ def _profiles(descriptions: DataFrame) -> Saved:
     return checkpointed(distinct.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _hashes_per_band(profiles: int) -> dict[str, int]:
-    """Chance matches grow with the square of the table, so a larger one needs stricter buckets."""
-    if profiles < 100_000:
-        return {"name": 3, "ingredients": 1}
-    if profiles < 10_000_000:
-        return {"name": 3, "ingredients": 2}
-    return {"name": 4, "ingredients": 3}
+def _trigrams(column: str) -> Column:
+    return shingles(F.col(column), _SHINGLE_WIDTH)
 
 
-def _similar_profiles(profiles: Saved, threshold: float, recall: float) -> DataFrame:
-    """Pairs (``id_a``, ``id_b``) proposed by MinHash, with their exact similarities."""
-    tasks = int(profiles.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = _hashes_per_band(profiles.count)
-    bands = bands_needed(threshold, sum(hashes.values()), recall)
-    sets = profiles.rows.repartition(tasks, "id").select(
-        "id", *(shingles(F.col(text), _SHINGLE_WIDTH).alias(text) for text in _TEXTS)
+def _candidates(profiles: Saved, threshold: float, recall: float) -> DataFrame:
+    """The pairs of profiles (``id_a``, ``id_b``) that MinHash brings together."""
+    hashes = next(counts for most, counts in _HASHES_PER_BAND.items() if profiles.count <= most)
+    bands = bands_needed(threshold, sum(hashes), recall)
+    tasks = tasks_for(profiles.rows.sparkSession, profiles.count, _PROFILES_PER_TASK)
+    signed = checkpointed(
+        profiles.rows.repartition(tasks, "id")
+        .withColumns({text: _trigrams(text) for text in _TEXTS})
+        .select(
+            "id",
+            minhash_buckets(dict(zip(_TEXTS, hashes, strict=True)), bands).alias("buckets"),
+            *(outline(text).alias(text) for text in _TEXTS),
+        )
     )
-    signed = checkpointed(sets.select("id", minhash_buckets(hashes, bands).alias("buckets")))
-    pairs = checkpointed(bucket_mates(signed.rows)).rows
+    names, ingredients = (may_be_alike(F.col(f"{t}_a"), F.col(f"{t}_b"), threshold) for t in _TEXTS)
+    return bucket_mates(signed.rows, names & ingredients)
+
+
+def _similar_profiles(profiles: Saved, threshold: float, recall: float) -> DataFrame:
+    """The candidates that really are alike: each side's id and members, and both similarities."""
+    pairs = checkpointed(_candidates(profiles, threshold, recall)).rows
     for side, other in ("ab", "ba"):
-        texts = profiles.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", *_TEXTS)))
-        pairs = lookup(pairs, texts, [f"id_{side}"], spread_by=f"id_{other}")
-    similarities = (
-        jaccard(*(shingles(F.col(f"{text}_{side}"), _SHINGLE_WIDTH) for side in "ab"))
-        for text in _TEXTS
-    )
-    # The one-row generator keeps the filter below from computing every similarity a second time.
+        details = replace(profiles, rows=with_suffix(profiles.rows, f"_{side}"))
+        pairs = lookup(pairs, details, [f"id_{side}"], spread_by=f"id_{other}")
+    exact = F.struct(*(jaccard(_trigrams(f"{text}_a"), _trigrams(f"{text}_b")) for text in _TEXTS))
+    # The one-row generator keeps the filter from computing every similarity a second time.
     scored = pairs.select(
-        "id_a", "id_b", F.inline(F.array(F.struct(*similarities))).alias(*_SIMILARITIES)
-    )
-    return scored.where(
-        (F.col("name_similarity") >= threshold) & (F.col("ingredient_similarity") >= threshold)
+        "id_a", "id_b", "members_a", "members_b", F.inline(F.array(exact)).alias(*_SIMILARITIES)
     )
+    return scored.where(F.least(*_SIMILARITIES) >= threshold)
 
 
 def near_duplicate_pairs(
@@ -106,28 +117,27 @@ def near_duplicate_pairs(
     """
     descriptions = _descriptions(registry)
     profiles = _profiles(descriptions)
-    copies = profiles.rows.where(F.col("members") > 1).select("id", "id", F.lit(1.0), F.lit(1.0))
-    pairs = checkpointed(_similar_profiles(profiles, threshold, recall).union(copies)).rows
-
-    tiles = tile_count(F.col("members"))
-    for side, other in ("ab", "ba"):
-        sizes = profiles.select(F.col("id").alias(f"id_{side}"), tiles.alias("tiles"))
-        pairs = (
-            lookup(pairs, sizes, [f"id_{side}"], spread_by=f"id_{other}")
-            .withColumn(f"tile_{side}", each_tile("tiles"))
-            .drop("tiles")
-        )
+    copies = profiles.rows.where(F.col("members") > 1).select(
+        "id", "id", "members", "members", F.lit(1.0), F.lit(1.0)
+    )
+    alike = checkpointed(
+        _similar_profiles(profiles, threshold, recall).union(copies),
+        member_pairs=F.sum(F.col("members_a").cast("double") * F.col("members_b")),
+    )
     members = checkpointed(
         lookup(descriptions, profiles, _TEXTS, spread_by=KEY).select(
-            "id", tile_of(KEY, tiles).alias("tile"), KEY
+            "id", tile_of(KEY, tile_count(F.col("members"))).alias("tile"), F.col(KEY).alias("key")
         )
     )
-    pairs = pairs.repartition(
-        spread_factor(registry.sparkSession), "id_a", "id_b", "tile_a", "tile_b"
+
+    tasks = tasks_for(registry.sparkSession, alike.totals["member_pairs"] or 0, _PAIRS_PER_TASK)
+    pairs = (
+        alike.rows.withColumn("tile_a", each_tile(tile_count(F.col("members_a"))))
+        .withColumn("tile_b", each_tile(tile_count(F.col("members_b"))))
+        .repartition(tasks, "id_a", "tile_a", "id_b", "tile_b")
     )
-    for side in "ab":
-        cell = [f"id_{side}", f"tile_{side}"]
-        pairs = pairs.join(members.join_side.toDF(*cell, f"key_{side}"), cell)
+    for side in ("_a", "_b"):
+        pairs = pairs.join(with_suffix(members.join_side, side), [f"id{side}", f"tile{side}"])
     key_a, key_b = F.col("key_a"), F.col("key_b")
     return pairs.where((F.col("id_a") != F.col("id_b")) | (key_a < key_b)).select(
         F.least(key_a, key_b).alias(f"{KEY}_a"),

@@ -14,13 +14,17 @@ _SHARES = [f"share_{drug_class}" for drug_class in DRUG_CLASSES]
 def _with_nearest(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Add the nearest centre's index as ``segment``, and the squared ``distance`` to it."""
 
-    def distance(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({s} - {c!r}D, 2)" for s, c in zip(_SHARES, centre, strict=True))
+    # The profile's own length is the same for every centre. Leaving it out keeps ties exact.
+    def remoteness(centre: Sequence[float]) -> str:
+        terms = (f"{c!r}D * ({c!r}D - 2 * {s})" for s, c in zip(_SHARES, centre, strict=True))
+        return " + ".join(terms)
 
-    distances = F.expr(f"array({', '.join(map(distance, centres))})")
-    segment = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    return profiles.withColumn("distances", distances).withColumns(
-        {"segment": segment, "distance": F.array_min("distances")}
+    own_length = F.expr(" + ".join(f"{share} * {share}" for share in _SHARES))
+    least = F.array_min("remoteness")
+    return (
+        profiles.withColumn("remoteness", F.expr(f"array({', '.join(map(remoteness, centres))})"))
+        .withColumn("segment", F.array_position("remoteness", least).cast("int") - 1)
+        .withColumn("distance", F.round(least + own_length, 12))
     )
 
 

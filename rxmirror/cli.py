@@ -23,6 +23,7 @@ from rxmirror.session import get_session
 from rxmirror.sources.database import Database
 from rxmirror.sources.dataset import Dataset
 from rxmirror.sources.portal import FetchPolicy, HttpTransport, LivePortal, PageSource
+from rxmirror.sources.tables import obsolete_paths_under
 from rxmirror.sources.topics import FolderTopic, KafkaTopic, WritableTopic
 from rxmirror.streaming.dedup import BoundedResendFilter, ResendFilter
 from rxmirror.streaming.events import VersionTracker, WithdrawalWatch
@@ -86,8 +87,7 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the tables that are absent, and optionally load a dataset into them."""
     warehouse = set_up(spark, args.tables)
     if args.load:
-        data = Dataset(spark, args.load)
-        warehouse.load(data.registry(), data.staging(), data.cursors())
+        warehouse.load(*Dataset(spark, args.load).tables_as_stored())
     warehouse.key_report().show()
 
 
@@ -106,7 +106,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         database = _database(spark)
         query = stage_messages_in_database(subscription, warehouse, database, args.into_database)
     else:
-        query = stage_messages(subscription, warehouse)
+        query = stage_messages(subscription, warehouse, strict=args.strict)
     query.awaitTermination()
 
 
@@ -163,9 +163,8 @@ def _alert(spark: SparkSession, args: Namespace) -> None:
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the folders that the tables no longer need, for a retention job to remove."""
-    for table in Warehouse(spark, args.tables).tables:
-        for path in table.obsolete_paths():
-            print(path)
+    for path in obsolete_paths_under(spark, args.tables):
+        print(path)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -216,6 +215,7 @@ def _parser() -> ArgumentParser:
     command("extract", _extract, source, topic, tables)
     stream = command("stream", _stream, topic, tables, checkpoint, pace)
     target = stream.add_mutually_exclusive_group()
+    target.add_argument("--strict", action="store_true", help="stop at a record without a key")
     target.add_argument("--into-main", action="store_true")
     target.add_argument("--into-database", metavar="TABLE")
     command("promote", _promote, tables, merge).add_argument(

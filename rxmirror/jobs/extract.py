@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmirror.functions.casts import parse_time
 from rxmirror.functions.json_text import to_json_text
+from rxmirror.functions.times import moment
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import RecordLayout
 from rxmirror.operators.joins import lookup
@@ -45,12 +46,16 @@ def extract(
     warehouse: Warehouse,
     lookback: timedelta = DEFAULT_LOOKBACK,
     source_zone: str = "UTC",
+    cursor_time: datetime | None = None,
 ) -> Extraction:
     """Crawl ``source`` and publish one message per page that has recently edited items.
 
     Only complete runs publish; the others go to ``warehouse.failed_runs``. Items without a
     readable version go to ``warehouse.rejected_items``. The cursors in ``warehouse.cursors`` move
     last, so after any failure the next extract sends everything that this one should have.
+
+    A cursor moves to its run's last fetch, or to ``cursor_time`` (in UTC) if that is given: pass
+    the start of a crawl that may take longer than the lookback.
     """
     crawl = source.crawl()
     runs = crawl.runs.select("run_id", "job_name", "total_count")
@@ -66,7 +71,8 @@ def extract(
     )
     outcomes, failed = judged.rows, judged.totals["failed"]
     complete, crawl_name = judged.count - failed, f"crawl-{judged.totals['digest']}"
-    if warehouse.cursors.note().get("crawl") == crawl_name:
+    extracted = f"{crawl_name} with lookback {lookback}"
+    if warehouse.cursors.note().get("extracted") == extracted:
         return Extraction(outcomes, complete, failed, repeated=True)
     if failed:
         log.warning("%d of %d runs are incomplete and publish nothing", failed, complete + failed)
@@ -85,7 +91,8 @@ def extract(
         lambda: warehouse.failed_runs.append(outcomes.where(F.isnotnull("failure")), crawl_name),
     )
     finished = outcomes.where(F.isnull("failure"))
-    advance_cursors(warehouse.cursors, finished, F.col("last_fetch_at"), crawl=crawl_name)
+    run_end = F.col("last_fetch_at") if cursor_time is None else moment(cursor_time)
+    advance_cursors(warehouse.cursors, finished, run_end, extracted=extracted)
     return Extraction(outcomes, complete, failed)
 
 

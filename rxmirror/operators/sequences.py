@@ -15,7 +15,7 @@ from rxmirror.scratch import Saved
 from rxmirror.session import spread_factor
 
 MIN_SLICE_SETTING = "spark.rxmirror.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 5000
+_DEFAULT_MIN_SLICE_ROWS = 500
 _SAMPLES_PER_SLICE = 16
 _SAMPLE_SEED = 1
 

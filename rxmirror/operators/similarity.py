@@ -1,7 +1,7 @@
 """Finding similar texts without comparing all pairs."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,29 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+def outline(members: Column | str) -> Column:
+    """An array's ``size``, and 64 ``bits`` of which each member flips one; see ``may_be_alike``."""
+
+    def flip(bits: Column, member: Column) -> Column:
+        one = F.lit(1).cast("long")
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(F.hash(member), F.lit(64))))
+
+    bits = F.aggregate(members, F.lit(0).cast("long"), flip)
+    return F.struct(F.size(members).alias("size"), bits.alias("bits"))
+
+
+def may_be_alike(left: Column, right: Column, threshold: float) -> Column:
+    """False only if the arrays behind two outlines can't reach the Jaccard ``threshold``.
+
+    Every bit in which the outlines differ stands for a member that just one array has.
+    """
+    unshared = F.greatest(
+        F.bit_count(left["bits"].bitwiseXOR(right["bits"])), F.abs(left["size"] - right["size"])
+    )
+    sizes = left["size"] + right["size"]
+    return (sizes - unshared) / (sizes + unshared) >= threshold
+
+
 def bands_needed(threshold: float, hashes_per_band: int, recall: float) -> int:
     """How many bands catch a pair that sits right on ``threshold`` with probability ``recall``."""
     if threshold >= 1:
@@ -108,12 +131,18 @@ def tile_of(member: str, tiles: Column | str) -> Column:
     return F.pmod(F.hash(member), tiles) + 1
 
 
-def bucket_mates(rows: DataFrame) -> DataFrame:
+def with_suffix(rows: DataFrame, suffix: str, but: Sequence[str] = ()) -> DataFrame:
+    return rows.toDF(*(name if name in but else name + suffix for name in rows.columns))
+
+
+def bucket_mates(rows: DataFrame, wanted: Column) -> DataFrame:
     """The distinct pairs (``id_a`` < ``id_b``) of rows (``id``, ``buckets``) that share a bucket.
 
-    A crowded bucket is neither capped nor skipped: its pairs are cut into tiles.
+    ``wanted``, a cheap test on the rows' other columns with the suffixes ``_a`` and ``_b``, drops
+    a pair before it is shuffled. A crowded bucket is neither capped nor skipped: its pairs are
+    cut into tiles.
     """
-    entries = rows.select("id", F.explode("buckets").alias("bucket"))
+    entries = rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
     # The sample only decides how finely a bucket is tiled.
     sample_rate = min(1.0, 20 / TILE_ROWS)
     sampled = rows.sample(sample_rate, 1).select(F.explode("buckets").alias("bucket"))
@@ -122,22 +151,22 @@ def bucket_mates(rows: DataFrame) -> DataFrame:
         .agg(tile_count(F.count("*") / sample_rate).alias("tiles"))
         .where(F.col("tiles") > 1)
     )
-    left = right = entries
-    cell = ["bucket"]
+    sides, cell = [entries, entries], ["bucket"]
     if crowded.count:
         tiled = lookup(entries, crowded, ["bucket"], spread_by="id").fillna({"tiles": 1})
         own, every = tile_of("id", "tiles"), each_tile("tiles")
-        left = tiled.select("id", "bucket", own.alias("tile_a"), every.alias("tile_b"))
-        right = tiled.select("id", "bucket", every.alias("tile_a"), own.alias("tile_b"))
-        cell = ["bucket", "tile_a", "tile_b"]
-
-    # Spark would merge partitions by their input size, but the work here lies in the output.
-    tasks = spread_factor(rows.sparkSession)
-    left, right = (side.repartition(tasks, *cell).hint("merge") for side in (left, right))
+        cell = ["bucket", "across", "down"]
+        # Spark would merge partitions by their input size, but the work here lies in the output.
+        sides = [
+            tiled.select(*entries.columns, across.alias("across"), down.alias("down")).repartition(
+                spread_factor(rows.sparkSession), *cell
+            )
+            for across, down in ((own, every), (every, own))
+        ]
+    left, right = with_suffix(sides[0], "_a", cell), with_suffix(sides[1], "_b", cell)
     return (
-        left.withColumnRenamed("id", "id_a")
-        .join(right.withColumnRenamed("id", "id_b"), cell)
-        .where(F.col("id_a") < F.col("id_b"))
+        left.join(right.hint("merge"), cell)
+        .where((F.col("id_a") < F.col("id_b")) & wanted)
         .select("id_a", "id_b")
         .distinct()
     )

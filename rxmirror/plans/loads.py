@@ -33,7 +33,7 @@ EVENTS_CURSOR = datetime(2024, 1, 29)
 def init_registry_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load main, staging and the cursors, set up again, and count the stored keys."""
     data, box = Dataset(spark, data_dir), Sandbox(spark, "setup")
-    box.set_up().load(main=data.registry(), staging=data.staging(), cursors=data.cursors())
+    box.set_up().load(*data.tables_as_stored())
     return box.set_up().key_report()
 
 

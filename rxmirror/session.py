@@ -1,5 +1,6 @@
 """Session defaults, and the settings that the library reads from a session."""
 
+import math
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -37,9 +39,18 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def spread_factor(spark: SparkSession) -> int:
     """Into how many parts a hot group is cut, so that it lands evenly on all shuffle partitions."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(spark)
+
+
+def tasks_for(spark: SparkSession, work: float, per_task: int) -> int:
+    """How many tasks to give a step whose work Spark can't tell from the size of its input."""
+    return max(1, min(math.ceil(work / per_task), spread_factor(spark)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

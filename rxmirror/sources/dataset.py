@@ -57,6 +57,10 @@ class Dataset:
         """The main table."""
         return self.table("drug_registry", schemas.main_schema(DRUG_RECORD))
 
+    def tables_as_stored(self) -> list[DataFrame]:
+        """Main, staging and the cursors with the columns that their files have, to be checked."""
+        return [self.table(name) for name in ("drug_registry", "drug_staging", "crawl_cursors")]
+
     def portal(self) -> RecordedPortal:
         return RecordedPortal(self.runs(), self.fetches())
 

@@ -20,6 +20,8 @@ from rxmirror.operators.merge import upsert, without_keys
 from rxmirror.operators.ranking import best_per_key
 from rxmirror.scratch import checkpointed, write_measuring
 
+_DEFINITION = "_definition"
+
 
 class SchemaError(ValueError):
     """Rows, or a stored table, don't have the expected columns and types."""
@@ -66,6 +68,8 @@ class TableSpec:
 
 
 class _Table:
+    KIND: str
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -80,20 +84,24 @@ class _Table:
 
     def create(self) -> bool:
         """Create the table, empty, unless it exists. Return whether it was created."""
-        definition = {"columns": _types(self.spec.schema), "keys": list(self.spec.keys)}
-        stored = self.folder.child("_definition")
+        definition = {
+            "kind": self.KIND,
+            "columns": _types(self.spec.schema),
+            "keys": list(self.spec.keys),
+        }
+        stored = self.folder.child(_DEFINITION)
         if not stored.exists():
-            self.folder.commit_note("_definition", definition)
+            self.folder.commit_note(_DEFINITION, definition)
             return True
         if stored.note() != definition:
             raise SchemaError(f"{self.folder.path} holds a different table: {stored.note()}")
         return False
 
     def _names(self, *prefixes: str) -> list[str]:
-        names = self.folder.names("_definition", *prefixes)
-        if "_definition" not in names:
+        names = self.folder.names(_DEFINITION, *prefixes)
+        if _DEFINITION not in names:
             raise FileNotFoundError(f"no table was created at {self.folder.path}")
-        return [name for name in names if name != "_definition"]
+        return [name for name in names if name != _DEFINITION]
 
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.folder.path}/{name}" for name in names]
@@ -110,6 +118,7 @@ class KeyedTable(_Table):
     The table is copied afresh once its patches get too many or too large.
     """
 
+    KIND = "keyed"
     MAX_PATCHES = 16
     MAX_PATCH_SHARE = 0.1
 
@@ -215,6 +224,7 @@ class BatchTable(_Table):
     while one job retires batches.
     """
 
+    KIND = "batches"
     _BATCH = "batch-"
     _RETIREMENT = "retirement-"
 
@@ -280,3 +290,14 @@ class BatchTable(_Table):
             raise KeyRuleError(
                 f"{self.folder.path} needs a key {list(self.spec.keys)}: {keyless} rows have none"
             )
+
+
+def obsolete_paths_under(spark: SparkSession, location: str) -> list[str]:
+    """The obsolete paths of every table directly under ``location``."""
+    kinds = {table_type.KIND: table_type for table_type in (KeyedTable, BatchTable)}
+    parent, paths = Folder(spark, location), []
+    for folder in map(parent.child, parent.names("")):
+        if folder.child(_DEFINITION).exists():
+            table_type = kinds[folder.child(_DEFINITION).note()["kind"]]
+            paths += table_type(spark, folder.path, TableSpec(StructType())).obsolete_paths()
+    return paths

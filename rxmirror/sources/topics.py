@@ -30,8 +30,11 @@ class Topic(Protocol):
     def pin(self, position: Position) -> Position:
         """``position`` in a form that means the same after a restart."""
 
-    def subscribe(self, position: Position) -> DataFrame:
-        """The messages from a pinned ``position`` on, as a stream."""
+    def subscribe(self, position: Position, in_order: bool) -> DataFrame:
+        """The messages from a pinned ``position`` on, as a stream.
+
+        With ``in_order``, no message comes in a later micro-batch than one that follows it.
+        """
 
 
 class WritableTopic(Topic, Protocol):
@@ -58,14 +61,14 @@ def _headers_of(messages: DataFrame) -> Column:
 class ArchivedTopic:
     """Messages saved as a Parquet file or folder, to be replayed as a batch or a stream.
 
-    By default a micro-batch takes all new files, so batches follow message order.
-    ``max_files_per_batch`` makes them smaller, for streams that don't depend on that order.
+    A micro-batch takes up to ``batch_bytes`` of files, by default 256 MB per core. Files don't tell
+    which of them comes first, so a stream that needs its messages in order takes all new ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+        self.batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * (256 << 20)
 
     def _pattern(self) -> str:
         # A file stream takes a folder or a pattern, but not a single file; a pattern suits both.
@@ -82,8 +85,10 @@ class ArchivedTopic:
     def pin(self, position: Position) -> Position:
         return self.next_id() if position == "latest" else position
 
-    def subscribe(self, position: Position) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGES_WITH_HEADERS).options(**self._options)
+    def subscribe(self, position: Position, in_order: bool) -> DataFrame:
+        reader = self.spark.readStream.schema(MESSAGES_WITH_HEADERS)
+        if not in_order:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         messages = spread_if_few_splits(reader.parquet(self._pattern()), self.path, "message_id")
         if position == "earliest":
             return messages
@@ -95,8 +100,8 @@ class FolderTopic(ArchivedTopic):
 
     _SEGMENT = "segment-"
 
-    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int | None = None):
-        super().__init__(spark, path, max_files_per_batch)
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
+        super().__init__(spark, path, batch_bytes)
         self.folder = Folder(spark, path)
 
     def _pattern(self) -> str:
@@ -195,7 +200,8 @@ class KafkaTopic:
         """Unchanged: the connector saves its starting offsets with the checkpoint."""
         return position
 
-    def subscribe(self, position: Position) -> DataFrame:
+    def subscribe(self, position: Position, in_order: bool) -> DataFrame:
+        """Kafka always keeps the order within a partition, and knows none between partitions."""
         reader = self._configure(
             self.spark.readStream,
             subscribe=self.name,

@@ -20,7 +20,7 @@ from rxmirror.operators.messages import decode_keyed
 from rxmirror.operators.ranking import best_with_totals
 from rxmirror.operators.records import DEFAULT_LOOKBACK
 from rxmirror.operators.sequences import Sequences, max_before
-from rxmirror.scratch import Saved, checkpointed, written
+from rxmirror.scratch import Saved, checkpointed
 from rxmirror.session import run_together, spread_factor
 from rxmirror.sources.tables import BatchTable, TableSpec
 from rxmirror.streaming.subscription import MicroBatch, Subscription
@@ -94,7 +94,7 @@ class BoundedResendFilter:
         )
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        return subscription.start(subscription.messages(), self.handle)
+        return subscription.start(subscription.messages(in_order=True), self.handle)
 
     def handle(self, batch: MicroBatch) -> None:
         """The memory is written last, so a replay decides as the first attempt did."""
@@ -143,7 +143,7 @@ class BoundedResendFilter:
             "period": F.col("clock") - F.pmod("clock", F.lit(self._lookback)),
         }
         earliest = [-F.col("message_id"), -F.col("pos")]
-        return written(
+        return checkpointed(
             best_with_totals(
                 records.withColumns(grouping), list(grouping), earliest, last_seen=F.max("clock")
             )

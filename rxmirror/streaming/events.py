@@ -89,7 +89,8 @@ class VersionTracker:
         )
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        records = decode_keyed(subscription.messages(), DRUG_RECORD.only(KEY, VERSION, EXPIRY))
+        layout = DRUG_RECORD.only(KEY, VERSION, EXPIRY)
+        records = decode_keyed(subscription.messages(in_order=True), layout)
         return subscription.start(records.where(F.isnotnull(VERSION)), self.handle)
 
     def handle(self, batch: MicroBatch) -> None:
@@ -113,7 +114,8 @@ class WithdrawalWatch:
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         layout = DRUG_RECORD.only(KEY, WITHDRAWAL_LETTER)
-        records = decode_keyed(subscription.messages(), layout, ["message_id", "sent_at"])
+        messages = subscription.messages(in_order=True)
+        records = decode_keyed(messages, layout, ["message_id", "sent_at"])
         return subscription.start(records.where(is_withdrawn()), self.handle)
 
     def handle(self, batch: MicroBatch) -> None:

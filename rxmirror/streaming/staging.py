@@ -11,7 +11,7 @@ from rxmirror.functions.times import moment, utc_now
 from rxmirror.jobs.export import staging_table
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import RecordLayout
-from rxmirror.operators.messages import decode_keyed, faulty_messages
+from rxmirror.operators.messages import decode, decode_keyed, faulty_messages
 from rxmirror.operators.ranking import Rank, best_per_key, newest
 from rxmirror.scratch import checkpointed
 from rxmirror.session import run_together
@@ -40,15 +40,19 @@ class StagingWriter:
 
     A row's ``arrival_id`` is its message's id plus ``arrival_offset``. The records of a message
     share it, and ``pos`` tells them apart.
+
+    A record without a key is left out, or, if the writer is ``strict``, fails the whole batch.
+    Either way its message is quarantined.
     """
 
     warehouse: Warehouse
     arrival_offset: int
     dedup_within: Sequence[str] = ()
+    strict: bool = False
 
     @classmethod
     def for_subscription(
-        cls, subscription: Subscription, warehouse: Warehouse, dedup_within: Sequence[str] = ()
+        cls, subscription: Subscription, warehouse: Warehouse, **options
     ) -> "StagingWriter":
         """A writer whose rows arrive after those that staging held at the stream's first start."""
 
@@ -57,11 +61,11 @@ class StagingWriter:
                 return 0
             return warehouse.staging.read().agg(F.max("arrival_id") + 1).first()[0] or 0
 
-        return cls(warehouse, subscription.remember("arrival_offset", after_backlog), dedup_within)
+        return cls(warehouse, subscription.remember("arrival_offset", after_backlog), **options)
 
     def staged_rows(self, batch: MicroBatch) -> DataFrame:
         layout = self.warehouse.layout
-        records = decode_keyed(batch.rows, layout)
+        records = (decode if self.strict else decode_keyed)(batch.rows, layout)
         arrival = {
             "arrival_id": F.col("message_id") + self.arrival_offset,
             "batch_id": F.lit(batch.number).cast("long"),
@@ -79,10 +83,15 @@ class StagingWriter:
 
 
 def stage_messages(
-    subscription: Subscription, warehouse: Warehouse, dedup_within: Sequence[str] = ()
+    subscription: Subscription,
+    warehouse: Warehouse,
+    dedup_within: Sequence[str] = (),
+    strict: bool = False,
 ) -> StreamingQuery:
     """Stream the topic into ``warehouse.staging``; see ``StagingWriter``."""
-    writer = StagingWriter.for_subscription(subscription, warehouse, dedup_within)
+    writer = StagingWriter.for_subscription(
+        subscription, warehouse, dedup_within=dedup_within, strict=strict
+    )
     return subscription.start(subscription.messages(), writer)
 
 

@@ -1,14 +1,16 @@
 """One consumer's place in a topic."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmirror.files import Folder
+from rxmirror.session import SHUFFLE_PARTITIONS_SETTING, is_local, shuffle_partitions
 from rxmirror.sources.topics import Position, Topic
 
 
@@ -46,9 +48,10 @@ class Subscription:
             settings.commit_note(name, {name: decide()})
         return settings.child(name).note()[name]
 
-    def messages(self) -> DataFrame:
+    def messages(self, in_order: bool = False) -> DataFrame:
+        """The topic as a stream. Ask for ``in_order`` if batches must follow message order."""
         position = self.remember("position", lambda: self.topic.pin(self.starting_position))
-        return self.topic.subscribe(position).select("message_id", "sent_at", "payload")
+        return self.topic.subscribe(position, in_order).select("message_id", "sent_at", "payload")
 
     def start(
         self, rows: DataFrame, handle: Callable[[MicroBatch], Any], output_mode: str = "append"
@@ -60,10 +63,29 @@ class Subscription:
             handle(MicroBatch(batch_rows, number, stream_id))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.foreachBatch(on_batch)
-            .outputMode(output_mode)
-            .option("checkpointLocation", f"{self.checkpoint}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        with _state_partitions(rows.sparkSession):
+            return (
+                rows.writeStream.foreachBatch(on_batch)
+                .outputMode(output_mode)
+                .option("checkpointLocation", f"{self.checkpoint}/progress")
+                .trigger(**trigger)
+                .start()
+            )
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a stream with no more shuffle partitions than cores.
+
+    Spark never merges the partitions of a stream's state, and each costs a commit per batch. The
+    stream copies the session's settings as it starts, so they can be put back right away.
+    """
+    configured, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or configured <= cores:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)

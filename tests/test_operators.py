@@ -179,5 +179,7 @@ def test_one_edit_pairs_are_all_found_once(spark):
 def test_tiling_a_crowded_bucket_loses_no_pair(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(similarity, "TILE_ROWS", tile_rows)
     rows = [(n, [0 if n < 25 else n, 100 + n % 13]) for n in range(40)]
-    found = similarity.bucket_mates(frame(spark, "id bigint, buckets array<bigint>", rows))
+    found = similarity.bucket_mates(
+        frame(spark, "id bigint, buckets array<bigint>", rows), F.lit(True)
+    )
     assert tuples(found) == [(a, b) for (a, x), (b, y) in combinations(rows, 2) if set(x) & set(y)]
