@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from rxmirror.functions.casts import parse_time
 from rxmirror.functions.rows import fingerprint, first_name_where
+from rxmirror.functions.times import seconds_between
 from rxmirror.layout import RecordLayout
 from rxmirror.operators.joins import lookup
-from rxmirror.operators.pages import unwrap_items
+from rxmirror.operators.pages import planned_pages, unwrap_items
 from rxmirror.operators.ranking import best_per_key
 from rxmirror.operators.records import cast_types, flatten, is_modified_since, version_fault
 from rxmirror.operators.sequences import Sequences, following, max_before, previous
@@ -145,6 +146,33 @@ def weigh_lookbacks(
     return listed.agg(F.array(*map(outcome, hours)).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def crawl_yield(archive: DataFrame, runs: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Per job, the keys that changed between its finished archived runs, against time and effort.
+
+    Every run lists its whole slice again, so a job with few ``changes_per_request`` can run less
+    often, and one with many ``changes_per_day`` should run more often.
+    """
+    finished = runs.where(F.isnotnull("ended_at"))
+    per_run = (
+        successive_listings(archive, finished, layout)
+        .groupBy("run_id", "previous_end")
+        .agg(F.count_if(~F.equal_null("earlier.content", "later.content")).alias("changes"))
+        .join(finished, "run_id")
+    )
+    seconds = seconds_between(F.col("previous_end"), F.col("ended_at"))
+    return (
+        per_run.groupBy("job_name")
+        .agg(
+            F.count("*").alias("compared_runs"),
+            F.sum("changes").alias("changes"),
+            (F.sum(seconds).cast("double") / timedelta(days=1).total_seconds()).alias("days"),
+            F.sum(planned_pages()).alias("requests"),
+        )
+        .withColumn("changes_per_day", F.when(F.col("days") > 0, F.col("changes") / F.col("days")))
+        .withColumn("changes_per_request", F.col("changes") / F.col("requests"))
+    )
+
+
 def paging_drift(archive: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run, the items it repeated or skipped. An item without an ``id`` is one of its own."""
     anonymous = F.isnull("id")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxmirror.analytics.terms import DRUG_ID, KEY, REGISTRANT, VERSION
+from rxmirror.analytics.terms import DRUG_ID, DRUG_NAME, KEY, REGISTRANT, VERSION
 from rxmirror.functions.rows import count_of, fingerprint, names_where
 from rxmirror.functions.times import moment
 from rxmirror.layout import RecordLayout
@@ -136,6 +136,25 @@ def version_conflicts(staged: DataFrame, layout: RecordLayout) -> DataFrame:
     )
 
 
+def shadowed_drugs(main: DataFrame, staged: DataFrame, promoted: DataFrame) -> DataFrame:
+    """The drugs that ``promoted`` lacks because another drug took their registration number.
+
+    Main holds one row per number, so of the drugs under a placeholder only one survives. One row
+    per lost drug: its latest number, name and version, and the drug that is ``kept_instead``.
+    """
+    details = [DRUG_ID, KEY, DRUG_NAME, VERSION]
+    known = staged.select(*details, "arrival_id").unionByName(
+        main.select(details), allowMissingColumns=True
+    )
+    latest = best_per_key(
+        known.where(F.isnotnull(DRUG_ID)), [DRUG_ID], [VERSION, "arrival_id", KEY]
+    )
+    holders = checkpointed(promoted.select(KEY, F.col(DRUG_ID).alias("kept_instead")))
+    survivors = holders.rows.select(F.col("kept_instead").alias(DRUG_ID)).distinct()
+    lost = latest.join(survivors.hint("merge"), DRUG_ID, "left_anti")
+    return lookup(lost, holders, [KEY], spread_by=DRUG_ID).select(*details, "kept_instead")
+
+
 def arrival_order(staged: DataFrame, layout: RecordLayout) -> DataFrame:
     """Per date, how arrivals compare with the latest version that their key had brought before."""
     date = F.col("staged_at").cast("date").alias("staged_date")

@@ -14,6 +14,7 @@ from rxmirror.jobs.export import export_staging
 from rxmirror.jobs.extract import Extraction, extract
 from rxmirror.jobs.promote import Promotion, promote, promote_by_date
 from rxmirror.jobs.republish import republish_table
+from rxmirror.jobs.snapshot import CrawlLog, Recording, snapshot
 from rxmirror.jobs.summary import ManufacturerSummary
 from rxmirror.jobs.sync import sync
 from rxmirror.jobs.warehouse import Warehouse, set_up
@@ -52,14 +53,19 @@ def open_topic(spark: SparkSession, address: str) -> WritableTopic:
     return KafkaTopic(spark, servers, name)
 
 
-def _source(spark: SparkSession, args: Namespace) -> PageSource:
-    if args.replay:
-        return Dataset(spark, args.replay).portal()
-    portal = json.loads(Path(args.portal).read_text(encoding="utf-8"))
+def _live_portal(spark: SparkSession, settings_file: str) -> LivePortal:
+    portal = json.loads(Path(settings_file).read_text(encoding="utf-8"))
     transport = HttpTransport(portal["url"], portal.get("headers", {}), portal["jobs"])
-    return LivePortal(
-        spark, transport, list(portal["jobs"]), FetchPolicy(**portal.get("policy", {}))
-    )
+    policy = FetchPolicy(**portal.get("policy", {}))
+    return LivePortal(spark, transport, list(portal["jobs"]), policy)
+
+
+def _source(warehouse: Warehouse, args: Namespace) -> PageSource:
+    if args.replay:
+        source = Dataset(warehouse.spark, args.replay).portal()
+    else:
+        source = _live_portal(warehouse.spark, args.portal)
+    return Recording(source, CrawlLog(warehouse)) if args.record else source
 
 
 def _subscription(spark: SparkSession, args: Namespace) -> Subscription:
@@ -94,7 +100,7 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 def _extract(spark: SparkSession, args: Namespace) -> int:
     """Publish what was edited on the portal since each job's cursor."""
     topic, warehouse = open_topic(spark, args.topic), Warehouse(spark, args.tables)
-    return _report_extraction(extract(_source(spark, args), topic, warehouse, args.lookback))
+    return _report_extraction(extract(_source(warehouse, args), topic, warehouse, args.lookback))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -128,7 +134,7 @@ def _sync(spark: SparkSession, args: Namespace) -> int:
     """Run extract, stream and promote in turn."""
     topic, warehouse = open_topic(spark, args.topic), set_up(spark, args.tables)
     done = sync(
-        _source(spark, args), topic, warehouse, args.checkpoint, args.lookback, args.newer_only
+        _source(warehouse, args), topic, warehouse, args.checkpoint, args.lookback, args.newer_only
     )
     _report_promotion(done.promotion)
     return _report_extraction(done.extraction)
@@ -150,6 +156,11 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
     republish_table(warehouse.main.read(), open_topic(spark, args.topic), warehouse.layout)
 
 
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Save the tables, the topic and the recorded crawls as a dataset for the plans."""
+    snapshot(Warehouse(spark, args.tables), open_topic(spark, args.topic), args.dataset)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streams that keep a table of their own."""
     _WATCHES[args.what](spark, args.output).start(_subscription(spark, args)).awaitTermination()
@@ -190,6 +201,7 @@ def _parser() -> ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--portal", metavar="FILE", help="JSON with url, jobs, headers and policy")
     origin.add_argument("--replay", metavar="DATASET", help="replay a dataset's recorded answers")
+    source.add_argument("--record", action="store_true", help="keep the crawl, for audits")
     source.add_argument("--lookback", metavar="HOURS", type=_hours, default=DEFAULT_LOOKBACK)
     checkpoint.add_argument("--checkpoint", required=True, help="where the stream saves progress")
     pace.add_argument("--starting-position", default="earliest", help="or latest, or a position")
@@ -226,6 +238,7 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, tables)
     command("export", _export, tables).add_argument("name", help="the database table")
     command("republish", _republish, tables, topic)
+    command("snapshot", _snapshot, tables, topic).add_argument("dataset", help="a new folder")
     command("watch", _watch, topic, checkpoint, pace, output).add_argument("what", choices=_WATCHES)
     command("alert", _alert, topic, tables, checkpoint, pace, output)
     command("obsolete", _obsolete, tables)

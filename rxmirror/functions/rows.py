@@ -36,5 +36,6 @@ def fingerprint(columns: Sequence[str]) -> Column:
     digest is below 1e-14.
     """
     # The hash skips nulls, so it is told where they are.
-    values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    nulls = ", ".join(f"{column} IS NULL" for column in columns)
+    values = ", ".join([f"array({nulls})", *columns])
     return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")

@@ -6,47 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmirror.operators.joins import lookup
-from rxmirror.scratch import Saved, checkpointed, written
+from rxmirror.scratch import Saved, checkpointed, row_size, written
+
+# Once a table is broadcast, looking into it again costs next to nothing.
+_HOPS_PER_BROADCAST = 4
 
 
 def _renamed(table: Saved, *names: str) -> Saved:
     return replace(table, rows=table.rows.toDF(*names))
 
 
+def _extend(walks: DataFrame, known: Saved) -> DataFrame:
+    """Continue each walk with the known one that starts at its end; if none does, it is done."""
+    ahead = _renamed(known, "ancestor", "further", "further_depth", "further_done")
+    return lookup(walks, ahead, ["ancestor"], spread_by="node").selectExpr(
+        "node",
+        "coalesce(further, ancestor) AS ancestor",
+        "depth + coalesce(further_depth, 0) AS depth",
+        "coalesce(further_done, true) AS done",
+    )
+
+
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow ``links`` (``node``, ``parent``; one row per node) up to a parent that has no row.
 
-    Returns ``node``, ``root`` and ``depth``; both are null if the walk runs into a loop. Each
-    step makes every open walk twice as long, so a chain of n links takes about log2(n) steps.
+    Returns ``node``, ``root`` and ``depth``; both are null if the walk runs into a loop. Each step
+    at least doubles the length of every open walk, so a chain of n links takes log2(n) steps.
     """
-    still_open = {"open": F.count_if(~F.col("done"))}
-    first_links = links.select(
-        "node",
-        F.col("parent").alias("ancestor"),
-        F.lit(1).cast("long").alias("depth"),
-        F.lit(False).alias("done"),
-    )
-    latest = all_walks = written(first_links, **still_open)
-    finished, open_before = latest.rows.where("done"), None
+    walks = links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS done")
+    done = F.col("done")
+    progress = {
+        "open": F.count_if(~done),
+        "done_size": F.sum(F.when(done, row_size(walks.schema)).otherwise(0)),
+    }
+    latest = known = written(walks, **progress)
+    finished, finished_size, open_before = latest.rows.limit(0), 0, None
     # While any open walk has a root, the shortest of them reaches it in the next step.
     while latest.totals["open"] not in (0, open_before):
-        open_before = latest.totals["open"]
-        ahead = _renamed(all_walks, "ancestor", "further", "further_depth", "further_done")
-        extended = lookup(latest.rows.where("NOT done"), ahead, ["ancestor"], "node").select(
-            "node",
-            F.coalesce("further", "ancestor").alias("ancestor"),
-            (F.col("depth") + F.zeroifnull("further_depth")).alias("depth"),
-            F.coalesce("further_done", F.lit(True)).alias("done"),
-        )
-        latest = written(extended, **still_open)
-        all_walks = replace(
-            all_walks, rows=finished.union(latest.rows), size=all_walks.size + latest.size
-        )
-        finished = finished.union(latest.rows.where("done"))
-    return all_walks.rows.select(
+        open_before, walks = latest.totals["open"], latest.rows.where(~done)
+        for _ in range(_HOPS_PER_BROADCAST if known.is_small else 1):
+            walks = _extend(walks, known)
+        latest = written(walks, **progress)
+        known = replace(known, rows=finished.union(latest.rows), size=finished_size + latest.size)
+        finished = finished.union(latest.rows.where(done))
+        finished_size += latest.totals["done_size"]
+    return known.rows.select(
         "node",
-        F.when(F.col("done"), F.col("ancestor")).alias("root"),
-        F.when(F.col("done"), F.col("depth")).alias("depth"),
+        F.when(done, F.col("ancestor")).alias("root"),
+        F.when(done, F.col("depth")).alias("depth"),
     )
 
 

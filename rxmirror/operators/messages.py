@@ -18,6 +18,9 @@ from rxmirror.operators.records import cast_types, typed_value
 
 WHOLE_MESSAGE = -1
 
+_FLAT_RECORD = r'\s*+(?:null|\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\})\s*+'
+_LEADING_RECORDS = rf"\A\s*+\[{_FLAT_RECORD}(?:,{_FLAT_RECORD})*+"
+
 
 def message_record(layout: RecordLayout, values: Mapping[str, Column] | None = None) -> Column:
     """A record as a struct under its JSON names, from ``values`` or from the row's columns."""
@@ -120,3 +123,16 @@ def faulty_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     checks_numbers = any(field.is_number for field in layout.fields)
     parsed = with_records(messages, layout, exact_digits=checks_numbers)
     return parsed.withColumn("faults", if_any).drop("records")
+
+
+def salvage(messages: DataFrame, layout: RecordLayout) -> DataFrame:
+    """The unreadable messages that begin with whole records, with ``payload`` cut back to those.
+
+    Decoding takes nothing from a payload that was cut off, although most of it may be sound.
+    """
+    parsed = with_records(messages, layout.only(), exact_digits=False)
+    unreadable = parsed.where(F.isnull("records"))
+    # The cut may have split a letter. Latin-1 has one character per byte, so it changes none.
+    sound_part = F.regexp_substr(F.decode("payload", "ISO-8859-1"), F.lit(_LEADING_RECORDS))
+    closed = F.encode(F.concat(sound_part, F.lit("]")), "ISO-8859-1")
+    return unreadable.drop("records").withColumn("payload", closed).where(F.isnotnull("payload"))

@@ -11,8 +11,9 @@ from rxmirror.jobs.promote import latest_staged
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.operators.keys import key_report
 from rxmirror.operators.merge import change_feed
-from rxmirror.operators.messages import explode_records, faulty_messages
+from rxmirror.operators.messages import decode, explode_records, faulty_messages, salvage
 from rxmirror.plans.reports import REPORT_TIME
+from rxmirror.plans.steps import upsert_by_key
 from rxmirror.scratch import new_folder, write_and_read
 from rxmirror.sources.dataset import Dataset
 
@@ -45,6 +46,12 @@ def promote_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(data.registry(), latest_staged(data.staging(), DRUG_RECORD), [KEY], VERSION)
 
 
+def shadowed_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the drugs that a promote loses because they share a registration number."""
+    data = Dataset(spark, data_dir)
+    return history.shadowed_drugs(data.registry(), data.staging(), upsert_by_key(spark, data_dir))
+
+
 def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every registration with its period of validity."""
     versions = history.version_history(_versions(spark, data_dir), DRUG_RECORD)
@@ -83,6 +90,12 @@ def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.weigh_lookbacks(data.archive(), data.runs(), DRUG_RECORD, LOOKBACK_HOURS)
 
 
+def crawl_yield_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per job how many changes its crawls find per day and per request, to tune schedules."""
+    data = Dataset(spark, data_dir)
+    return crawls.crawl_yield(data.archive(), data.runs(), DRUG_RECORD)
+
+
 def paging_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many items each crawl repeated or skipped, as the portal pages unsorted."""
     data = Dataset(spark, data_dir)
@@ -115,6 +128,11 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("message_id", F.inline("faults"))
 
 
+def salvage_cut_off_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the whole records at the start of payloads that were cut off."""
+    return decode(salvage(Dataset(spark, data_dir).messages(), DRUG_RECORD), DRUG_RECORD)
+
+
 def registry_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of main and staging, to spot a bad load before it is promoted."""
     data = Dataset(spark, data_dir)

@@ -117,14 +117,15 @@ def _observe(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Obs
 def _save(
     rows: DataFrame, totals: dict[str, Column], store: Callable[[DataFrame], DataFrame]
 ) -> Saved:
-    extent = {"_count": F.count("*"), "_size": F.sum(_row_size(rows.schema))}
+    extent = {"_count": F.count("*"), "_size": F.sum(row_size(rows.schema))}
     observed, observation = _observe(rows, {**extent, **totals})
     stored = store(observed)
     measured = dict(observation.get)
     return Saved(stored, measured.pop("_count"), measured.pop("_size") or 0, measured)
 
 
-def _row_size(schema: StructType) -> Column:
+def row_size(schema: StructType) -> Column:
+    """About how many bytes a row takes in memory."""
     terms = [f"{_BYTES_PER_VALUE * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, StringType | BinaryType):

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One sync compiles several hundred classes; by default only the last hundred are kept, and
+    # every new stream compiles its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Capturing Python call sites triples the time it takes to build wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -185,6 +185,8 @@ class OddTables:
                 "staged_at": staged_at,
             }
             row = {**arrival, **self.version(self.typed_stock, TIMES, NUMBERS, ["new", *KEYS[:30]])}
+            if row["sodangky"] == HOT_KEY and number % 4 == 0:
+                row["idthuoc"] = 100 + number
             rows += [row] * self.pick([1, 1, 1, 2])
         return rows
 

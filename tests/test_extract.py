@@ -81,6 +81,15 @@ def test_a_failed_publish_moves_no_cursor_and_a_rerun_publishes_once(spark, ware
     assert published_keys(topic) == ["K"]
 
 
+def test_the_same_runs_are_extracted_again_for_a_longer_lookback(spark, warehouse, topic):
+    source = portal(spark, [(1, "job", 0)], [(1, 0, body(sent("K", june(20))))])
+    warehouse.load(cursors=frame(spark, CURSORS, [("job", june(25))]))
+    extract(source, topic, warehouse, cursor_time=june(26))
+    assert (published_keys(topic), tuples(warehouse.cursors.read())) == ([], [("job", june(26))])
+    extract(source, topic, warehouse, lookback=timedelta(days=7))
+    assert published_keys(topic) == ["K"]
+
+
 class FlakyPortal:
     """A made-up portal of 250 items. It fails twice on offset 100, and for good on some jobs."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxmirror.analytics.drift import schema_drift
 from rxmirror.layout import DRUG_RECORD
-from rxmirror.operators.messages import decode, encode_pages, explode_records, with_records
+from rxmirror.operators.messages import decode, encode_pages, explode_records, salvage, with_records
 from rxmirror.operators.pages import plan_offsets, unwrap_items, with_item_count, with_items
 from rxmirror.operators.records import cast_types, flatten
 from rxmirror.plans.loads import republish_registry_pages
@@ -105,6 +105,21 @@ def test_damaged_bodies_are_judged_as_a_strict_parser_judges_them(spark):
     assert [text for text, light, full in found if not light == full == item_count(text)] == []
 
 
+def test_salvage_finds_every_record_that_ends_before_the_cut(spark):
+    records = [{"soDangKy": 'ệ"},{'}, None, {"soDangKy": "😀\\", "tags": [1]}]
+    texts = [json.dumps(record, ensure_ascii=False).encode() for record in records]
+    ends = [len(b"[" + b", ".join(texts[: pos + 1])) for pos in range(len(texts))]
+    whole = b"[" + b", ".join(texts) + b"]"
+    cut_off = messages_of(spark, [whole[:length] for length in range(len(whole) + 1)])
+    found = decode(salvage(cut_off, DRUG_RECORD), DRUG_RECORD)
+    assert tuples(found, "message_id", "pos", "sodangky") == [
+        (length, pos, record and record["soDangKy"])
+        for length in range(len(whole))
+        for pos, record in enumerate(records)
+        if ends[pos] <= length
+    ]
+
+
 def test_values_that_are_no_strings_stand_for_their_json_text(spark):
     payload = (
         b'{"idThuoc": 12345678.0, "congTyDangKyId": 1e3, "hamLuong" : 1.50, "dotCap": true,'

@@ -183,3 +183,17 @@ def test_tiling_a_crowded_bucket_loses_no_pair(spark, monkeypatch, tile_rows):
         frame(spark, "id bigint, buckets array<bigint>", rows), F.lit(True)
     )
     assert tuples(found) == [(a, b) for (a, x), (b, y) in combinations(rows, 2) if set(x) & set(y)]
+
+
+def test_the_outline_filter_never_drops_a_pair_that_is_alike(spark):
+    rng = random.Random(0)
+    pairs = []
+    for shared in range(1, 120):
+        members = rng.sample(range(10_000), shared + rng.choice([0, shared * 2 // 3, shared * 3]))
+        split = rng.randint(shared, len(members))
+        pairs.append((members[:split], members[:shared] + members[split:]))
+    may = similarity.may_be_alike(similarity.outline("x"), similarity.outline("y"), 0.6)
+    verdicts = frame(spark, "x array<int>, y array<int>", pairs).select(
+        (similarity.jaccard("x", "y") >= 0.6).alias("alike"), may.alias("may")
+    )
+    assert tuples(verdicts.where("alike OR NOT may").distinct()) == [(False, False), (True, True)]

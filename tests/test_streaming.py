@@ -11,6 +11,7 @@ from rxmirror.jobs.promote import latest_staged
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.plans.cross_checks import sql_for
 from rxmirror.sources.dataset import Dataset
+from rxmirror.sources.topics import FolderTopic
 from rxmirror.streaming.dedup import BoundedResendFilter, ResendFilter
 from rxmirror.streaming.events import VersionTracker, WithdrawalWatch
 from rxmirror.streaming.monitors import DowntimeMonitor, RegistrantTraffic, ThroughputMonitor
@@ -26,6 +27,7 @@ from tests.helpers import (
     message,
     query,
     sent,
+    settings,
     tuples,
 )
 from tests.odd_dataset import OddTables, write_dataset
@@ -82,6 +84,33 @@ def test_staging(data, feed, warehouse):
     assert_matches_sql(faults, data, "quarantine_bad_messages", "reason NOT LIKE 'bad%'")
 
 
+def test_a_strict_stream_stops_at_a_record_without_a_key(warehouse, topic, subscription):
+    deliver(topic, message(1, [sent("K"), sent(None)]))
+    with pytest.raises(StreamingQueryException, match="KeyRuleError"):
+        stage_messages(subscription, warehouse, strict=True).awaitTermination()
+    assert (warehouse.staging.parts(), warehouse.quarantine.read().count()) == ([], 1)
+
+
+def test_batches_are_bounded_unless_a_stream_needs_message_order(spark, warehouse, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic", batch_bytes=1)
+    for number in (1, 2):
+        deliver(topic, message(number, [sent("K", june(number))]))
+    stage_messages(Subscription(topic, f"{tmp_path}/a"), warehouse).awaitTermination()
+    tracker = VersionTracker(spark, str(tmp_path))
+    tracker.start(Subscription(topic, f"{tmp_path}/b")).awaitTermination()
+    assert (len(warehouse.staging.parts()), len(tracker.events.parts())) == (2, 1)
+
+
+def test_one_machine_keeps_state_in_no_more_partitions_than_cores(spark, subscription, tmp_path):
+    deliver(subscription.topic, message(1, []))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        running = ThroughputMonitor(spark, str(tmp_path)).start(subscription)
+        running.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    [state] = running.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_upsert(data, feed, warehouse):
     warehouse.load(main=data.registry())
     feed(lambda subscription: upsert_messages(subscription, warehouse))
