@@ -120,6 +120,7 @@ def version_conflicts(staged: DataFrame, layout: RecordLayout) -> DataFrame:
         some_null = F.count(column).between(1, F.count("*") - 1)
         return some_null | (F.min(column) != F.max(column))
 
+    differing = names_where({column: differs(column) for column in sorted(layout.content_columns)})
     return (
         dated.select("arrival_id", *layout.columns)
         .join(contested.join_side, [*group, "arrival_id"])
@@ -129,9 +130,7 @@ def version_conflicts(staged: DataFrame, layout: RecordLayout) -> DataFrame:
             F.count("*").alias("variants"),
             F.sum("deliveries").alias("deliveries"),
             F.max("arrival_id").alias("last_arrival_id"),
-            names_where({c: differs(c) for c in sorted(layout.content_columns)}).alias(
-                "differing_fields"
-            ),
+            differing.alias("differing_fields"),
         )
     )
 

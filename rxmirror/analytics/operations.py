@@ -1,18 +1,15 @@
 """The health of the portal and of the crawl jobs."""
 
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxmirror.functions.rows import first_name_where, names_where
-from rxmirror.functions.times import hour_start, moment, seconds_between
-from rxmirror.operators.joins import lookup
+from rxmirror.functions.rows import first_name_where
+from rxmirror.functions.times import hour_start, moment
 from rxmirror.operators.pages import PAGE, with_item_count
 from rxmirror.operators.quantiles import cumulative_histogram, percentile
-from rxmirror.operators.sequences import Sequences, max_before, previous, sum_before
-from rxmirror.scratch import checkpointed
+from rxmirror.operators.sequences import Sequences, sum_before
 
 
 def fetch_health(fetches: DataFrame) -> DataFrame:
@@ -90,93 +87,3 @@ def failure_alerts(
         .fillna(0, list(counts))
         .withColumn("alert", alert)
     )
-
-
-@dataclass(frozen=True)
-class _Habit:
-    """A logarithmic measure of a run, the least spread it is credited with, and its two flags."""
-
-    measure: Column
-    least_spread: float
-    too_low: str
-    too_high: str
-
-
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
-
-
-def _describe_runs(runs: DataFrame) -> DataFrame:
-    """Add each run's duration, the time since its job's last run, and the count to expect.
-
-    That count is the nearer of the job's last two, so a steady trend raises no alarm, and
-    neither does the return to normal after one odd run.
-    """
-    count = F.when(F.col("total_count") >= 0, F.col("total_count"))
-    counted_run = F.when(count.isNotNull(), F.struct("run_id", "total_count"))
-    history = (
-        Sequences.of(runs, ["job_name"], ["run_id"])
-        .measure(last_start=previous(F.col("started_at")), last=max_before(counted_run))
-        .measure(second_last=max_before(F.when(count.isNotNull(), F.col("last"))))
-    )
-    last, second_last = F.col("last.total_count"), F.col("second_last.total_count")
-    expected = F.when(F.abs(count - second_last) < F.abs(count - last), second_last).otherwise(last)
-    duration = seconds_between(F.col("started_at"), F.col("ended_at")).cast("double")
-    gap = seconds_between(F.col("last_start"), F.col("started_at")).cast("double") / 3600
-    return history.rows.select(
-        "run_id",
-        "job_name",
-        "started_at",
-        "total_count",
-        expected.alias("expected_count"),
-        duration.alias("duration_seconds"),
-        gap.alias("gap_hours"),
-    )
-
-
-def crawl_anomalies(runs: DataFrame, threshold: float = 3.5, least_history: int = 5) -> DataFrame:
-    """Score every run's volume, duration and rhythm against what is usual for its job.
-
-    A score is the distance from the job's median in robust standard deviations, on a logarithmic
-    scale, so a few odd runs don't move the yardstick. It is null if the measure is unknown, or
-    known for fewer than ``least_history`` of the job's runs. ``anomalies`` names the scores
-    beyond ``threshold``.
-    """
-
-    def log_of(column: str) -> Column:
-        return F.log1p(F.when(F.col(column) < 0, 0).otherwise(F.col(column)))
-
-    growth = log_of("total_count") - log_of("expected_count")
-    habits = {
-        "volume": _Habit(growth, 0.04, "volume_drop", "volume_spike"),
-        "duration": _Habit(log_of("duration_seconds"), 0.25, "too_fast", "too_slow"),
-        "rhythm": _Habit(log_of("gap_hours"), 0.15, "started_early", "started_late"),
-    }
-    described = checkpointed(_describe_runs(runs)).rows
-    quartiles = described.groupBy("job_name").agg(
-        *(
-            F.when(
-                F.count(habit.measure) >= least_history,
-                F.percentile_approx(habit.measure, [0.25, 0.5, 0.75]),
-            ).alias(name)
-            for name, habit in habits.items()
-        )
-    )
-    scores, flags = {}, {}
-    for name, habit in habits.items():
-        lower, middle, upper = (F.col(name)[i] for i in range(3))
-        spread = F.greatest((upper - lower) / _QUARTILE_SPAN, F.lit(habit.least_spread))
-        scores[f"{name}_score"] = (habit.measure - middle) / spread
-        flags[habit.too_low] = F.col(f"{name}_score") < -threshold
-        flags[habit.too_high] = F.col(f"{name}_score") > threshold
-    return (
-        lookup(described, quartiles, ["job_name"], spread_by="run_id")
-        .select(
-            *described.columns,
-            F.expm1(F.col("duration")[1]).alias("usual_duration_seconds"),
-            F.expm1(F.col("rhythm")[1]).alias("usual_gap_hours"),
-            *(score.alias(name) for name, score in scores.items()),
-        )
-        .withColumn("anomalies", names_where(flags))
-        .withColumn("is_anomaly", F.size("anomalies") > 0)
-    )

@@ -59,8 +59,7 @@ def extract(
     """
     crawl = source.crawl()
     runs = crawl.runs.select("run_id", "job_name", "total_count")
-    runs_with_cursor = lookup(runs, warehouse.cursors.read(), ["job_name"], spread_by="run_id")
-    fetches = lookup(crawl.fetches, runs_with_cursor, ["run_id"], "fetch_id", how="inner")
+    fetches = _with_cursors(crawl.fetches, runs, warehouse.cursors.read())
     sifted = written(sift_pages(fetches, warehouse.layout, lookback, source_zone)).rows
     judged, pages = complete_runs(
         runs,
@@ -82,12 +81,11 @@ def extract(
         .orderBy(PAGE)
         .select("payload", headers_from("job_name", *PAGE))
     )
+    rejects = pages.select(*PAGE, F.inline("rejects"))
     run_together(
         warehouse.spark,
         lambda: topic.publish(messages),
-        lambda: warehouse.rejected_items.append(
-            pages.select(*PAGE, F.inline("rejects")), crawl_name
-        ),
+        lambda: warehouse.rejected_items.append(rejects, crawl_name),
         lambda: warehouse.failed_runs.append(outcomes.where(F.isnotnull("failure")), crawl_name),
     )
     finished = outcomes.where(F.isnull("failure"))
@@ -96,6 +94,14 @@ def extract(
     return Extraction(outcomes, complete, failed)
 
 
+def _with_cursors(fetches: DataFrame, runs: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Add each fetch's run and its job's cursor."""
+    # Leaving out the runs without fetches keeps this side small, and the bodies unshuffled.
+    fetched = runs.join(fetches.select("run_id").distinct(), "run_id", "left_semi")
+    with_cursor = lookup(fetched, cursors, ["job_name"], spread_by="run_id")
+    return lookup(fetches, with_cursor, ["run_id"], spread_by="fetch_id", how="inner")
+
+
 def advance_cursors(cursors: KeyedTable, runs: DataFrame, run_end: Column, **note) -> None:
     """Set the cursor of each job in ``runs`` to its latest ``run_end``. Other jobs keep theirs."""
     cursors.upsert(runs.groupBy("job_name").agg(F.max(run_end).alias("last_crawl_time")), **note)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from rxmirror.analytics.terms import DRUG_CLASS, MANUFACTURER, is_withdrawn
 from rxmirror.jobs.promote import Promotion
 from rxmirror.jobs.warehouse import Warehouse
-from rxmirror.scratch import checkpointed
+from rxmirror.operators.joins import restrict_to
 from rxmirror.sources.tables import KeyedTable, TableSpec
 
 GROUP = [MANUFACTURER, DRUG_CLASS]
@@ -56,9 +56,8 @@ class ManufacturerSummary:
         if promotion.changes is None or described != promotion.main_version - 1:
             self.rebuild()
             return
-        keys = list(self.main.spec.keys)
-        changed_keys = checkpointed(promotion.changes.select(keys))
-        replaced = self.main.read(version=described).join(changed_keys.join_side, keys, "left_semi")
+        before = self.main.read(version=described)
+        replaced = restrict_to(before, promotion.changes, self.main.spec.keys)
         movements = _contributions(promotion.changes, +1).union(_contributions(replaced, -1))
         counts = _add_up(self.table.read().union(movements))
         self.table.replace(counts, main_version=promotion.main_version)

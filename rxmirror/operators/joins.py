@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds most of the rows."""
+"""Joins that stay balanced when one key holds most of the rows."""
 
 from collections.abc import Sequence
 
@@ -36,3 +36,9 @@ def lookup(
     asked = checkpointed(salted.select(*keys, "_salt").distinct())
     answers = table.rows.join(asked.join_side, keys)
     return salted.join(answers.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def restrict_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of ``table`` whose keys occur in ``rows``. If those are few, it isn't shuffled."""
+    wanted = checkpointed(rows.select(*keys).distinct())
+    return table.join(wanted.join_side, list(keys), "left_semi")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxmirror.functions.rows import first_name_where, names_where
+from rxmirror.operators.joins import restrict_to
+from rxmirror.scratch import checkpointed
 
 
 def without_keys(target: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,10 +29,10 @@ def drop_outranked(
     keep_ties: bool,
 ) -> DataFrame:
     """The changes that rank above the target's row, if it has one. Null ranks lowest."""
-    stored = target.select(*keys, F.struct(*rank).alias("_stored"))
-    offered, held = F.struct(*rank), F.col("_stored")
-    wins = offered >= held if keep_ties else offered > held
-    return changes.join(stored, list(keys), "left").where(held.isNull() | wins).drop("_stored")
+    offered, held = F.struct(*rank), F.col("_held")
+    rivals = checkpointed(restrict_to(target, changes, keys).select(*keys, offered.alias("_held")))
+    wins = held.isNull() | (offered >= held if keep_ties else offered > held)
+    return changes.join(rivals.join_side, list(keys), "left").where(wins).drop("_held")
 
 
 def _side_by_side(

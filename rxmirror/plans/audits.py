@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxmirror.analytics import crawls, drift, history, operations, quality, sketches
+from rxmirror.analytics import anomalies, crawls, drift, history, operations, quality, sketches
 from rxmirror.analytics.terms import KEY, MANUFACTURER, REGISTRANT, VERSION
 from rxmirror.jobs.promote import latest_staged
 from rxmirror.layout import DRUG_RECORD
@@ -158,7 +158,7 @@ def crawl_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_crawl_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every run against its job's usual volume, duration and rhythm, and flag outliers."""
-    return operations.crawl_anomalies(Dataset(spark, data_dir).runs())
+    return anomalies.crawl_anomalies(Dataset(spark, data_dir).runs())
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -225,6 +225,7 @@ class BatchTable(_Table):
     """
 
     KIND = "batches"
+    MAX_PARTS = 32
     _BATCH = "batch-"
     _RETIREMENT = "retirement-"
 
@@ -267,6 +268,12 @@ class BatchTable(_Table):
             if replacement is not None:
                 self._write(replacement, draft)
 
+    def consolidate(self) -> None:
+        """Merge the parts into one if they have become too many to read quickly."""
+        parts = self.parts()
+        if len(parts) > self.MAX_PARTS:
+            self.retire(parts, replacement=self.read(*self.spec.optional.names, parts=parts))
+
     def obsolete_paths(self) -> list[str]:
         """The retired parts, except the one that records which they are."""
         names, retired = self._listing()

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from rxmirror.functions.rows import fingerprint
 from rxmirror.functions.times import epoch_microseconds
 from rxmirror.layout import DRUG_RECORD, RecordLayout
+from rxmirror.operators.joins import restrict_to
 from rxmirror.operators.messages import decode_keyed
 from rxmirror.operators.ranking import best_with_totals
 from rxmirror.operators.records import DEFAULT_LOOKBACK
@@ -151,10 +152,8 @@ class BoundedResendFilter:
 
     def _unseen(self, sightings: DataFrame) -> DataFrame:
         if self.memory.parts():
-            digests = checkpointed(sightings.select("digest"))
             remembered = (
-                self.memory.read()
-                .join(digests.join_side, "digest", "left_semi")
+                restrict_to(self.memory.read(), sightings, ["digest"])
                 .groupBy("digest")
                 .agg(F.max("last_seen").alias("last_seen"))
             )

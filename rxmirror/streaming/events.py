@@ -16,7 +16,7 @@ from rxmirror.analytics.terms import (
     is_withdrawn,
 )
 from rxmirror.layout import DRUG_RECORD
-from rxmirror.operators.joins import lookup
+from rxmirror.operators.joins import lookup, restrict_to
 from rxmirror.operators.messages import decode_keyed
 from rxmirror.operators.ranking import best_per_key
 from rxmirror.operators.sequences import Sequences, max_before, previous, sum_before
@@ -36,11 +36,6 @@ _ALERT = (
 )
 
 
-def _with_keys_of(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of a large table that a batch is about; a small batch spares it the shuffle."""
-    return table.join(checkpointed(rows.select(KEY).distinct()).join_side, KEY, "left_semi")
-
-
 def version_events(records: DataFrame, last_events: DataFrame | None = None) -> DataFrame:
     """The dated ``records`` that are newer than all earlier ones of their key, numbered.
 
@@ -49,7 +44,7 @@ def version_events(records: DataFrame, last_events: DataFrame | None = None) ->
     # A key's last event goes first in its sequence, and weighs as much as all events up to it.
     candidates = checkpointed(records.withColumns({"weight": F.lit(1), "is_new": F.lit(True)}))
     if last_events is not None:
-        known = _with_keys_of(last_events, candidates.rows).withColumns(
+        known = restrict_to(last_events, candidates.rows, [KEY]).withColumns(
             {"message_id": F.lit(_BEFORE_ALL_MESSAGES), "is_new": F.lit(False)}
         )
         candidates = checkpointed(
@@ -128,8 +123,9 @@ class WithdrawalWatch:
             )
         ).rows
         valid = self.registry().where(~is_withdrawn()).select(KEY, DRUG_NAME, REGISTRANT)
-        reported = _with_keys_of(valid, first_reports)
+        reported = restrict_to(valid, first_reports, [KEY])
         alerts = lookup(first_reports, reported, [KEY], spread_by="letter_url", how="inner")
         self.alerts.append(
             alerts.join(self.alerts.read(), [KEY, "letter_url"], "left_anti"), batch.name
         )
+        self.alerts.consolidate()

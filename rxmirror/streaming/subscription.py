@@ -1,8 +1,7 @@
 """One consumer's place in a topic."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmirror.files import Folder
-from rxmirror.session import SHUFFLE_PARTITIONS_SETTING, is_local, shuffle_partitions
+from rxmirror.session import SHUFFLE_PARTITIONS_SETTING, is_local, overriding, shuffle_partitions
 from rxmirror.sources.topics import Position, Topic
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -63,7 +65,8 @@ class Subscription:
             handle(MicroBatch(batch_rows, number, stream_id))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_partitions(rows.sparkSession):
+        # A stream copies the session's settings as it starts.
+        with overriding(rows.sparkSession, _state_settings(rows.sparkSession)):
             return (
                 rows.writeStream.foreachBatch(on_batch)
                 .outputMode(output_mode)
@@ -73,19 +76,13 @@ class Subscription:
             )
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, start a stream with no more shuffle partitions than cores.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """On a cluster, keep state off the heap unless the session says where to keep it.
 
-    Spark never merges the partitions of a stream's state, and each costs a commit per batch. The
-    stream copies the session's settings as it starts, so they can be put back right away.
+    On a single machine, keep it in no more partitions than cores: Spark never merges the
+    partitions of a stream's state, and each costs a commit per batch.
     """
-    configured, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
-    if not is_local(spark) or configured <= cores:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        return {SHUFFLE_PARTITIONS_SETTING: str(cores)} if shuffle_partitions(spark) > cores else {}
+    return {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)}

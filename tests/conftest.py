@@ -6,10 +6,9 @@ import pytest
 import rxmirror
 from rxmirror.jobs.warehouse import set_up
 from rxmirror.operators.sequences import MIN_SLICE_SETTING
-from rxmirror.session import get_session
+from rxmirror.session import get_session, overriding
 from rxmirror.sources.topics import FolderTopic
 from rxmirror.streaming.subscription import Subscription
-from tests.helpers import settings
 
 # Makes small inputs take the paths meant for large ones: nothing is broadcast, keys are sliced.
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_SETTING: "2"}
@@ -36,13 +35,13 @@ def data_root():
 
 @pytest.fixture(params=[{}, AT_SCALE], ids=["small", "at_scale"])
 def either_scale(request, spark):
-    with settings(spark, request.param):
+    with overriding(spark, request.param):
         yield
 
 
 @pytest.fixture
 def at_scale(spark):
-    with settings(spark, AT_SCALE):
+    with overriding(spark, AT_SCALE):
         yield
 
 

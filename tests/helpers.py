@@ -27,18 +27,6 @@ def june(day, hour=0, minute=0):
     return datetime(2025, 6, day, hour, minute)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def arrow_table(schema, rows):
     """Rows are tuples, or dicts in which a missing column is null."""
     named = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in rows]

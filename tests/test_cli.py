@@ -5,9 +5,10 @@ from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.plans.catalog import all_plans
 from rxmirror.plans.cross_checks import sql_for
+from rxmirror.session import overriding
 from rxmirror.sources.database import Database, DatabaseTable
 from rxmirror.sources.topics import KafkaTopic
-from tests.helpers import assert_same_rows, query, settings
+from tests.helpers import assert_same_rows, query
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def test_the_jobs_one_by_one_and_a_second_consumer(spark, data_dir, tmp_path, ca
     main(["compact", tables])
 
     database = Database.embedded(spark, f"{tmp_path}/database")
-    with settings(spark, {"spark.rxmirror.database.url": database.url}):
+    with overriding(spark, {"spark.rxmirror.database.url": database.url}):
         main(["export", tables, "staged"])
     exported = DatabaseTable(spark, database, "staged", ["arrival_id"]).read()
     assert exported.count() == Warehouse(spark, f"{tmp_path}/tables").staging.read().count()

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxmirror.analytics import models
+from rxmirror.analytics.anomalies import crawl_anomalies
 from rxmirror.analytics.duplicates import duplicate_groups, near_duplicate_pairs
-from rxmirror.analytics.operations import crawl_anomalies
 from rxmirror.analytics.sketches import distinct_keys, hot_values
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.operators import similarity
@@ -102,6 +102,7 @@ def test_planted_anomalies_are_flagged_and_steady_growth_is_not(spark, either_sc
         seconds = {8: 900}.get(number, rng.uniform(50, 70))
         runs.append((number, "daily", start, count and start + timedelta(seconds=seconds), count))
     runs += [(100 + n, "young", june(1 + n * n), june(20), 10**n) for n in range(4)]
+    runs += [(200 + n, "retired", june(1 + n), june(1 + n, 1), 50) for n in range(8)]
     scored = crawl_anomalies(frame(spark, RUNS, runs))
     assert scored.count() == len(runs)
     assert tuples(scored.where("is_anomaly"), "run_id", "anomalies") == [
@@ -109,6 +110,7 @@ def test_planted_anomalies_are_flagged_and_steady_growth_is_not(spark, either_sc
         (8, ["too_slow"]),
         (12, ["started_early"]),
         (20, ["started_late"]),
+        (207, ["then_stopped"]),
     ]
 
 

@@ -3,8 +3,7 @@ import unicodedata
 from datetime import datetime, timedelta
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as examples
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,7 +12,8 @@ from rxmirror.functions.casts import parse_integer, parse_time
 from rxmirror.functions.rows import fingerprint
 from rxmirror.functions.text import address_with_country, folded_words, shingles, split_list
 from rxmirror.functions.times import floor_time, seconds_between
-from tests.helpers import evaluate, frame, settings
+from rxmirror.session import overriding
+from tests.helpers import evaluate, frame
 
 
 def assert_maps(spark, function, expected, data_type="string"):
@@ -26,7 +26,7 @@ def test_number_texts(spark, ansi):
     readable = {"12": 12, " 12\t\n": 12, "+007": 7, "12.7": 12, "-3.9": -3, "-0.5": 0}
     limits = {"2147483647.9": 2147483647, "-2147483648": -2147483648, "2147483648": None}
     junk = dict.fromkeys([None, "", "abc", "1e3", "12.", ".5", "1 2", "١٢", "\x0b1", "9" * 40])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, parse_integer, readable | limits | junk)
 
 
@@ -43,7 +43,7 @@ def test_time_texts(spark, session_zone):
     junk = [None, "", "01/03/2025", "2025-02-29", "2025-3-1", "2025-03-01Z", "2025-03-01\n"]
     junk += ["2025-03-01 10:00:00", "2025-03-01T10:00", "2025-03-01T24:00:00"]
     junk += ["2025-03-01T10:00:00.", "2025-03-01T10:00:00+0700", "2025-03-01T10:00:00+07:60"]
-    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+    with overriding(spark, {"spark.sql.session.timeZone": session_zone}):
         assert_maps(spark, parse_time, readable | dict.fromkeys(junk))
 
 
@@ -65,7 +65,7 @@ def test_clock_arithmetic_ignores_daylight_saving(spark):
         datetime(1969, 12, 31, 23, 59, 59, 1): datetime(1969, 12, 31, 23, 30),
     }
     day = F.lit(timedelta(days=1))
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overriding(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_maps(
             spark, lambda t: floor_time(t, timedelta(minutes=30)), half_hours, "timestamp_ntz"
         )
@@ -114,7 +114,7 @@ def test_folding_agrees_with_decomposition_for_every_long_established_character(
     assert evaluate(spark, folded_words("value"), texts) == list(map(plain_words, texts))
 
 
-@examples(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(st.lists(st.text("ab😀\ń", max_size=7), min_size=20, max_size=40))
 def test_shingles_count_code_points(spark, texts):
     found = evaluate(spark, shingles(F.col("value"), 3), texts)

@@ -4,8 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as examples
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -201,7 +200,7 @@ FIELD_VALUES = st.fixed_dictionaries(
 )
 
 
-@examples(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None)
 @given(st.lists(FIELD_VALUES, min_size=10, max_size=30))
 def test_decoding_reverses_encoding(spark, records):
     rows = frame(spark, STAGING, [staged(n, "K", **fields) for n, fields in enumerate(records)])

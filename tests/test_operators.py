@@ -13,7 +13,8 @@ from rxmirror.operators.joins import lookup
 from rxmirror.operators.quantiles import cumulative_histogram, median, percentile
 from rxmirror.operators.ranking import best_per_key, newest, top_with_total
 from rxmirror.operators.sequences import Sequences, following, max_before, previous, sum_before
-from tests.helpers import frame, physical_plan, settings, tuples
+from rxmirror.session import overriding
+from tests.helpers import frame, physical_plan, tuples
 
 
 def skewed_rows(count):
@@ -67,7 +68,7 @@ def test_lookup_broadcasts_only_what_it_measured_as_small(spark):
         "spark.sql.autoBroadcastJoinThreshold": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, limits):
+    with overriding(spark, limits):
         small, large = (
             lookup(
                 rows,

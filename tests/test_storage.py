@@ -10,15 +10,17 @@ from rxmirror import scratch
 from rxmirror.files import ConcurrentWriteError, Folder
 from rxmirror.jobs.warehouse import Warehouse, set_up
 from rxmirror.layout import DRUG_RECORD
+from rxmirror.session import overriding
 from rxmirror.sources.tables import BatchTable, KeyedTable, KeyRuleError, SchemaError, TableSpec
 from rxmirror.sources.topics import (
     MAX_KAFKA_PARTITIONS,
+    KafkaTopic,
     from_kafka_records,
     headers_from,
     to_kafka_records,
     with_headers,
 )
-from tests.helpers import MAIN, deliver, dicts, frame, message, registration, settings, tuples
+from tests.helpers import MAIN, deliver, dicts, frame, message, registration, tuples
 
 COLUMNS = "key string, value int"
 
@@ -153,7 +155,7 @@ def test_messages_map_to_and_from_kafka_records(spark):
     stored = records.selectExpr(
         "*", "3 AS partition", "10L AS offset", f"timestamp'{sent_at}' AS timestamp"
     )
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overriding(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert tuples(from_kafka_records(stored)) == [
             (
                 10 * MAX_KAFKA_PARTITIONS + 3,
@@ -164,6 +166,15 @@ def test_messages_map_to_and_from_kafka_records(spark):
         ]
 
 
+def test_a_kafka_subscription_names_its_servers_topic_and_start(spark):
+    session = mock.Mock()
+    KafkaTopic(session, "a:1", "drugs", {"maxOffsetsPerTrigger": "9"}).subscribe("latest", True)
+    session.readStream.format.assert_called_once_with("kafka")
+    options = session.readStream.format().options.call_args.kwargs
+    names = ["kafka.bootstrap.servers", "subscribe", "startingOffsets", "maxOffsetsPerTrigger"]
+    assert [options[name] for name in names] == ["a:1", "drugs", "latest", "9"]
+
+
 def test_scratch_output_goes_to_the_folder_that_the_session_names(spark, rows):
     [path, *_] = scratch.written(rows(("a", 1))).rows.inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in path

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from rxmirror.jobs.promote import latest_staged
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.plans.cross_checks import sql_for
+from rxmirror.session import overriding
 from rxmirror.sources.dataset import Dataset
+from rxmirror.sources.tables import BatchTable
 from rxmirror.sources.topics import FolderTopic
 from rxmirror.streaming.dedup import BoundedResendFilter, ResendFilter
 from rxmirror.streaming.events import VersionTracker, WithdrawalWatch
@@ -27,7 +29,6 @@ from tests.helpers import (
     message,
     query,
     sent,
-    settings,
     tuples,
 )
 from tests.odd_dataset import OddTables, write_dataset
@@ -103,7 +104,7 @@ def test_batches_are_bounded_unless_a_stream_needs_message_order(spark, warehous
 
 def test_one_machine_keeps_state_in_no_more_partitions_than_cores(spark, subscription, tmp_path):
     deliver(subscription.topic, message(1, []))
-    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "5000"}):
         running = ThroughputMonitor(spark, str(tmp_path)).start(subscription)
         running.awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
@@ -111,6 +112,16 @@ def test_one_machine_keeps_state_in_no_more_partitions_than_cores(spark, subscri
     assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
 
 
+def test_a_cluster_keeps_state_in_rocksdb(spark, subscription, tmp_path, monkeypatch):
+    monkeypatch.setattr("rxmirror.streaming.subscription.is_local", lambda _: False)
+    deliver(subscription.topic, message(1, [sent("K"), sent("K")]))
+    resends = ResendFilter(spark, str(tmp_path))
+    running = resends.start(subscription)
+    running.awaitTermination()
+    assert "rocksdbSstFileSize" in running.lastProgress.stateOperators[0].customMetrics
+    assert resends.records.read().count() == 1
+
+
 def test_upsert(data, feed, warehouse):
     warehouse.load(main=data.registry())
     feed(lambda subscription: upsert_messages(subscription, warehouse))
@@ -161,7 +172,8 @@ def test_a_stop_between_events_and_state_repeats_no_event(spark, topic, subscrip
     assert events == [(1, None), (2, june(2))]
 
 
-def test_withdrawal_alerts(spark, data, feed, tmp_path):
+def test_withdrawal_alerts(spark, data, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MAX_PARTS", 1)
     watch = WithdrawalWatch(spark, str(tmp_path), data.registry)
     feed(watch.start)
     assert_matches_sql(watch.alerts.read(), data, "stream_withdrawal_alerts")
