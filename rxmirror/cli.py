@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from rxmirror.files import ConcurrentWriteError
 from rxmirror.jobs.compact import compact
 from rxmirror.jobs.export import export_staging
 from rxmirror.jobs.extract import Extraction, extract
@@ -24,7 +25,7 @@ from rxmirror.session import get_session
 from rxmirror.sources.database import Database
 from rxmirror.sources.dataset import Dataset
 from rxmirror.sources.portal import FetchPolicy, HttpTransport, LivePortal, PageSource
-from rxmirror.sources.tables import obsolete_paths_under
+from rxmirror.sources.tables import KeyRuleError, SchemaError, obsolete_paths_under
 from rxmirror.sources.topics import FolderTopic, KafkaTopic, WritableTopic
 from rxmirror.streaming.dedup import BoundedResendFilter, ResendFilter
 from rxmirror.streaming.events import VersionTracker, WithdrawalWatch
@@ -259,4 +260,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("rxmirror").setLevel(logging.INFO)
     spark = get_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
-    return args.run(spark, args) or 0
+    try:
+        return args.run(spark, args) or 0
+    except (FileNotFoundError, SchemaError, KeyRuleError, ConcurrentWriteError) as refusal:
+        raise SystemExit(f"rxmirror {args.command}: {refusal}") from refusal

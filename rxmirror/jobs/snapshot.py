@@ -70,6 +70,16 @@ class Recording:
         return crawl
 
 
+def _one_id_per_arrival(staged: DataFrame) -> DataFrame:
+    """Renumber the arrivals in order. In a dataset, the records of a message don't share an id."""
+    arrival = ["arrival_id", "pos"]
+    staged = staged.fillna({"pos": 0})
+    in_order = staged.select(arrival).distinct().orderBy(arrival)
+    numbers = checkpointed(in_order.withColumn("number", F.monotonically_increasing_id()))
+    numbered = staged.join(numbers.join_side, arrival).withColumn("arrival_id", F.col("number"))
+    return numbered.drop("pos", "number")
+
+
 def snapshot(warehouse: Warehouse, topic: Topic, folder: str) -> Dataset:
     """Write a new dataset. Its pages are the last recorded crawl, and its archive the earlier."""
     log = CrawlLog(warehouse)
@@ -81,7 +91,7 @@ def snapshot(warehouse: Warehouse, topic: Topic, folder: str) -> Dataset:
         "portal_pages": log.fetches.read(parts=crawls[-1:]),
         "portal_records": log.items.read(parts=crawls[:-1]),
         "topic_messages": topic.read().select(schemas.MESSAGES.names),
-        "drug_staging": warehouse.staging.read(),
+        "drug_staging": _one_id_per_arrival(warehouse.staging.read("pos")),
         "drug_registry": warehouse.main.read(),
     }
     dataset = Dataset(warehouse.spark, folder)

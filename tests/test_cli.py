@@ -55,3 +55,8 @@ def test_plans_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
 
 def test_a_kafka_address(spark):
     assert open_topic(spark, "kafka://a:1,b:2/drugs") == KafkaTopic(spark, "a:1,b:2", "drugs")
+
+
+def test_a_wrong_location_ends_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="promote: no table was created"):
+        main(["promote", f"--tables={tmp_path}"])

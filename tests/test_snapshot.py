@@ -1,7 +1,8 @@
 from rxmirror.jobs.snapshot import CrawlLog, Recording, snapshot
 from rxmirror.jobs.sync import sync
 from rxmirror.plans import audits, loads
-from tests.helpers import body, june, portal, sent, tuples
+from rxmirror.streaming.staging import stage_messages
+from tests.helpers import body, deliver, june, message, portal, sent, tuples
 
 
 def test_the_audits_run_on_a_snapshot_of_recorded_syncs(spark, warehouse, topic, tmp_path):
@@ -23,3 +24,14 @@ def test_the_audits_run_on_a_snapshot_of_recorded_syncs(spark, warehouse, topic,
     assert tuples(states, "sodangky", "state") == [("gone", "unlisted"), ("kept", "differs")]
     flags = loads.flag_deactivated_registrations(spark, data.folder)
     assert tuples(flags) == [("gone", "deactivated", 0), ("kept", "listed", 2)]
+
+
+def test_a_snapshot_gives_every_streamed_row_its_own_arrival(
+    warehouse, topic, subscription, tmp_path
+):
+    deliver(topic, message(7, [sent("b"), sent("a")]), message(9, [sent("c")]))
+    stage_messages(subscription, warehouse).awaitTermination()
+    staged = tuples(
+        snapshot(warehouse, topic, f"{tmp_path}/dataset").staging(), "arrival_id", "sodangky"
+    )
+    assert list(dict(staged).values()) == ["b", "a", "c"]
