@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from rxmirror.files import ConcurrentWriteError
 from rxmirror.jobs.compact import compact
-from rxmirror.jobs.export import export_staging
+from rxmirror.jobs.export import export_main, export_staging
 from rxmirror.jobs.extract import Extraction, extract
 from rxmirror.jobs.promote import Promotion, promote, promote_by_date
 from rxmirror.jobs.republish import republish_table
@@ -147,8 +147,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Append to a database table the staged rows that it lacks."""
-    export_staging(Warehouse(spark, args.tables), _database(spark), args.name)
+    """Bring a database table up to date with staging or with main."""
+    export = export_main if args.what == "main" else export_staging
+    export(Warehouse(spark, args.tables), _database(spark), args.name)
 
 
 def _republish(spark: SparkSession, args: Namespace) -> None:
@@ -237,7 +238,9 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, tables)
     command("sync", _sync, source, topic, tables, checkpoint, merge)
     command("compact", _compact, tables)
-    command("export", _export, tables).add_argument("name", help="the database table")
+    export = command("export", _export, tables)
+    export.add_argument("what", choices=["staging", "main"])
+    export.add_argument("name", help="the database table")
     command("republish", _republish, tables, topic)
     command("snapshot", _snapshot, tables, topic).add_argument("dataset", help="a new folder")
     command("watch", _watch, topic, checkpoint, pace, output).add_argument("what", choices=_WATCHES)

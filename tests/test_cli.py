@@ -25,7 +25,7 @@ def test_the_jobs_one_by_one_and_a_second_consumer(spark, data_dir, tmp_path, ca
 
     database = Database.embedded(spark, f"{tmp_path}/database")
     with overriding(spark, {"spark.rxmirror.database.url": database.url}):
-        main(["export", tables, "staged"])
+        main(["export", tables, "staging", "staged"])
     exported = DatabaseTable(spark, database, "staged", ["arrival_id"]).read()
     assert exported.count() == Warehouse(spark, f"{tmp_path}/tables").staging.read().count()
 
