@@ -53,5 +53,6 @@ def source_states(
 def flag_deactivated(warehouse: Warehouse, crawl: Crawl, archive: DataFrame) -> None:
     """Store ``source_states`` in the main table. No row is deleted."""
     finish_interrupted(warehouse)
-    main = warehouse.main
-    main.replace(source_states(main.read_all_columns(), crawl, archive, warehouse.layout))
+    main, version = warehouse.main, warehouse.main.version()
+    flagged = source_states(main.read_all_columns(version), crawl, archive, warehouse.layout)
+    main.replace(flagged, based_on=version)

@@ -42,4 +42,6 @@ class IncrementalLoad:
         if cursor is not None:
             recent = is_modified_since(F.col(self.version), moment(cursor), self.lookback)
             versions = versions.where(recent)
-        table.replace(upsert_with_actions(table.read(), self.latest(versions), self.keys))
+        based_on = table.version()
+        stored = table.read(version=based_on)
+        table.replace(upsert_with_actions(stored, self.latest(versions), self.keys), based_on)

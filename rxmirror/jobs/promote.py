@@ -72,13 +72,13 @@ def merge_into_main(
     warehouse: Warehouse, newer_only: bool = False, parts: Sequence[str] | None = None
 ) -> Promotion:
     """The first step of a promote."""
-    layout = warehouse.layout
+    layout, version = warehouse.layout, warehouse.main.version()
     parts = warehouse.staging.parts() if parts is None else list(parts)
     changes = latest_staged(_staged(warehouse, parts), layout, undated_wins=not newer_only)
     if newer_only:
-        stored = warehouse.main.read()
+        stored = warehouse.main.read(version=version)
         changes = drop_outranked(changes, stored, [layout.key], [layout.version], keep_ties=True)
-    return _commit(warehouse, changes, parts)
+    return _commit(warehouse, version, changes, parts)
 
 
 def clear_merged(warehouse: Warehouse, promotion: Promotion) -> None:
@@ -94,12 +94,13 @@ def promote_by_date(warehouse: Warehouse) -> DataFrame:
     written once, however many dates there are.
     """
     finish_interrupted(warehouse)
-    layout, parts = warehouse.layout, warehouse.staging.parts()
+    layout, version = warehouse.layout, warehouse.main.version()
+    parts = warehouse.staging.parts()
     staged = _staged(warehouse, parts)
-    daily_log = daily_promote_log(warehouse.main.read(), staged, layout)
+    daily_log = daily_promote_log(warehouse.main.read(version=version), staged, layout)
     last_date_first = [F.col("staged_at").cast("date"), *staged_rank(layout)]
     changes = best_per_key(staged, [layout.key], last_date_first)
-    clear_merged(warehouse, _commit(warehouse, changes, parts))
+    clear_merged(warehouse, _commit(warehouse, version, changes, parts))
     return daily_log
 
 
@@ -134,8 +135,8 @@ def _staged(warehouse: Warehouse, parts: Sequence[str]) -> DataFrame:
     return warehouse.staging.read("message_id", "pos", parts=parts)
 
 
-def _commit(warehouse: Warehouse, changes: DataFrame, parts: list[str]) -> Promotion:
+def _commit(warehouse: Warehouse, based_on: int, changes: DataFrame, parts: list[str]) -> Promotion:
     if not parts:
-        return Promotion(parts, warehouse.main.version())
+        return Promotion(parts, based_on)
     changes = changes.drop("batch_id", "staged_at")
-    return Promotion(parts, warehouse.main.upsert(changes, promoted=parts), changes)
+    return Promotion(parts, warehouse.main.upsert(changes, based_on, promoted=parts), changes)

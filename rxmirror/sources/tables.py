@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxmirror.files import Folder
+from rxmirror.files import ConcurrentWriteError, Folder
 from rxmirror.functions.rows import any_of
 from rxmirror.operators.keys import key_measures, key_statistics, rows_per_key
 from rxmirror.operators.merge import upsert, without_keys
@@ -97,11 +97,13 @@ class _Table:
             raise SchemaError(f"{self.folder.path} holds a different table: {stored.note()}")
         return False
 
-    def _names(self, *prefixes: str) -> list[str]:
-        names = self.folder.names(_DEFINITION, *prefixes)
-        if _DEFINITION not in names:
+    def _require_created(self) -> None:
+        if not self.folder.child(_DEFINITION).exists():
             raise FileNotFoundError(f"no table was created at {self.folder.path}")
-        return [name for name in names if name != _DEFINITION]
+
+    def _names(self, *prefixes: str) -> list[str]:
+        self._require_created()
+        return self.folder.names(*prefixes)
 
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.folder.path}/{name}" for name in names]
@@ -116,6 +118,9 @@ class KeyedTable(_Table):
     A version is a full copy, or a *patch* that holds only the upserted rows, so that a small
     change to a large table costs a small write. Reads lay the patches over the last full copy.
     The table is copied afresh once its patches get too many or too large.
+
+    A writer whose rows depend on what it read passes that version as ``based_on``. If another
+    writer got in between, the write fails with ``ConcurrentWriteError`` instead of undoing it.
     """
 
     KIND = "keyed"
@@ -132,14 +137,14 @@ class KeyedTable(_Table):
 
     def note(self, version: int | None = None) -> dict:
         """What the writer of a version recorded with it; by default, of the current one."""
-        version = self.version() if version is None else version
+        version = self._or_current(version)
         if version == 0:
             return {"full_copy": 0, "full_rows": 0, "patched_rows": 0}
         return self.folder.child(self._name(version)).note()
 
     def read(self, *optional: str, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``."""
-        version = self.version() if version is None else version
+        version = self._or_current(version)
         full_copy = self.note(version)["full_copy"]
         rows = self._scan([self._name(full_copy)] if full_copy else [], optional)
         if full_copy == version:
@@ -153,20 +158,20 @@ class KeyedTable(_Table):
         return self.read(*self.spec.optional.names, version=version)
 
     def insert(self, rows: DataFrame) -> int:
-        """Add rows whose keys the table doesn't hold yet, or else nothing. Return the version."""
+        """Add rows, all of which must have new keys. Like every write, return the new version."""
         version = self.version()
         rows = self.spec.conform(rows)
         if version:
             rows = self.read_all_columns(version).unionByName(rows, allowMissingColumns=True)
         return self._write_full_copy(rows, version + 1, {})
 
-    def replace(self, rows: DataFrame, **note) -> int:
+    def replace(self, rows: DataFrame, based_on: int | None = None, **note) -> int:
         """Make ``rows`` the whole table, recording ``note`` in the same step."""
-        return self._write_full_copy(self.spec.conform(rows), self.version() + 1, note)
+        return self._write_full_copy(self.spec.conform(rows), self._or_current(based_on) + 1, note)
 
-    def upsert(self, changes: DataFrame, **note) -> int:
+    def upsert(self, changes: DataFrame, based_on: int | None = None, **note) -> int:
         """Insert or replace rows by key, recording ``note`` in the same step."""
-        keys, version = self.spec.keys, self.version()
+        keys, version = self.spec.keys, self._or_current(based_on)
         changes, current = self.spec.conform(changes), self.note(version)
         if current["full_rows"] == 0:
             return self._write_full_copy(changes, version + 1, note)
@@ -197,6 +202,9 @@ class KeyedTable(_Table):
         oldest_needed = self._name(self.note()["full_copy"])
         return self._paths([name for name in self._names("v") if name < oldest_needed])
 
+    def _or_current(self, version: int | None) -> int:
+        return self.version() if version is None else version
+
     def _write_full_copy(
         self, rows: DataFrame, version: int, note: dict, keys_are_checked: bool = False
     ) -> int:
@@ -231,6 +239,7 @@ class BatchTable(_Table):
 
     def append(self, rows: DataFrame, name: str, **note) -> bool:
         """Add a batch, unless one of that name was ever added. Return whether it was new."""
+        self._require_created()
         if self.has_batch(name):
             return False
         with self.folder.commit(self._BATCH + name, note) as draft:
@@ -259,6 +268,8 @@ class BatchTable(_Table):
     def retire(self, parts: Sequence[str], replacement: DataFrame | None = None) -> None:
         """Take ``parts`` out of the table and, in the same step, put ``replacement`` in."""
         names, retired = self._listing()
+        if replacement is not None and retired.intersection(parts):
+            raise ConcurrentWriteError(f"another job retired parts of {self.folder.path} first")
         numbers = (int(n.removeprefix(self._RETIREMENT)) for n in self._retirements(names))
         name = f"{self._RETIREMENT}{max(numbers, default=0) + 1:010d}"
         retired = (retired | set(parts)) & set(names)

@@ -23,6 +23,7 @@ from rxmirror.operators.records import DEFAULT_LOOKBACK
 from rxmirror.operators.sequences import Sequences, max_before
 from rxmirror.scratch import Saved, checkpointed
 from rxmirror.session import run_together, spread_factor
+from rxmirror.sources.schemas import MESSAGES, joined
 from rxmirror.sources.tables import BatchTable, TableSpec
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 
@@ -84,10 +85,8 @@ class BoundedResendFilter:
         self._lookback = lookback // timedelta(microseconds=1)
         origin = StructType.fromDDL("message_id bigint, pos int, sent_at timestamp_ntz")
         specs = {
-            "records": TableSpec(StructType([*origin, *layout.stored_schema])),
-            "late_messages": TableSpec.of(
-                "message_id bigint, sent_at timestamp_ntz, payload binary"
-            ),
+            "records": TableSpec(joined(origin, layout.stored_schema)),
+            "late_messages": TableSpec(MESSAGES),
             "memory": TableSpec.of("digest struct<high:bigint,low:bigint>, last_seen bigint"),
         }
         self.records, self.late_messages, self.memory = (
@@ -112,10 +111,8 @@ class BoundedResendFilter:
         )
         if clocked.clock is not None:
             horizon = clocked.clock - self._lookback
-            recent = sightings.rows.select("digest", "last_seen").where(
-                F.col("last_seen") >= horizon
-            )
-            self.memory.append(recent, batch.name, clock=clocked.clock)
+            recent = sightings.rows.where(F.col("last_seen") >= horizon)
+            self.memory.append(recent["digest", "last_seen"], batch.name, clock=clocked.clock)
             self._forget_before(horizon)
 
     def _horizon(self) -> Column:

@@ -20,9 +20,9 @@ def merge_batch(batch: MicroBatch, warehouse: Warehouse) -> None:
     layout, main = warehouse.layout, warehouse.main
     keys, rank = [layout.key], [layout.version, "message_id", "pos"]
     offered = checkpointed(best_per_key(decode_keyed(batch.rows, layout), keys, rank)).rows
-    main.upsert(
-        drop_outranked(offered, main.read("message_id", "pos"), keys, rank, keep_ties=False)
-    )
+    version = main.version()
+    stored = main.read("message_id", "pos", version=version)
+    main.upsert(drop_outranked(offered, stored, keys, rank, keep_ties=False), based_on=version)
 
 
 def upsert_messages(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from rxmirror.files import ConcurrentWriteError
 from rxmirror.jobs.compact import compact
 from rxmirror.jobs.promote import promote, promote_by_date
 from rxmirror.jobs.summary import ManufacturerSummary
@@ -66,6 +67,29 @@ def test_a_restart_finishes_the_interrupted_promote_and_spares_later_batches(loa
     assert names(loaded) == PROMOTED | {"idle": "meanwhile"}
 
 
+def test_a_promote_that_is_overtaken_by_another_fails_and_undoes_nothing(loaded, monkeypatch):
+    upsert = loaded.main.upsert
+
+    def overtaken(*args, **note):
+        monkeypatch.undo()
+        stage(loaded, "second", staged(6, "new", june(2), tenthuoc="overtaking"))
+        promote(loaded)
+        return upsert(*args, **note)
+
+    monkeypatch.setattr(loaded.main, "upsert", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        promote(loaded)
+    assert names(loaded) == PROMOTED | {"new": "overtaking"}
+
+
+def test_a_late_compaction_does_not_bring_promoted_rows_back(loaded):
+    parts, rows = loaded.staging.parts(), loaded.staging.read()
+    promote(loaded)
+    with pytest.raises(ConcurrentWriteError):
+        loaded.staging.retire(parts, replacement=rows)
+    assert loaded.staging.parts() == []
+
+
 def random_backlog():
     rng = random.Random(0)
     versions = [None, june(1), june(2), june(3)]
