@@ -22,12 +22,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = self._hadoop("Path")(self.path)
-        self._configuration = spark._jsc.hadoopConfiguration()
-        self._files = self._path.getFileSystem(self._configuration)
-
-    def _hadoop(self, class_name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -74,13 +70,15 @@ class Folder:
             pass
 
     def _rename(self, target: "Folder") -> None:
-        if target.exists():
-            raise ConcurrentWriteError(f"{target.path} was committed by another writer")
-        no_options = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
-        context = self._hadoop("FileContext").getFileContext(
-            self._files.getUri(), self._configuration
-        )
-        context.rename(self._path, target._path, no_options)
+        if not target.exists():
+            if not self._files.rename(self._path, target._path):
+                raise OSError(f"could not rename {self.path} to {target.path}")
+            # If the target appeared just now, the rename has put this folder inside it.
+            inside = target.child(self._path.getName())
+            if not inside.exists():
+                return
+            self._files.rename(inside._path, self._path)
+        raise ConcurrentWriteError(f"{target.path} was committed by another writer")
 
     def temporary_child(self) -> "Folder":
         """Make a new, uniquely named child that is removed when the application ends."""

@@ -40,7 +40,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         "done_size": F.sum(F.when(done, row_size(walks.schema)).otherwise(0)),
     }
     latest = known = written(walks, **progress)
-    finished, finished_size, open_before = latest.rows.limit(0), 0, None
+    finished, finished_size, open_before = latest.rows.where(done), 0, None
     # While any open walk has a root, the shortest of them reaches it in the next step.
     while latest.totals["open"] not in (0, open_before):
         open_before, walks = latest.totals["open"], latest.rows.where(~done)

@@ -59,7 +59,7 @@ def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the register as it stood at each of ``PAST_MOMENTS``."""
+    """Rebuild the register as it stood at four moments in June 2025."""
     return history.state_as_of(_versions(spark, data_dir), DRUG_RECORD, PAST_MOMENTS)
 
 
@@ -85,7 +85,7 @@ def crawl_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each of ``LOOKBACK_HOURS``: changes it would miss against rows it would resend."""
+    """Weigh five lookbacks: the changes each would miss against the rows it would resend."""
     data = Dataset(spark, data_dir)
     return crawls.weigh_lookbacks(data.archive(), data.runs(), DRUG_RECORD, LOOKBACK_HOURS)
 

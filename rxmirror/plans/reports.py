@@ -57,7 +57,7 @@ def shelf_life_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ``SEARCHES`` over drug names, ingredients and dosage forms."""
+    """Run the saved searches over names, ingredients and forms, ignoring case and accents."""
     return products.search(Dataset(spark, data_dir).registry(), SEARCHES)
 
 

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from rxmirror.cli import SOME_RUNS_FAILED, main, open_topic
@@ -53,6 +56,11 @@ def test_plans_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     assert_same_rows(written, query(data_dir, sql_for("latest_per_key")))
 
 
+def test_the_guide_lists_every_plan():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_plans())
+
+
 def test_a_kafka_address(spark):
     assert open_topic(spark, "kafka://a:1,b:2/drugs") == KafkaTopic(spark, "a:1,b:2", "drugs")
 

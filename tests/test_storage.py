@@ -48,6 +48,21 @@ def test_of_two_writers_of_one_name_only_the_first_commits(spark, tmp_path):
     assert folder.child("x").note() == {"writer": "quick"}
 
 
+def test_a_writer_that_loses_at_the_last_moment_leaves_no_trace(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+
+    def absent_until_just_now(_):
+        monkeypatch.undo()
+        folder.commit_note("x", {"writer": "quick"})
+        return False
+
+    monkeypatch.setattr(Folder, "exists", absent_until_just_now)
+    with pytest.raises(ConcurrentWriteError):
+        folder.commit_note("x", {"writer": "slow"})
+    assert folder.child("x").names("") == ["_note.json"]
+    assert folder.child("x").note() == {"writer": "quick"}
+
+
 def test_a_second_setup_changes_nothing(spark, warehouse, tmp_path):
     warehouse.load(main=frame(spark, MAIN, [registration("K")]))
     files = sorted(tmp_path.rglob("*"))
