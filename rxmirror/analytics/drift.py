@@ -36,10 +36,8 @@ def _json_type(blanked: Column) -> Column:
 
 def _members(blanked: Column) -> Column:
     """An object's (``key``, ``value``) pairs; none for any other value."""
-    members = F.from_json(
-        F.when(blanked.startswith("{"), blanked).otherwise("{}"), "map<string,string>"
-    )
-    return F.map_entries(members)
+    an_object = F.when(blanked.startswith("{"), blanked).otherwise("{}")
+    return F.map_entries(F.from_json(an_object, "map<string,string>"))
 
 
 def _typed_paths(shape: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxmirror.analytics.terms import DRUG_NAME, INGREDIENTS, KEY
 from rxmirror.functions.text import first_word, shingles
 from rxmirror.operators.graphs import connected_components
-from rxmirror.operators.joins import lookup
+from rxmirror.operators.joins import lookup, restrict_to
 from rxmirror.operators.similarity import (
     bands_needed,
     bucket_mates,
@@ -70,7 +70,8 @@ def _profiles(descriptions: DataFrame) -> Saved:
 
 
 def _trigrams(column: str) -> Column:
-    return shingles(F.col(column), _SHINGLE_WIDTH)
+    """The text's three-letter substrings as 64-bit hashes, which are far quicker to intersect."""
+    return F.transform(shingles(F.col(column), _SHINGLE_WIDTH), lambda piece: F.xxhash64(piece))
 
 
 def _candidates(profiles: Saved, threshold: float, recall: float) -> DataFrame:
@@ -94,10 +95,16 @@ def _candidates(profiles: Saved, threshold: float, recall: float) -> DataFrame:
 def _similar_profiles(profiles: Saved, threshold: float, recall: float) -> DataFrame:
     """The candidates that really are alike: each side's id and members, and both similarities."""
     pairs = checkpointed(_candidates(profiles, threshold, recall)).rows
+    paired = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id"))
+    sets = checkpointed(
+        restrict_to(profiles.rows, paired, ["id"]).select(
+            "id", "members", *(_trigrams(text).alias(text) for text in _TEXTS)
+        )
+    )
     for side, other in ("ab", "ba"):
-        details = replace(profiles, rows=with_suffix(profiles.rows, f"_{side}"))
+        details = replace(sets, rows=with_suffix(sets.rows, f"_{side}"))
         pairs = lookup(pairs, details, [f"id_{side}"], spread_by=f"id_{other}")
-    exact = F.struct(*(jaccard(_trigrams(f"{text}_a"), _trigrams(f"{text}_b")) for text in _TEXTS))
+    exact = F.struct(*(jaccard(f"{text}_a", f"{text}_b") for text in _TEXTS))
     # The one-row generator keeps the filter from computing every similarity a second time.
     scored = pairs.select(
         "id_a", "id_b", "members_a", "members_b", F.inline(F.array(exact)).alias(*_SIMILARITIES)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from rxmirror.files import ConcurrentWriteError
 from rxmirror.jobs.compact import compact
+from rxmirror.jobs.deactivate import flag_deactivated
 from rxmirror.jobs.export import export_main, export_staging
 from rxmirror.jobs.extract import Extraction, extract
 from rxmirror.jobs.promote import Promotion, promote, promote_by_date
@@ -146,6 +147,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact(Warehouse(spark, args.tables))
 
 
+def _deactivate(spark: SparkSession, args: Namespace) -> None:
+    """Mark in main which registrations the last recorded crawl no longer lists."""
+    warehouse = Warehouse(spark, args.tables)
+    flag_deactivated(warehouse, *CrawlLog(warehouse).latest())
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Bring a database table up to date with staging or with main."""
     export = export_main if args.what == "main" else export_staging
@@ -238,6 +245,7 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, tables)
     command("sync", _sync, source, topic, tables, checkpoint, merge)
     command("compact", _compact, tables)
+    command("deactivate", _deactivate, tables)
     export = command("export", _export, tables)
     export.add_argument("what", choices=["staging", "main"])
     export.add_argument("name", help="the database table")

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxmirror.functions.times import utc_now
 from rxmirror.jobs.warehouse import Warehouse
@@ -23,18 +24,14 @@ class CrawlLog:
     """Every recorded crawl's ``runs`` and ``fetches``, and the ``items`` of its complete runs."""
 
     def __init__(self, warehouse: Warehouse):
+        def table(name: str, schema: StructType) -> BatchTable:
+            path = f"{warehouse.location}/{name}"
+            return BatchTable.ensure(warehouse.spark, path, TableSpec(schema))
+
         self.layout = warehouse.layout
-        logged = {
-            "runs": schemas.RUNS,
-            "fetches": schemas.FETCHES,
-            "items": schemas.archive_schema(self.layout),
-        }
-        self.runs, self.fetches, self.items = (
-            BatchTable.ensure(
-                warehouse.spark, f"{warehouse.location}/crawl_{name}", TableSpec(schema)
-            )
-            for name, schema in logged.items()
-        )
+        self.runs = table("crawl_runs", schemas.RUNS)
+        self.fetches = table("crawl_fetches", schemas.FETCHES)
+        self.items = table("crawl_items", schemas.archive_schema(self.layout))
 
     def record(self, crawl: Crawl) -> None:
         """Add a crawl. A complete run ends with its last fetch; any other has no end."""
@@ -53,6 +50,13 @@ class CrawlLog:
         ended_at = F.when(F.isnull("failure"), F.col("last_fetch_at")).alias("ended_at")
         self.runs.append(outcomes.rows.select(*runs.columns, ended_at), name)
 
+    def latest(self) -> tuple[Crawl, DataFrame]:
+        """All runs with the last crawl's fetches, and the archive: the earlier crawls' items."""
+        # A crawl's runs are logged last, so they tell which crawls were recorded in full.
+        crawls = self.runs.parts()
+        crawl = Crawl(self.runs.read(parts=crawls), self.fetches.read(parts=crawls[-1:]))
+        return crawl, self.items.read(parts=crawls[:-1])
+
     def _next_record_id(self) -> int:
         return self.items.read().agg(F.max("record_id") + 1).first()[0] or 0
 
@@ -82,14 +86,12 @@ def _one_id_per_arrival(staged: DataFrame) -> DataFrame:
 
 def snapshot(warehouse: Warehouse, topic: Topic, folder: str) -> Dataset:
     """Write a new dataset. Its pages are the last recorded crawl, and its archive the earlier."""
-    log = CrawlLog(warehouse)
-    # A crawl's runs are logged last, so they tell which crawls were recorded in full.
-    crawls = log.runs.parts()
-    tables: dict[str, DataFrame] = {
+    crawl, archive = CrawlLog(warehouse).latest()
+    tables = {
         "crawl_cursors": warehouse.cursors.read(),
-        "crawl_runs": log.runs.read(parts=crawls),
-        "portal_pages": log.fetches.read(parts=crawls[-1:]),
-        "portal_records": log.items.read(parts=crawls[:-1]),
+        "crawl_runs": crawl.runs,
+        "portal_pages": crawl.fetches,
+        "portal_records": archive,
         "topic_messages": topic.read().select(schemas.MESSAGES.names),
         "drug_staging": _one_id_per_arrival(warehouse.staging.read("pos")),
         "drug_registry": warehouse.main.read(),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxmirror.operators.joins import lookup
 from rxmirror.scratch import Saved, checkpointed, row_size, written
+from rxmirror.session import slice_rows
 
 # Once a table is broadcast, looking into it again costs next to nothing.
 _HOPS_PER_BROADCAST = 4
@@ -87,6 +88,37 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(labels, sizes, ["component"], "node").select("node", "component", "size")
 
 
+def _describe_nodes(links: Saved) -> Saved:
+    """Per node: its ``outgoing`` weight, its ``sources``, and how many ``parts`` its links get."""
+    ends = links.rows.selectExpr("source AS node", "weight").union(
+        links.rows.selectExpr("target", "NULL")
+    )
+    per_part = slice_rows(links.rows.sparkSession, links.count)
+    return checkpointed(
+        ends.groupBy("node").agg(
+            F.sum("weight").alias("outgoing"),
+            F.count_if(F.isnull("weight")).alias("sources"),
+            F.ceil(F.count("weight") / per_part).cast("int").alias("parts"),
+        )
+    )
+
+
+def _share_out(links: DataFrame, nodes: Saved, damping: float) -> DataFrame:
+    """Each link with the ``share`` of its source's score that it carries, and its ``part``."""
+    of_source = nodes.select(F.col("node").alias("source"), "outgoing", "parts")
+    of_target = nodes.select(F.col("node").alias("target"), F.col("parts").alias("target_parts"))
+    described = lookup(
+        lookup(links, of_source, ["source"], "target"), of_target, ["target"], "source"
+    )
+    return described.select(
+        "source",
+        F.pmod(F.hash("target"), "parts").alias("part"),
+        "target",
+        "target_parts",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+
+
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over ``links`` (``source``, ``target``, ``weight``; one row per pair).
 
@@ -94,30 +126,26 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     without outgoing links passes its score to all nodes equally.
 
     A score is held as a part that is the same for all nodes plus the node's own ``inflow``. As
-    scores add up to 1, the common part follows from the total inflow.
+    scores add up to 1, the common part follows from the total inflow. The links of a hub are cut
+    into parts once, and each iteration sends the hub's inflow to every part.
     """
-    links = checkpointed(links).rows
-    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
-        links.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
-    nodes = checkpointed(
-        ends.groupBy("node").agg(
-            F.sum("weight").alias("outgoing"), F.count_if(F.isnull("weight")).alias("sources")
-        )
-    )
-    shares = checkpointed(
-        lookup(links, _renamed(nodes, "source", "outgoing", "_"), ["source"], "target").select(
-            "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
-    ).rows
+    stored = checkpointed(links)
+    nodes = _describe_nodes(stored)
+    shares = checkpointed(_share_out(stored.rows, nodes, damping)).rows
 
     node_count = max(nodes.count, 1)
     common = 1 / node_count
-    inflows = replace(nodes, rows=nodes.rows.select("node", F.lit(0.0).alias("inflow")))
+    inflows = nodes.select("node", "parts", F.lit(0.0).alias("inflow"))
     for _ in range(iterations):
-        scored = lookup(shares, _renamed(inflows, "source", "inflow"), ["source"], "target")
-        passed = (F.coalesce("inflow", F.lit(0.0)) + common) * F.col("share")
-        received = scored.groupBy(F.col("target").alias("node")).agg(F.sum(passed).alias("inflow"))
+        sent = inflows.join_side.selectExpr(
+            "node AS source", "posexplode(array_repeat(inflow, parts)) AS (part, inflow)"
+        )
+        received = (
+            shares.join(sent, ["source", "part"], "left")
+            .groupBy("target", "target_parts")
+            .agg(F.expr(f"sum((coalesce(inflow, 0) + {common!r}D) * share)"))
+            .toDF("node", "parts", "inflow")
+        )
         inflows = checkpointed(received, total=F.sum("inflow"))
         common = (1 - (inflows.totals["total"] or 0.0)) / node_count
     score = F.coalesce("inflow", F.lit(0.0)) + common

@@ -80,10 +80,12 @@ def plan_offsets(runs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """
     counted = runs.select("run_id", planned_pages(page_size).alias("pages"))
     block_starts = F.sequence(F.lit(0), F.col("pages") - 1, F.lit(_PAGES_PER_BLOCK))
-    blocks = counted.withColumn("start", F.explode(block_starts)).repartition("run_id", "start")
     pages = F.sequence("start", F.least(F.col("start") + _PAGES_PER_BLOCK, "pages") - 1)
-    return blocks.select("run_id", F.explode(pages).alias("page")).select(
-        "run_id", (F.col("page") * page_size).alias("skip_count")
+    return (
+        counted.withColumn("start", F.explode(block_starts))
+        .repartition(runs.sparkSession.sparkContext.defaultParallelism, "run_id", "start")
+        .select("run_id", F.explode(pages).alias("page"))
+        .select("run_id", (F.col("page") * page_size).alias("skip_count"))
     )
 
 

@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rxmirror.scratch import Saved
-from rxmirror.session import spread_factor
+from rxmirror.session import slice_rows
 
-MIN_SLICE_SETTING = "spark.rxmirror.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 500
 _SAMPLES_PER_SLICE = 16
 _SAMPLE_SEED = 1
 
@@ -150,17 +148,16 @@ def _find_cuts(
     a fixed multiple of the number of shuffle partitions, however large the table is.
     """
     spark = rows.sparkSession
-    smallest = int(spark.conf.get(MIN_SLICE_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(total // spread_factor(spark), smallest)
-    if total < 2 * slice_rows:
+    per_slice = slice_rows(spark, total)
+    if total < 2 * per_slice:
         return None, 0
 
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    stride = min(_SAMPLES_PER_SLICE, per_slice)
     every_stride = F.filter("sampled", lambda _, i: (i > 0) & (i % stride == 0))
     # Fetching the cuts pins them, so that a task that is run again slices its rows the same way.
     cuts = (
         rows.select(*keys, lead)
-        .sample(stride / slice_rows, _SAMPLE_SEED)
+        .sample(stride / per_slice, _SAMPLE_SEED)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(lead)).alias("sampled"))
         .where(F.size("sampled") >= 2 * stride)

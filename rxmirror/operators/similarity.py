@@ -88,7 +88,9 @@ def bands_needed(threshold: float, hashes_per_band: int, recall: float) -> int:
 
 
 def minhash_buckets(hashes_per_set: Mapping[str, int], bands: int) -> Column:
-    """One bucket number per band, from that many MinHash values of each named, non-empty array.
+    """One bucket number per band, from that many MinHash values of each named array.
+
+    The arrays hold 64-bit hashes and aren't empty.
 
     Two rows share a band's bucket with the product of their arrays' Jaccard similarities, each
     raised to its number of hashes. Rows thus have to be alike in all arrays at once.
@@ -114,9 +116,7 @@ def minhash_buckets(hashes_per_set: Mapping[str, int], bands: int) -> Column:
         offsets = np.arange(len(sets[0]) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(offsets, result.T.ravel().view(np.int64))
 
-    return buckets(
-        *(F.transform(name, lambda member: F.xxhash64(member)) for name in hashes_per_set)
-    )
+    return buckets(*hashes_per_set)
 
 
 def tile_count(members: Column) -> Column:

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
 from rxmirror.files import Folder
 from rxmirror.session import broadcast_limit, is_local
@@ -128,8 +128,11 @@ def row_size(schema: StructType) -> Column:
     """About how many bytes a row takes in memory."""
     terms = [f"{_BYTES_PER_VALUE * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            terms.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+        column, data_type = f"`{field.name}`", field.dataType
+        if isinstance(data_type, StringType | BinaryType):
+            terms.append(f"coalesce(octet_length({column}), 0)")
+        elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+            terms.append(f"8L * coalesce(array_size({column}), 0)")
+        elif not isinstance(data_type, AtomicType):
+            terms.append(f"coalesce(octet_length(string({column})), 0)")
     return F.expr(" + ".join(terms))

@@ -28,6 +28,8 @@ DEFAULT_SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+MIN_SLICE_SETTING = "spark.rxmirror.minSliceRows"
+_DEFAULT_MIN_SLICE_ROWS = "500"
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
 
@@ -71,9 +73,16 @@ def spread_factor(spark: SparkSession) -> int:
     return 4 * shuffle_partitions(spark)
 
 
+def slice_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many of a table's rows one key may bring to a task before it is cut into slices."""
+    smallest = int(spark.conf.get(MIN_SLICE_SETTING, _DEFAULT_MIN_SLICE_ROWS))
+    return max(total_rows // spread_factor(spark), smallest)
+
+
 def tasks_for(spark: SparkSession, work: float, per_task: int) -> int:
     """How many tasks to give a step whose work Spark can't tell from the size of its input."""
-    return max(1, min(math.ceil(work / per_task), spread_factor(spark)))
+    wanted = min(math.ceil(work / per_task), spread_factor(spark))
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def broadcast_limit(spark: SparkSession) -> int:

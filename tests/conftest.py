@@ -5,8 +5,7 @@ import pytest
 
 import rxmirror
 from rxmirror.jobs.warehouse import set_up
-from rxmirror.operators.sequences import MIN_SLICE_SETTING
-from rxmirror.session import get_session, overriding
+from rxmirror.session import MIN_SLICE_SETTING, get_session, overriding
 from rxmirror.sources.topics import FolderTopic
 from rxmirror.streaming.subscription import Subscription
 

@@ -154,11 +154,11 @@ def plain_page_rank(links, iterations):
     return scores
 
 
-def test_page_rank_with_weights_and_dead_ends(spark, either_scale):
-    links = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (4, 3, 5), (5, 1, 1)]
+def test_page_rank_with_weights_a_hub_and_dead_ends(spark, either_scale):
+    links = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (4, 3, 5), (5, 1, 1), (5, 2, 2), (5, 3, 1)]
     ranked = page_rank(frame(spark, "source int, target int, weight int", links), 7, 0.85)
     assert dict(tuples(ranked, "node", "score")) == pytest.approx(plain_page_rank(links, 7), 1e-12)
-    assert tuples(ranked, "node", "sources") == [(1, 2), (2, 1), (3, 2), (4, 0), (5, 0)]
+    assert tuples(ranked, "node", "sources") == [(1, 2), (2, 2), (3, 3), (4, 0), (5, 0)]
 
 
 def one_edit_apart(a, b):

@@ -1,6 +1,7 @@
+from rxmirror.cli import main
 from rxmirror.jobs.snapshot import CrawlLog, Recording, snapshot
 from rxmirror.jobs.sync import sync
-from rxmirror.plans import audits, loads
+from rxmirror.plans import audits
 from rxmirror.streaming.staging import stage_messages
 from tests.helpers import body, deliver, june, message, portal, sent, tuples
 
@@ -22,8 +23,11 @@ def test_the_audits_run_on_a_snapshot_of_recorded_syncs(spark, warehouse, topic,
     assert tuples(changes, "sodangky", "change") == [("gone", "removed"), ("kept", "silent")]
     states = audits.reconcile_source_with_registry(spark, data.folder)
     assert tuples(states, "sodangky", "state") == [("gone", "unlisted"), ("kept", "differs")]
-    flags = loads.flag_deactivated_registrations(spark, data.folder)
-    assert tuples(flags) == [("gone", "deactivated", 0), ("kept", "listed", 2)]
+
+    main(["deactivate", f"--tables={warehouse.location}"])
+    state = ["source_state", "last_listed_run_id"]
+    flags = tuples(warehouse.main.read(*state), "sodangky", *state)
+    assert flags == [("gone", "deactivated", 0), ("kept", "listed", 2)]
 
 
 def test_a_snapshot_gives_every_streamed_row_its_own_arrival(
