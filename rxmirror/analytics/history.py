@@ -121,10 +121,12 @@ def version_conflicts(staged: DataFrame, layout: RecordLayout) -> DataFrame:
         return some_null | (F.min(column) != F.max(column))
 
     differing = names_where({column: differs(column) for column in sorted(layout.content_columns)})
+    arrival = [*group, "arrival_id"]
+    if contested.is_small:
+        dated = dated.join(contested.join_side, arrival, "left_semi")
     return (
-        dated.select("arrival_id", *layout.columns)
-        .join(contested.join_side, [*group, "arrival_id"])
-        .distinct()
+        dated.dropDuplicates(arrival)
+        .join(contested.join_side, arrival)
         .groupBy(group)
         .agg(
             F.count("*").alias("variants"),

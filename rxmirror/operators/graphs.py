@@ -82,7 +82,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         hooks = remaining.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = checkpointed(find_roots(hooks).drop("depth"))
         labels = _relabel(labels, "component", roots, spread_by="node")
-        remaining = _downhill(_relabel(_relabel(remaining.rows, "a", roots, "b"), "b", roots, "a"))
+        # Once relabelled, the edges of a star are all alike, so they are spread by their old ends.
+        moved = remaining.rows.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            moved = _relabel(moved, end, roots, spread_by="edge")
+        remaining = _downhill(moved)
     labels = checkpointed(labels).rows
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return lookup(labels, sizes, ["component"], "node").select("node", "component", "size")

@@ -25,7 +25,7 @@ def lookup(
 
     The table is stored and measured. If it is small, it is broadcast. Otherwise the rows are
     salted by ``spread_by``, a column that varies within a key, and each entry of the table is
-    copied to just the salts that ask for it.
+    copied to just the salts that ask for it. If those copies are few, they are broadcast after all.
     """
     keys = list(keys)
     if not isinstance(table, Saved):
@@ -35,7 +35,8 @@ def lookup(
     salted = rows.withColumn("_salt", salt(rows, spread_by))
     asked = checkpointed(salted.select(*keys, "_salt").distinct())
     answers = table.rows.join(asked.join_side, keys)
-    return salted.join(answers.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    answers = checkpointed(answers).join_side if asked.is_small else answers.hint("merge")
+    return salted.join(answers, [*keys, "_salt"], how).drop("_salt")
 
 
 def restrict_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -135,4 +135,6 @@ def salvage(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     # The cut may have split a letter. Latin-1 has one character per byte, so it changes none.
     sound_part = F.regexp_substr(F.decode("payload", "ISO-8859-1"), F.lit(_LEADING_RECORDS))
     closed = F.encode(F.concat(sound_part, F.lit("]")), "ISO-8859-1")
-    return unreadable.drop("records").withColumn("payload", closed).where(F.isnotnull("payload"))
+    # A filter on the result would be pushed down, and run the search on every message.
+    if_any = F.explode(F.array_compact(F.array(closed)))
+    return unreadable.drop("records").withColumn("payload", if_any)

@@ -13,7 +13,7 @@ keys AS (
     JOIN last_listings l ON l.run_id = side GROUP BY p.run_id, sodangky
 )
 SELECT job_name, count(*) AS compared_runs, sum(n)::BIGINT AS changes,
-    sum(microseconds) / 86400e6 AS days, sum(pages)::BIGINT AS requests,
+    sum(microseconds) / 1e6 / 86400 AS days, sum(pages)::BIGINT AS requests,
     CASE WHEN days > 0 THEN changes / days END AS changes_per_day,
     changes / requests AS changes_per_request
 FROM pairs JOIN (SELECT run_id, count(*) FILTER (differs) AS n FROM keys GROUP BY 1) USING (run_id)

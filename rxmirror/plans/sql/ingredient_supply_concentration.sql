@@ -9,5 +9,5 @@ shares AS (
 )
 SELECT ingredient, sum(n)::BIGINT AS registrations, count(*) AS manufacturers,
     first(congtysanxuatid ORDER BY n DESC, congtysanxuatid) AS top_manufacturer_id,
-    max(share) AS top_share, sum(share * share) AS concentration
+    max(share) AS top_share, sum(n * n) / (sum(n) * sum(n)) AS concentration
 FROM shares GROUP BY 1

@@ -85,6 +85,15 @@ def test_lookup_broadcasts_only_what_it_measured_as_small(spark):
         assert max(per_task)[0] < 2000 / 6
 
 
+def test_rows_that_need_little_of_a_large_table_are_not_shuffled(spark):
+    rows = spark.range(1000).selectExpr("id % 2 AS key", "id")
+    table = spark.range(100_000).selectExpr("id AS key", "-id AS answer")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        joined = lookup(rows, table, ["key"], spread_by="id")
+        assert "hashpartitioning" not in physical_plan(joined)
+        assert tuples(joined) == sorted((n % 2, n, -(n % 2)) for n in range(1000))
+
+
 @pytest.mark.parametrize(("undated_wins", "winner"), [(True, 2), (False, 4)])
 def test_an_undated_row_ranks_as_asked_and_ties_go_to_the_later(spark, undated_wins, winner):
     rows = frame(
