@@ -10,7 +10,10 @@ from rxmirror.plans.catalog import all_plans
 from rxmirror.plans.cross_checks import sql_for
 from rxmirror.session import overriding
 from rxmirror.sources.database import Database, DatabaseTable
+from rxmirror.sources.dataset import Dataset
 from rxmirror.sources.topics import KafkaTopic
+from rxmirror.streaming.events import WithdrawalWatch
+from rxmirror.streaming.monitors import ThroughputMonitor
 from tests.helpers import assert_same_rows, query
 
 
@@ -48,6 +51,28 @@ def test_the_jobs_one_by_one_and_a_second_consumer(spark, data_dir, tmp_path, ca
         assert_same_rows(stored.select(DRUG_RECORD.columns).toArrow(), expected)
 
 
+def test_monitors_backfill_and_export_on_a_loaded_installation(spark, data_dir, tmp_path):
+    tables, topic = f"--tables={tmp_path}/tables", f"--topic={tmp_path}/topic"
+    output = f"{tmp_path}/monitors"
+    main(["setup", tables, f"--load={data_dir}"])
+    open_topic(spark, f"{tmp_path}/topic").restore(Dataset(spark, data_dir).messages())
+    main(["watch", "throughput", topic, f"--checkpoint={tmp_path}/a", f"--output={output}"])
+    main(["alert", tables, topic, f"--checkpoint={tmp_path}/b", f"--output={output}"])
+    stored = {
+        "stream_throughput_hourly": ThroughputMonitor(spark, output).hours,
+        "stream_withdrawal_alerts": WithdrawalWatch(spark, output, registry=None).alerts,
+    }
+    for plan, table in stored.items():
+        assert_same_rows(table.read().toArrow(), query(data_dir, sql_for(plan)))
+
+    main(["backfill", tables])
+    database = Database.embedded(spark, f"{tmp_path}/database")
+    with overriding(spark, {"spark.rxmirror.database.url": database.url}):
+        main(["export", tables, "main", "register"])
+    sizes = query(data_dir, sql_for("promote_daily_backfill"))["main_rows"].to_pylist()
+    assert spark.read.load(format="jdbc", **database.options("register")).count() == max(sizes)
+
+
 def test_plans_are_listed_and_run_by_name(spark, data_dir, tmp_path, capsys):
     main(["plans"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_plans())
