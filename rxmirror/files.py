@@ -28,6 +28,11 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for readers that don't know Spark's default file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -46,6 +51,11 @@ class Folder:
         with closing(self._files.open(self.child(_NOTE)._path)) as stream:
             return json.loads(stream.readAllBytes())
 
+    def put(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._files.create(self.child(name)._path, False)) as stream:
+            stream.write(content)
+
     @contextmanager
     def commit(self, name: str, note: dict | None = None) -> Iterator[str]:
         """Yield a hidden path to write to; if the block succeeds, it becomes the child ``name``.
@@ -57,8 +67,7 @@ class Folder:
         draft = self.child(f"{_DRAFTS}/{uuid.uuid4().hex}")
         try:
             yield draft.path
-            with closing(self._files.create(draft.child(_NOTE)._path)) as stream:
-                stream.write(json.dumps(note or {}).encode())
+            draft.put(_NOTE, json.dumps(note or {}).encode())
             draft._rename(self.child(name))
         except Exception:
             self._files.delete(draft._path, True)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rxmirror.scratch import Saved
+from rxmirror.scratch import Saved, checkpointed
 from rxmirror.session import slice_rows
 
 _SAMPLES_PER_SLICE = 16
@@ -154,20 +154,17 @@ def _find_cuts(
 
     stride = min(_SAMPLES_PER_SLICE, per_slice)
     every_stride = F.filter("sampled", lambda _, i: (i > 0) & (i % stride == 0))
-    # Fetching the cuts pins them, so that a task that is run again slices its rows the same way.
-    cuts = (
+    # Storing the cuts pins them, so that a task that is run again slices its rows the same way.
+    cuts = checkpointed(
         rows.select(*keys, lead)
         .sample(stride / per_slice, _SAMPLE_SEED)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(lead)).alias("sampled"))
         .where(F.size("sampled") >= 2 * stride)
-        .select(*keys, F.array_distinct(every_stride).alias("_cuts"))
-        .toArrow()
+        .select(*keys, F.array_distinct(every_stride).alias("_cuts")),
+        most=F.max(F.size("_cuts")),
     )
-    if cuts.num_rows == 0:
-        return None, 0
-    schema = rows.select(*keys, F.array(lead).alias("_cuts")).schema
-    return spark.createDataFrame(cuts, schema), max(map(len, cuts["_cuts"]))
+    return (cuts.rows, cuts.totals["most"]) if cuts.count else (None, 0)
 
 
 def _number_slices(
