@@ -3,14 +3,7 @@
 import pytest
 
 from rxmirror.plans import audits, loads, reports
-from tests.helpers import assert_same_rows
-
-
-def lose_executor_state(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.helpers import assert_same_rows, lose_executor_state
 
 
 @pytest.mark.parametrize(
