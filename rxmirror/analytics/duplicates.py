@@ -1,6 +1,6 @@
 """Registrations and brand names that are almost the same."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,20 @@ _TEXTS = ["name", "ingredients"]
 _SIMILARITIES = ["name_similarity", "ingredient_similarity"]
 _PROFILES_PER_TASK = 2500
 _PAIRS_PER_TASK = 100_000
-# Chance matches grow with the square of the table, so a larger one needs stricter buckets, and
-# more of them. Up to each number of profiles: the hashes per band of name and of ingredients.
-_HASHES_PER_BAND = {3e5: (2, 1), 3e6: (2, 2), 3e7: (3, 2), 3e8: (4, 2), float("inf"): (4, 3)}
+
+
+@dataclass(frozen=True)
+class Banding:
+    """How MinHash picks candidates, the same at every table size.
+
+    A band holds so many hashes of the name and of the ingredients, and there are enough bands to
+    find a pair right on both thresholds with probability ``recall``. More hashes need more bands,
+    but let fewer unrelated pairs through, which pays from some millions of descriptions on.
+    """
+
+    name_hashes: int = 2
+    ingredient_hashes: int = 2
+    recall: float = 0.99
 
 
 def lookalike_brands(registry: DataFrame, shortest: int = 5) -> DataFrame:
@@ -74,10 +85,10 @@ def _trigrams(column: str) -> Column:
     return F.transform(shingles(F.col(column), _SHINGLE_WIDTH), lambda piece: F.xxhash64(piece))
 
 
-def _candidates(profiles: Saved, threshold: float, recall: float) -> DataFrame:
+def _candidates(profiles: Saved, threshold: float, banding: Banding) -> DataFrame:
     """The pairs of profiles (``id_a``, ``id_b``) that MinHash brings together."""
-    hashes = next(counts for most, counts in _HASHES_PER_BAND.items() if profiles.count <= most)
-    bands = bands_needed(threshold, sum(hashes), recall)
+    hashes = banding.name_hashes, banding.ingredient_hashes
+    bands = bands_needed(threshold, sum(hashes), banding.recall)
     tasks = tasks_for(profiles.rows.sparkSession, profiles.count, _PROFILES_PER_TASK)
     signed = checkpointed(
         profiles.rows.repartition(tasks, "id")
@@ -92,9 +103,9 @@ def _candidates(profiles: Saved, threshold: float, recall: float) -> DataFrame:
     return bucket_mates(signed.rows, names & ingredients)
 
 
-def _similar_profiles(profiles: Saved, threshold: float, recall: float) -> DataFrame:
+def _similar_profiles(profiles: Saved, threshold: float, banding: Banding) -> DataFrame:
     """The candidates that really are alike: each side's id and members, and both similarities."""
-    pairs = checkpointed(_candidates(profiles, threshold, recall)).rows
+    pairs = checkpointed(_candidates(profiles, threshold, banding)).rows
     paired = pairs.select(F.explode(F.array("id_a", "id_b")).alias("id"))
     sets = checkpointed(
         restrict_to(profiles.rows, paired, ["id"]).select(
@@ -113,14 +124,14 @@ def _similar_profiles(profiles: Saved, threshold: float, recall: float) -> DataF
 
 
 def near_duplicate_pairs(
-    registry: DataFrame, threshold: float = 0.6, recall: float = 0.99
+    registry: DataFrame, threshold: float = 0.6, banding: Banding = Banding()
 ) -> DataFrame:
     """Pairs of registrations whose names and ingredients are both at least ``threshold`` alike.
 
     Likeness is the Jaccard similarity of the texts' three-letter substrings. Every pair is
-    verified, equal descriptions are always found, and a pair right on both thresholds is found
-    with probability ``recall``. Copies of a description are compared once and paired last, but
-    n copies still make n(n-1)/2 rows; ``duplicate_groups`` gives one row each.
+    verified, equal descriptions are always found, and ``banding`` sets how rarely another pair is
+    missed; other rows play no part in that. Copies of a description are compared once and paired
+    last, but n copies still make n(n-1)/2 rows; ``duplicate_groups`` gives one row each.
     """
     descriptions = _descriptions(registry)
     profiles = _profiles(descriptions)
@@ -128,7 +139,7 @@ def near_duplicate_pairs(
         "id", "id", "members", "members", F.lit(1.0), F.lit(1.0)
     )
     alike = checkpointed(
-        _similar_profiles(profiles, threshold, recall).union(copies),
+        _similar_profiles(profiles, threshold, banding).union(copies),
         member_pairs=F.sum(F.col("members_a").cast("double") * F.col("members_b")),
     )
     members = checkpointed(
@@ -154,15 +165,16 @@ def near_duplicate_pairs(
 
 
 def duplicate_groups(
-    registry: DataFrame, threshold: float = 0.6, recall: float = 0.99
+    registry: DataFrame, threshold: float = 0.6, banding: Banding = Banding()
 ) -> DataFrame:
     """The registrations that chains of near duplicates join, as groups rather than pairs.
 
     One row per member: its ``group_number``, the group's lowest number, and the ``group_size``.
+    A pair that MinHash misses (see ``Banding``) splits its group, unless another chain joins it.
     """
     descriptions = _descriptions(registry)
     profiles = _profiles(descriptions)
-    edges = _similar_profiles(profiles, threshold, recall).selectExpr("id_a AS a", "id_b AS b")
+    edges = _similar_profiles(profiles, threshold, banding).selectExpr("id_a AS a", "id_b AS b")
     components = connected_components(profiles.rows.selectExpr("id AS node"), edges)
     placed = checkpointed(profiles.rows.join(components.withColumnRenamed("node", "id"), "id")).rows
     groups = (

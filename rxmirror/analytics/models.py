@@ -11,7 +11,9 @@ from rxmirror.analytics.terms import DRUG_CLASS, DRUG_CLASSES, DRUG_ID, KEY, is_
 from rxmirror.functions.text import first_word, folded_name
 from rxmirror.scratch import temporary_folder
 
-_FEWEST_FEATURES, _MOST_FEATURES = 1 << 12, 1 << 20
+# How many weights the facts are hashed to. Facts that share one can't be told apart, so a register
+# with about as many manufacturers or ingredients should be given more.
+DEFAULT_FEATURES = 1 << 18
 # Most ingredients occur in one class only, so an unseen pairing is given little credit.
 _SMOOTHING = 0.05
 # The precision of a normal prior on each weight: a small manufacturer has to earn its own risk.
@@ -39,20 +41,22 @@ def _label_counts(examples: DataFrame) -> dict[int, int]:
     return dict(sorted(counted.collect()))
 
 
-def _split_hashed(examples: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+def _split_hashed(examples: DataFrame, num_features: int) -> tuple[DataFrame, DataFrame]:
     """The examples with a ``label`` and those without, their ``facts`` hashed to ``features``."""
-    width = min(max(1 << width.bit_length(), _FEWEST_FEATURES), _MOST_FEATURES)
-    hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=width, binary=True)
-    hashed = hashing.transform(examples)
+    hashed = HashingTF(
+        inputCol="facts", outputCol="features", numFeatures=num_features, binary=True
+    ).transform(examples)
     return hashed.where(F.isnotnull("label")), hashed.where(F.isnull("label"))
 
 
-def predict_classes(registry: DataFrame, training: Column | None = None) -> DataFrame:
+def predict_classes(
+    registry: DataFrame, training: Column | None = None, num_features: int = DEFAULT_FEATURES
+) -> DataFrame:
     """Learn the drug class from the description, and predict it for all rows not learned from.
 
     The model is naive Bayes, which takes one pass. ``training`` picks the rows to learn from, of
     those that have a class; by default ``in_training_set()``. ``known_class`` is returned for
-    comparison only.
+    comparison only. Facts are hashed to ``num_features`` weights per class, at every table size.
     """
     training = in_training_set() if training is None else training
     known = F.when(F.col(DRUG_CLASS).isin(*DRUG_CLASSES), F.col(DRUG_CLASS))
@@ -76,7 +80,7 @@ def predict_classes(registry: DataFrame, training: Column | None = None) -> Data
         facts.alias("facts"),
     )
     counts = _label_counts(examples)
-    labelled, wanted = _split_hashed(examples, width=4 * sum(counts.values()))
+    labelled, wanted = _split_hashed(examples, num_features)
     if len(counts) < 2:
         predicted = F.lit(min(counts or DRUG_CLASSES))
     else:
@@ -86,11 +90,14 @@ def predict_classes(registry: DataFrame, training: Column | None = None) -> Data
     return wanted.select(KEY, "known_class", predicted.alias("predicted_class"))
 
 
-def predict_withdrawals(registry: DataFrame, training: Column | None = None) -> DataFrame:
+def predict_withdrawals(
+    registry: DataFrame, training: Column | None = None, num_features: int = DEFAULT_FEATURES
+) -> DataFrame:
     """Learn which registrations get withdrawn, and give the ``risk`` of all rows not learned from.
 
     The model is a logistic regression, whose risks can be read as probabilities. It doesn't see
-    the withdrawal letter, nor the modification time, which a withdrawal changes.
+    the withdrawal letter, nor the modification time, which a withdrawal changes. Facts are hashed
+    to ``num_features`` weights, at every table size.
     """
     training = in_training_set() if training is None else training
     facts = _facts(
@@ -109,7 +116,7 @@ def predict_withdrawals(registry: DataFrame, training: Column | None = None) ->
     )
     counts = _label_counts(examples)
     trained = sum(counts.values())
-    labelled, wanted = _split_hashed(examples, width=trained // 4)
+    labelled, wanted = _split_hashed(examples, num_features)
     if len(counts) < 2:
         risk = F.lit(float(min(counts, default=0)))
     else:

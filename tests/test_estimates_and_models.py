@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxmirror.analytics import models
 from rxmirror.analytics.anomalies import crawl_anomalies
-from rxmirror.analytics.duplicates import duplicate_groups, near_duplicate_pairs
+from rxmirror.analytics.duplicates import Banding, duplicate_groups, near_duplicate_pairs
 from rxmirror.analytics.sketches import distinct_keys, hot_values
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.operators import similarity
@@ -137,10 +138,11 @@ def all_similar_pairs(rows):
             yield (a, b, *likeness)
 
 
-def test_near_duplicates_are_real_and_almost_all_are_found(spark, data_root):
+@pytest.mark.parametrize("banding", [Banding(), Banding(2, 1), Banding(4, 3)], ids=str)
+def test_near_duplicates_are_real_and_almost_all_are_found(spark, data_root, banding):
     data = Dataset(spark, str(data_root / "sf0.01"))
     expected = set(all_similar_pairs(data.registry()))
-    found = tuples(reports.near_duplicate_registrations(spark, data.folder))
+    found = tuples(near_duplicate_pairs(data.registry(), banding=banding))
     assert len(found) == len(set(found) & expected) >= 0.95 * len(expected)
     assert {pair for pair in expected if pair[2:] == (1, 1)} <= set(found)
 
@@ -216,6 +218,16 @@ def test_held_out_labels_affect_no_prediction(
     assert after == pytest.approx(before, abs=1e-9)
 
 
+@pytest.mark.parametrize("predict", [models.predict_classes, models.predict_withdrawals])
+def test_a_model_is_as_wide_on_few_rows_as_its_parameter_says(spark, predict):
+    rows = frame(spark, MAIN, [registration("K", idthuoc=1, phanloaithuocenum=1)])
+    with mock.patch.object(models, "HashingTF", wraps=models.HashingTF) as hashing:
+        predict(rows)
+        predict(rows, num_features=64)
+    widths = [call.kwargs["numFeatures"] for call in hashing.call_args_list]
+    assert widths == [models.DEFAULT_FEATURES, 64]
+
+
 @pytest.mark.parametrize(("classes", "expected"), [([], 1), ([3], 3), ([2, 4], 4)])
 def test_models_cope_with_few_labels(spark, classes, expected):
     learned = [
