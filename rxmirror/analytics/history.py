@@ -142,6 +142,7 @@ def shadowed_drugs(main: DataFrame, staged: DataFrame, promoted: DataFrame) -> D
 
     Main holds one row per number, so of the drugs under a placeholder only one survives. One row
     per lost drug: its latest number, name and version, and the drug that is ``kept_instead``.
+    A holder without a drug id may well be the same drug, so it shadows none.
     """
     details = [DRUG_ID, KEY, DRUG_NAME, VERSION]
     known = staged.select(*details, "arrival_id").unionByName(
@@ -150,10 +151,11 @@ def shadowed_drugs(main: DataFrame, staged: DataFrame, promoted: DataFrame) -> D
     latest = best_per_key(
         known.where(F.isnotnull(DRUG_ID)), [DRUG_ID], [VERSION, "arrival_id", KEY]
     )
-    holders = checkpointed(promoted.select(KEY, F.col(DRUG_ID).alias("kept_instead")))
+    identified = promoted.where(F.isnotnull(DRUG_ID))
+    holders = checkpointed(identified.select(KEY, F.col(DRUG_ID).alias("kept_instead")))
     survivors = holders.rows.select(F.col("kept_instead").alias(DRUG_ID)).distinct()
     lost = latest.join(survivors.hint("merge"), DRUG_ID, "left_anti")
-    return lookup(lost, holders, [KEY], spread_by=DRUG_ID).select(*details, "kept_instead")
+    return lookup(lost, holders, [KEY], DRUG_ID, "inner").select(*details, "kept_instead")
 
 
 def arrival_order(staged: DataFrame, layout: RecordLayout) -> DataFrame:

@@ -6,4 +6,4 @@ latest AS (
 )
 SELECT l.idthuoc, sodangky, l.tenthuoc, l.lastmodificationtime, p.idthuoc AS kept_instead
 FROM latest l JOIN promoted p USING (sodangky)
-WHERE NOT EXISTS (SELECT 1 FROM promoted s WHERE s.idthuoc = l.idthuoc)
+WHERE p.idthuoc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM promoted s WHERE s.idthuoc = l.idthuoc)
