@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,7 @@ from rxmirror.functions.text import SPACE, is_filled, strip
 from rxmirror.functions.times import moment
 from rxmirror.layout import DRUG_RECORD, RecordLayout
 from rxmirror.operators.joins import lookup
-from rxmirror.scratch import checkpointed
-from rxmirror.session import run_together
+from rxmirror.scratch import written
 
 
 def offending_items(archive: DataFrame) -> DataFrame:
@@ -92,29 +91,27 @@ def column_profile(tables: Mapping[str, DataFrame], layout: RecordLayout) -> Dat
 
 def rule_violations(registry: DataFrame, now: datetime) -> DataFrame:
     """One row per registration and ``rule`` that it breaks."""
-    rows = registry.withColumn("plain_key", F.regexp_replace(F.lower(KEY), SPACE, ""))
-
-    def shared_values(column: str) -> DataFrame:
-        counted = rows.where(F.isnotnull(column)).groupBy(column).count()
-        return counted.where(F.col("count") > 1).select(column)
-
-    former_numbers = rows.where(is_filled(FORMER_NUMBER)).select(FORMER_NUMBER).distinct()
-    numbers = registry.select(F.col(KEY).alias(FORMER_NUMBER))
-    offending_values = {
-        "key_variant": shared_values("plain_key"),
-        "repeated_drug_id": shared_values(DRUG_ID),
-        "unknown_former_number": former_numbers.join(numbers, FORMER_NUMBER, "left_anti"),
-    }
-    flagged = [values.withColumn(rule, F.lit(True)) for rule, values in offending_values.items()]
-    for table in run_together(registry.sparkSession, *(partial(checkpointed, f) for f in flagged)):
-        rows = lookup(rows, table, table.rows.columns[:1], spread_by=KEY)
-
-    rules = {
+    own_rules = {
         "blank_key": strip(KEY) == "",
         "expiry_before_issue": F.col(EXPIRY) < F.col(ISSUED),
         "renewal_before_issue": F.col(RENEWED) < F.col(ISSUED),
         "modified_before_created": F.col(VERSION) < F.col(CREATED),
         "modified_in_future": F.col(VERSION) > moment(now),
-        **{rule: F.col(rule) for rule in offending_values},
     }
-    return rows.select(KEY, F.explode(names_where(rules)).alias("rule"))
+    # The other rules each compare one value of a row with those of the other rows.
+    compared = {
+        "key_variant": F.regexp_replace(F.lower(KEY), SPACE, ""),
+        "repeated_drug_id": F.col(DRUG_ID).cast("string"),
+        "unknown_former_number": F.when(is_filled(FORMER_NUMBER), F.col(FORMER_NUMBER)),
+    }
+    checked = registry.withColumns({"broken": names_where(own_rules), **compared})
+    rows = written(checked.select(KEY, "broken", *compared)).rows
+    values = rows.unpivot(KEY, list(compared), "rule", "value").where(F.isnotnull("value"))
+
+    counted = values.groupBy("rule", "value").count()
+    is_reference = F.col("rule") == "unknown_former_number"
+    numbers = rows.select(F.col(KEY).alias("value"))
+    unknown = counted.where(is_reference).join(numbers, "value", "left_anti")
+    offending = counted.where(~is_reference & (F.col("count") > 1)).unionByName(unknown)
+    shared = lookup(values, offending, ["rule", "value"], KEY, "left_semi").select(KEY, "rule")
+    return rows.select(KEY, F.explode("broken").alias("rule")).union(shared)

@@ -48,6 +48,10 @@ def test_a_time_filter_reaches_the_files(plan_of):
     )
 
 
+def test_the_rule_check_scans_the_register_once(plan_of, at_scale):
+    assert "drug_registry" not in plan_of(audits.registry_rule_violations)
+
+
 def test_only_an_input_with_few_splits_is_spread(spark, tmp_path):
     rows, path = spark.range(1), tmp_path / "input"
     with path.open("wb") as file:
