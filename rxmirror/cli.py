@@ -1,10 +1,11 @@
 """The command line: one subcommand per job, for a scheduler or ``spark-submit`` to call."""
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -12,9 +13,9 @@ from pyspark.sql import SparkSession
 from rxmirror.files import ConcurrentWriteError
 from rxmirror.jobs.compact import compact
 from rxmirror.jobs.deactivate import flag_deactivated
-from rxmirror.jobs.export import export_main, export_staging
-from rxmirror.jobs.extract import Extraction, extract
-from rxmirror.jobs.promote import Promotion, promote, promote_by_date
+from rxmirror.jobs.export import export_main, export_staging, main_table, staging_table
+from rxmirror.jobs.extract import CursorTime, Extraction, extract
+from rxmirror.jobs.promote import Promotion, promote, promote_by_date, promote_in_database
 from rxmirror.jobs.republish import republish_table
 from rxmirror.jobs.snapshot import CrawlLog, Recording, snapshot
 from rxmirror.jobs.summary import ManufacturerSummary
@@ -47,12 +48,25 @@ _WATCHES = {
 }
 
 
-def open_topic(spark: SparkSession, address: str) -> WritableTopic:
-    """``kafka://servers/name`` is a Kafka topic, and anything else a folder."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name)
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> WritableTopic:
+    """``kafka://servers/name`` is a Kafka topic, and anything else a folder.
+
+    Kafka's connector gets all ``options``. A folder takes only ``maxBytesPerTrigger``.
+    """
+    options = dict(options or {})
+    if address.startswith("kafka://"):
+        servers, _, name = address.removeprefix("kafka://").partition("/")
+        return KafkaTopic(spark, servers, name, options)
+    batch_bytes = int(options.pop("maxBytesPerTrigger", 0))
+    if options:
+        raise SystemExit(f"a topic in a folder has no option {', '.join(options)}")
+    return FolderTopic(spark, address, batch_bytes)
+
+
+def _topic(spark: SparkSession, args: Namespace) -> WritableTopic:
+    return open_topic(spark, args.topic, dict(args.topic_option))
 
 
 def _live_portal(spark: SparkSession, settings_file: str) -> LivePortal:
@@ -71,8 +85,12 @@ def _source(warehouse: Warehouse, args: Namespace) -> PageSource:
 
 
 def _subscription(spark: SparkSession, args: Namespace) -> Subscription:
-    topic = open_topic(spark, args.topic)
-    return Subscription(topic, args.checkpoint, args.starting_position, args.interval)
+    pace = args.starting_position, args.interval
+    return Subscription(_topic(spark, args), args.checkpoint, *pace, args.source_zone)
+
+
+def _timing(args: Namespace) -> dict:
+    return {name: getattr(args, name) for name in ("lookback", "source_zone", "cursor_time")}
 
 
 def _database(spark: SparkSession) -> Database:
@@ -84,6 +102,8 @@ def _database(spark: SparkSession) -> Database:
 
 def _report_extraction(extraction: Extraction) -> int:
     print(f"{extraction.complete_runs} runs complete, {extraction.failed_runs} failed")
+    if extraction.repeated:
+        print("nothing was published: the last extract sent the same runs to this topic")
     return SOME_RUNS_FAILED if extraction.failed_runs else 0
 
 
@@ -101,8 +121,8 @@ def _setup(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> int:
     """Publish what was edited on the portal since each job's cursor."""
-    topic, warehouse = open_topic(spark, args.topic), Warehouse(spark, args.tables)
-    return _report_extraction(extract(_source(warehouse, args), topic, warehouse, args.lookback))
+    topic, warehouse = _topic(spark, args), Warehouse(spark, args.tables)
+    return _report_extraction(extract(_source(warehouse, args), topic, warehouse, **_timing(args)))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +147,13 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
     _report_promotion(promotion)
 
 
+def _promote_database(spark: SparkSession, args: Namespace) -> None:
+    """Promote from a database's staging table into its main table, in one transaction."""
+    database = _database(spark)
+    staging, main = staging_table(spark, database, args.staging), main_table(spark, database, args.main)
+    print(f"{promote_in_database(staging, main)} staged rows promoted")
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Catch up on missed daily promotes, and show what each date did."""
     promote_by_date(Warehouse(spark, args.tables)).show(366)
@@ -134,10 +161,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _sync(spark: SparkSession, args: Namespace) -> int:
     """Run extract, stream and promote in turn."""
-    topic, warehouse = open_topic(spark, args.topic), set_up(spark, args.tables)
-    done = sync(
-        _source(warehouse, args), topic, warehouse, args.checkpoint, args.lookback, args.newer_only
-    )
+    topic, warehouse = _topic(spark, args), set_up(spark, args.tables)
+    source, options = _source(warehouse, args), _timing(args)
+    done = sync(source, topic, warehouse, args.checkpoint, newer_only=args.newer_only, **options)
     _report_promotion(done.promotion)
     return _report_extraction(done.extraction)
 
@@ -162,12 +188,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _republish(spark: SparkSession, args: Namespace) -> None:
     """Publish the whole main table, so that a new consumer can rebuild it."""
     warehouse = Warehouse(spark, args.tables)
-    republish_table(warehouse.main.read(), open_topic(spark, args.topic), warehouse.layout)
+    republish_table(warehouse.main.read(), _topic(spark, args), warehouse.layout)
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Save the tables, the topic and the recorded crawls as a dataset for the plans."""
-    snapshot(Warehouse(spark, args.tables), open_topic(spark, args.topic), args.dataset)
+    snapshot(Warehouse(spark, args.tables), _topic(spark, args), args.dataset)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -177,7 +203,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _alert(spark: SparkSession, args: Namespace) -> None:
     """Stream alerts for the withdrawals that main doesn't show yet."""
-    watch = WithdrawalWatch(spark, args.output, Warehouse(spark, args.tables).main.read)
+    watch = WithdrawalWatch(spark, args.output, Warehouse(spark, args.tables).main.read_around)
     watch.start(_subscription(spark, args)).awaitTermination()
 
 
@@ -189,7 +215,10 @@ def _obsolete(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a plan over a dataset; write its result as Parquet, or show the first rows."""
-    result = all_plans()[args.plan](spark, args.data)
+    plan, options = all_plans()[args.plan], {"store": args.store} if args.store else {}
+    if options.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.plan} stores no table of its own; --output takes its result")
+    result = plan(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -200,18 +229,39 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _cursor_time(text: str) -> CursorTime:
+    if text in ("start", "end"):
+        return text
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _parser() -> ArgumentParser:
     def shared() -> ArgumentParser:
         return ArgumentParser(add_help=False)
 
-    tables, topic, source, checkpoint, pace, merge, output = (shared() for _ in range(7))
+    tables, topic, source, checkpoint, pace, merge, output, zone = (shared() for _ in range(8))
+    settings = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
     tables.add_argument("--tables", required=True, help="the folder that holds the tables")
     topic.add_argument("--topic", required=True, help="kafka://servers/name, or a folder")
+    topic.add_argument("--topic-option", **settings, help="such as maxOffsetsPerTrigger=50000")
+    zone.add_argument("--source-zone", default="UTC", help="of times without an offset, as +07:00")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--portal", metavar="FILE", help="JSON with url, jobs, headers and policy")
     origin.add_argument("--replay", metavar="DATASET", help="replay a dataset's recorded answers")
     source.add_argument("--record", action="store_true", help="keep the crawl, for audits")
     source.add_argument("--lookback", metavar="HOURS", type=_hours, default=DEFAULT_LOOKBACK)
+    source.add_argument(
+        "--cursor-time",
+        type=_cursor_time,
+        default="end",
+        help="where cursors go: each run's start, its end (the default), or an ISO 8601 time",
+    )
     checkpoint.add_argument("--checkpoint", required=True, help="where the stream saves progress")
     pace.add_argument("--starting-position", default="earliest", help="or latest, or a position")
     pace.add_argument("--interval", help="such as '10 seconds'; without it, stop when drained")
@@ -222,7 +272,7 @@ def _parser() -> ArgumentParser:
         prog="rxmirror", description="Keep a drug register in step with a portal."
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--conf", **settings)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run, *parents: ArgumentParser) -> ArgumentParser:
@@ -233,8 +283,8 @@ def _parser() -> ArgumentParser:
         return added
 
     command("setup", _setup, tables).add_argument("--load", metavar="DATASET")
-    command("extract", _extract, source, topic, tables)
-    stream = command("stream", _stream, topic, tables, checkpoint, pace)
+    command("extract", _extract, source, zone, topic, tables)
+    stream = command("stream", _stream, topic, tables, checkpoint, pace, zone)
     target = stream.add_mutually_exclusive_group()
     target.add_argument("--strict", action="store_true", help="stop at a record without a key")
     target.add_argument("--into-main", action="store_true")
@@ -242,8 +292,11 @@ def _parser() -> ArgumentParser:
     command("promote", _promote, tables, merge).add_argument(
         "--refresh-summary", action="store_true"
     )
+    in_database = command("promote-database", _promote_database)
+    in_database.add_argument("staging", help="the database table that the stream fills")
+    in_database.add_argument("main", help="the database table that holds the register")
     command("backfill", _backfill, tables)
-    command("sync", _sync, source, topic, tables, checkpoint, merge)
+    command("sync", _sync, source, zone, topic, tables, checkpoint, merge)
     command("compact", _compact, tables)
     command("deactivate", _deactivate, tables)
     export = command("export", _export, tables)
@@ -251,13 +304,15 @@ def _parser() -> ArgumentParser:
     export.add_argument("name", help="the database table")
     command("republish", _republish, tables, topic)
     command("snapshot", _snapshot, tables, topic).add_argument("dataset", help="a new folder")
-    command("watch", _watch, topic, checkpoint, pace, output).add_argument("what", choices=_WATCHES)
-    command("alert", _alert, topic, tables, checkpoint, pace, output)
+    watch = command("watch", _watch, topic, checkpoint, pace, zone, output)
+    watch.add_argument("what", choices=_WATCHES)
+    command("alert", _alert, topic, tables, checkpoint, pace, zone, output)
     command("obsolete", _obsolete, tables)
     run = command("run", _run)
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--data", required=True, metavar="DATASET")
-    run.add_argument("--output")
+    run.add_argument("--output", help="a new folder for the result")
+    run.add_argument("--store", help="a new folder for the table that the plan itself stores")
     commands.add_parser("plans", help="List the plans.")
     return parser
 
@@ -270,7 +325,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("rxmirror").setLevel(logging.INFO)
-    spark = get_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    spark = get_session(args.master, dict(args.conf))
     try:
         return args.run(spark, args) or 0
     except (FileNotFoundError, SchemaError, KeyRuleError, ConcurrentWriteError) as refusal:

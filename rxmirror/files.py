@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,13 +41,31 @@ class Folder:
         """Sorted names of the entries that start with one of ``prefixes``."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # All paths come over as one text, because every call into the JVM takes its time.
+        jvm = self.spark._jvm
+        entries = self._files.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        names = (path.rpartition("/")[2] for path in listing.mkString("\n").split("\n") if path)
         return sorted(name for name in names if name.startswith(prefixes))
 
     def size(self) -> int:
         """The bytes of all files in the folder, or of the file at this path."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def make(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def set_time(self, milliseconds: int) -> bool:
+        """Set the modification time, and return whether the file system has kept it."""
+        self._files.setTimes(self._path, milliseconds, -1)
+        return self._files.getFileStatus(self._path).getModificationTime() == milliseconds
+
+    def keeps_times(self) -> bool:
+        """Whether this file system lets modification times be set, to the millisecond."""
+        probe = self.child(_DRAFTS).temporary_child()
+        return probe.set_time(1001)
+
     def note(self) -> dict:
         with closing(self._files.open(self.child(_NOTE)._path)) as stream:
             return json.loads(stream.readAllBytes())
@@ -68,6 +87,8 @@ class Folder:
         try:
             yield draft.path
             draft.put(_NOTE, json.dumps(note or {}).encode())
+            if "/" in name:
+                self.child(name.rpartition("/")[0]).make()
             draft._rename(self.child(name))
         except Exception:
             self._files.delete(draft._path, True)
@@ -92,11 +113,47 @@ class Folder:
     def temporary_child(self) -> "Folder":
         """Make a new, uniquely named child that is removed when the application ends."""
         child = self.child(f"temporary-{uuid.uuid4().hex}")
-        self._files.mkdirs(child._path)
+        child.make()
         self._files.deleteOnExit(child._path)
         return child
 
 
+class Series:
+    """The numbered children of a folder, such as ``versions/000000/01/23`` for number 123.
+
+    Filed by their digits, the latest ones are found without listing all that came before.
+    """
+
+    _DEPTH = 3
+
+    def __init__(self, folder: Folder, name: str):
+        self.folder = folder
+        self.name = name
+
+    @staticmethod
+    def member(series: str, number: int) -> str:
+        """The name, within the folder, of a child."""
+        return f"{series}/{number // 10_000:06d}/{number // 100 % 100:02d}/{number % 100:02d}"
+
+    def __getitem__(self, number: int) -> str:
+        return self.member(self.name, number)
+
+    def last(self) -> int | None:
+        return next(self._descending(), None)
+
+    def after(self, number: int) -> list[int]:
+        """The numbers above ``number``, in ascending order."""
+        return sorted(takewhile(lambda found: found > number, self._descending()))
+
+    def _descending(self, *digits: str) -> Iterator[int]:
+        if len(digits) == self._DEPTH:
+            yield int("".join(digits))
+            return
+        level = self.folder.child("/".join([self.name, *digits]))
+        for name in reversed(level.names(*"0123456789")):
+            yield from self._descending(*digits, name)
+
+
 def spread_if_few_splits(rows: DataFrame, path: str, by: str) -> DataFrame:
     """Deal out the ``rows`` read from ``path`` if its files would keep under half the cores busy.
 

@@ -1,8 +1,11 @@
 """Strict reading and lossless writing of JSON."""
 
+import re
+from collections.abc import Callable, Collection, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -14,51 +17,144 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
 }
 
-# A member whose value is a number with a fraction or an exponent. A quote that follows a letter
-# or digit always closes a string, so this can't match inside one.
-_FRACTIONAL_MEMBER = (
+# A member whose value is minus zero, or a number with a fraction or an exponent. A quote that
+# follows a letter or digit always closes a string, so this can't match inside one.
+_INEXACT_MEMBER = (
     r'"(?<=\w")(\s*+:\s*+)'
-    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+    r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}])"
 )
-# A quicker test for texts that may have one: it leaps from colon to colon.
-_MAY_HAVE_FRACTION = r"\A(?:(?>[^:]*):(?!\s*+-?\d++[.eE][\deE+-]*+\s*+[,}]))*+[^:]*+:"
+# What follows the colon of such a member, and what follows the bracket with which a text could
+# break out of its frame.
+_INEXACT_VALUE = r"\s*+(?:-?\d++[.eE][\deE+-]*+|-0)\s*+[,}]"
+_BREAKOUT = r'(?<=\])\s*+,\s*+"'
 
 
-def parse_json_once(text: Column, value_type: DataType) -> Column:
-    """The text's value as ``value_type``, or null unless the whole text is one valid JSON value.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
-    A member that doesn't fit its type is null and spoils nothing else.
 
-    ``from_json`` alone accepts trailing junk and salvages the start of a cut-off text. So the
-    text is put inside a frame, whose last member is only reached if the text ends where its
-    value does. If the parser complained on the way, a second look at the syntax alone tells a
-    misfit member from broken JSON.
+def split_after_brackets(text: Column) -> Column:
+    """The text in pieces that each end with a bracket outside strings, and what follows the last.
 
-    The result is a one-row generator: select it under an alias. That stops the optimizer from
-    copying the parse into every filter and projection that uses it.
+    The pieces stop before a string that never ends.
+    """
+    piece = r'(?s)\G(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{}]?'
+    return F.regexp_extract_all(text, F.lit(piece), 0)
+
+
+def depth_change(piece: Column) -> Column:
+    """By how much a piece of ``split_after_brackets`` deepens the nesting."""
+    last = F.substring(piece, -1, 1)
+    return F.when(last.isin("[", "{"), 1).when(last.isin("]", "}"), -1).otherwise(0)
+
+
+def _has(text: Column, *sequels: str) -> Column:
+    """Whether one of ``sequels`` follows a colon or a closing square bracket.
+
+    The pattern leaps from one of those to the next, and passes strings and nulls at once.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"frame_closed":true}'))
+    sequel = "|".join(sequels)
+    return text.rlike(rf'\A(?:[^:\]]*+[:\]](?:["n]|(?!{sequel})))*+[^:\]]*+[:\]]')
+
+
+def _parse_framed(text: Column, frame: StructType, brackets: str = "[]") -> Column:
+    opening, closing = f'{{"values":{brackets[:1]}', f'{brackets[1:]},"frame_closed":true}}'
+    schema = StructType([*frame]).add("frame_closed", BooleanType()).add("complaint", StringType())
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, _READ_OPTIONS)
+
+
+def _is_sound(text: Column, brackets: str = "[]") -> Column:
+    return _parse_framed(text, StructType(), brackets)["complaint"].isNull()
+
+
+def _members(data_type: DataType) -> Iterator[StructField]:
+    while isinstance(data_type, ArrayType):
+        data_type = data_type.elementType
+    for member in data_type if isinstance(data_type, StructType) else ():
+        yield member
+        yield from _members(member.dataType)
 
-    def parse(frame: StructType) -> Column:
-        frame.add("frame_closed", BooleanType()).add("complaint", StringType())
-        return F.from_json(framed, frame, _READ_OPTIONS)
 
-    def checked(frame: Column) -> Column:
-        sound = frame["complaint"].isNull() | parse(StructType())["complaint"].isNull()
-        whole = frame["frame_closed"] & (F.size(frame["values"]) == 1)
-        return F.when(whole & sound, frame["values"][0])
+def _leaf_names(data_type: DataType) -> list[str]:
+    """As patterns, the names that only ever belong to text members."""
+    texts, others = set(), set()
+    for member in _members(data_type):
+        (texts if member.dataType == StringType() else others).add(re.escape(member.name))
+    return sorted(texts - others)
 
-    parsed = parse(StructType().add("values", ArrayType(value_type)))
-    return F.explode(F.transform(F.array(parsed), checked))
 
+def _quote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, _INEXACT_MEMBER, '"$1"$2"')
 
-def quote_fractions(text: Column) -> Column:
-    """Turn members such as ``1.50`` and ``1e3`` into strings, so that they keep their digits.
 
-    Spark would read them as doubles first, and hand back ``1.5`` and ``1000.0``.
+def _quote_containers(text: Column, leaves: Collection[str]) -> Column:
+    """Turn the objects and arrays that stand in place of ``leaves`` into strings of their text."""
+
+    def state(done: Column, held: Column | str, depth: Column | int) -> Column:
+        return F.struct(done.alias("done"), F.lit(held).alias("held"), F.lit(depth).alias("depth"))
+
+    def step(before: Column, piece: Column) -> Column:
+        done, held = before["done"], F.concat(before["held"], piece)
+        outside, depth = before["depth"] == 0, before["depth"] + depth_change(piece)
+        opens_leaf = piece.rlike(rf'"(?:{"|".join(leaves)})"\s*+:\s*+[\[{{]\z')
+        name, bracket = F.left(piece, F.length(piece) - 1), F.substring(piece, -1, 1)
+        quoted = F.btrim(F.to_json(F.array(held)), F.lit("[]"))
+        return (
+            F.when(outside & opens_leaf, state(F.concat(done, name), bracket, 1))
+            .when(outside, state(F.concat(done, piece), "", 0))
+            .when(depth > 0, state(done, held, depth))
+            .otherwise(state(F.concat(done, quoted), "", 0))
+        )
+
+    return F.aggregate(split_after_brackets(text), state(F.lit(""), "", 0), step)["done"]
+
+
+def _prepared(text: Column, leaves: Collection[str]) -> Column:
+    """The text with its leaves safe from being respelled; null if it would break its frame.
+
+    Whatever can follow a value within an array is an error within an object, and the other way
+    round. So only a single value is sound in both frames. Few texts need that proof.
+    """
+    is_one_value = _is_sound(text) & _is_sound(text, brackets="")
+    if not leaves:
+        return F.when(~_has(text, _BREAKOUT) | is_one_value, text)
+    after_leaf = "|".join(f'(?<="{name}":)' for name in leaves)
+    container = rf"(?=\s*+[\[{{])(?:{after_leaf}|(?<=\s:))"
+    return (
+        F.when(~_has(text, _INEXACT_VALUE, container, _BREAKOUT), text)
+        .when(~_has(text, container, _BREAKOUT), _quote_numbers(text))
+        .when(is_one_value, _quote_numbers(_quote_containers(text, leaves)))
+    )
+
+
+def parse_json_once(text: Column, value_type: DataType, exact_leaves: bool = True) -> Column:
+    """The text's value as ``value_type``, or null unless the whole text is one valid JSON value.
+
+    A member that doesn't fit its type is null and spoils nothing else. A text member whose value
+    is no string gets that value's JSON text. With ``exact_leaves`` that is the text as it was sent;
+    Spark alone would turn ``1.50`` into ``1.5`` and ``[2e3]`` into ``[2000.0]``.
+
+    ``from_json`` accepts trailing junk and salvages the start of a cut-off text. So the text is
+    put inside a frame, whose last member is only reached if the text ends where its value does. If
+    the parser complained on the way, a second look at the syntax alone tells a misfit member from
+    broken JSON.
+
+    The result is a one-row generator: select it under an alias. That stops the optimizer from
+    copying the parse into every filter and projection that uses it.
     """
-    quoted = F.regexp_replace(text, _FRACTIONAL_MEMBER, '"$1"$2"')
-    return F.when(text.rlike(_MAY_HAVE_FRACTION), quoted).otherwise(text)
+
+    def parse(prepared: Column) -> Column:
+        def checked(frame: Column) -> Column:
+            whole = frame["frame_closed"] & (F.size(frame["values"]) == 1)
+            sound = frame["complaint"].isNull() | _is_sound(prepared)
+            return F.when(whole & sound, frame["values"][0])
+
+        values = StructType().add("values", ArrayType(value_type))
+        return let(_parse_framed(prepared, values), checked)
+
+    leaves = _leaf_names(value_type) if exact_leaves else []
+    return F.explode(F.transform(F.transform(F.array(text), lambda t: _prepared(t, leaves)), parse))
 
 
 def to_json_text(value: Column) -> Column:

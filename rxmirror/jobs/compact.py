@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from rxmirror.jobs.promote import finish_interrupted
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import RecordLayout
+from rxmirror.sources.schemas import arrival_columns
 
 
 def collapse_copies(staged: DataFrame, layout: RecordLayout) -> DataFrame:
     """Of the rows equal in every record field, keep the last arrival and count the ``copies``."""
     weight = F.coalesce("copies", F.lit(1)) if "copies" in staged.columns else F.lit(1)
     arrival = [c for c in staged.columns if c not in (*layout.columns, "copies")]
+    order = F.struct(*arrival_columns(staged))
     return (
         staged.groupBy(layout.columns)
-        .agg(*(F.max_by(c, "arrival_id").alias(c) for c in arrival), F.sum(weight).alias("copies"))
+        .agg(*(F.max_by(c, order).alias(c) for c in arrival), F.sum(weight).alias("copies"))
         .select(*arrival, *layout.columns, "copies")
     )
 

@@ -28,8 +28,10 @@ def source_states(
     parsed = with_items(crawl.fetches, key_only).select(
         *PAGE, "fetch_id", "fetched_at", "items", F.array_size("items").alias("item_count")
     )
-    fetches = lookup(written(parsed).rows, runs.drop("job_name"), ["run_id"], "fetch_id")
-    outcomes, pages = complete_runs(runs, fetches, crawl.page_size)
+    stored = written(parsed).rows
+    fetches = lookup(stored.drop("items"), runs.drop("job_name"), ["run_id"], "fetch_id")
+    outcomes, chosen = complete_runs(runs, fetches, crawl.page_size)
+    pages = stored.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
     listed = flatten(pages.select("run_id", F.inline("items")), key_only, ["run_id"])
 
     jobs = outcomes.rows.groupBy("job_name").agg(F.bool_or(F.isnull("failure")).alias("crawled"))

@@ -3,6 +3,8 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cache
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,26 +15,31 @@ from rxmirror.functions.times import moment
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import RecordLayout
 from rxmirror.operators.joins import lookup
-from rxmirror.operators.messages import message_record
-from rxmirror.operators.pages import PAGE, complete_runs, with_items
+from rxmirror.operators.messages import encode_pages, message_record
+from rxmirror.operators.pages import PAGE, complete_runs, in_page_order, with_items
 from rxmirror.operators.records import (
     DEFAULT_LOOKBACK,
     flat_values,
+    flatten,
     is_modified_since,
     version_fault,
 )
-from rxmirror.scratch import written
+from rxmirror.scratch import Saved, checkpointed, written
 from rxmirror.session import run_together
-from rxmirror.sources.portal import PageSource
+from rxmirror.sources.portal import ArchivedCrawl, Crawl, PageSource
 from rxmirror.sources.tables import KeyedTable
 from rxmirror.sources.topics import WritableTopic, headers_from
 
 log = logging.getLogger(__name__)
 
+# Where a cursor goes: to the start or the end of its job's run, or to a given time in UTC.
+CursorTime = Literal["start", "end"] | datetime
+_RUN_TIMES = {"start": "started_at", "end": "last_fetch_at"}
+
 
 @dataclass(frozen=True)
 class Extraction:
-    """What an extract did. ``repeated`` means that the same runs had just been extracted."""
+    """What an extract did. ``repeated`` means that it had just been done, and was skipped."""
 
     outcomes: DataFrame
     complete_runs: int
@@ -40,13 +47,22 @@ class Extraction:
     repeated: bool = False
 
 
+@dataclass(frozen=True)
+class _Sifted:
+    """What a crawl comes to: the outcome of each run, the messages in order, and the rejects."""
+
+    outcomes: Saved
+    messages: DataFrame
+    rejects: DataFrame
+
+
 def extract(
     source: PageSource,
     topic: WritableTopic,
     warehouse: Warehouse,
     lookback: timedelta = DEFAULT_LOOKBACK,
     source_zone: str = "UTC",
-    cursor_time: datetime | None = None,
+    cursor_time: CursorTime = "end",
 ) -> Extraction:
     """Crawl ``source`` and publish one message per page that has recently edited items.
 
@@ -54,52 +70,93 @@ def extract(
     readable version go to ``warehouse.rejected_items``. The cursors in ``warehouse.cursors`` move
     last, so after any failure the next extract sends everything that this one should have.
 
-    A cursor moves to its run's last fetch, or to ``cursor_time`` (in UTC) if that is given: pass
-    the start of a crawl that may take longer than the lookback.
+    Times without an offset are read in ``source_zone``. A cursor moves to ``cursor_time``; choose
+    the "start" if a crawl may take longer than the lookback, or edits made meanwhile are lost.
     """
     crawl = source.crawl()
-    runs = crawl.runs.select("run_id", "job_name", "total_count")
-    fetches = _with_cursors(crawl.fetches, runs, warehouse.cursors.read())
-    sifted = written(sift_pages(fetches, warehouse.layout, lookback, source_zone)).rows
-    judged, pages = complete_runs(
-        runs,
-        sifted,
-        crawl.page_size,
-        failed=F.count("failure"),
-        digest=F.hex(F.bit_xor(F.xxhash64("run_id", "good_pages", "last_fetch_at", "failure"))),
-    )
-    outcomes, failed = judged.rows, judged.totals["failed"]
-    complete, crawl_name = judged.count - failed, f"crawl-{judged.totals['digest']}"
-    extracted = f"{crawl_name} with lookback {lookback}"
+    sift = _sift_archive if isinstance(crawl, ArchivedCrawl) else _sift_fetches
+    sifted = sift(crawl, warehouse.cursors.read(), warehouse.layout, lookback, source_zone)
+    outcomes, totals = sifted.outcomes.rows, sifted.outcomes.totals
+    complete, failed = sifted.outcomes.count - totals["failed"], totals["failed"]
+    crawl_name = f"crawl-{totals['digest']}"
+    extracted = list(map(str, (crawl_name, topic.address, lookback, source_zone, cursor_time)))
     if warehouse.cursors.note().get("extracted") == extracted:
+        log.warning("the last extract sent these runs to %s; nothing is sent again", topic.address)
         return Extraction(outcomes, complete, failed, repeated=True)
     if failed:
         log.warning("%d of %d runs are incomplete and publish nothing", failed, complete + failed)
 
-    messages = (
-        pages.where(F.isnotnull("payload"))
-        .orderBy(PAGE)
-        .select("payload", headers_from("job_name", *PAGE))
-    )
-    rejects = pages.select(*PAGE, F.inline("rejects"))
-    run_together(
-        warehouse.spark,
-        lambda: topic.publish(messages),
-        lambda: warehouse.rejected_items.append(rejects, crawl_name),
-        lambda: warehouse.failed_runs.append(outcomes.where(F.isnotnull("failure")), crawl_name),
-    )
+    writes = [
+        lambda: topic.publish(sifted.messages),
+        lambda: warehouse.rejected_items.append(sifted.rejects, crawl_name),
+    ]
+    if failed:
+        failures = outcomes.where(F.isnotnull("failure")).drop("started_at")
+        writes.append(lambda: warehouse.failed_runs.append(failures, crawl_name))
+    run_together(warehouse.spark, *writes)
+    is_fixed = isinstance(cursor_time, datetime)
+    run_time = moment(cursor_time) if is_fixed else F.col(_RUN_TIMES[cursor_time])
     finished = outcomes.where(F.isnull("failure"))
-    run_end = F.col("last_fetch_at") if cursor_time is None else moment(cursor_time)
-    advance_cursors(warehouse.cursors, finished, run_end, extracted=extracted)
+    advance_cursors(warehouse.cursors, finished, run_time, extracted=extracted)
     return Extraction(outcomes, complete, failed)
 
 
-def _with_cursors(fetches: DataFrame, runs: DataFrame, cursors: DataFrame) -> DataFrame:
-    """Add each fetch's run and its job's cursor."""
+def _outcome_totals(*identity: str) -> dict[str, Column]:
+    digest = F.hex(F.bit_xor(F.xxhash64("run_id", "last_fetch_at", "failure", *identity)))
+    return {"failed": F.count("failure"), "digest": digest}
+
+
+def _sift_fetches(
+    crawl: Crawl, cursors: DataFrame, layout: RecordLayout, lookback: timedelta, source_zone: str
+) -> _Sifted:
+    """Page text is shuffled once to put it in order, and once before if the runs are very many."""
+    runs = crawl.runs.select("run_id", "job_name", "started_at", "total_count")
     # Leaving out the runs without fetches keeps this side small, and the bodies unshuffled.
-    fetched = runs.join(fetches.select("run_id").distinct(), "run_id", "left_semi")
-    with_cursor = lookup(fetched, cursors, ["job_name"], spread_by="run_id")
-    return lookup(fetches, with_cursor, ["run_id"], spread_by="fetch_id", how="inner")
+    fetched = runs.join(crawl.fetches.select("run_id").distinct(), "run_id", "left_semi")
+    with_cursor = fetched.drop("started_at").join(cursors, "job_name", "left")
+    fetches = lookup(crawl.fetches, with_cursor, ["run_id"], spread_by="fetch_id", how="inner")
+    pages = written(sift_pages(fetches, layout, lookback, source_zone)).rows
+    outcomes, chosen = complete_runs(runs, pages, crawl.page_size, **_outcome_totals("good_pages"))
+
+    payloads = pages.where(F.isnotnull("payload")).select(*PAGE, "fetch_id", "job_name", "payload")
+    messages = in_page_order(payloads, chosen).select("payload", headers_from("job_name", *PAGE))
+    rejects = pages.select(*PAGE, "fetch_id", F.inline("rejects"))
+    rejects = rejects.join(chosen.select("fetch_id"), "fetch_id", "left_semi").drop("fetch_id")
+    return _Sifted(outcomes, messages, rejects)
+
+
+def _sift_archive(
+    crawl: ArchivedCrawl,
+    cursors: DataFrame,
+    layout: RecordLayout,
+    lookback: timedelta,
+    source_zone: str,
+) -> _Sifted:
+    """Items are sent in the order of their ids, which the header ``record_ids`` lists."""
+    runs = crawl.runs.selectExpr(
+        "run_id", "job_name", "started_at", "ended_at AS last_fetch_at", "string(NULL) AS failure"
+    )
+    outcomes = checkpointed(runs.join(cursors, "job_name", "left"), **_outcome_totals())
+    items = flatten(crawl.items, layout, [*PAGE, "record_id"])
+    items = lookup(items, outcomes.select("run_id", "last_crawl_time"), ["run_id"], "record_id", "inner")
+    text = F.col(layout.version)
+    version = parse_time(text, source_zone)
+
+    kept = (
+        items.where(is_modified_since(version, F.col("last_crawl_time"), lookback))
+        .withColumn("block", F.col("record_id") - F.pmod("record_id", F.lit(crawl.page_size)))
+        .repartitionByRange("block")
+    )
+    record_ids = F.array_join(F.sort_array(F.collect_list("record_id")), ",")
+    blocks = encode_pages(kept, layout, ["block"], "record_id", record_ids=record_ids)
+    messages = blocks.sortWithinPartitions("block").select("payload", headers_from("record_ids"))
+    rejects = items.where(version.isNull()).select(
+        *PAGE,
+        F.lit(None).cast("int").alias("pos"),
+        version_fault(text, F.lit(None)).alias("reason"),
+        to_json_text(message_record(layout)).alias("record"),
+    )
+    return _Sifted(outcomes, messages, rejects)
 
 
 def advance_cursors(cursors: KeyedTable, runs: DataFrame, run_end: Column, **note) -> None:
@@ -115,7 +172,16 @@ def sift_pages(
     ``fetches`` needs its job's ``last_crawl_time``. The body gives way to ``item_count``,
     ``payload`` (the kept items as flat records; null if there are none) and ``rejects``.
     """
+    pages = with_items(fetches, layout)
+    for step in _sifting_steps(layout, lookback, source_zone):
+        pages = pages.withColumns(step)
+    return pages.drop("body", "items", "kept", "listed_count")
 
+
+@cache
+def _sifting_steps(
+    layout: RecordLayout, lookback: timedelta, source_zone: str
+) -> list[dict[str, Column]]:
     def examine(item: Column, pos: Column) -> Column:
         values = flat_values(layout, item.getField)
         return F.struct(
@@ -136,12 +202,12 @@ def sift_pages(
         )
 
     undated = F.filter("items", lambda entry: entry["version"].isNull())
-    return (
-        with_items(fetches, layout)
-        .withColumn("items", F.transform("items", examine))
-        .withColumn("kept", F.filter("items", is_kept)["record"])
-        .withColumn("item_count", F.array_size("items"))
-        .withColumn("payload", F.when(F.array_size("kept") > 0, to_json_text(F.col("kept"))))
-        .withColumn("rejects", F.transform(undated, as_reject))
-        .drop("body", "items", "kept", "listed_count")
-    )
+    return [
+        {"items": F.transform("items", examine)},
+        {"kept": F.filter("items", is_kept)["record"]},
+        {
+            "item_count": F.array_size("items"),
+            "payload": F.when(F.array_size("kept") > 0, to_json_text(F.col("kept"))),
+            "rejects": F.transform(undated, as_reject),
+        },
+    ]

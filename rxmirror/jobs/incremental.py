@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxmirror.functions.times import moment
-from rxmirror.operators.merge import upsert_with_actions
 from rxmirror.operators.ranking import best_per_key
 from rxmirror.operators.records import DEFAULT_LOOKBACK, is_modified_since
+from rxmirror.scratch import written
 from rxmirror.sources.tables import KeyedTable, TableSpec
 
 
@@ -29,19 +29,33 @@ class IncrementalLoad:
     lookback: timedelta = DEFAULT_LOOKBACK
 
     def table(self, spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
-        """The current-state table. Its optional column ``action`` tells what the last load did."""
-        spec = TableSpec(schema, self.keys, optional=StructType().add("action", "string"))
-        return KeyedTable.ensure(spark, path, spec)
+        """The current-state table. A row remembers the ``load`` that wrote it, and its ``action``."""
+        last_write = StructType().add("load", "long").add("action", "string")
+        return KeyedTable.ensure(spark, path, TableSpec(schema, self.keys, last_write))
 
     def latest(self, versions: DataFrame) -> DataFrame:
         usable = versions.dropna(subset=[*self.keys, self.version])
         return best_per_key(usable, self.keys, [self.version, *self.tie_breaks])
 
     def run(self, versions: DataFrame, table: KeyedTable, cursor: datetime | None) -> None:
-        """Merge the versions after ``cursor`` minus the lookback, or all if there is no cursor."""
+        """Merge the versions after ``cursor`` minus the lookback, or all if there is no cursor.
+
+        Only the buckets that they touch are read or written.
+        """
         if cursor is not None:
             recent = is_modified_since(F.col(self.version), moment(cursor), self.lookback)
             versions = versions.where(recent)
-        based_on = table.version()
-        stored = table.read(version=based_on)
-        table.replace(upsert_with_actions(stored, self.latest(versions), self.keys), based_on)
+        based_on, keys = table.version(), list(self.keys)
+        changes = written(self.latest(versions))
+        stored = table.read_around(changes.rows, version=based_on).select(keys)
+        known = stored.join(changes.select(*keys).join_side, keys, "left_semi")
+        judged = changes.rows.join(known.withColumn("action", F.lit("updated")), keys, "left")
+        judged = judged.withColumn("load", F.lit(based_on + 1).cast("long"))
+        table.upsert(judged.fillna({"action": "inserted"}), based_on)
+
+    def read_with_actions(self, table: KeyedTable) -> DataFrame:
+        """The table with the last load's ``action``: inserted, updated or untouched."""
+        version = table.version()
+        action = F.when(F.col("load") == version, F.col("action")).otherwise("untouched")
+        rows = table.read("load", "action", version=version)
+        return rows.withColumn("action", action).drop("load")

@@ -1,7 +1,8 @@
 """Promote: upsert each key's latest staged row into the main table, then clear staging.
 
 The two steps are separate commits. The first records which parts of staging it merged, so the
-second can be made up for after a crash, and batches that arrive meanwhile are left alone.
+second can be made up for after a crash, whoever writes to main in between, and batches that arrive
+meanwhile are left alone.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmirror.jobs.warehouse import Warehouse
-from rxmirror.layout import RecordLayout
+from rxmirror.layout import DRUG_RECORD, RecordLayout
 from rxmirror.operators.merge import drop_outranked
 from rxmirror.operators.ranking import Rank, best_per_key, best_with_totals, newest
+from rxmirror.scratch import written
+from rxmirror.sources.database import DatabaseTable, KeyedDatabaseTable
+from rxmirror.sources.schemas import arrival_columns
 
 
 @dataclass(frozen=True)
@@ -30,13 +34,13 @@ class Promotion:
     resumed: bool = False
 
 
-def staged_rank(layout: RecordLayout, undated_wins: bool = True) -> Rank:
+def staged_rank(staged: DataFrame, layout: RecordLayout, undated_wins: bool = True) -> Rank:
     """Which of a key's staged rows is promoted: the latest version, then the latest arrival."""
-    return newest(layout.version, "arrival_id", undated_wins=undated_wins)
+    return newest(layout.version, *arrival_columns(staged), undated_wins=undated_wins)
 
 
 def latest_staged(staged: DataFrame, layout: RecordLayout, undated_wins: bool = True) -> DataFrame:
-    return best_per_key(staged, [layout.key], staged_rank(layout, undated_wins))
+    return best_per_key(staged, [layout.key], staged_rank(staged, layout, undated_wins))
 
 
 def promote(
@@ -55,10 +59,10 @@ def promote(
 
 
 def interrupted_promotion(warehouse: Warehouse) -> Promotion | None:
-    """The promote that wrote the current main table, if its parts are still in staging."""
+    """The last promote into the main table, if its parts are still in staging."""
     version = warehouse.main.version()
-    merged = warehouse.main.note(version).get("promoted", [])
-    left_over = sorted(set(merged) & set(warehouse.staging.parts()))
+    merged = warehouse.main.note(version)["lasting"].get("promoted", [])
+    left_over = merged and sorted(set(merged) & set(warehouse.staging.parts()))
     return Promotion(left_over, version, resumed=True) if left_over else None
 
 
@@ -76,7 +80,8 @@ def merge_into_main(
     parts = warehouse.staging.parts() if parts is None else list(parts)
     changes = latest_staged(_staged(warehouse, parts), layout, undated_wins=not newer_only)
     if newer_only:
-        stored = warehouse.main.read(version=version)
+        changes = written(changes).rows
+        stored = warehouse.main.read_around(changes, version=version)
         changes = drop_outranked(changes, stored, [layout.key], [layout.version], keep_ties=True)
     return _commit(warehouse, version, changes, parts)
 
@@ -87,6 +92,21 @@ def clear_merged(warehouse: Warehouse, promotion: Promotion) -> None:
         warehouse.staging.retire(promotion.parts)
 
 
+def promote_in_database(
+    staging: DatabaseTable, main: KeyedDatabaseTable, layout: RecordLayout = DRUG_RECORD
+) -> int:
+    """Promote between two tables of one database, and return how many staged rows were taken.
+
+    Spark reads staging once and picks the winners. One transaction upserts them and deletes just
+    the rows that were read, so a failure loses nothing and rows appended meanwhile stay.
+    """
+    staged = written(staging.read())
+    if staged.count:
+        winners = latest_staged(staged.rows, layout).select(layout.columns)
+        main.upsert(winners, consumed=(staging, staged.rows))
+    return staged.count
+
+
 def promote_by_date(warehouse: Warehouse) -> DataFrame:
     """Catch up on missed daily promotes, and return ``daily_promote_log`` for them.
 
@@ -98,7 +118,7 @@ def promote_by_date(warehouse: Warehouse) -> DataFrame:
     parts = warehouse.staging.parts()
     staged = _staged(warehouse, parts)
     daily_log = daily_promote_log(warehouse.main.read(version=version), staged, layout)
-    last_date_first = [F.col("staged_at").cast("date"), *staged_rank(layout)]
+    last_date_first = [F.col("staged_at").cast("date"), *staged_rank(staged, layout)]
     changes = best_per_key(staged, [layout.key], last_date_first)
     clear_merged(warehouse, _commit(warehouse, version, changes, parts))
     return daily_log
@@ -111,9 +131,10 @@ def daily_promote_log(main: DataFrame, staged: DataFrame, layout: RecordLayout)
     """
     key, version = layout.key, layout.version
     dated = staged.select(
-        key, F.col("staged_at").cast("date").alias("promote_date"), version, "arrival_id"
+        key, F.col("staged_at").cast("date").alias("promote_date"), version, *arrival_columns(staged)
     )
-    daily = best_with_totals(dated, [key, "promote_date"], staged_rank(layout), staged=F.count("*"))
+    rank = staged_rank(dated, layout)
+    daily = best_with_totals(dated, [key, "promote_date"], rank, staged=F.count("*"))
     # The stored rows come first, under a null date. A key has at most one row per date.
     steps = daily.unionByName(main.select(key, version), allowMissingColumns=True)
     replaced = F.lag(F.struct(version)).over(Window.partitionBy(key).orderBy("promote_date"))
@@ -138,5 +159,6 @@ def _staged(warehouse: Warehouse, parts: Sequence[str]) -> DataFrame:
 def _commit(warehouse: Warehouse, based_on: int, changes: DataFrame, parts: list[str]) -> Promotion:
     if not parts:
         return Promotion(parts, based_on)
-    changes = changes.drop("batch_id", "staged_at")
-    return Promotion(parts, warehouse.main.upsert(changes, based_on, promoted=parts), changes)
+    main = warehouse.main
+    version = main.upsert(changes.drop("batch_id", "staged_at"), based_on, lasting={"promoted": parts})
+    return Promotion(parts, version, main.read_written(version))

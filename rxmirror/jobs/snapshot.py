@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 from rxmirror.functions.times import utc_now
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.operators.joins import lookup
-from rxmirror.operators.pages import PAGE, complete_runs, unwrap_items, with_item_count
+from rxmirror.operators.pages import (
+    PAGE,
+    complete_runs,
+    in_page_order,
+    unwrap_items,
+    with_item_count,
+)
 from rxmirror.scratch import checkpointed
 from rxmirror.session import run_together
 from rxmirror.sources import schemas
@@ -39,10 +45,9 @@ class CrawlLog:
         runs = crawl.runs.select("run_id", "job_name", "started_at", "total_count")
         judged = checkpointed(with_item_count(crawl.fetches).drop("body")).rows
         counted = lookup(judged, runs.select("run_id", "total_count"), ["run_id"], "fetch_id")
-        outcomes, pages = complete_runs(runs, counted, crawl.page_size)
+        outcomes, chosen = complete_runs(runs, counted, crawl.page_size)
 
-        chosen = checkpointed(pages.select("fetch_id")).join_side
-        in_order = crawl.fetches.join(chosen, "fetch_id", "left_semi").orderBy(PAGE)
+        in_order = in_page_order(crawl.fetches, chosen)
         items = unwrap_items(in_order, self.layout, keep=PAGE).drop("pos", "total_count")
         record_id = F.monotonically_increasing_id() + self._next_record_id()
         self.items.append(items.withColumn("record_id", record_id), name)
@@ -75,13 +80,12 @@ class Recording:
 
 
 def _one_id_per_arrival(staged: DataFrame) -> DataFrame:
-    """Renumber the arrivals in order. In a dataset, the records of a message don't share an id."""
-    arrival = ["arrival_id", "pos"]
-    staged = staged.fillna({"pos": 0})
-    in_order = staged.select(arrival).distinct().orderBy(arrival)
+    """Renumber the arrivals in order. In a dataset, the records of a batch don't share an id."""
+    staged = staged.withColumn("arrival", F.struct(*schemas.ARRIVAL))
+    in_order = staged.select("arrival").distinct().orderBy("arrival")
     numbers = checkpointed(in_order.withColumn("number", F.monotonically_increasing_id()))
-    numbered = staged.join(numbers.join_side, arrival).withColumn("arrival_id", F.col("number"))
-    return numbered.drop("pos", "number")
+    numbered = staged.join(numbers.join_side, "arrival").withColumn("arrival_id", F.col("number"))
+    return numbered.drop("arrival", "message_id", "pos", "number")
 
 
 def snapshot(warehouse: Warehouse, topic: Topic, folder: str) -> Dataset:
@@ -93,7 +97,7 @@ def snapshot(warehouse: Warehouse, topic: Topic, folder: str) -> Dataset:
         "portal_pages": crawl.fetches,
         "portal_records": archive,
         "topic_messages": topic.read().select(schemas.MESSAGES.names),
-        "drug_staging": _one_id_per_arrival(warehouse.staging.read("pos")),
+        "drug_staging": _one_id_per_arrival(warehouse.staging.read("message_id", "pos")),
         "drug_registry": warehouse.main.read(),
     }
     dataset = Dataset(warehouse.spark, folder)

@@ -56,7 +56,7 @@ class ManufacturerSummary:
         if promotion.changes is None or described != promotion.main_version - 1:
             self.rebuild()
             return
-        before = self.main.read(version=described)
+        before = self.main.read_around(promotion.changes, version=described)
         replaced = restrict_to(before, promotion.changes, self.main.spec.keys)
         movements = _contributions(promotion.changes, +1).union(_contributions(replaced, -1))
         counts = _add_up(self.table.read().union(movements))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from rxmirror.jobs.extract import Extraction, extract
+from rxmirror.jobs.extract import CursorTime, Extraction, extract
 from rxmirror.jobs.promote import Promotion, finish_interrupted, promote
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.operators.records import DEFAULT_LOOKBACK
@@ -26,13 +26,16 @@ def sync(
     checkpoint: str,
     lookback: timedelta = DEFAULT_LOOKBACK,
     newer_only: bool = False,
+    source_zone: str = "UTC",
+    cursor_time: CursorTime = "end",
 ) -> Sync:
     """Bring the main table up to date with the portal, the topic and the staging backlog.
 
     Every stage recognises the work it has done, so after a stop anywhere, running the sync
-    again ends with the same main table.
+    again ends with the same main table. See ``extract`` for ``source_zone`` and ``cursor_time``.
     """
     finish_interrupted(warehouse)
-    extraction = extract(source, topic, warehouse, lookback)
-    stage_messages(Subscription(topic, checkpoint), warehouse).awaitTermination()
+    extraction = extract(source, topic, warehouse, lookback, source_zone, cursor_time)
+    subscription = Subscription(topic, checkpoint, source_zone=source_zone)
+    stage_messages(subscription, warehouse).awaitTermination()
     return Sync(extraction, promote(warehouse, newer_only))

@@ -10,10 +10,19 @@ from rxmirror.operators.joins import restrict_to
 from rxmirror.scratch import checkpointed
 
 
+def _match_keys(target: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = [F.col(f"target.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
+    return target.alias("target").join(other.alias("other"), same, how)
+
+
+def with_keys(target: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``target`` whose key occurs in ``wanted``. Null equals null."""
+    return _match_keys(target, wanted, keys, "left_semi")
+
+
 def without_keys(target: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``target`` whose key doesn't occur in ``unwanted``. Null equals null."""
-    same = [F.col(f"target.{key}").eqNullSafe(F.col(f"unwanted.{key}")) for key in keys]
-    return target.alias("target").join(unwanted.alias("unwanted"), same, "left_anti")
+    return _match_keys(target, unwanted, keys, "left_anti")
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,12 +5,18 @@ one record. Everything here works on batches and streams alike, except ``encode_
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rxmirror.functions.json_text import parse_json_once, quote_fractions, to_json_text
+from rxmirror.functions.json_text import (
+    depth_change,
+    parse_json_once,
+    split_after_brackets,
+    to_json_text,
+)
 from rxmirror.functions.rows import any_of, first_name_where
 from rxmirror.functions.text import WHITE_SPACE, is_filled
 from rxmirror.layout import RecordLayout
@@ -18,9 +24,6 @@ from rxmirror.operators.records import cast_types, typed_value
 
 WHOLE_MESSAGE = -1
 
-_FLAT_RECORD = r'\s*+(?:null|\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\})\s*+'
-_LEADING_RECORDS = rf"\A\s*+\[{_FLAT_RECORD}(?:,{_FLAT_RECORD})*+"
-
 
 def message_record(layout: RecordLayout, values: Mapping[str, Column] | None = None) -> Column:
     """A record as a struct under its JSON names, from ``values`` or from the row's columns."""
@@ -48,21 +51,28 @@ def encode_pages(
     )
 
 
-def with_records(messages: DataFrame, layout: RecordLayout, exact_digits: bool = True) -> DataFrame:
-    """Add ``records``, the payload's array of text records; null unless it is readable.
-
-    A caller that only asks whether values are there can do without ``exact_digits``.
-    """
+@cache
+def _payload_records(layout: RecordLayout, exact_leaves: bool) -> tuple[Column, Column]:
+    """The parse of a payload, and the check of its result that a lone object needs."""
     text = F.col("payload").cast("string")
     lone = F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{")
     array_text = F.when(lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    if exact_digits:
-        array_text = quote_fractions(array_text)
     parsed = parse_json_once(
-        F.when(F.is_valid_utf8(text), array_text), ArrayType(layout.message_schema)
+        F.when(F.is_valid_utf8(text), array_text), ArrayType(layout.message_schema), exact_leaves
     )
-    records = F.when(~lone | (F.array_size("records") == 1), F.col("records"))
-    return messages.withColumn("records", parsed).withColumn("records", records)
+    return parsed, F.when(~lone | (F.array_size("records") == 1), F.col("records"))
+
+
+def with_records(messages: DataFrame, layout: RecordLayout, exact_leaves: bool = True) -> DataFrame:
+    """Add ``records``, the payload's array of text records; null unless it is readable.
+
+    A caller that only asks whether values are there can do without ``exact_leaves``. Messages that
+    have their ``records`` already aren't parsed again, here or by the functions below.
+    """
+    if "records" in messages.columns:
+        return messages
+    parsed, checked = _payload_records(layout, exact_leaves)
+    return messages.withColumn("records", parsed).withColumn("records", checked)
 
 
 def explode_records(
@@ -78,26 +88,28 @@ def explode_records(
 
 
 def decode(
-    messages: DataFrame, layout: RecordLayout, keep: Sequence[str] = ("message_id",)
+    messages: DataFrame,
+    layout: RecordLayout,
+    keep: Sequence[str] = ("message_id",),
+    source_zone: str = "UTC",
 ) -> DataFrame:
     """Like ``explode_records``, with typed fields. Pass ``layout.only(...)`` to parse fewer."""
-    return cast_types(explode_records(messages, layout, keep), layout)
+    return cast_types(explode_records(messages, layout, keep), layout, source_zone)
 
 
 def decode_keyed(
-    messages: DataFrame, layout: RecordLayout, keep: Sequence[str] = ("message_id",)
+    messages: DataFrame,
+    layout: RecordLayout,
+    keep: Sequence[str] = ("message_id",),
+    source_zone: str = "UTC",
 ) -> DataFrame:
     """Like ``decode``, without the records that have no key."""
-    return decode(messages, layout, keep).where(F.isnotnull(layout.key))
+    return decode(messages, layout, keep, source_zone).where(F.isnotnull(layout.key))
 
 
-def faulty_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
-    """The messages that decoding loses or damages, with ``faults``: (``pos``, ``reason``) pairs.
-
-    A whole message (at ``pos`` -1) is ``empty`` or ``unreadable``. A record gets the first that
-    applies of ``null_record``, ``null_key``, ``bad_number`` and ``bad_time``. Only the fields in
-    ``layout`` are checked.
-    """
+@cache
+def message_faults(layout: RecordLayout) -> Column:
+    """The ``faults`` of ``faulty_messages``, from a row's ``payload`` and ``records``."""
 
     def fault(pos: Column, reason: Column) -> Column:
         return F.struct(pos.alias("pos"), reason.alias("reason"))
@@ -117,24 +129,59 @@ def faulty_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
 
     of_records = F.filter(F.transform("records", record_fault), lambda f: f["reason"].isNotNull())
     message_reason = F.when(is_filled("payload"), "unreadable").otherwise("empty")
-    faults = F.coalesce(of_records, F.array(fault(F.lit(WHOLE_MESSAGE), message_reason)))
+    return F.coalesce(of_records, F.array(fault(F.lit(WHOLE_MESSAGE), message_reason)))
+
+
+def faulty_messages(messages: DataFrame, layout: RecordLayout) -> DataFrame:
+    """The messages that decoding loses or damages, with ``faults``: (``pos``, ``reason``) pairs.
+
+    A whole message (at ``pos`` -1) is ``empty`` or ``unreadable``. A record gets the first that
+    applies of ``null_record``, ``null_key``, ``bad_number`` and ``bad_time``. Only the fields in
+    ``layout`` are checked.
+    """
     # Filtering inside the generator checks each record once; a separate filter would repeat it.
-    if_any = F.explode(F.filter(F.array(faults), lambda found: F.size(found) > 0))
+    if_any = F.explode(F.filter(F.array(message_faults(layout)), lambda found: F.size(found) > 0))
     checks_numbers = any(field.is_number for field in layout.fields)
-    parsed = with_records(messages, layout, exact_digits=checks_numbers)
+    parsed = with_records(messages, layout, exact_leaves=checks_numbers)
     return parsed.withColumn("faults", if_any).drop("records")
 
 
+def _leading_records_length(text: Column) -> Column:
+    """How far a text runs as the start of an array of whole objects and nulls, however nested."""
+
+    def state(depth: Column, length: Column, sound: Column) -> Column:
+        return F.struct(depth.alias("depth"), length.alias("length"), sound.alias("sound"))
+
+    def step(before: Column, piece: Column) -> Column:
+        depth, length = before["depth"] + depth_change(piece), before["length"] + F.length(piece)
+        # Between two objects stand only commas and nulls. The first element has no comma yet.
+        comma = F.when(before["sound"] == 0, ",").otherwise("")
+        between, nulls = F.concat(comma, piece), r"\A(?:\s*+,\s*+null)"
+        nulls_end = before["length"] + F.length(F.regexp_substr(between, F.lit(f"{nulls}++")))
+        in_array = before["depth"] == 1
+        goes_on = (
+            F.when(before["depth"] == 0, piece.rlike(r"\A\s*+\["))
+            .when(in_array, between.rlike(rf"{nulls}*+\s*+,\s*+\{{"))
+            .otherwise(True)
+        )
+        ends_object = (before["depth"] == 2) & (depth == 1)
+        sound = F.when(in_array, nulls_end - F.length(comma)).when(ends_object, length)
+        return state(F.when(goes_on, depth), length, F.coalesce(sound, before["sound"]))
+
+    zero = F.lit(0)
+    return F.aggregate(split_after_brackets(text), state(zero, zero, zero), step)["sound"]
+
+
 def salvage(messages: DataFrame, layout: RecordLayout) -> DataFrame:
     """The unreadable messages that begin with whole records, with ``payload`` cut back to those.
 
     Decoding takes nothing from a payload that was cut off, although most of it may be sound.
     """
-    parsed = with_records(messages, layout.only(), exact_digits=False)
-    unreadable = parsed.where(F.isnull("records"))
+    parsed = with_records(messages, layout.only(), exact_leaves=False)
     # The cut may have split a letter. Latin-1 has one character per byte, so it changes none.
-    sound_part = F.regexp_substr(F.decode("payload", "ISO-8859-1"), F.lit(_LEADING_RECORDS))
-    closed = F.encode(F.concat(sound_part, F.lit("]")), "ISO-8859-1")
+    length = _leading_records_length(F.decode("payload", "ISO-8859-1"))
     # A filter on the result would be pushed down, and run the search on every message.
-    if_any = F.explode(F.array_compact(F.array(closed)))
-    return unreadable.drop("records").withColumn("payload", if_any)
+    if_any = F.explode(F.filter(F.array(length), lambda found: found > 0))
+    closed = F.concat(F.substring("payload", 1, F.col("sound")), F.lit(b"]"))
+    measured = parsed.where(F.isnull("records")).withColumn("sound", if_any)
+    return measured.withColumn("payload", closed).drop("records", "sound")

@@ -6,12 +6,13 @@ A *run* (``run_id``, ``total_count``) lists a source page by page. A *fetch* (``
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from rxmirror.functions.json_text import parse_json_once, quote_fractions
+from rxmirror.functions.json_text import parse_json_once
 from rxmirror.functions.rows import first_name_where
 from rxmirror.layout import RecordLayout
 from rxmirror.operators.joins import lookup
@@ -22,26 +23,39 @@ PAGE = ["run_id", "skip_count"]
 _PAGES_PER_BLOCK = 1000
 
 
-def with_parsed_items(fetches: DataFrame, body: Column, item_type: DataType) -> DataFrame:
-    """Add the body's ``items`` as ``item_type``, and ``listed_count``, the total it announces."""
+def _parse_response(body: Column, item_type: DataType) -> Column:
     result = StructType().add("totalCount", LongType()).add("items", ArrayType(item_type))
+    return parse_json_once(body, StructType().add("result", result))
+
+
+@cache
+def _parse_body(layout: RecordLayout | None) -> Column:
+    return _parse_response(F.col("body"), layout.item_schema() if layout else StructType())
+
+
+def _with_response(fetches: DataFrame, response: Column) -> DataFrame:
     return (
-        fetches.withColumn("_response", parse_json_once(body, StructType().add("result", result)))
+        fetches.withColumn("_response", response)
         .withColumn("items", F.col("_response.result.items"))
         .withColumn("listed_count", F.col("_response.result.totalCount"))
         .drop("_response")
     )
 
 
+def with_parsed_items(fetches: DataFrame, body: Column, item_type: DataType) -> DataFrame:
+    """Add the body's ``items`` as ``item_type``, and ``listed_count``, the total it announces."""
+    return _with_response(fetches, _parse_response(body, item_type))
+
+
 def with_items(fetches: DataFrame, layout: RecordLayout) -> DataFrame:
     """Add ``items`` (names in lower case; null unless the body is good) and ``listed_count``."""
-    parsed = with_parsed_items(fetches, quote_fractions(F.col("body")), layout.item_schema())
+    parsed = _with_response(fetches, _parse_body(layout))
     return parsed.withColumn("items", F.col("items").cast(ArrayType(layout.item_schema(str.lower))))
 
 
 def with_item_count(fetches: DataFrame) -> DataFrame:
     """Add ``item_count`` (null unless the body is good) and ``listed_count``; reads no fields."""
-    parsed = with_parsed_items(fetches, F.col("body"), StructType())
+    parsed = _with_response(fetches, _parse_body(None))
     return parsed.withColumn("item_count", F.array_size("items")).drop("items")
 
 
@@ -49,7 +63,7 @@ def unwrap_items(fetches: DataFrame, layout: RecordLayout, keep: Sequence[str])
     """One row per item of each good body: ``keep``, ``pos``, ``total_count`` and its members."""
     # Names are lowered after the explode, or the filter that it implies would repeat the cast.
     return (
-        with_parsed_items(fetches, quote_fractions(F.col("body")), layout.item_schema())
+        _with_response(fetches, _parse_body(layout))
         .select(*keep, "listed_count", F.posexplode("items").alias("pos", "item"))
         .withColumn("item", F.col("item").cast(layout.item_schema(str.lower)))
         .select(*keep, "pos", F.col("listed_count").alias("total_count"), "item.*")
@@ -126,17 +140,11 @@ def page_status(runs: DataFrame, fetches: DataFrame, page_size: int = PAGE_SIZE)
     )
 
 
-def _is_usable(page_size: int) -> Column:
-    return F.isnotnull("item_count") & is_planned(page_size)
-
-
 def _fetched_pages(fetches: DataFrame, page_size: int) -> DataFrame:
-    """Per page: its ``usable`` fetches, the ``first_usable`` id, and its last fetch time."""
-    usable_id = F.when(_is_usable(page_size), F.col("fetch_id"))
+    """Per page: the id of its ``first_usable`` fetch, and the time of its last fetch."""
+    usable_id = F.when(F.isnotnull("item_count") & is_planned(page_size), F.col("fetch_id"))
     return fetches.groupBy(PAGE).agg(
-        F.count(usable_id).alias("usable"),
-        F.min(usable_id).alias("first_usable"),
-        F.max("fetched_at").alias("fetched_at"),
+        F.min(usable_id).alias("first_usable"), F.max("fetched_at").alias("fetched_at")
     )
 
 
@@ -161,22 +169,33 @@ def _run_outcomes(runs: DataFrame, pages: DataFrame, page_size: int) -> DataFram
 def complete_runs(
     runs: DataFrame, fetches: DataFrame, page_size: int = PAGE_SIZE, **totals: Column
 ) -> tuple[Saved, DataFrame]:
-    """The outcome of every run, and the first good fetch of each page of the complete ones.
+    """The outcome of every run, and the first good ``fetch_id`` of each page of the complete ones.
 
     An outcome adds ``planned_pages``, ``good_pages``, ``last_fetch_at`` and ``failure`` to its
     run, and ``totals`` are measured over the outcomes. ``failure`` is null for a *complete* run:
     one with a count and a good fetch of every planned page.
 
-    ``fetches`` needs ``item_count`` and its run's ``total_count``. It is read twice.
+    ``fetches`` needs ``item_count`` and its run's ``total_count``. No text of it is read.
     """
-    pages = checkpointed(_fetched_pages(fetches, page_size))
-    outcomes = checkpointed(_run_outcomes(runs, pages.rows, page_size), **totals)
+    pages = _fetched_pages(fetches, page_size)
+    outcomes = checkpointed(_run_outcomes(runs, pages, page_size), **totals)
     complete = outcomes.where(F.isnull("failure")).select("run_id")
-    # Few pages are answered twice, so even a huge crawl can usually broadcast these.
-    repeated = pages.where(F.col("usable") > 1).select(*PAGE, "first_usable")
+    chosen = pages.where(F.isnotnull("first_usable")).join(complete.join_side, "run_id", "left_semi")
+    return outcomes, chosen.select(*PAGE, F.col("first_usable").alias("fetch_id"))
 
-    usable = lookup(
-        fetches.where(_is_usable(page_size)), complete, ["run_id"], "fetch_id", "left_semi"
+
+def in_page_order(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` fetches, sorted by run and offset.
+
+    The choices are sorted along with the fetches, so that one shuffle both picks and orders them.
+    """
+    fetch = [*PAGE, "fetch_id"]
+    marks = chosen.select(*fetch, F.lit(True).alias("_mark"))
+    return (
+        fetches.unionByName(marks, allowMissingColumns=True)
+        .repartitionByRange(*fetch)
+        .withColumn("_chosen", F.max("_mark").over(Window.partitionBy(*fetch)))
+        .where("_chosen AND _mark IS NULL")
+        .sortWithinPartitions(fetch)
+        .drop("_mark", "_chosen")
     )
-    is_first = F.isnull("first_usable") | (F.col("first_usable") == F.col("fetch_id"))
-    return outcomes, lookup(usable, repeated, PAGE, "fetch_id").where(is_first).drop("first_usable")

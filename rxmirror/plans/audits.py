@@ -52,10 +52,10 @@ def shadowed_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.shadowed_drugs(data.registry(), data.staging(), upsert_by_key(spark, data_dir))
 
 
-def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store every version of every registration with its period of validity."""
     versions = history.version_history(_versions(spark, data_dir), DRUG_RECORD)
-    return write_and_read(versions, new_folder(spark, "registration_history"))
+    return write_and_read(versions, store or new_folder(spark, "registration_history"))
 
 
 def registry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,18 +113,20 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.schema_drift(Dataset(spark, data_dir).fetches(), DRUG_RECORD)
 
 
-def validate_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_raw_records(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Quarantine the archived items that are unfit to load, and list each with every reason."""
     offenders = quality.offending_items(Dataset(spark, data_dir).archive())
-    return write_and_read(offenders, new_folder(spark, "quarantined_items")).select(
+    return write_and_read(offenders, store or new_folder(spark, "quarantined_items")).select(
         "record_id", "run_id", "skip_count", F.explode("reasons").alias("reason")
     )
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Quarantine the messages that decoding would lose or damage, and list their faults."""
     faulty = faulty_messages(Dataset(spark, data_dir).messages(), DRUG_RECORD)
-    stored = write_and_read(faulty, new_folder(spark, "quarantined_messages"))
+    stored = write_and_read(faulty, store or new_folder(spark, "quarantined_messages"))
     return stored.select("message_id", F.inline("faults"))
 
 

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxmirror.analytics.terms import KEY, VERSION
-from rxmirror.functions.rows import first_name_where
+from rxmirror.functions.rows import count_of, first_name_where
 from rxmirror.functions.times import moment
 from rxmirror.jobs.compact import compact
 from rxmirror.jobs.deactivate import flag_deactivated
@@ -21,8 +21,11 @@ from rxmirror.layout import DRUG_RECORD
 from rxmirror.operators.merge import upsert_with_actions
 from rxmirror.operators.messages import explode_records
 from rxmirror.plans.sandbox import Sandbox
+from rxmirror.plans.steps import PORTAL_ZONE
+from rxmirror.scratch import checkpointed
 from rxmirror.session import run_together
 from rxmirror.sources.dataset import Dataset
+from rxmirror.sources.portal import ArchivedCrawl
 from rxmirror.sources.tables import KeyedTable, TableSpec
 from rxmirror.sources.topics import Topic, headers_from, with_headers
 
@@ -114,7 +117,7 @@ def sync_registry_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: warehouse.load(data.registry(), data.staging(), data.cursors()),
-        lambda: box.topic.restore(data.messages()),
+        lambda: box.topic.restore(data.topic().read()),
     )
     first_extracted = box.topic.next_id()
     sync(data.portal(), box.topic, warehouse, box.checkpoint)
@@ -138,6 +141,30 @@ def initial_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.main.read().select(DRUG_RECORD.columns)
 
 
+def sync_successive_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync a new installation with each job's first archived crawl, then its second, and so on.
+
+    Times without an offset are portal time, and each crawl's start becomes its job's cursor.
+    Returns main, with the ``record_id`` and the ``sync_no`` that last wrote each row.
+    """
+    data, box = Dataset(spark, data_dir), Sandbox(spark, "successive_syncs")
+    warehouse, items = box.set_up(), data.archive()
+    archived = data.runs().join(items.select("run_id").distinct(), "run_id", "left_semi")
+    turn = F.row_number().over(Window.partitionBy("job_name").orderBy("run_id"))
+    crawls = checkpointed(archived.withColumn("sync_no", turn), syncs=F.max("sync_no"))
+    first_messages = [box.topic.next_id()]
+    for done in range(crawls.totals["syncs"] or 0):
+        source = ArchivedCrawl(crawls.rows.where(F.col("sync_no") == done + 1), items)
+        sync(source, box.topic, warehouse, box.checkpoint, source_zone=PORTAL_ZONE, cursor_time="start")
+        first_messages.append(box.topic.next_id())
+
+    record_ids = F.split(F.col("headers")["record_ids"], ",").cast("array<bigint>")
+    origins = box.topic.read().select("message_id", F.posexplode(record_ids).alias("pos", "record_id"))
+    sync_no = count_of(F.col("message_id") >= first for first in first_messages).alias("sync_no")
+    main = warehouse.main.read("message_id", "pos").join(origins.hint("merge"), ["message_id", "pos"])
+    return main.select(*DRUG_RECORD.columns, "record_id", sync_no)
+
+
 def incremental_load_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest event: load up to the cursor, then merge the increment."""
     events = Dataset(spark, data_dir).table("events")
@@ -145,7 +172,7 @@ def incremental_load_other_table(spark: SparkSession, data_dir: str) -> DataFram
     table.insert(EVENTS_LOAD.latest(events.where(F.col("ts") <= moment(EVENTS_CURSOR))))
     EVENTS_LOAD.run(events, table, EVENTS_CURSOR)
     others = [column for column in events.columns if column not in EVENTS_LOAD.keys]
-    return table.read("action").select(*EVENTS_LOAD.keys, *others, "action")
+    return EVENTS_LOAD.read_with_actions(table).select(*EVENTS_LOAD.keys, *others, "action")
 
 
 def flag_deactivated_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,12 @@ def top_manufacturers_by_country(spark: SparkSession, data_dir: str) -> DataFram
     return market.top_manufacturers(Dataset(spark, data_dir).registry())
 
 
-def ingredient_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_strength_index(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store one row per listed ingredient, with its strength in milligrams where it has one."""
     index = products.ingredient_strengths(Dataset(spark, data_dir).registry())
-    return write_and_read(index, new_folder(spark, "ingredients"))
+    return write_and_read(index, store or new_folder(spark, "ingredients"))
 
 
 def ingredient_supply_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +68,10 @@ def registration_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.lineage(Dataset(spark, data_dir).registry())
 
 
-def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_dimension(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store a table of companies, with their latest name and address."""
     table = companies.company_table(Dataset(spark, data_dir).registry())
-    return write_and_read(table, new_folder(spark, "companies"))
+    return write_and_read(table, store or new_folder(spark, "companies"))
 
 
 def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 WITH ${archive},
 zoned AS (
-    SELECT record_id, list_transform([${times}], lambda t:
-        CASE WHEN length(t) = 10 THEN t || 'T00:00:00+07:00'
-            WHEN regexp_matches(t, 'T.*[Z+-]') THEN t ELSE t || '+07:00' END) AS texts
+    SELECT record_id, list_transform([${times}], ${portal_zone}) AS texts
     FROM archive
 )
 SELECT record_id,

@@ -20,11 +20,14 @@ from rxmirror.streaming.staging import streamed_rank
 PORTAL_ZONE = "+07:00"
 
 
-def paged_source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan each run's pages from its count and tell which arrived, after how many attempts."""
+def paged_source_scan(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Plan each run's pages from its count and tell which arrived, after how many attempts.
+
+    The runs without a count are stored.
+    """
     crawl = Dataset(spark, data_dir).portal().crawl()
     uncounted = crawl.runs.where(planned_pages().isNull())
-    uncounted.write.parquet(new_folder(spark, "runs_without_count"))
+    uncounted.write.parquet(store or new_folder(spark, "runs_without_count"))
     return page_status(crawl.runs, crawl.fetches)
 
 
@@ -60,13 +63,15 @@ def cast_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_types_counting_losses(texts, codes, "bad_numbers")
 
 
-def filter_modified_since(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_modified_since(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Replay the cursor filter over all archived crawls, and store the items it rejects."""
     data = Dataset(spark, data_dir)
     kept, rejected = replay_cursor_filter(
         data.archive(), data.runs(), DRUG_RECORD, DEFAULT_LOOKBACK
     )
-    rejected.write.parquet(new_folder(spark, "undated_items"))
+    rejected.write.parquet(store or new_folder(spark, "undated_items"))
     return kept
 
 
@@ -95,7 +100,8 @@ def dedup_within_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the staged row of each key that a promote would take, and count the key's rows."""
     staged = Dataset(spark, data_dir).staging().drop("staged_at")
-    best = best_with_totals(staged, [KEY], staged_rank(DRUG_RECORD), staged_rows=F.count("*"))
+    rank = staged_rank(staged, DRUG_RECORD)
+    best = best_with_totals(staged, [KEY], rank, staged_rows=F.count("*"))
     return best.select("arrival_id", "batch_id", "staged_rows", *DRUG_RECORD.columns)
 
 

@@ -23,6 +23,13 @@ def _open(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Sandbox, Su
     return box, box.subscribe(Dataset(spark, data_dir).topic())
 
 
+def _open_in_order(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Sandbox, Subscription]:
+    """Sort the messages into a topic, so that a backlog of any size comes in bounded batches."""
+    box = Sandbox(spark, purpose)
+    box.topic.restore(Dataset(spark, data_dir).topic().read())
+    return box, box.subscribe(box.topic)
+
+
 def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the topic and log each message's size and checksum, without decoding it."""
     box, subscription = _open(spark, data_dir, "receipts")
@@ -69,7 +76,7 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ``outcome`` is ``emitted`` for a record that was passed on, and ``late`` for a message that
     was set aside, which has ``pos`` -1 and no fields.
     """
-    box, subscription = _open(spark, data_dir, "recent_records")
+    box, subscription = _open_in_order(spark, data_dir, "recent_records")
     resends = BoundedResendFilter(spark, box.location)
     resends.start(subscription).awaitTermination()
     emitted = resends.records.read().select(F.lit("emitted").alias("outcome"), "*")
@@ -81,7 +88,7 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a registration moves to a newer version."""
-    box, subscription = _open(spark, data_dir, "version_changes")
+    box, subscription = _open_in_order(spark, data_dir, "version_changes")
     tracker = VersionTracker(spark, box.location)
     tracker.start(subscription).awaitTermination()
     return tracker.events.read().drop(EXPIRY)
@@ -89,8 +96,8 @@ def stream_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_withdrawal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once per withdrawal letter for a registration that main shows as not withdrawn."""
-    box, subscription = _open(spark, data_dir, "withdrawal_alerts")
-    watch = WithdrawalWatch(spark, box.location, Dataset(spark, data_dir).registry)
+    box, subscription = _open_in_order(spark, data_dir, "withdrawal_alerts")
+    watch = WithdrawalWatch(spark, box.location, lambda _: Dataset(spark, data_dir).registry())
     watch.start(subscription).awaitTermination()
     return watch.alerts.read()
 
@@ -116,4 +123,4 @@ def stream_top_registrants_sliding(spark: SparkSession, data_dir: str) -> DataFr
     box, subscription = _open(spark, data_dir, "registrant_traffic")
     traffic = RegistrantTraffic(spark, box.location)
     traffic.start(subscription).awaitTermination()
-    return traffic.leaders()
+    return traffic.leaders.read()

@@ -53,6 +53,12 @@ def temporary_folder(spark: SparkSession) -> str:
     return f"{_temporary_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
+def join_side(rows: DataFrame, size: float) -> DataFrame:
+    """``rows``, marked for a broadcast join if their measured ``size`` in bytes allows one, else
+    for a shuffled join."""
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows.hint("merge")
+
+
 @dataclass(frozen=True)
 class Saved:
     """Rows that were computed once and stored, with what was measured on the way."""
@@ -69,8 +75,7 @@ class Saved:
 
     @property
     def join_side(self) -> DataFrame:
-        """The rows, marked for a broadcast join if they are small, else for a shuffled join."""
-        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+        return join_side(self.rows, self.size)
 
     def select(self, *columns: Column | str) -> "Saved":
         """Fewer or renamed columns. The size stays as an upper bound."""
@@ -102,10 +107,12 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_measuring(rows: DataFrame, path: str, **totals: Column) -> dict[str, Any]:
+def write_measuring(
+    rows: DataFrame, path: str, partition_by: list[str] | None = None, **totals: Column
+) -> dict[str, Any]:
     """Write ``rows`` as Parquet, and return aggregates over them without a second pass."""
     observed, observation = _observe(rows, totals)
-    observed.write.parquet(path)
+    observed.write.parquet(path, partitionBy=partition_by)
     return observation.get
 
 

@@ -23,15 +23,30 @@ from rxmirror.sources.schemas import FETCHES
 
 @dataclass(frozen=True)
 class Crawl:
-    """Runs (``run_id``, ``job_name``, ``total_count``) and the fetches that they made."""
+    """Runs (``run_id``, ``job_name``, ``started_at``, ``total_count``) and their fetches."""
 
     runs: DataFrame
     fetches: DataFrame
     page_size: int = PAGE_SIZE
 
 
+@dataclass(frozen=True)
+class ArchivedCrawl:
+    """Finished runs and their raw items, numbered by ``record_id``. Also a source that lists them.
+
+    Items of other runs are ignored.
+    """
+
+    runs: DataFrame
+    items: DataFrame
+    page_size: int = PAGE_SIZE
+
+    def crawl(self) -> "ArchivedCrawl":
+        return self
+
+
 class PageSource(Protocol):
-    def crawl(self) -> Crawl:
+    def crawl(self) -> Crawl | ArchivedCrawl:
         """List the source once."""
 
 

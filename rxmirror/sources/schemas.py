@@ -1,5 +1,6 @@
 """The columns of the tables along the way from the portal to the main table."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, MapType, StructField, StructType
 
 from rxmirror.layout import BIGINT, INT, TEXT, TIME, RecordLayout
@@ -27,6 +28,14 @@ FETCHES = columns(
 MESSAGES = columns(message_id=BIGINT, sent_at=TIME, payload=BinaryType())
 MESSAGES_WITH_HEADERS = joined(MESSAGES, columns(headers=MapType(TEXT, TEXT)))
 
+# Staged rows arrive in this order. Those of one micro-batch share their ``arrival_id``, and rows
+# that didn't come from a topic have no message.
+ARRIVAL = ["arrival_id", "message_id", "pos"]
+
+
+def arrival_columns(staged: DataFrame) -> list[str]:
+    return [column for column in ARRIVAL if column in staged.columns]
+
 
 def archive_schema(layout: RecordLayout) -> StructType:
     """Where an item was listed, then the raw item."""

@@ -5,22 +5,24 @@ removed. A reader therefore sees a table before or after a write, never a mix, a
 that was read earlier stays valid. ``obsolete_paths`` tells a retention job what it may remove.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import astuple, dataclass, field, replace
+from itertools import takewhile
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxmirror.files import ConcurrentWriteError, Folder
+from rxmirror.files import ConcurrentWriteError, Folder, Series
 from rxmirror.functions.rows import any_of
-from rxmirror.operators.keys import key_measures, key_statistics, rows_per_key
-from rxmirror.operators.merge import upsert, without_keys
-from rxmirror.operators.ranking import best_per_key
-from rxmirror.scratch import checkpointed, write_measuring
+from rxmirror.operators.keys import key_statistics
+from rxmirror.operators.merge import with_keys, without_keys
+from rxmirror.scratch import join_side, row_size, write_measuring
+from rxmirror.session import run_together
 
 _DEFINITION = "_definition"
+_FORMAT = 2
 
 
 class SchemaError(ValueError):
@@ -31,6 +33,10 @@ class KeyRuleError(ValueError):
     """A write was refused because of null or repeated keys. The table is unchanged."""
 
 
+class _NothingChanged(Exception):
+    """Abandons the draft of an upsert without rows."""
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -40,18 +46,20 @@ class TableSpec:
     """A table's columns and key.
 
     A write may add any of the ``optional`` columns, and a read returns them only on request.
-    Key columns can't be null unless ``null_is_value``.
+    Key columns can't be null unless ``null_is_value``. A keyed table files its rows by the key
+    columns named in ``bucket_by``, or else by all.
     """
 
     schema: StructType
     keys: Sequence[str] = ()
     optional: StructType = field(default_factory=StructType)
     null_is_value: bool = False
+    bucket_by: Sequence[str] = ()
 
     @classmethod
-    def of(cls, columns: str, *keys: str) -> "TableSpec":
+    def of(cls, columns: str, *keys: str, bucket_by: Sequence[str] = ()) -> "TableSpec":
         """From a column list such as ``"job_name string, runs bigint"``."""
-        return cls(StructType.fromDDL(columns), keys)
+        return cls(StructType.fromDDL(columns), keys, bucket_by=bucket_by)
 
     def schema_with(self, *optional: str) -> StructType:
         return StructType([*self.schema, *(self.optional[name] for name in optional)])
@@ -74,6 +82,7 @@ class _Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.spec = spec
+        self._is_created = False
 
     @classmethod
     def ensure(cls, spark: SparkSession, path: str, spec: TableSpec) -> Self:
@@ -86,24 +95,29 @@ class _Table:
         """Create the table, empty, unless it exists. Return whether it was created."""
         definition = {
             "kind": self.KIND,
+            "format": _FORMAT,
             "columns": _types(self.spec.schema),
             "keys": list(self.spec.keys),
+            "bucket_by": list(self.spec.bucket_by),
         }
         stored = self.folder.child(_DEFINITION)
-        if not stored.exists():
+        is_new = not stored.exists()
+        if is_new:
             self.folder.commit_note(_DEFINITION, definition)
-            return True
-        if stored.note() != definition:
+        elif stored.note() != definition:
             raise SchemaError(f"{self.folder.path} holds a different table: {stored.note()}")
-        return False
+        self._is_created = True
+        return is_new
 
     def _require_created(self) -> None:
-        if not self.folder.child(_DEFINITION).exists():
+        if self._is_created:
+            return
+        stored = self.folder.child(_DEFINITION)
+        if not stored.exists():
             raise FileNotFoundError(f"no table was created at {self.folder.path}")
-
-    def _names(self, *prefixes: str) -> list[str]:
-        self._require_created()
-        return self.folder.names(*prefixes)
+        if stored.note().get("format") != _FORMAT:
+            raise SchemaError(f"{self.folder.path} was written in another format")
+        self._is_created = True
 
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.folder.path}/{name}" for name in names]
@@ -112,112 +126,226 @@ class _Table:
         return self.spark.read.schema(self.spec.schema_with(*optional)).parquet(*self._paths(names))
 
 
+@dataclass(frozen=True)
+class Bucket:
+    """The folders that hold one bucket of a keyed table, and about how much went into each."""
+
+    base: str | None = None
+    base_rows: float = 0
+    patch: str | None = None
+    patch_rows: float = 0
+    patch_key_bytes: float = 0
+
+
 class KeyedTable(_Table):
-    """A table with one row per key, kept as numbered versions.
+    """A table with one row per key, kept as numbered versions, in which a change costs its size.
 
-    A version is a full copy, or a *patch* that holds only the upserted rows, so that a small
-    change to a large table costs a small write. Reads lay the patches over the last full copy.
-    The table is copied afresh once its patches get too many or too large.
+    Rows are filed in buckets by a hash of their key, and the buckets multiply as the table grows.
+    An upsert merges its rows into the small *patch* of each bucket that it touches. Only when a
+    patch has grown to a share of its bucket is that one bucket rewritten.
 
     A writer whose rows depend on what it read passes that version as ``based_on``. If another
     writer got in between, the write fails with ``ConcurrentWriteError`` instead of undoing it.
     """
 
     KIND = "keyed"
-    MAX_PATCHES = 16
+    BUCKET_ROWS = 500_000
     MAX_PATCH_SHARE = 0.1
+    _WRITTEN, _FILED = "written", "filed"
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"v{version:010d}"
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+        super().__init__(spark, path, spec)
+        self._versions = Series(self.folder, "versions")
 
     def version(self) -> int:
         """The number of the current version; 0 before the first write."""
-        return max((int(name[1:]) for name in self._names("v")), default=0)
+        self._require_created()
+        return self._versions.last() or 0
 
     def note(self, version: int | None = None) -> dict:
-        """What the writer of a version recorded with it; by default, of the current one."""
+        """What the writer of a version recorded with it; by default, of the current one.
+
+        The entries of a note's ``lasting`` are handed on to every later version.
+        """
         version = self._or_current(version)
         if version == 0:
-            return {"full_copy": 0, "full_rows": 0, "patched_rows": 0}
-        return self.folder.child(self._name(version)).note()
+            return {"buckets": [astuple(Bucket())], "lasting": {}}
+        return self.folder.child(self._versions[version]).note()
+
+    def buckets(self, version: int | None = None) -> list[Bucket]:
+        return [Bucket(*entry) for entry in self.note(version)["buckets"]]
 
     def read(self, *optional: str, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``."""
-        version = self._or_current(version)
-        full_copy = self.note(version)["full_copy"]
-        rows = self._scan([self._name(full_copy)] if full_copy else [], optional)
-        if full_copy == version:
-            return rows
-        patches = self._scan([self._name(v + 1) for v in range(full_copy, version)], optional)
-        by_age = patches.withColumn("_file", F.col("_metadata.file_path"))
-        changes = best_per_key(by_age, self.spec.keys, ["_file"]).drop("_file")
-        return upsert(rows, changes, self.spec.keys)
+        return self._read(self.buckets(version), optional)
+
+    def read_around(self, keys: DataFrame, *optional: str, version: int | None = None) -> DataFrame:
+        """Like ``read``, but only the buckets that the rows of ``keys`` belong in."""
+        buckets = self.buckets(version)
+        if len(buckets) > 1:
+            touched = keys.select(self._bucket_number(len(buckets))).distinct().collect()
+            buckets = [buckets[number] for (number,) in touched]
+        return self._read(buckets, optional)
 
     def read_all_columns(self, version: int | None = None) -> DataFrame:
         return self.read(*self.spec.optional.names, version=version)
 
+    def read_written(self, version: int, *optional: str) -> DataFrame:
+        """Just the rows that the writer of ``version`` handed in."""
+        return self._scan([f"{self._versions[version]}/{self._WRITTEN}"], optional)
+
     def insert(self, rows: DataFrame) -> int:
         """Add rows, all of which must have new keys. Like every write, return the new version."""
         version = self.version()
         rows = self.spec.conform(rows)
         if version:
-            rows = self.read_all_columns(version).unionByName(rows, allowMissingColumns=True)
-        return self._write_full_copy(rows, version + 1, {})
+            # Stored rows with the same keys join the write, whose key rule then refuses it.
+            stored = self.read_around(rows, version=version)
+            taken = with_keys(stored, rows, self.spec.keys)
+            rows = rows.unionByName(taken, allowMissingColumns=True)
+        return self.upsert(rows, version)
 
     def replace(self, rows: DataFrame, based_on: int | None = None, **note) -> int:
         """Make ``rows`` the whole table, recording ``note`` in the same step."""
-        return self._write_full_copy(self.spec.conform(rows), self._or_current(based_on) + 1, note)
+        return self._commit(rows, self._or_current(based_on), note, keep_stored=False)
 
     def upsert(self, changes: DataFrame, based_on: int | None = None, **note) -> int:
-        """Insert or replace rows by key, recording ``note`` in the same step."""
-        keys, version = self.spec.keys, self._or_current(based_on)
-        changes, current = self.spec.conform(changes), self.note(version)
-        if current["full_rows"] == 0:
-            return self._write_full_copy(changes, version + 1, note)
-
-        changed_keys = checkpointed(
-            rows_per_key(changes, keys), **key_measures(keys, self.spec.null_is_value)
-        )
-        self._check_keys(changed_keys.totals)
-        if changed_keys.count == 0 and not note:
+        """Insert or replace rows by key, recording ``note`` in the same step.
+
+        ``changes`` is computed once. Without rows or a note, no new version is made.
+        """
+        version = self._or_current(based_on)
+        try:
+            return self._commit(changes, version, note, keep_stored=True)
+        except _NothingChanged:
             return version
-        patched_rows = current["patched_rows"] + changed_keys.count
-        if (
-            version - current["full_copy"] >= self.MAX_PATCHES
-            or patched_rows > self.MAX_PATCH_SHARE * current["full_rows"]
-        ):
-            kept = without_keys(self.read_all_columns(version), changed_keys.join_side, keys)
-            merged = kept.unionByName(changes, allowMissingColumns=True)
-            return self._write_full_copy(merged, version + 1, note, keys_are_checked=True)
-
-        base = {name: current[name] for name in ("full_copy", "full_rows")}
-        note = {**note, **base, "patched_rows": patched_rows}
-        with self.folder.commit(self._name(version + 1), note) as draft:
-            changes.write.parquet(draft)
-        return version + 1
 
     def obsolete_paths(self) -> list[str]:
-        """The versions that the current one no longer builds on."""
-        oldest_needed = self._name(self.note()["full_copy"])
-        return self._paths([name for name in self._names("v") if name < oldest_needed])
+        """The earlier versions, or the parts of them, that the current one doesn't build on."""
+        *earlier, current = [0, *self._versions.after(0)]
+        needed = {name for bucket in self.buckets(current) for name in (bucket.base, bucket.patch)}
+        obsolete = []
+        for version in map(self._versions.__getitem__, earlier[1:]):
+            filed = f"{version}/{self._FILED}"
+            parts = [f"{filed}/{name}" for name in self.folder.child(filed).names("bucket")]
+            parts += (f"{version}/{name}" for name in self.folder.child(version).names(self._WRITTEN))
+            unused = [part for part in parts if part not in needed]
+            obsolete += [version] if unused == parts else unused
+        return self._paths(obsolete)
 
     def _or_current(self, version: int | None) -> int:
         return self.version() if version is None else version
 
-    def _write_full_copy(
-        self, rows: DataFrame, version: int, note: dict, keys_are_checked: bool = False
-    ) -> int:
-        note = {**note, "full_copy": version, "patched_rows": 0}
-        with self.folder.commit(self._name(version), note) as draft:
-            note.update(write_measuring(rows, draft, full_rows=F.count("*")))
-            if not keys_are_checked:
-                stored = self.spark.read.schema(self.spec.schema).parquet(draft)
-                found = key_statistics(stored, self.spec.keys, self.spec.null_is_value).first()
-                self._check_keys(found.asDict())
-        return version
-
-    def _check_keys(self, found: dict[str, int]) -> None:
+    def _bucket_number(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(self.spec.bucket_by or self.spec.keys)), F.lit(buckets))
+
+    def _read(self, buckets: Collection[Bucket], optional: Sequence[str]) -> DataFrame:
+        """Only the patched buckets are joined, and without a shuffle while the patches are small."""
+        rows = self._scan([b.base for b in buckets if b.base and not b.patch], optional)
+        if patched := [bucket for bucket in buckets if bucket.patch]:
+            patches = self._scan([bucket.patch for bucket in patched], optional)
+            key_bytes = sum(bucket.patch_key_bytes for bucket in patched)
+            bases = self._scan([bucket.base for bucket in patched if bucket.base], optional)
+            rows = rows.union(self._overlay(bases, patches, key_bytes))
+        return rows
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame, key_bytes: float) -> DataFrame:
+        keys = join_side(changes.select(*self.spec.keys), key_bytes)
+        return without_keys(rows, keys, self.spec.keys).union(changes)
+
+    def _commit(self, rows: DataFrame, based_on: int, note: dict, keep_stored: bool) -> int:
+        spec, before, name = self.spec, self.note(based_on), self._versions[based_on + 1]
+        buckets = [Bucket(*entry) for entry in before["buckets"]] if keep_stored else [Bucket()]
+        record = {**note, "lasting": before["lasting"] | note.get("lasting", {})}
+        with self.folder.commit(name, record) as draft:
+            path = f"{draft}/{self._WRITTEN}"
+            found = write_measuring(
+                spec.conform(rows),
+                path,
+                count=F.count("*"),
+                key_bytes=F.sum(row_size(StructType([spec.schema[key] for key in spec.keys]))),
+                touched=F.collect_set(self._bucket_number(len(buckets))),
+            )
+            if found["count"]:
+                changes = self.spark.read.schema(spec.schema_with(*spec.optional.names)).parquet(path)
+                _, buckets = run_together(
+                    self.spark,
+                    lambda: self._check_keys(changes),
+                    lambda: self._file(changes, buckets, draft, name, **found),
+                )
+            elif keep_stored and not note:
+                raise _NothingChanged
+            record["buckets"] = [astuple(bucket) for bucket in buckets]
+        return based_on + 1
+
+    def _file(
+        self,
+        changes: DataFrame,
+        buckets: list[Bucket],
+        draft: str,
+        name: str,
+        count: int,
+        key_bytes: int,
+        touched: Sequence[int],
+    ) -> list[Bucket]:
+        """Merge ``changes`` into the buckets that they touch, and return all buckets."""
+        grown = {
+            number: replace(
+                buckets[number],
+                patch_rows=buckets[number].patch_rows + count / len(touched),
+                patch_key_bytes=buckets[number].patch_key_bytes + key_bytes / len(touched),
+            )
+            for number in touched
+        }
+        patched = {
+            n: b for n, b in grown.items() if b.patch_rows <= self.MAX_PATCH_SHARE * b.base_rows
+        }
+        merged = [replace(b, base=None) if n in patched else b for n, b in grown.items()]
+        most_rows = count + sum(bucket.base_rows + bucket.patch_rows for bucket in buckets)
+        if most_rows > 2 * self.BUCKET_ROWS * len(buckets):
+            touched = range(int(most_rows // self.BUCKET_ROWS))
+            merged, patched, buckets = buckets, {}, [Bucket()] * len(touched)
+
+        if any(bucket.base or bucket.patch for bucket in merged):
+            changes = self._overlay(self._read(merged, self.spec.optional.names), changes, key_bytes)
+            folders, base_rows = self._write_buckets(changes, draft, len(buckets), touched, patched)
+        elif len(touched) > 1:
+            folders, base_rows = self._write_buckets(changes, draft, len(buckets), touched, patched)
+        else:
+            folders, base_rows = {touched[0]: self._WRITTEN}, count
+
+        buckets = list(buckets)
+        for number, folder in folders.items():
+            if number in patched:
+                buckets[number] = replace(patched[number], patch=f"{name}/{folder}")
+            else:
+                buckets[number] = Bucket(f"{name}/{folder}", base_rows / (len(folders) - len(patched)))
+        return buckets
+
+    def _write_buckets(
+        self,
+        rows: DataFrame,
+        draft: str,
+        buckets: int,
+        touched: Sequence[int],
+        patched: Collection[int],
+    ) -> tuple[Mapping[int, str], int]:
+        """Write a folder per bucket. Returns their names, and how many rows aren't in patches."""
+        path = f"{draft}/{self._FILED}"
+        if len(touched) == 1:
+            folder = f"{self._FILED}/bucket_no={touched[0]}"
+            found = write_measuring(rows, f"{draft}/{folder}", count=F.count("*"))
+            return {touched[0]: folder}, found["count"]
+        numbered = rows.withColumn("bucket_no", self._bucket_number(buckets))
+        in_base = F.expr(f"bucket_no NOT IN ({', '.join(map(str, [-1, *patched]))})")
+        found = write_measuring(
+            numbered.hint("rebalance", "bucket_no"), path, ["bucket_no"], count=F.count_if(in_base)
+        )
+        names = Folder(self.spark, path).names("bucket_no=")
+        return {int(n.partition("=")[2]): f"{self._FILED}/{n}" for n in names}, found["count"]
+
+    def _check_keys(self, rows: DataFrame) -> None:
+        found = key_statistics(rows, self.spec.keys, self.spec.null_is_value).first()
         if found["null_keys"] or found["repeated_keys"]:
             raise KeyRuleError(
                 f"{self.folder.path} needs a unique, non-null key {list(self.spec.keys)}: "
@@ -225,37 +353,50 @@ class KeyedTable(_Table):
             )
 
 
+@dataclass(frozen=True)
+class _Listing:
+    """A batch table's folders above its marks, and what its latest retirement says about them.
+
+    ``marks`` has per series the number up to which all is retired; ``retired`` names the rest.
+    """
+
+    numbers: dict[str, list[int]]
+    names: list[str]
+    marks: dict[str, int]
+    retired: set[str]
+    last_retirement: int
+
+
 class BatchTable(_Table):
     """A table that grows by named batches. Keys may repeat.
 
     A name is accepted once, so replaying a write adds nothing. Any number of writers may append
-    while one job retires batches.
+    while one job retires batches. A stream names its batches as members of a ``Series``, in
+    ascending order, and those that were retired are never listed again.
     """
 
     KIND = "batches"
-    MAX_PARTS = 32
-    _BATCH = "batch-"
-    _RETIREMENT = "retirement-"
+    _BATCH, _STREAM, _RETIREMENTS = "batch-", "stream-", "retirements"
 
     def append(self, rows: DataFrame, name: str, **note) -> bool:
         """Add a batch, unless one of that name was ever added. Return whether it was new."""
         self._require_created()
         if self.has_batch(name):
             return False
-        with self.folder.commit(self._BATCH + name, note) as draft:
+        with self.folder.commit(self._part(name), note) as draft:
             self._write(rows, draft)
         return True
 
     def has_batch(self, name: str) -> bool:
-        return self.folder.child(self._BATCH + name).exists()
+        return self.folder.child(self._part(name)).exists()
 
     def read_batch(self, name: str, *optional: str) -> DataFrame:
-        return self._scan([self._BATCH + name], optional)
+        return self._scan([self._part(name)], optional)
 
     def parts(self) -> list[str]:
-        """The folders that make up the table now."""
-        names, retired = self._listing()
-        return [name for name in names if name not in retired]
+        """The folders that make up the table now; those of one stream in their order."""
+        listing = self._listing()
+        return [name for name in listing.names if name not in listing.retired]
 
     def note(self, part: str) -> dict:
         """What the writer of a part recorded with it."""
@@ -265,41 +406,55 @@ class BatchTable(_Table):
         """The table as it is now, or just the given ``parts``."""
         return self._scan(self.parts() if parts is None else parts, optional)
 
-    def retire(self, parts: Sequence[str], replacement: DataFrame | None = None) -> None:
+    def retire(self, parts: Sequence[str], replacement: DataFrame | None = None, **note) -> None:
         """Take ``parts`` out of the table and, in the same step, put ``replacement`` in."""
-        names, retired = self._listing()
-        if replacement is not None and retired.intersection(parts):
+        listing = self._listing()
+        live = set(listing.names) - listing.retired
+        if replacement is not None and not live.issuperset(parts):
             raise ConcurrentWriteError(f"another job retired parts of {self.folder.path} first")
-        numbers = (int(n.removeprefix(self._RETIREMENT)) for n in self._retirements(names))
-        name = f"{self._RETIREMENT}{max(numbers, default=0) + 1:010d}"
-        retired = (retired | set(parts)) & set(names)
+        retired, marks = (listing.retired | set(parts)) & set(listing.names), dict(listing.marks)
+        for series, numbers in listing.numbers.items():
+            members = {Series.member(series, number): number for number in numbers}
+            for member in list(takewhile(retired.__contains__, members)):
+                retired.remove(member)
+                marks[series] = members[member]
+        name = Series.member(self._RETIREMENTS, listing.last_retirement + 1)
         if replacement is None:
             retired.add(name)
-        with self.folder.commit(name, {"retired": sorted(retired)}) as draft:
+        note |= {"marks": marks, "retired": sorted(retired)}
+        with self.folder.commit(name, note) as draft:
             if replacement is not None:
                 self._write(replacement, draft)
 
-    def consolidate(self) -> None:
-        """Merge the parts into one if they have become too many to read quickly."""
-        parts = self.parts()
-        if len(parts) > self.MAX_PARTS:
-            self.retire(parts, replacement=self.read(*self.spec.optional.names, parts=parts))
-
     def obsolete_paths(self) -> list[str]:
         """The retired parts, except the one that records which they are."""
-        names, retired = self._listing()
-        needed = self._retirements(names)[-1:]
-        return self._paths([name for name in names if name in retired and name not in needed])
-
-    def _retirements(self, names: Sequence[str]) -> list[str]:
-        return [name for name in names if name.startswith(self._RETIREMENT)]
-
-    def _listing(self) -> tuple[list[str], set[str]]:
-        """All folders, and the retired ones among them, as the latest retirement lists them."""
-        names = self._names(self._BATCH, self._RETIREMENT)
-        retirements = self._retirements(names)
-        retired = self.folder.child(retirements[-1]).note()["retired"] if retirements else []
-        return names, set(retired)
+        listing = self._listing()
+        obsolete = listing.retired & set(listing.names)
+        for name, mark in listing.marks.items():
+            series = Series(self.folder, name)
+            obsolete.update(series[number] for number in series.after(-1) if number <= mark)
+        obsolete.discard(Series.member(self._RETIREMENTS, listing.last_retirement))
+        return self._paths(sorted(obsolete))
+
+    def _part(self, name: str) -> str:
+        return (self._STREAM if "/" in name else self._BATCH) + name
+
+    def _listing(self) -> _Listing:
+        self._require_created()
+        retirements = Series(self.folder, self._RETIREMENTS)
+        last = retirements.last() or 0
+        record = self.note(retirements[last]) if last else {"marks": {}, "retired": []}
+        entries = self.folder.names(self._BATCH, self._STREAM)
+        numbers = {
+            name: Series(self.folder, name).after(record["marks"].get(name, -1))
+            for name in (self._RETIREMENTS, *entries)
+            if not name.startswith(self._BATCH)
+        }
+        # A replacement that appeared just now must not be listed beside what it replaces.
+        numbers[self._RETIREMENTS] = [n for n in numbers[self._RETIREMENTS] if n <= last]
+        names = [name for name in entries if name.startswith(self._BATCH)]
+        names += (Series.member(name, n) for name, found in numbers.items() for n in found)
+        return _Listing(numbers, names, record["marks"], set(record["retired"]), last)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         lacks_key = F.count_if(any_of(F.isnull(key) for key in self.spec.keys))

@@ -3,8 +3,10 @@
 A message is read as ``message_id`` (its position), ``sent_at``, ``payload`` and ``headers``.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +22,10 @@ Position = str | int
 
 
 class Topic(Protocol):
-    """What a stream needs from a topic."""
+    """What a stream needs from a topic. If it ``keeps_order``, even bounded batches come in order."""
 
     spark: SparkSession
+    keeps_order: bool
 
     def read(self) -> DataFrame:
         """All messages, as a batch."""
@@ -38,6 +41,8 @@ class Topic(Protocol):
 
 
 class WritableTopic(Topic, Protocol):
+    address: str
+
     def publish(self, messages: DataFrame) -> None:
         """Send ``payload`` (text or bytes) and, if present, ``headers``, in the rows' order."""
 
@@ -61,10 +66,13 @@ def _headers_of(messages: DataFrame) -> Column:
 class ArchivedTopic:
     """Messages saved as a Parquet file or folder, to be replayed as a batch or a stream.
 
-    A micro-batch takes up to ``batch_bytes`` of files, by default 256 MB per core. Files don't tell
-    which of them comes first, so a stream that needs its messages in order takes all new ones.
+    A micro-batch takes up to ``batch_bytes`` of files, by default 256 MB per core. The files of
+    an archive are in no order, so a stream that needs its messages in order takes all at once.
+    Restore a large archive into a ``FolderTopic`` first.
     """
 
+    keeps_order = False
+
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -87,7 +95,7 @@ class ArchivedTopic:
 
     def subscribe(self, position: Position, in_order: bool) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGES_WITH_HEADERS)
-        if not in_order:
+        if self.keeps_order or not in_order:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         messages = spread_if_few_splits(reader.parquet(self._pattern()), self.path, "message_id")
         if position == "earliest":
@@ -96,13 +104,23 @@ class ArchivedTopic:
 
 
 class FolderTopic(ArchivedTopic):
-    """A topic in a shared folder. Each publish adds one segment, whole or not at all."""
+    """A topic in a shared folder. Each publish adds one segment, whole or not at all.
+
+    Spark streams files by their modification time, so these are set to rise with the messages.
+    Where a file system doesn't allow that, the topic behaves like an archive.
+    """
 
     _SEGMENT = "segment-"
 
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int | None = None):
         super().__init__(spark, path, batch_bytes)
         self.folder = Folder(spark, path)
+        self.address = self.folder.uri
+
+    @cached_property
+    def keeps_order(self) -> bool:
+        segments, note = self._end()
+        return note.get("timed", False) if segments else self.folder.keeps_times()
 
     def _pattern(self) -> str:
         return f"{self.path}/{self._SEGMENT}*"
@@ -112,45 +130,50 @@ class FolderTopic(ArchivedTopic):
         return self.spark.read.schema(MESSAGES_WITH_HEADERS).parquet(*segments)
 
     def next_id(self) -> int:
-        return self._end()[1] or 0
+        return self._end()[1]["next_id"] or 0
 
     def publish(self, messages: DataFrame) -> None:
-        segment, next_id = self._end()
+        segment, note = self._end()
         numbered = messages.select(
-            (F.monotonically_increasing_id() + (next_id or 0)).alias("message_id"),
+            (F.monotonically_increasing_id() + (note["next_id"] or 0)).alias("message_id"),
             moment(utc_now()).alias("sent_at"),
             F.col("payload").cast("binary"),
             _headers_of(messages).alias("headers"),
         )
-        self._add_segment(numbered, segment, next_id)
+        self._add_segment(numbered, segment, note)
 
     def restore(self, messages: DataFrame) -> None:
         """Append messages that already have their ids and times, as an archive's have."""
-        self._add_segment(messages, *self._end())
+        self._add_segment(messages.orderBy("message_id"), *self._end())
 
-    def _end(self) -> tuple[int, int | None]:
-        """The number of the next segment, and the lowest id that it may hold."""
+    def _end(self) -> tuple[int, dict]:
+        """The number of the next segment, with the lowest id and file time that it may have."""
         segments = self.folder.names(self._SEGMENT)
         if not segments:
-            return 0, None
+            return 0, {"next_id": None}
         last = segments[-1]
-        return int(last.removeprefix(self._SEGMENT)) + 1, self.folder.child(last).note()["next_id"]
+        return int(last.removeprefix(self._SEGMENT)) + 1, self.folder.child(last).note()
 
-    def _add_segment(self, messages: DataFrame, segment: int, next_id: int | None) -> None:
-        note = {"next_id": next_id}
+    def _add_segment(self, messages: DataFrame, segment: int, note: dict) -> None:
         with self.folder.commit(f"{self._SEGMENT}{segment:010d}", note) as draft:
             ids = write_measuring(
                 messages, draft, first=F.min("message_id"), last=F.max("message_id")
             )
             first, last = ids["first"], ids["last"]
             if last is not None:
-                if next_id is not None and first < next_id:
+                if note["next_id"] is not None and first < note["next_id"]:
                     raise ValueError(f"message {first} lies before the end of {self.path}")
                 note["next_id"] = last + 1
+            files = Folder(self.spark, draft)
+            names = sorted(files.names("part-"), key=lambda name: int(name.split("-")[1]))
+            start = max(note.get("next_time", 0), time.time_ns() // 1_000_000)
+            kept = [files.child(name).set_time(stamp) for stamp, name in enumerate(names, start)]
+            note.update(timed=all(kept), next_time=start + len(names))
 
 
 # A Kafka message's id is its offset times this number, plus its partition.
 MAX_KAFKA_PARTITIONS = 1 << 16
+_KAFKA_MESSAGES_PER_CORE = 10_000
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -175,18 +198,29 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it."""
+    """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it.
+
+    Unless ``maxOffsetsPerTrigger`` says otherwise, a micro-batch takes 10,000 messages per core.
+    """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    keeps_order = True
+
+    @property
+    def address(self) -> str:
+        return f"kafka://{self.servers}/{self.name}"
+
     def _configure(self, reader_or_writer, **own):
+        cores = self.spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.servers,
             # Decoding is the costly part, so even a topic with one partition should use all cores.
-            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            "minPartitions": cores,
+            "maxOffsetsPerTrigger": cores * _KAFKA_MESSAGES_PER_CORE,
             **self.options,
             **own,
         }

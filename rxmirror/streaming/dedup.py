@@ -6,7 +6,8 @@ What is remembered of a record is its 128-bit fingerprint.
 
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import takewhile
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class ResendFilter:
         # one task. The first, salted pass lets only one copy per salt get that far.
         salts = subscription.remember("salts", lambda: spread_factor(self.records.spark))
         distinct = (
-            decode_keyed(subscription.messages(), self.layout)
+            decode_keyed(subscription.messages(), self.layout, source_zone=subscription.source_zone)
             .withColumn("digest", fingerprint(self.layout.columns))
             .withColumn("salt", F.pmod(F.xxhash64("message_id"), F.lit(salts)))
             .dropDuplicates(["digest", "salt"])
@@ -74,6 +75,9 @@ class BoundedResendFilter:
     This clock moves with every message, so the output doesn't depend on batch boundaries.
     """
 
+    # However short the batches, a batch opens only about the product of these parts of memory.
+    MEMORY_STRETCHES, PARTS_PER_STRETCH = 8, 8
+
     def __init__(
         self,
         spark: SparkSession,
@@ -94,34 +98,34 @@ class BoundedResendFilter:
         )
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        return subscription.start(subscription.messages(in_order=True), self.handle)
+        handle = partial(self.handle, source_zone=subscription.source_zone)
+        return subscription.start(subscription.messages(in_order=True), handle)
 
-    def handle(self, batch: MicroBatch) -> None:
+    def handle(self, batch: MicroBatch, source_zone: str = "UTC") -> None:
         """The memory is written last, so a replay decides as the first attempt did."""
         if self.memory.has_batch(batch.name):
             return
-        clocked = self._with_clock(batch.rows)
+        clocks = {part: self.memory.note(part)["clock"] for part in self.memory.parts()}
+        clocked = self._with_clock(batch.rows, max(clocks.values(), default=None))
         is_late = epoch_microseconds(F.col("sent_at")) < self._horizon()
         late = clocked.messages.where(is_late).drop("clock")
-        sightings = self._first_sightings(clocked.messages.where(~is_late))
+        sightings = self._first_sightings(clocked.messages.where(~is_late), source_zone)
         run_together(
             self.records.spark,
-            lambda: self.records.append(self._unseen(sightings.rows), batch.name),
+            lambda: self.records.append(self._unseen(sightings.rows, list(clocks)), batch.name),
             lambda: self.late_messages.append(late, batch.name),
         )
         if clocked.clock is not None:
             horizon = clocked.clock - self._lookback
             recent = sightings.rows.where(F.col("last_seen") >= horizon)
             self.memory.append(recent["digest", "last_seen"], batch.name, clock=clocked.clock)
-            self._forget_before(horizon)
+            self._tidy_memory(clocks, horizon)
 
     def _horizon(self) -> Column:
         return F.col("clock") - self._lookback
 
-    def _with_clock(self, messages: DataFrame) -> _Clocked:
-        parts = self.memory.parts()
-        saved = F.lit(self.memory.note(parts[-1])["clock"] if parts else None).cast("long")
-        own = F.greatest(epoch_microseconds(F.col("sent_at")), saved)
+    def _with_clock(self, messages: DataFrame, saved: int | None) -> _Clocked:
+        own = F.greatest(epoch_microseconds(F.col("sent_at")), F.lit(saved).cast("long"))
         times = checkpointed(messages.select("message_id", own.alias("own")), last=F.max("own"))
         in_order = Sequences.of(times, keys=[], order=["message_id"])
         clocks = in_order.measure(earlier=max_before(F.col("own"))).rows.select(
@@ -130,12 +134,13 @@ class BoundedResendFilter:
         clocked = messages.join(checkpointed(clocks).join_side, "message_id")
         return _Clocked(clocked, times.totals["last"])
 
-    def _first_sightings(self, messages: DataFrame) -> Saved:
+    def _first_sightings(self, messages: DataFrame, source_zone: str) -> Saved:
         """Per record and lookback-long period, its first copy and the clock of its last.
 
         The copies in between can only be resends, so they are dropped before the shuffle.
         """
-        records = decode_keyed(messages, self.layout, ["message_id", "sent_at", "clock"])
+        keep = ["message_id", "sent_at", "clock"]
+        records = decode_keyed(messages, self.layout, keep, source_zone)
         grouping = {
             "digest": fingerprint(self.layout.columns),
             "period": F.col("clock") - F.pmod("clock", F.lit(self._lookback)),
@@ -147,10 +152,10 @@ class BoundedResendFilter:
             )
         )
 
-    def _unseen(self, sightings: DataFrame) -> DataFrame:
-        if self.memory.parts():
+    def _unseen(self, sightings: DataFrame, parts: list[str]) -> DataFrame:
+        if parts:
             remembered = (
-                restrict_to(self.memory.read(), sightings, ["digest"])
+                restrict_to(self.memory.read(parts=parts), sightings, ["digest"])
                 .groupBy("digest")
                 .agg(F.max("last_seen").alias("last_seen"))
             )
@@ -163,9 +168,12 @@ class BoundedResendFilter:
             .select(self.records.spec.schema.names)
         )
 
-    def _forget_before(self, horizon: int) -> None:
-        def has_expired(part: str) -> bool:
-            return self.memory.note(part)["clock"] < horizon
-
-        if expired := list(takewhile(has_expired, self.memory.parts())):
+    def _tidy_memory(self, clocks: dict[str, int], horizon: int) -> None:
+        """Forget the expired parts, and merge those of a crowded stretch of time into one."""
+        if expired := [part for part, clock in clocks.items() if clock < horizon]:
             self.memory.retire(expired)
+        stretch = max(self._lookback // self.MEMORY_STRETCHES, 1)
+        recent = sorted(clocks.keys() - expired, key=clocks.get)
+        for _, parts in groupby(recent, lambda part: clocks[part] // stretch):
+            if len(parts := list(parts)) > self.PARTS_PER_STRETCH:
+                self.memory.retire(parts, self.memory.read(parts=parts), clock=clocks[parts[-1]])

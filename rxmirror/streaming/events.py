@@ -30,21 +30,23 @@ _LAST_EVENT = (
     f"{VERSION} timestamp_ntz, {EXPIRY} timestamp_ntz"
 )
 _EVENT = f"{_LAST_EVENT}, previous_version timestamp_ntz, expiry_changed boolean"
+_LETTER = [KEY, "letter_url"]
 _ALERT = (
     f"{KEY} string, letter_url string, message_id bigint, sent_at timestamp_ntz, "
     f"{DRUG_NAME} string, {REGISTRANT} bigint"
 )
 
 
-def version_events(records: DataFrame, last_events: DataFrame | None = None) -> DataFrame:
+def version_events(records: DataFrame, last_events: KeyedTable) -> DataFrame:
     """The dated ``records`` that are newer than all earlier ones of their key, numbered.
 
     ``last_events`` holds each key's last event from before these records, if there were any.
     """
     # A key's last event goes first in its sequence, and weighs as much as all events up to it.
     candidates = checkpointed(records.withColumns({"weight": F.lit(1), "is_new": F.lit(True)}))
-    if last_events is not None:
-        known = restrict_to(last_events, candidates.rows, [KEY]).withColumns(
+    if last_events.version():
+        nearby = last_events.read_around(candidates.rows)
+        known = restrict_to(nearby, candidates.rows, [KEY]).withColumns(
             {"message_id": F.lit(_BEFORE_ALL_MESSAGES), "is_new": F.lit(False)}
         )
         candidates = checkpointed(
@@ -85,14 +87,14 @@ class VersionTracker:
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         layout = DRUG_RECORD.only(KEY, VERSION, EXPIRY)
-        records = decode_keyed(subscription.messages(in_order=True), layout)
+        messages = subscription.messages(in_order=True)
+        records = decode_keyed(messages, layout, source_zone=subscription.source_zone)
         return subscription.start(records.where(F.isnotnull(VERSION)), self.handle)
 
     def handle(self, batch: MicroBatch) -> None:
         """The state is taken from the stored events, so a replay can't see it half updated."""
         if not self.events.has_batch(batch.name):
-            state = self.last_events.read() if self.last_events.version() else None
-            self.events.append(version_events(batch.rows, state), batch.name)
+            self.events.append(version_events(batch.rows, self.last_events), batch.name)
         stored = self.events.read_batch(batch.name).select(self.last_events.spec.schema.names)
         self.last_events.upsert(best_per_key(stored, [KEY], ["event_no"]))
 
@@ -100,12 +102,18 @@ class VersionTracker:
 class WithdrawalWatch:
     """Appends to ``alerts`` once per withdrawal letter for a registration that is still valid.
 
-    ``registry`` gives the main table. It is called for each batch, so promotes are picked up.
+    ``registry`` is given a batch's keys and returns at least their rows of the main table, as
+    ``KeyedTable.read_around`` does. It is called for each batch, so promotes are picked up. The
+    table ``raised`` remembers the alerts by key, so that a batch reads only its own buckets.
     """
 
-    def __init__(self, spark: SparkSession, location: str, registry: Callable[[], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, location: str, registry: Callable[[DataFrame], DataFrame]
+    ):
         self.registry = registry
         self.alerts = BatchTable.ensure(spark, f"{location}/alerts", TableSpec.of(_ALERT))
+        raised = TableSpec.of(f"{KEY} string, letter_url string", *_LETTER)
+        self.raised = KeyedTable.ensure(spark, f"{location}/raised", raised)
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         layout = DRUG_RECORD.only(KEY, WITHDRAWAL_LETTER)
@@ -114,18 +122,19 @@ class WithdrawalWatch:
         return subscription.start(records.where(is_withdrawn()), self.handle)
 
     def handle(self, batch: MicroBatch) -> None:
-        if self.alerts.has_batch(batch.name):
-            return
-        first_reports = checkpointed(
-            batch.rows.groupBy(KEY, F.col(WITHDRAWAL_LETTER).alias("letter_url")).agg(
+        if not self.alerts.has_batch(batch.name):
+            self.alerts.append(self._new_alerts(batch.rows), batch.name)
+        self.raised.upsert(self.alerts.read_batch(batch.name).select(_LETTER))
+
+    def _new_alerts(self, records: DataFrame) -> DataFrame:
+        reports = checkpointed(
+            records.groupBy(KEY, F.col(WITHDRAWAL_LETTER).alias("letter_url")).agg(
                 F.min("message_id").alias("message_id"),
                 F.min_by("sent_at", "message_id").alias("sent_at"),
             )
-        ).rows
-        valid = self.registry().where(~is_withdrawn()).select(KEY, DRUG_NAME, REGISTRANT)
-        reported = restrict_to(valid, first_reports, [KEY])
-        alerts = lookup(first_reports, reported, [KEY], spread_by="letter_url", how="inner")
-        self.alerts.append(
-            alerts.join(self.alerts.read(), [KEY, "letter_url"], "left_anti"), batch.name
         )
-        self.alerts.consolidate()
+        valid = self.registry(reports.rows).where(~is_withdrawn())
+        reported = restrict_to(valid.select(KEY, DRUG_NAME, REGISTRANT), reports.rows, [KEY])
+        alerts = lookup(reports.rows, reported, [KEY], spread_by="letter_url", how="inner")
+        raised = self.raised.read_around(reports.rows).join(reports.join_side, _LETTER, "left_semi")
+        return alerts.join(raised, _LETTER, "left_anti")

@@ -1,21 +1,22 @@
 """Live totals over the topic.
 
 No message is ever too late to count, so these streams have no watermark. Their state is one row
-per hour, half hour, or hour and registrant, whatever the number of messages.
+per hour or half hour, whatever the number of messages. Totals per registrant are kept in a table.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxmirror.analytics.terms import REGISTRANT
 from rxmirror.functions.times import floor_time, hour_start
 from rxmirror.layout import DRUG_RECORD
+from rxmirror.operators.joins import restrict_to
 from rxmirror.operators.messages import decode, with_records
 from rxmirror.operators.ranking import top_with_total
-from rxmirror.scratch import checkpointed
+from rxmirror.scratch import Saved, checkpointed
 from rxmirror.sources.tables import KeyedTable, TableSpec
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 
@@ -52,7 +53,7 @@ class ThroughputMonitor:
     def start(self, subscription: Subscription) -> StreamingQuery:
         size = F.array_size("records")
         totals = (
-            with_records(subscription.messages(), DRUG_RECORD.only(), exact_digits=False)
+            with_records(subscription.messages(), DRUG_RECORD.only(), exact_leaves=False)
             .groupBy(_sent_hour())
             .agg(
                 F.count("*").alias("messages"),
@@ -124,34 +125,59 @@ class DowntimeMonitor:
 
 
 class RegistrantTraffic:
-    """Keeps ``hours``, the records per hour and registrant, from which ``leaders`` ranks."""
+    """Keeps ``leaders``: the busiest registrants of each window. Windows slide by the hour.
 
-    def __init__(self, spark: SparkSession, location: str):
-        columns = f"hour_start timestamp_ntz, {REGISTRANT} bigint, records bigint"
-        self.hours = KeyedTable.ensure(
-            spark, f"{location}/hours", TableSpec.of(columns, "hour_start", REGISTRANT)
+    A batch adds its records to ``hours``, per hour and registrant, and ranks anew just the windows
+    that hold those hours.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, window_hours: int = 6, places: int = 5):
+        self.window_hours = window_hours
+        self.places = places
+        counts = f"{REGISTRANT} bigint, records bigint"
+        hours = TableSpec.of(
+            f"hour_start timestamp_ntz, {counts}", "hour_start", REGISTRANT, bucket_by=["hour_start"]
+        )
+        leaders = TableSpec.of(
+            f"window_start timestamp_ntz, place int, {counts}, window_records bigint",
+            "window_start",
+            "place",
+            bucket_by=["window_start"],
         )
+        self.hours = KeyedTable.ensure(spark, f"{location}/hours", hours)
+        self.leaders = KeyedTable.ensure(spark, f"{location}/leaders", leaders)
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        totals = (
-            decode(subscription.messages(), DRUG_RECORD.only(REGISTRANT), ["sent_at"])
-            .where(F.isnotnull(REGISTRANT))
-            .groupBy(_sent_hour(), REGISTRANT)
-            .agg(F.count("*").alias("records"))
-        )
-        return _keep_totals(subscription, totals, self.hours)
+        records = decode(subscription.messages(), DRUG_RECORD.only(REGISTRANT), ["sent_at"])
+        return subscription.start(records.where(F.isnotnull(REGISTRANT)), self.handle)
 
-    def leaders(self, window_hours: int = 6, places: int = 5) -> DataFrame:
-        """The busiest registrants of each window so far. Windows slide by the hour."""
-        hour = F.lit(timedelta(hours=1))
-        windows = (
-            self.hours.read()
-            .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(window_hours - 1))))
-            .groupBy((F.col("hour_start") - hour * F.col("back")).alias("window_start"), REGISTRANT)
-            .agg(F.sum("records").alias("records"))
+    def handle(self, batch: MicroBatch) -> None:
+        """``hours`` records the last batch that was added, so a replay only ranks again."""
+        keys = list(self.hours.spec.keys)
+        added = checkpointed(
+            batch.rows.groupBy(_sent_hour(), REGISTRANT).agg(F.count("*").alias("records"))
         )
-        order = [F.desc("records"), F.asc(REGISTRANT)]
-        top = top_with_total(windows, ["window_start"], order, places, F.col("records"), REGISTRANT)
-        return top.select(
-            "window_start", "place", REGISTRANT, "records", F.col("total").alias("window_records")
+        if self.hours.note().get("batch") != batch.name:
+            before = self.hours.read_around(added.rows).join(added.join_side, keys, "left_semi")
+            totals = before.union(added.rows).groupBy(keys).agg(F.sum("records").alias("records"))
+            self.hours.upsert(totals, batch=batch.name)
+        touched = added.rows.select(self._hours_from("hour_start", -1).alias("window_start"))
+        self.leaders.upsert(self._rank(checkpointed(touched.distinct())))
+
+    def _hours_from(self, start: str, direction: int) -> Column:
+        """One row per hour of a window's length, forward or back from ``start``."""
+        steps = (timedelta(hours=direction * hours) for hours in range(self.window_hours))
+        return F.explode(F.array(*(F.col(start) + F.lit(step) for step in steps)))
+
+    def _rank(self, windows: Saved) -> DataFrame:
+        needed = windows.rows.select(self._hours_from("window_start", +1).alias("hour_start"))
+        totals = (
+            restrict_to(self.hours.read_around(needed), needed, ["hour_start"])
+            .withColumn("window_start", self._hours_from("hour_start", -1))
+            .groupBy("window_start", REGISTRANT)
+            .agg(F.sum("records").alias("records"))
+            .join(windows.join_side, "window_start", "left_semi")
         )
+        order, weight = [F.desc("records"), F.asc(REGISTRANT)], F.col("records")
+        top = top_with_total(totals, ["window_start"], order, self.places, weight, REGISTRANT)
+        return top.withColumnRenamed("total", "window_records")

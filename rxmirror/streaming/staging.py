@@ -1,7 +1,8 @@
 """Stream: decode the topic's messages and append the records to staging."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rxmirror.functions.times import moment, utc_now
 from rxmirror.jobs.export import staging_table
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import RecordLayout
-from rxmirror.operators.messages import decode, decode_keyed, faulty_messages
+from rxmirror.operators.messages import decode, decode_keyed, message_faults, with_records
 from rxmirror.operators.ranking import Rank, best_per_key, newest
 from rxmirror.scratch import checkpointed
 from rxmirror.session import run_together
@@ -24,10 +25,27 @@ def streamed_rank(layout: RecordLayout, undated_wins: bool = True) -> Rank:
     return newest(layout.version, "message_id", "pos", undated_wins=undated_wins)
 
 
-def quarantine_lost(batch: MicroBatch, warehouse: Warehouse) -> None:
-    """Keep the messages of a batch that are unreadable or hold records without a key."""
-    key_only = warehouse.layout.only(warehouse.layout.key)
-    warehouse.quarantine.append(faulty_messages(batch.rows, key_only), batch.name)
+def with_quarantine(
+    batch: MicroBatch, warehouse: Warehouse, handle: Callable[[MicroBatch], Any]
+) -> None:
+    """Hand a batch with its parsed ``records`` to ``handle``, and meanwhile keep those of its
+    messages that are unreadable or hold records without a key. Both share one read and one parse.
+    """
+    layout, is_faulty = warehouse.layout, F.size("faults") > 0
+    parsed = (
+        with_records(batch.rows, layout)
+        .withColumn("faults", message_faults(layout.only(layout.key)))
+        .withColumn("payload", F.when(is_faulty, F.col("payload")))
+        .persist()
+    )
+    try:
+        run_together(
+            warehouse.spark,
+            lambda: handle(replace(batch, rows=parsed)),
+            lambda: warehouse.quarantine.append(parsed.where(is_faulty).drop("records"), batch.name),
+        )
+    finally:
+        parsed.unpersist()
 
 
 @dataclass(frozen=True)
@@ -38,8 +56,9 @@ class StagingWriter:
     doesn't depend on how messages fall into batches. With ``dedup_within=["message_id"]`` it
     keeps one per key and message, and not even staging does.
 
-    A row's ``arrival_id`` is its message's id plus ``arrival_offset``. The records of a message
-    share it, and ``pos`` tells them apart.
+    The rows of a batch share an ``arrival_id``, and ``message_id`` and ``pos`` tell them apart. It
+    is ``arrival_offset`` plus the batch's number, so a later batch wins a tie whatever its message
+    ids. Batches that may come out of order (``in_order`` is false) all get the offset alone.
 
     A record without a key is left out, or, if the writer is ``strict``, fails the whole batch.
     Either way its message is quarantined.
@@ -49,25 +68,43 @@ class StagingWriter:
     arrival_offset: int
     dedup_within: Sequence[str] = ()
     strict: bool = False
+    in_order: bool = True
+    source_zone: str = "UTC"
 
     @classmethod
     def for_subscription(
-        cls, subscription: Subscription, warehouse: Warehouse, **options
+        cls,
+        subscription: Subscription,
+        warehouse: Warehouse,
+        last_arrival: Callable[[], int | None] | None = None,
+        **options,
     ) -> "StagingWriter":
-        """A writer whose rows arrive after those that staging held at the stream's first start."""
+        """A writer whose rows arrive after the ``last_arrival`` at the stream's first start: by
+        default, that of the warehouse's staging."""
 
-        def after_backlog() -> int:
-            if not warehouse.staging.parts():
-                return 0
-            return warehouse.staging.read().agg(F.max("arrival_id") + 1).first()[0] or 0
+        def last_staged() -> int | None:
+            parts = warehouse.staging.parts()
+            staged = warehouse.staging.read(parts=parts)
+            return staged.agg(F.max("arrival_id")).first()[0] if parts else None
 
-        return cls(warehouse, subscription.remember("arrival_offset", after_backlog), **options)
+        def after_backlog() -> int:
+            last = (last_arrival or last_staged)()
+            return 0 if last is None else last + 1
+
+        return cls(
+            warehouse,
+            subscription.remember("arrival_offset", after_backlog),
+            in_order=subscription.topic.keeps_order,
+            source_zone=subscription.source_zone,
+            **options,
+        )
 
     def staged_rows(self, batch: MicroBatch) -> DataFrame:
-        layout = self.warehouse.layout
-        records = (decode if self.strict else decode_keyed)(batch.rows, layout)
+        layout, read = self.warehouse.layout, decode if self.strict else decode_keyed
+        records = read(batch.rows, layout, source_zone=self.source_zone)
+        arrival_id = self.arrival_offset + (batch.number if self.in_order else 0)
         arrival = {
-            "arrival_id": F.col("message_id") + self.arrival_offset,
+            "arrival_id": F.lit(arrival_id).cast("long"),
             "batch_id": F.lit(batch.number).cast("long"),
             "staged_at": moment(utc_now()),
         }
@@ -75,11 +112,10 @@ class StagingWriter:
         return best.withColumns(arrival)
 
     def __call__(self, batch: MicroBatch) -> None:
-        run_together(
-            self.warehouse.spark,
-            lambda: self.warehouse.staging.append(self.staged_rows(batch), batch.name),
-            lambda: quarantine_lost(batch, self.warehouse),
-        )
+        def stage(parsed: MicroBatch) -> None:
+            self.warehouse.staging.append(self.staged_rows(parsed), batch.name)
+
+        with_quarantine(batch, self.warehouse, stage)
 
 
 def stage_messages(
@@ -99,11 +135,12 @@ def stage_messages_in_database(
     subscription: Subscription, warehouse: Warehouse, database: Database, table_name: str
 ) -> StreamingQuery:
     """Stream the topic into a database table instead; the warehouse keeps only the quarantine."""
-    table = staging_table(warehouse, database, table_name)
-    writer = StagingWriter(warehouse, arrival_offset=0)
+    table = staging_table(warehouse.spark, database, table_name, warehouse.layout)
+    writer = StagingWriter.for_subscription(subscription, warehouse, table.last_arrival)
 
-    def handle(batch: MicroBatch) -> None:
-        quarantine_lost(batch, warehouse)
-        table.append(checkpointed(writer.staged_rows(batch)).rows)
+    def stage(parsed: MicroBatch) -> None:
+        table.append(checkpointed(writer.staged_rows(parsed)).rows)
 
-    return subscription.start(subscription.messages(), handle)
+    return subscription.start(
+        subscription.messages(), lambda batch: with_quarantine(batch, warehouse, stage)
+    )

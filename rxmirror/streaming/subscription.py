@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rxmirror.files import Folder
+from rxmirror.files import Folder, Series
 from rxmirror.session import SHUFFLE_PARTITIONS_SETTING, is_local, overriding, shuffle_partitions
 from rxmirror.sources.topics import Position, Topic
 
@@ -27,7 +27,7 @@ class MicroBatch:
     @property
     def name(self) -> str:
         """Unique among all streams, whose numbers each start at 0."""
-        return f"{self.stream_id}-{self.number:010d}"
+        return Series.member(self.stream_id, self.number)
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,15 @@ class Subscription:
     """A topic, the folder where progress is saved, and where to begin if there is none yet.
 
     With an ``interval``, such as ``"10 seconds"``, the stream runs until it is stopped. Without
-    one it takes what the topic holds now and ends.
+    one it takes what the topic holds now and ends. Consumers read the records' times in
+    ``source_zone`` unless these have an offset.
     """
 
     topic: Topic
     checkpoint: str
     starting_position: Position = "earliest"
     interval: str | None = None
+    source_zone: str = "UTC"
 
     def remember(self, name: str, decide: Callable[[], Any]) -> Any:
         """Call ``decide`` on the stream's first start, and return that answer ever after."""

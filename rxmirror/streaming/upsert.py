@@ -7,32 +7,31 @@ from rxmirror.operators.merge import drop_outranked
 from rxmirror.operators.messages import decode_keyed
 from rxmirror.operators.ranking import best_per_key
 from rxmirror.scratch import checkpointed
-from rxmirror.session import run_together
-from rxmirror.streaming.staging import quarantine_lost
+from rxmirror.streaming.staging import with_quarantine
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 
 
-def merge_batch(batch: MicroBatch, warehouse: Warehouse) -> None:
+def merge_batch(batch: MicroBatch, warehouse: Warehouse, source_zone: str = "UTC") -> None:
     """Upsert the records that beat the stored row: by version (null lowest), then by message.
 
     Main remembers each row's message, so neither a replay nor the order of batches matters.
+    Only the buckets that the batch's keys belong in are read.
     """
     layout, main = warehouse.layout, warehouse.main
     keys, rank = [layout.key], [layout.version, "message_id", "pos"]
-    offered = checkpointed(best_per_key(decode_keyed(batch.rows, layout), keys, rank)).rows
+    records = decode_keyed(batch.rows, layout, source_zone=source_zone)
+    offered = checkpointed(best_per_key(records, keys, rank)).rows
     version = main.version()
-    stored = main.read("message_id", "pos", version=version)
+    stored = main.read_around(offered, "message_id", "pos", version=version)
     main.upsert(drop_outranked(offered, stored, keys, rank, keep_ties=False), based_on=version)
 
 
 def upsert_messages(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:
     """Merge every micro-batch into ``warehouse.main`` and quarantine what can't be merged."""
 
-    def handle(batch: MicroBatch) -> None:
-        run_together(
-            warehouse.spark,
-            lambda: merge_batch(batch, warehouse),
-            lambda: quarantine_lost(batch, warehouse),
-        )
+    def merge(parsed: MicroBatch) -> None:
+        merge_batch(parsed, warehouse, subscription.source_zone)
 
-    return subscription.start(subscription.messages(), handle)
+    return subscription.start(
+        subscription.messages(), lambda batch: with_quarantine(batch, warehouse, merge)
+    )

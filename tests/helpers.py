@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxmirror.layout import DRUG_RECORD
@@ -69,8 +69,13 @@ def _comparable(value):
     return value
 
 
+def _types(table: pa.Table):
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return [(column.name, column.dataType.simpleString()) for column in schema]
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table):
-    assert found.column_names == expected.column_names
+    assert _types(found) == _types(expected)
     ours, theirs = (Counter(map(_comparable, table.to_pylist())) for table in (found, expected))
     assert (list(ours - theirs)[:3], list(theirs - ours)[:3]) == ([], [])
 

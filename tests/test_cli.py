@@ -1,9 +1,11 @@
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from rxmirror.cli import SOME_RUNS_FAILED, main, open_topic
+from rxmirror.jobs.export import main_table
 from rxmirror.jobs.warehouse import Warehouse
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.plans.catalog import all_plans
@@ -14,7 +16,8 @@ from rxmirror.sources.dataset import Dataset
 from rxmirror.sources.topics import KafkaTopic
 from rxmirror.streaming.events import WithdrawalWatch
 from rxmirror.streaming.monitors import ThroughputMonitor
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, body, june, query, sent, tuples
+from tests.odd_dataset import write_dataset
 
 
 @pytest.fixture
@@ -35,6 +38,10 @@ def test_the_jobs_one_by_one_and_a_second_consumer(spark, data_dir, tmp_path, ca
     exported = DatabaseTable(spark, database, "staged", ["arrival_id"]).read()
     assert exported.count() == Warehouse(spark, f"{tmp_path}/tables").staging.read().count()
 
+    with overriding(spark, {"spark.rxmirror.database.url": database.url}):
+        main(["promote-database", "staged", "register"])
+    assert exported.count() == 0
+
     main(["promote", tables, "--refresh-summary"])
     capsys.readouterr()
     main(["obsolete", tables])
@@ -46,8 +53,8 @@ def test_the_jobs_one_by_one_and_a_second_consumer(spark, data_dir, tmp_path, ca
     main(["stream", copy, feed, f"--checkpoint={tmp_path}/copied", "--into-main"])
     expected = query(data_dir, sql_for("initial_full_load"))
     assert expected.num_rows > 0
-    for name in ("tables", "copy"):
-        stored = Warehouse(spark, f"{tmp_path}/{name}").main.read()
+    copies = [Warehouse(spark, f"{tmp_path}/{name}").main.read() for name in ("tables", "copy")]
+    for stored in [*copies, main_table(spark, database, "register").read("idthuoc")]:
         assert_same_rows(stored.select(DRUG_RECORD.columns).toArrow(), expected)
 
 
@@ -90,6 +97,28 @@ def test_a_kafka_address(spark):
     assert open_topic(spark, "kafka://a:1,b:2/drugs") == KafkaTopic(spark, "a:1,b:2", "drugs")
 
 
+def test_options_reach_the_kafka_connector(spark, tmp_path):
+    options = ["--topic-option=maxOffsetsPerTrigger=9", "--topic-option=kafka.client.id=a=b"]
+    with mock.patch("rxmirror.cli.stage_messages") as stage:
+        main(["stream", f"--tables={tmp_path}", "--topic=kafka://a:1/t", "--checkpoint=c", *options])
+    topic = stage.call_args.args[0].topic
+    assert topic.options == {"maxOffsetsPerTrigger": "9", "kafka.client.id": "a=b"}
+
+
+@pytest.mark.parametrize(
+    ("cursor_time", "cursor"), [("start", june(28)), ("2025-06-02T07:00+07:00", june(2))]
+)
+def test_a_sync_takes_a_source_zone_and_a_cursor_time(spark, tmp_path, cursor_time, cursor):
+    page = (1, 1, 0, june(30), 200, 5, body(sent("K", june(20, 7))))
+    tables = {"crawl_runs": [(1, "job", june(28), None, 0)], "portal_pages": [page]}
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("tables", "topic", "checkpoint")]
+    timing = ["--source-zone=Asia/Ho_Chi_Minh", f"--cursor-time={cursor_time}"]
+    main(["sync", f"--replay={write_dataset(tmp_path, tables)}", *folders, *timing])
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    assert tuples(warehouse.main.read(), "lastmodificationtime") == [(june(20),)]
+    assert tuples(warehouse.cursors.read()) == [("job", cursor)]
+
+
 def test_a_wrong_location_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="promote: no table was created"):
         main(["promote", f"--tables={tmp_path}"])

@@ -1,5 +1,6 @@
 import io
 import json
+import re
 import urllib.error
 import urllib.request
 from collections import Counter
@@ -11,6 +12,7 @@ from rxmirror.operators.messages import explode_records
 from rxmirror.operators.pages import page_status
 from rxmirror.sources.portal import FetchPolicy, HttpTransport, LivePortal
 from rxmirror.sources.schemas import CURSORS
+from rxmirror.sources.topics import FolderTopic
 from tests.helpers import body, crashing, frame, june, portal, sent, tuples
 
 
@@ -90,6 +92,30 @@ def test_the_same_runs_are_extracted_again_for_a_longer_lookback(spark, warehous
     assert published_keys(topic) == ["K"]
 
 
+def test_only_an_extract_that_is_the_same_in_every_way_is_skipped(
+    spark, warehouse, topic, tmp_path, caplog
+):
+    source = portal(spark, [(1, "job", 0)], [(1, 0, body(sent("K", june(30))))])
+    other = FolderTopic(spark, f"{tmp_path}/other")
+    extract(source, topic, warehouse)
+    settings = {}
+    for change in [{}, {"source_zone": "+07:00"}, {"cursor_time": "start"}]:
+        settings |= change
+        assert not extract(source, other, warehouse, **settings).repeated
+    assert extract(source, other, warehouse, **settings).repeated
+    assert (published_keys(other), "nothing is sent again" in caplog.text) == (["K"] * 3, True)
+
+
+def test_payloads_are_shuffled_once_even_if_nothing_is_broadcast(
+    spark, warehouse, topic, at_scale, monkeypatch
+):
+    published = []
+    monkeypatch.setattr(topic, "publish", published.append)
+    extract(portal(spark, [(1, "job", 0)], [(1, 0, body(sent("K", june(30))))]), topic, warehouse)
+    plan = spark._jvm.PythonSQLUtils.explainString(published[0]._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*payload", plan)) == 1
+
+
 class FlakyPortal:
     """A made-up portal of 250 items. It fails twice on offset 100, and for good on some jobs."""
 

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from rxmirror.analytics.drift import schema_drift
 from rxmirror.layout import DRUG_RECORD
-from rxmirror.operators.messages import decode, encode_pages, explode_records, salvage, with_records
+from rxmirror.operators.messages import (
+    decode,
+    encode_pages,
+    explode_records,
+    faulty_messages,
+    salvage,
+    with_records,
+)
 from rxmirror.operators.pages import plan_offsets, unwrap_items, with_item_count, with_items
 from rxmirror.operators.records import cast_types, flatten
 from rxmirror.plans.loads import republish_registry_pages
@@ -105,7 +112,8 @@ def test_damaged_bodies_are_judged_as_a_strict_parser_judges_them(spark):
 
 
 def test_salvage_finds_every_record_that_ends_before_the_cut(spark):
-    records = [{"soDangKy": 'ệ"},{'}, None, {"soDangKy": "😀\\", "tags": [1]}]
+    records = [None, {"soDangKy": 'ệ"},{'}, None, {"soDangKy": "😀\\", "tags": [1]}]
+    records += [{"soDangKy": "b", "x": {"y": [{"z": None}, []]}}, {"soDangKy": "c"}, None]
     texts = [json.dumps(record, ensure_ascii=False).encode() for record in records]
     ends = [len(b"[" + b", ".join(texts[: pos + 1])) for pos in range(len(texts))]
     whole = b"[" + b", ".join(texts) + b"]"
@@ -119,6 +127,38 @@ def test_salvage_finds_every_record_that_ends_before_the_cut(spark):
     ]
 
 
+def test_salvage_stops_at_the_first_damage(spark):
+    deep = b'{"x":' * 200 + b"1" + b"}" * 200
+    sound = {b"[{}, oops, {}, {": b"[{}]", b"[{}] [{}, {": b"[{}]", b"[%s,{" % deep: b"[%s]" % deep}
+    hopeless = [None, b"", b"[", b'{"a":{},', b"x[{},", b"[,{},", b"[[{}],"]
+    found = salvage(messages_of(spark, [*sound, *hopeless]), DRUG_RECORD)
+    assert tuples(found, "message_id", "payload") == list(enumerate(sound.values()))
+
+
+@pytest.mark.parametrize("fields", [DRUG_RECORD.columns, []], ids=["all", "none"])
+def test_a_text_cannot_close_the_frame_that_it_is_parsed_in(spark, fields):
+    endings = ['],"x":[1', ' ] ,\n"x":[', '],"frame_closed":true} junk', '],"values":[[{}]', "]}"]
+    payloads = [f'[{{"soDangKy":"a","l":[1],"m":2}}]{ending}'.encode() for ending in ["", *endings]]
+    bodies = [f'{{"result":{{"items":[{{}}],"n":1}}}}{ending}' for ending in ["", *endings]]
+    layout = DRUG_RECORD.only(*fields)
+    readable = with_records(messages_of(spark, payloads), layout).where("records IS NOT NULL")
+    good = with_items(fetches_of(spark, bodies), layout).where("items IS NOT NULL")
+    assert tuples(readable, "message_id") == tuples(good, "fetch_id") == [(0,)]
+    faults = faulty_messages(messages_of(spark, payloads), DRUG_RECORD)
+    assert tuples(faults, "faults.reason") == [(["unreadable"],)] * len(endings)
+
+
+def test_leaves_of_any_kind_keep_the_text_they_were_sent_with(spark):
+    leaves = ['{"mg":1.50}', "[1.50,2e3]", "-0", "-0.0", "1E+2", "9" * 30, "[]", "false"]
+    leaves += ['{ "hamLuong" : [ "]\\"}", "\\u1ec7é" ] }', "[" * 50 + "]" * 50]
+    members = [f'{{"x":[1.0],"hamLuong" :{leaf},"tuoiTho":{leaf}}}' for leaf in leaves]
+    bodies = [f'{{"result":{{"items":[{{"thongTinThuocCoBan":{m}}}]}}}}' for m in members]
+    records = explode_records(messages_of(spark, map(str.encode, members)), DRUG_RECORD)
+    items = flatten(unwrap_items(fetches_of(spark, bodies), DRUG_RECORD, []), DRUG_RECORD)
+    for found in (records, items):
+        assert tuples(found, "hamluong", "tuoitho") == sorted(zip(leaves, leaves))
+
+
 def test_values_that_are_no_strings_stand_for_their_json_text(spark):
     payload = (
         b'{"idThuoc": 12345678.0, "congTyDangKyId": 1e3, "hamLuong" : 1.50, "dotCap": true,'
@@ -206,7 +246,7 @@ def test_decoding_reverses_encoding(spark, records):
     rows = frame(spark, STAGING, [staged(n, "K", **fields) for n, fields in enumerate(records)])
     pages = encode_pages(rows, DRUG_RECORD, page=["batch_id"], order="arrival_id")
     back = decode(pages.select(F.col("payload").cast("binary")), DRUG_RECORD, keep=[])
-    original = rows.select(F.col("arrival_id").alias("pos"), *DRUG_RECORD.columns)
+    original = rows.select(F.col("arrival_id").cast("int").alias("pos"), *DRUG_RECORD.columns)
     assert_same_rows(back.toArrow(), original.toArrow())
 
 

@@ -67,6 +67,15 @@ def test_a_restart_finishes_the_interrupted_promote_and_spares_later_batches(loa
     assert names(loaded) == PROMOTED | {"idle": "meanwhile"}
 
 
+def test_an_interrupted_promote_is_remembered_through_other_writes(spark, loaded):
+    with crashing(loaded.staging, "retire"):
+        promote(loaded)
+    loaded.main.upsert(frame(spark, MAIN, [registration("new", june(9), tenthuoc="streamed")]))
+    loaded.main.replace(loaded.main.read())
+    assert promote(loaded).resumed
+    assert (names(loaded), loaded.staging.parts()) == (PROMOTED | {"new": "streamed"}, [])
+
+
 def test_a_promote_that_is_overtaken_by_another_fails_and_undoes_nothing(loaded, monkeypatch):
     upsert = loaded.main.upsert
 

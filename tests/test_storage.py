@@ -2,12 +2,14 @@
 
 import shutil
 from datetime import UTC, datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxmirror import scratch
-from rxmirror.files import ConcurrentWriteError, Folder
+from rxmirror.files import ConcurrentWriteError, Folder, Series
 from rxmirror.jobs.warehouse import Warehouse, set_up
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.session import overriding
@@ -105,26 +107,82 @@ def test_a_keyed_table_refuses_null_and_repeated_keys_and_stays_as_it_was(keyed,
     assert (keyed.version(), tuples(keyed.read())) == (1, before)
 
 
-def test_small_upserts_are_patches_until_there_are_too_many(keyed, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_PATCHES", 2)
-    state = {f"k{n}": n for n in range(100)}
+@pytest.fixture
+def bucketed(keyed, rows, monkeypatch):
+    """A table of 400 rows in 16 buckets, and its content."""
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 25)
+    state = {f"k{n}": n for n in range(400)}
     keyed.insert(rows(*state.items()))
-    first_read, first_state = keyed.read(), sorted(state.items())
-    full_copies = []
-    for changes in [{"k1": None, "new": 1}, {"new": 2}, {"k1": 3}, {"k2": 4}]:
-        keyed.upsert(rows(*changes.items()))
-        state |= changes
-        assert tuples(keyed.read()) == sorted(state.items())
-        full_copies.append(keyed.note()["full_copy"])
-    assert full_copies == [1, 1, 4, 4]
+    assert len(keyed.buckets()) == 16
+    return keyed, state
+
+
+def test_one_row_upserts_never_touch_another_bucket(bucketed, rows):
+    keyed, state = bucketed
+    first_read, first_state, rewritten = keyed.read(), sorted(state.items()), 0
+    for n in range(40):
+        before, change = keyed.buckets(), (f"k{n % 7 * 70}", None if n % 5 else -n)
+        keyed.upsert(rows(change))
+        state.update([change])
+        [(old, new)] = [pair for pair in zip(before, keyed.buckets()) if pair[0] != pair[1]]
+        rewritten += old.base != new.base
+    assert 0 < rewritten <= 20
+    assert tuples(keyed.read()) == sorted(state.items())
     assert tuples(first_read) == tuples(keyed.read(version=1)) == first_state
 
-    assert len(keyed.obsolete_paths()) == 3
     for path in keyed.obsolete_paths():
         shutil.rmtree(path)
+    assert keyed.obsolete_paths() == []
     assert tuples(keyed.read()) == sorted(state.items())
 
 
+def test_a_few_keys_are_looked_up_and_merged_without_the_other_buckets(bucketed, rows):
+    keyed, _ = bucketed
+    change = rows(("k5", -1))
+    needed = {Path(file).parent.name for file in keyed.read_around(change).inputFiles()}
+    assert len(needed) == 1
+    for folder in Path(keyed.folder.path).rglob("bucket_no=*"):
+        if folder.name not in needed:
+            for file in folder.glob("*.parquet"):
+                file.write_text("made unreadable for the test")
+    for _ in range(4):
+        keyed.upsert(change)
+    assert ("k5", -1) in tuples(keyed.read_around(change))
+
+
+def test_a_growing_table_gets_more_buckets(bucketed, rows, either_scale):
+    keyed, state = bucketed
+    for numbers, buckets in [(range(380, 420), 16), (range(390, 900), 38)]:
+        changes = {f"k{n}": -n - buckets for n in numbers}
+        keyed.upsert(rows(*changes.items()))
+        state |= changes
+        assert len(keyed.buckets()) == pytest.approx(buckets, abs=1)
+        assert tuples(keyed.read()) == sorted(state.items())
+
+
+def test_an_upsert_computes_its_rows_once(spark, keyed, rows):
+    keyed.insert(rows(("a", 1)))
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value, "int")
+    version = keyed.upsert(rows(("a", 2), ("b", 3)).withColumn("value", counted("value")))
+    assert tuples(keyed.read_written(version)) == tuples(keyed.read()) == [("a", 2), ("b", 3)]
+    assert calls.value == 2
+
+
+def test_retired_batches_of_a_stream_are_not_listed_again(batches, rows, monkeypatch):
+    for number in range(10_050):
+        Path(batches.folder.path, Series.member("stream-s", number)).mkdir(parents=True)
+    batches.retire(batches.parts())
+    batches.append(rows(("a", 1)), Series.member("s", 10_050))
+    assert not batches.append(rows(("a", 1)), Series.member("s", 7))
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.extend(names(*args)) or names(*args))
+    assert tuples(batches.read()) == [("a", 1)]
+    assert len(listed) < 100
+    assert len(batches.note(Series.member("retirements", 1))["retired"]) == 1
+
+
 def test_a_batch_table_keeps_repeats_but_takes_a_name_once(batches, rows):
     with pytest.raises(KeyRuleError):
         batches.append(rows(("a", 1), (None, 1)), "first")
@@ -183,6 +241,7 @@ def test_messages_map_to_and_from_kafka_records(spark):
 
 def test_a_kafka_subscription_names_its_servers_topic_and_start(spark):
     session = mock.Mock()
+    session.sparkContext.defaultParallelism = 4
     KafkaTopic(session, "a:1", "drugs", {"maxOffsetsPerTrigger": "9"}).subscribe("latest", True)
     session.readStream.format.assert_called_once_with("kafka")
     options = session.readStream.format().options.call_args.kwargs

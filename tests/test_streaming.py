@@ -7,24 +7,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rxmirror.jobs.promote import latest_staged
+from rxmirror.jobs.promote import latest_staged, promote
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.plans.cross_checks import sql_for
 from rxmirror.session import overriding
 from rxmirror.sources.dataset import Dataset
-from rxmirror.sources.tables import BatchTable
-from rxmirror.sources.topics import FolderTopic
+from rxmirror.sources.schemas import MESSAGES
+from rxmirror.sources.tables import KeyedTable
+from rxmirror.sources.topics import MAX_KAFKA_PARTITIONS, ArchivedTopic, FolderTopic
 from rxmirror.streaming.dedup import BoundedResendFilter, ResendFilter
 from rxmirror.streaming.events import VersionTracker, WithdrawalWatch
 from rxmirror.streaming.monitors import DowntimeMonitor, RegistrantTraffic, ThroughputMonitor
-from rxmirror.streaming.staging import stage_messages
-from rxmirror.streaming.subscription import Subscription
+from rxmirror.streaming.staging import StagingWriter, stage_messages
+from rxmirror.streaming.subscription import MicroBatch, Subscription
 from rxmirror.streaming.upsert import upsert_messages
 from tests.helpers import (
     Crash,
     assert_same_rows,
     crashing,
     deliver,
+    frame,
     june,
     message,
     query,
@@ -92,14 +94,45 @@ def test_a_strict_stream_stops_at_a_record_without_a_key(warehouse, topic, subsc
     assert (warehouse.staging.parts(), warehouse.quarantine.read().count()) == ([], 1)
 
 
-def test_batches_are_bounded_unless_a_stream_needs_message_order(spark, warehouse, tmp_path):
-    topic = FolderTopic(spark, f"{tmp_path}/topic", batch_bytes=1)
-    for number in (1, 2):
-        deliver(topic, message(number, [sent("K", june(number))]))
+def test_a_backlog_comes_in_bounded_batches_and_in_order(spark, data, tmp_path):
+    topic, messages = FolderTopic(spark, f"{tmp_path}/topic", batch_bytes=1), tuples(data.messages())
+    two_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}
+    with overriding(spark, two_files):
+        deliver(topic, *reversed(messages[:40]))
+        deliver(topic, *reversed(messages[40:]))
+    tracker = VersionTracker(spark, str(tmp_path))
+    tracker.start(Subscription(topic, f"{tmp_path}/checkpoint")).awaitTermination()
+    assert len(tracker.events.parts()) == 4
+    assert_matches_sql(tracker.events.read(), data, "stream_version_changes")
+
+
+def test_the_files_of_an_archive_may_come_in_any_order(spark, warehouse, tmp_path):
+    for number in (2, 1):
+        rows = frame(spark, MESSAGES, [message(number, [sent("K", june(1))])])
+        rows.coalesce(1).write.parquet(f"{tmp_path}/archive", mode="append")
+    topic = ArchivedTopic(spark, f"{tmp_path}/archive", batch_bytes=1)
     stage_messages(Subscription(topic, f"{tmp_path}/a"), warehouse).awaitTermination()
     tracker = VersionTracker(spark, str(tmp_path))
     tracker.start(Subscription(topic, f"{tmp_path}/b")).awaitTermination()
-    assert (len(warehouse.staging.parts()), len(tracker.events.parts())) == (2, 1)
+    assert (len(promote(warehouse).parts), len(tracker.events.parts())) == (2, 1)
+    assert tuples(warehouse.main.read("message_id"), "message_id") == [(2,)]
+
+
+def test_a_later_batch_wins_a_tie_even_from_a_shorter_kafka_partition(spark, warehouse):
+    write = StagingWriter(warehouse, arrival_offset=0)
+    for number, (offset, partition) in enumerate([(900, 0), (3, 1)]):
+        record = sent("K", june(1), tenThuoc=f"batch {number}")
+        rows = frame(spark, MESSAGES, [message(offset * MAX_KAFKA_PARTITIONS + partition, [record])])
+        write(MicroBatch(rows, number, "stream"))
+    promote(warehouse)
+    assert tuples(warehouse.main.read(), "tenthuoc") == [("batch 1",)]
+
+
+def test_staging_and_quarantine_share_one_read(warehouse, topic, subscription):
+    deliver(topic, message(1, [sent("K")]), message(2, b"unreadable"))
+    running = stage_messages(subscription, warehouse)
+    running.awaitTermination()
+    assert sum(progress.numInputRows for progress in running.recentProgress) == 2
 
 
 def test_one_machine_keeps_state_in_no_more_partitions_than_cores(spark, subscription, tmp_path):
@@ -155,6 +188,16 @@ def test_a_record_is_forgotten_after_the_lookback(spark, topic, subscription, tm
     assert resends.memory.read().count() == 1
 
 
+def test_short_batches_do_not_pile_up_in_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BoundedResendFilter, "PARTS_PER_STRETCH", 1)
+    resends = BoundedResendFilter(spark, str(tmp_path))
+    for number, key in enumerate("abca"):
+        rows = frame(spark, MESSAGES, [message(number, [sent(key)], june(1, 0, number))])
+        resends.handle(MicroBatch(rows, number, "stream"))
+    assert len(resends.memory.parts()) == 2
+    assert tuples(resends.records.read(), "sodangky") == [("a",), ("b",), ("c",)]
+
+
 def test_version_changes(spark, data, feed, tmp_path, either_scale):
     tracker = VersionTracker(spark, str(tmp_path))
     feed(tracker.start)
@@ -172,9 +215,9 @@ def test_a_stop_between_events_and_state_repeats_no_event(spark, topic, subscrip
     assert events == [(1, None), (2, june(2))]
 
 
-def test_withdrawal_alerts(spark, data, feed, tmp_path, monkeypatch):
-    monkeypatch.setattr(BatchTable, "MAX_PARTS", 1)
-    watch = WithdrawalWatch(spark, str(tmp_path), data.registry)
+def test_withdrawal_alerts(spark, data, feed, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 4)
+    watch = WithdrawalWatch(spark, str(tmp_path), warehouse.load(data.registry()).main.read_around)
     feed(watch.start)
     assert_matches_sql(watch.alerts.read(), data, "stream_withdrawal_alerts")
 
@@ -184,7 +227,7 @@ def test_withdrawal_alerts(spark, data, feed, tmp_path, monkeypatch):
     [
         (ThroughputMonitor, lambda monitor: monitor.hours.read(), "stream_throughput_hourly"),
         (DowntimeMonitor, lambda monitor: monitor.sessions.read(), "stream_downtime_sessions"),
-        (RegistrantTraffic, RegistrantTraffic.leaders, "stream_top_registrants_sliding"),
+        (RegistrantTraffic, lambda traffic: traffic.leaders.read(), "stream_top_registrants_sliding"),
     ],
     ids=["throughput", "downtime", "registrants"],
 )

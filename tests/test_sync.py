@@ -1,8 +1,11 @@
+from datetime import datetime
+
 import pytest
 
 from rxmirror.jobs.sync import sync
 from rxmirror.jobs.warehouse import set_up
 from rxmirror.layout import INT, TIME, Field, RecordLayout
+from rxmirror.plans.loads import sync_successive_crawls
 from tests.helpers import (
     STAGING,
     body,
@@ -16,6 +19,7 @@ from tests.helpers import (
     staged,
     tuples,
 )
+from tests.odd_dataset import write_dataset
 
 STOPS = [
     ("topic", "publish"),
@@ -48,6 +52,36 @@ def test_after_a_stop_anywhere_a_restart_ends_with_the_same_table(
     assert tuples(warehouse.quarantine.read(), "faults") == [([{"pos": 2, "reason": "null_key"}],)]
 
 
+def test_the_topic_beats_the_backlog_whatever_its_message_ids(spark, warehouse, topic, tmp_path):
+    warehouse.load(staging=frame(spark, STAGING, [staged(5, "K", june(1), tenthuoc="staging")]))
+    deliver(topic, message(-(1 << 62), [sent("K", june(1), tenThuoc="topic")]))
+    sync(portal(spark, [], []), topic, warehouse, f"{tmp_path}/checkpoint")
+    assert tuples(warehouse.main.read(), "tenthuoc") == [("topic",)]
+
+
+def test_successive_crawls_carry_their_start_forward_in_the_portal_zone(spark, tmp_path):
+    def item(record_id, run_id, key, version):
+        place = {"record_id": record_id, "run_id": run_id, "skip_count": 0}
+        return place | {"sodangky": key, "lastmodificationtime": version}
+
+    runs = [(1, "a", june(10), june(20), 9), (2, "b", june(1), None, 9), (3, "a", june(21), None, 9)]
+    items = [
+        item(-1, 2, "tie", "2025-06-01"),
+        item(1, 1, "tie", "2025-05-31T17:00:00Z"),
+        item(2, 1, "replaced", "2026-01-01"),
+        item(3, 1, "undated", None),
+        item(4, 3, "replaced", "2025-06-09T07:00:01"),
+        item(5, 3, "on the threshold", "2025-06-09T07:00:00"),
+        item(6, 99, "of no run", "2025-06-30"),
+    ]
+    data_dir = write_dataset(tmp_path, {"crawl_runs": runs, "portal_records": items})
+    main = sync_successive_crawls(spark, str(data_dir))
+    assert tuples(main, "sodangky", "lastmodificationtime", "record_id", "sync_no") == [
+        ("replaced", june(9).replace(second=1), 4, 2),
+        ("tie", datetime(2025, 5, 31, 17), 1, 1),
+    ]
+
+
 def test_another_layout_runs_through_the_same_jobs(spark, topic, tmp_path):
     permits = RecordLayout(
         (Field("permitNo"), Field("beds", INT, parent="site"), Field("editedAt", TIME)),
