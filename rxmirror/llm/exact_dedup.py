@@ -196,11 +196,13 @@ class DedupIndex:
             }
         )
         members = written(members.withColumn("text", F.when(F.col("leads"), F.col("text")))).rows
-        group = Window.partitionBy("digest", "text")
-        groups = members.where("leads").select(
-            "leader",
-            F.max("key").over(group).alias("keeper"),
-            F.sum("members").over(group).alias("group_size"),
+        # A text has at most one leader per salt.
+        groups = (
+            members.where("leads")
+            .groupBy("digest", "text")
+            .agg(F.collect_list("key").alias("leaders"), F.sum("members").alias("group_size"))
+            .selectExpr("leaders", "array_max(leaders) AS keeper", "group_size")
+            .selectExpr("explode(leaders) AS leader", "keeper", "group_size")
         )
         kept = F.col("leads") & (F.col("key") == F.col("keeper"))
         return members.join(groups.hint("merge"), "leader").select(
