@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxmirror.llm.sieve import sift
 from rxmirror.llm.workers import prepare_workers
 from rxmirror.operators.joins import lookup
 from rxmirror.scratch import written
@@ -77,24 +78,6 @@ def _anchors(halves: DataFrame, reach: int) -> DataFrame:
     return near.select("half", anchor.alias("anchor"))
 
 
-def _to_inhabited(visits: DataFrame, homes: DataFrame) -> DataFrame:
-    """Drop visits to anchors where nobody lives, before they are shuffled.
-
-    The broadcast map has one bit per anchor, so it never holds more than 16 MiB.
-    """
-    page, word = F.expr("anchor >> 12").alias("page"), F.expr("int(anchor >> 6 & 63)").alias("word")
-    pages = (
-        homes.groupBy(page, word)
-        .agg(F.expr("bit_or(shiftleft(1L, int(anchor & 63))) AS bits"))
-        .groupBy("page")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("sparse"))
-        .selectExpr("page", "transform(sequence(0, 63), n -> coalesce(sparse[n], 0L)) AS words")
-    )
-    inhabited = F.getbit(F.get("words", word), F.expr("int(anchor & 63)")) == 1
-    visits = visits.select("*", page).join(F.broadcast(pages), "page")
-    return visits.where(inhabited).select("half", "anchor")
-
-
 def _close_halves(halves: DataFrame, count: int, thresholds: list[int]) -> DataFrame:
     """Each ``resident`` half with itself and every lower ``visitor`` within its threshold."""
     side = F.shiftright("half", _CODE_BITS).cast("int")
@@ -109,9 +92,10 @@ def _close_halves(halves: DataFrame, count: int, thresholds: list[int]) -> DataF
     )
     residents = homes.withColumnRenamed("half", "resident").hint("merge")
     distance = F.bit_count(F.col("half").bitwiseXOR(F.col("resident")))
+    # A visit to an anchor where nobody lives needn't be shuffled.
+    visits, _ = sift(visits, homes, F.col("anchor"))
     return (
-        _to_inhabited(visits, homes)
-        .join(residents, "anchor")
+        visits.join(residents, "anchor")
         .where((F.col("half") <= F.col("resident")) & (distance <= F.get(F.lit(thresholds), side)))
         .select("resident", F.col("half").alias("visitor"))
     )

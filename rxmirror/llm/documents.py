@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxmirror.functions.rows import unused_name
+from rxmirror.llm.sieve import join_few
 from rxmirror.scratch import written
 
 
@@ -24,14 +26,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_of()).alias("content"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row per value of ``key``. The row's content decides which, so reruns agree."""
     place = unused_name(rows, "place")
@@ -43,11 +37,11 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
     ``verdicts`` has the ``key`` (see ``document_key``) of every row that has a duplicate, and
-    whether it is ``kept``. A kept key leaves one row, however often that row was repeated. If the
-    verdicts are few, the other documents aren't shuffled.
+    whether it is ``kept``. A kept key leaves one row, however often that row was repeated. The
+    other documents aren't shuffled.
     """
-    key = unused_name(docs, "key")
+    key, kept = unused_name(docs, "key"), unused_name(docs, "kept")
     keyed = docs.withColumn(key, document_key())
-    judged = written(verdicts.select(F.col("key").alias(key), "kept")).join_side
-    winners = one_per_key(keyed.join(judged.where("kept"), key, "left_semi"), key)
-    return keyed.join(judged, key, "left_anti").union(winners).drop(key)
+    judged = written(verdicts.select("key", "kept").toDF(key, kept))
+    winners = one_per_key(join_few(keyed, judged.where(F.col(kept)), key, "left_semi"), key)
+    return join_few(keyed, judged, key, "left_anti").union(winners).drop(key)

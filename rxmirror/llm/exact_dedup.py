@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from rxmirror.files import Folder
 from rxmirror.llm.cuckoo import CuckooFilter
 from rxmirror.llm.documents import document_key, survivors, text_of
+from rxmirror.llm.sieve import join_few
 from rxmirror.llm.workers import prepare_workers
-from rxmirror.operators.joins import lookup, restrict_to, salt
+from rxmirror.operators.joins import lookup, salt
 from rxmirror.scratch import Saved, written
 from rxmirror.session import spread_factor
 
@@ -171,11 +172,13 @@ class DedupIndex:
         digests = asking.select("digest").distinct()
         _, hits = _run_shards(_probe, self.shards, self.filters, digests.limit(0), digests)
         buckets = [bucket for (bucket,) in hits.select(_bucket()).distinct().collect()]
+        hits, stored = written(hits), self.content.where(F.col("bucket").isin(buckets))
         holders = (
-            restrict_to(self.content.where(F.col("bucket").isin(buckets)), hits, ["digest"])
+            join_few(stored, hits, "digest", "left_semi")
             .groupBy("digest", "text")
             .agg(F.max("key.doc_id").alias("keep_id"))
         )
+        asking = join_few(asking, hits, "digest", "left_semi")
         found = lookup(asking, written(holders), ["digest", "text"], "key", "inner")
         return found.select("key.doc_id", "keep_id")
 
@@ -185,7 +188,7 @@ class DedupIndex:
 
     def _verify(self, suspects: Saved) -> DataFrame:
         """Group the suspects by their full texts: in salted buckets, then the buckets' leaders."""
-        texts = self.content.select("key", "text").join(suspects.join_side, "key")
+        texts = join_few(self.content.select("key", "text"), suspects, "key")
         bucket = Window.partitionBy("digest", "salt", "text").orderBy(F.desc("key"))
         whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         members = texts.withColumn("salt", salt(texts, "key")).withColumns(

@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxmirror.llm.documents import document_key, one_per_key, text_of, unused_name
+from rxmirror.functions.rows import unused_name
+from rxmirror.llm.documents import document_key, one_per_key, text_of
 from rxmirror.operators.joins import lookup
 from rxmirror.operators.sequences import Sequences, rows_before, sum_before
 from rxmirror.scratch import Saved, checkpointed, written

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from rxmirror.llm.documents import text_of, unused_name
+from rxmirror.functions.rows import unused_name
+from rxmirror.llm.documents import text_of
 from rxmirror.llm.factorization import FactorizationMachine, SparseRow, Training
 from rxmirror.llm.workers import add_by_batch, add_by_row
 

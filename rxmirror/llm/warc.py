@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from rxmirror.files import Folder
 from rxmirror.llm.documents import text_of
+from rxmirror.llm.sieve import join_few
 from rxmirror.llm.workers import prepare_workers
 from rxmirror.operators.joins import lookup
 from rxmirror.scratch import written
@@ -119,7 +120,7 @@ def page_records(
             "Content-Length": F.length("http_head") + F.length("data"),
         },
     )
-    blocks = rows.join(revisits.join_side, "key", "left").withColumns(
+    blocks = join_few(rows, revisits, "key", "left").withColumns(
         {
             "record_id": _record_id(F.col("key")),
             "chunk_no": F.lit(0),

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from rxmirror.files import Folder
-from rxmirror.llm.documents import unused_name
+from rxmirror.functions.rows import unused_name
 from rxmirror.scratch import temporary_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
