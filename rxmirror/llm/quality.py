@@ -41,7 +41,7 @@ _SHORT_WORD, _LONG_WORD, _MANY_WORDS = 3, 20, 100_000
 _LEVELS = 10
 _METADATA_BUCKETS = 1 << 10
 # Words are many and each is rare, so they are held closer to zero than the other features.
-_WORD_PENALTY, _OTHER_PENALTY = 20.0, 4.0
+_WORD_PENALTY, _OTHER_PENALTY = 10.0, 0.5
 
 
 def _repeated_share(hashes: np.ndarray) -> float:
