@@ -129,7 +129,7 @@ class DedupIndex:
 
     @classmethod
     def of(cls, docs: DataFrame, shards: int | None = None) -> "DedupIndex":
-        """Index ``docs``. A task holds one shard's digests; name more ``shards`` to allow growth."""
+        """Index ``docs``. A task holds one shard's digests; more ``shards`` allow for growth."""
         spark, content = docs.sparkSession, _content(docs)
         prepare_workers(spark)
         keys = written(content.select("key", "digest"))

@@ -74,8 +74,8 @@ def _schedule(documents: DataFrame, budget: float, max_epochs: int, seed: int) -
         .select("queue", turn.alias("turn"), "size", "target")
     )
     queued = Sequences.of(entries, ["queue"], ["turn"]).measure(ahead=sum_before(F.col("size")))
-    finish = (F.col("ahead") + F.col("size")) / F.col("target")
-    timed = written(queued.rows.select(F.struct(finish.alias("finish"), "turn").alias("at"), "size"))
+    finish = ((F.col("ahead") + F.col("size")) / F.col("target")).alias("finish")
+    timed = written(queued.rows.select(F.struct(finish, "turn").alias("at"), "size"))
     merged = Sequences.of(timed, [], ["at"]).measure(
         spent=sum_before(F.col("size")), position=rows_before()
     )
@@ -147,7 +147,7 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix in its order: a row of ``docs`` per draw, with exactly the columns it came with."""
+        """The mix in its order: a row of ``docs`` per draw, with the columns it came with."""
         key, at = unused_name(self.docs, "key"), unused_name(self.docs, "position")
         distinct = one_per_key(self.docs.withColumn(key, _key()), key)
         drawn = distinct.join(self._positions().toDF(key, at), key)

@@ -48,7 +48,7 @@ class UnigramCounter:
         self._unknown_score = min(self._pieces.values()) - _UNKNOWN_PENALTY
         prefixes = sorted({piece[: n + 1] for piece in self._pieces for n in range(len(piece))})
         numbers = {prefix: number for number, prefix in enumerate([*prefixes, ""])}
-        self._steps = pd.Index([numbers[prefix[:-1]] << 32 | ord(prefix[-1]) for prefix in prefixes])
+        self._steps = pd.Index([numbers[text[:-1]] << 32 | ord(text[-1]) for text in prefixes])
         self._match_scores = np.array([self._pieces.get(prefix, -np.inf) for prefix in numbers])
         self._empty_match = numbers[""]
 
@@ -93,7 +93,8 @@ class UnigramCounter:
         totals, nodes = scores + gains, np.arange(len(parents))
         best = totals.shape[1] - 1 - totals[:, ::-1].argmax(axis=1)
         added = np.where(unknown & (best == 0), utf8_lengths(characters), 1)
-        own = totals[nodes, best], tokens[nodes, best] + added, np.full_like(best, self._empty_match)
+        fresh = np.full_like(best, self._empty_match)
+        own = totals[nodes, best], tokens[nodes, best] + added, fresh
         columns = map(np.column_stack, zip(own, (scores, tokens, matches), strict=True))
         return _Level(*(table[:, : self._longest] for table in columns))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import permutations
 
 from rxmirror.llm import plans
 from rxmirror.llm.chats import ChatTemplate, format_chats, maximal_conversations
@@ -43,7 +44,8 @@ def test_exactly_the_conversations_that_nothing_continues_stay(spark, either_sca
 def test_a_long_conversation_is_rendered_whole_in_parts(spark, either_scale):
     long = [(("user", "assistant")[n % 2], f"🙂 {n}") for n in range(250)]
     parts = dicts(format_chats(logged(spark, [long[:120], long]), turns_per_part=100).sort("part"))
-    assert [(p["conv_id"], p["part"], p["n_turns"]) for p in parts] == [(1, n, 250) for n in range(3)]
+    described = [(part["conv_id"], part["part"], part["n_turns"]) for part in parts]
+    assert described == [(1, number, 250) for number in range(3)]
     assert "".join(part["text"] for part in parts) == chat_ml(long)
     trained = [p["text"][span["start"] : span["end"]] for p in parts for span in p["trained_spans"]]
     assert trained == [f"{text}<|im_end|>" for _, text in long[1::2]]
@@ -88,7 +90,9 @@ def test_the_log_is_rendered_without_python(spark, dataset):
     sql = "SELECT conv_id, list([role, text] ORDER BY turn) AS turns FROM conversations GROUP BY 1"
     texts = {row["conv_id"]: chat_ml(row["turns"]) for row in query(dataset, sql).to_pylist()}
     outdone = {
-        a for a in texts for b in texts if texts[b].startswith(texts[a]) and (texts[b], -b) > (texts[a], -a)
+        a
+        for a, b in permutations(texts, 2)
+        if texts[b].startswith(texts[a]) and (texts[b] != texts[a] or b < a)
     }
     chats = plans.formatted_chats(spark, dataset)
     assert tuples(chats, "conv_id", "text") == sorted((n, texts[n]) for n in texts.keys() - outdone)

@@ -21,7 +21,7 @@ def expected_groups(rows):
     groups = {}
     for doc_id, text in rows:
         groups.setdefault(text or "", []).append(doc_id)
-    ranked = (sorted(ids, key=lambda n: (n is not None, n), reverse=True) for ids in groups.values())
+    ranked = (sorted(ids, key=lambda n: (n is not None, n))[::-1] for ids in groups.values())
     return Counter(
         (n, ids[0], len(ids), place == 0) for ids in ranked for place, n in enumerate(ids)
     )

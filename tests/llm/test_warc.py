@@ -27,7 +27,8 @@ def record(name, block, *fields):
 
 
 def test_a_page_becomes_a_standard_record_in_a_gzip_member_of_its_own(spark, tmp_path):
-    pages = frame(spark, PAGES, [(1, "http://a.example/x y\r\nWARC-Type: evil", "é"), (2, None, "")])
+    url = "http://a.example/x y\r\nWARC-Type: evil"
+    pages = frame(spark, PAGES, [(1, url, "é"), (2, None, "")])
     when = datetime(2025, 6, 30, 12, tzinfo=UTC)
     warc.write_archives(warc.page_records(pages.coalesce(1), fetched_at=when), f"{tmp_path}/out")
     (file,) = (tmp_path / "out").glob("*.warc.gz")
