@@ -150,8 +150,9 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
 def _promote_database(spark: SparkSession, args: Namespace) -> None:
     """Promote from a database's staging table into its main table, in one transaction."""
     database = _database(spark)
-    staging, main = staging_table(spark, database, args.staging), main_table(spark, database, args.main)
-    print(f"{promote_in_database(staging, main)} staged rows promoted")
+    staging = staging_table(spark, database, args.staging)
+    promoted = promote_in_database(staging, main_table(spark, database, args.main))
+    print(f"{promoted} staged rows promoted")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

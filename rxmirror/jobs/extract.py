@@ -138,7 +138,8 @@ def _sift_archive(
     )
     outcomes = checkpointed(runs.join(cursors, "job_name", "left"), **_outcome_totals())
     items = flatten(crawl.items, layout, [*PAGE, "record_id"])
-    items = lookup(items, outcomes.select("run_id", "last_crawl_time"), ["run_id"], "record_id", "inner")
+    of_runs = outcomes.select("run_id", "last_crawl_time")
+    items = lookup(items, of_runs, ["run_id"], spread_by="record_id", how="inner")
     text = F.col(layout.version)
     version = parse_time(text, source_zone)
 

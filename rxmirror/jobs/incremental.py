@@ -29,7 +29,7 @@ class IncrementalLoad:
     lookback: timedelta = DEFAULT_LOOKBACK
 
     def table(self, spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
-        """The current-state table. A row remembers the ``load`` that wrote it, and its ``action``."""
+        """The current-state table. A row remembers its last ``load`` and that one's ``action``."""
         last_write = StructType().add("load", "long").add("action", "string")
         return KeyedTable.ensure(spark, path, TableSpec(schema, self.keys, last_write))
 

@@ -130,9 +130,8 @@ def daily_promote_log(main: DataFrame, staged: DataFrame, layout: RecordLayout)
     ``regressed`` counts the updates that put an earlier version in place of a later one.
     """
     key, version = layout.key, layout.version
-    dated = staged.select(
-        key, F.col("staged_at").cast("date").alias("promote_date"), version, *arrival_columns(staged)
-    )
+    date = F.col("staged_at").cast("date").alias("promote_date")
+    dated = staged.select(key, date, version, *arrival_columns(staged))
     rank = staged_rank(dated, layout)
     daily = best_with_totals(dated, [key, "promote_date"], rank, staged=F.count("*"))
     # The stored rows come first, under a null date. A key has at most one row per date.
@@ -159,6 +158,6 @@ def _staged(warehouse: Warehouse, parts: Sequence[str]) -> DataFrame:
 def _commit(warehouse: Warehouse, based_on: int, changes: DataFrame, parts: list[str]) -> Promotion:
     if not parts:
         return Promotion(parts, based_on)
-    main = warehouse.main
-    version = main.upsert(changes.drop("batch_id", "staged_at"), based_on, lasting={"promoted": parts})
+    main, changes = warehouse.main, changes.drop("batch_id", "staged_at")
+    version = main.upsert(changes, based_on, lasting={"promoted": parts})
     return Promotion(parts, version, main.read_written(version))

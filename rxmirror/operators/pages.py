@@ -179,8 +179,8 @@ def complete_runs(
     """
     pages = _fetched_pages(fetches, page_size)
     outcomes = checkpointed(_run_outcomes(runs, pages, page_size), **totals)
-    complete = outcomes.where(F.isnull("failure")).select("run_id")
-    chosen = pages.where(F.isnotnull("first_usable")).join(complete.join_side, "run_id", "left_semi")
+    complete = outcomes.where(F.isnull("failure")).select("run_id").join_side
+    chosen = pages.where(F.isnotnull("first_usable")).join(complete, "run_id", "left_semi")
     return outcomes, chosen.select(*PAGE, F.col("first_usable").alias("fetch_id"))
 
 

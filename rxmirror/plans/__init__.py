@@ -1,6 +1,6 @@
 """Ready-made queries over a dataset folder: functions from ``(spark, data_dir)`` to a DataFrame.
 
 A dataset is never changed. A plan that runs a job does so on its own copies of the tables, in a
-new folder under ``spark.checkpoint.dir``, and returns what the job stored there. A plan that stores one
-table, such as a history or a quarantine, writes it to the new folder ``store`` if that is given.
+new folder under ``spark.checkpoint.dir``, and returns what the job stored there. A plan that keeps
+a table, such as a history or a quarantine, writes it to the new folder ``store`` if that is given.
 """

@@ -152,16 +152,18 @@ def sync_successive_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = data.runs().join(items.select("run_id").distinct(), "run_id", "left_semi")
     turn = F.row_number().over(Window.partitionBy("job_name").orderBy("run_id"))
     crawls = checkpointed(archived.withColumn("sync_no", turn), syncs=F.max("sync_no"))
+    timing = {"source_zone": PORTAL_ZONE, "cursor_time": "start"}
     first_messages = [box.topic.next_id()]
     for done in range(crawls.totals["syncs"] or 0):
         source = ArchivedCrawl(crawls.rows.where(F.col("sync_no") == done + 1), items)
-        sync(source, box.topic, warehouse, box.checkpoint, source_zone=PORTAL_ZONE, cursor_time="start")
+        sync(source, box.topic, warehouse, box.checkpoint, **timing)
         first_messages.append(box.topic.next_id())
 
-    record_ids = F.split(F.col("headers")["record_ids"], ",").cast("array<bigint>")
-    origins = box.topic.read().select("message_id", F.posexplode(record_ids).alias("pos", "record_id"))
+    record_ids = F.posexplode(F.split(F.col("headers")["record_ids"], ",").cast("array<bigint>"))
+    origins = box.topic.read().select("message_id", record_ids.alias("pos", "record_id"))
     sync_no = count_of(F.col("message_id") >= first for first in first_messages).alias("sync_no")
-    main = warehouse.main.read("message_id", "pos").join(origins.hint("merge"), ["message_id", "pos"])
+    place = ["message_id", "pos"]
+    main = warehouse.main.read(*place).join(origins.hint("merge"), place)
     return main.select(*DRUG_RECORD.columns, "record_id", sync_no)
 
 

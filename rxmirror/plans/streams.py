@@ -23,7 +23,9 @@ def _open(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Sandbox, Su
     return box, box.subscribe(Dataset(spark, data_dir).topic())
 
 
-def _open_in_order(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Sandbox, Subscription]:
+def _open_in_order(
+    spark: SparkSession, data_dir: str, purpose: str
+) -> tuple[Sandbox, Subscription]:
     """Sort the messages into a topic, so that a backlog of any size comes in bounded batches."""
     box = Sandbox(spark, purpose)
     box.topic.restore(Dataset(spark, data_dir).topic().read())

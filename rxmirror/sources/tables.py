@@ -136,6 +136,22 @@ class Bucket:
     patch_rows: float = 0
     patch_key_bytes: float = 0
 
+    def plus(self, rows: float, key_bytes: float) -> "Bucket":
+        rows, key_bytes = self.patch_rows + rows, self.patch_key_bytes + key_bytes
+        return replace(self, patch_rows=rows, patch_key_bytes=key_bytes)
+
+
+@dataclass(frozen=True)
+class _Change:
+    """The rows that were written to the ``draft`` of a ``version``, and what was measured."""
+
+    rows: DataFrame
+    draft: str
+    version: str
+    count: int
+    key_bytes: int
+    touched: Sequence[int]
+
 
 class KeyedTable(_Table):
     """A table with one row per key, kept as numbered versions, in which a change costs its size.
@@ -222,13 +238,16 @@ class KeyedTable(_Table):
 
     def obsolete_paths(self) -> list[str]:
         """The earlier versions, or the parts of them, that the current one doesn't build on."""
-        *earlier, current = [0, *self._versions.after(0)]
-        needed = {name for bucket in self.buckets(current) for name in (bucket.base, bucket.patch)}
+        versions = self._versions.after(0)
+        current = self.buckets(max(versions, default=0))
+        needed = {name for bucket in current for name in (bucket.base, bucket.patch)}
         obsolete = []
-        for version in map(self._versions.__getitem__, earlier[1:]):
-            filed = f"{version}/{self._FILED}"
-            parts = [f"{filed}/{name}" for name in self.folder.child(filed).names("bucket")]
-            parts += (f"{version}/{name}" for name in self.folder.child(version).names(self._WRITTEN))
+        for version in map(self._versions.__getitem__, versions[:-1]):
+            parts = [
+                f"{folder}/{name}"
+                for folder in (version, f"{version}/{self._FILED}")
+                for name in self.folder.child(folder).names(self._WRITTEN, "bucket_no=")
+            ]
             unused = [part for part in parts if part not in needed]
             obsolete += [version] if unused == parts else unused
         return self._paths(obsolete)
@@ -240,7 +259,7 @@ class KeyedTable(_Table):
         return F.pmod(F.xxhash64(*(self.spec.bucket_by or self.spec.keys)), F.lit(buckets))
 
     def _read(self, buckets: Collection[Bucket], optional: Sequence[str]) -> DataFrame:
-        """Only the patched buckets are joined, and without a shuffle while the patches are small."""
+        """Only patched buckets are joined, and without a shuffle while the patches are small."""
         rows = self._scan([b.base for b in buckets if b.base and not b.patch], optional)
         if patched := [bucket for bucket in buckets if bucket.patch]:
             patches = self._scan([bucket.patch for bucket in patched], optional)
@@ -267,80 +286,61 @@ class KeyedTable(_Table):
                 touched=F.collect_set(self._bucket_number(len(buckets))),
             )
             if found["count"]:
-                changes = self.spark.read.schema(spec.schema_with(*spec.optional.names)).parquet(path)
+                stored = self.spark.read.schema(spec.schema_with(*spec.optional.names))
+                change = _Change(stored.parquet(path), draft, name, **found)
                 _, buckets = run_together(
                     self.spark,
-                    lambda: self._check_keys(changes),
-                    lambda: self._file(changes, buckets, draft, name, **found),
+                    lambda: self._check_keys(change.rows),
+                    lambda: self._merge(change, buckets),
                 )
             elif keep_stored and not note:
                 raise _NothingChanged
             record["buckets"] = [astuple(bucket) for bucket in buckets]
         return based_on + 1
 
-    def _file(
-        self,
-        changes: DataFrame,
-        buckets: list[Bucket],
-        draft: str,
-        name: str,
-        count: int,
-        key_bytes: int,
-        touched: Sequence[int],
-    ) -> list[Bucket]:
-        """Merge ``changes`` into the buckets that they touch, and return all buckets."""
-        grown = {
-            number: replace(
-                buckets[number],
-                patch_rows=buckets[number].patch_rows + count / len(touched),
-                patch_key_bytes=buckets[number].patch_key_bytes + key_bytes / len(touched),
-            )
-            for number in touched
-        }
-        patched = {
-            n: b for n, b in grown.items() if b.patch_rows <= self.MAX_PATCH_SHARE * b.base_rows
-        }
-        merged = [replace(b, base=None) if n in patched else b for n, b in grown.items()]
-        most_rows = count + sum(bucket.base_rows + bucket.patch_rows for bucket in buckets)
+    def _merge(self, change: _Change, buckets: list[Bucket]) -> list[Bucket]:
+        """Merge a change into the patches or the whole of its buckets, and return all buckets."""
+        most_rows = change.count + sum(bucket.base_rows + bucket.patch_rows for bucket in buckets)
         if most_rows > 2 * self.BUCKET_ROWS * len(buckets):
             touched = range(int(most_rows // self.BUCKET_ROWS))
-            merged, patched, buckets = buckets, {}, [Bucket()] * len(touched)
-
-        if any(bucket.base or bucket.patch for bucket in merged):
-            changes = self._overlay(self._read(merged, self.spec.optional.names), changes, key_bytes)
-            folders, base_rows = self._write_buckets(changes, draft, len(buckets), touched, patched)
-        elif len(touched) > 1:
-            folders, base_rows = self._write_buckets(changes, draft, len(buckets), touched, patched)
+            rewritten, patched, buckets = buckets, {}, [Bucket()] * len(touched)
         else:
-            folders, base_rows = {touched[0]: self._WRITTEN}, count
+            touched, limit = change.touched, self.MAX_PATCH_SHARE
+            each = change.count / len(touched), change.key_bytes / len(touched)
+            grown = {number: buckets[number].plus(*each) for number in touched}
+            patched = {n: b for n, b in grown.items() if b.patch_rows <= limit * b.base_rows}
+            rewritten = [replace(b, base=None) if n in patched else b for n, b in grown.items()]
+
+        rows = change.rows
+        if any(bucket.base or bucket.patch for bucket in rewritten):
+            stored = self._read(rewritten, self.spec.optional.names)
+            rows = self._overlay(stored, rows, change.key_bytes)
+        if rows is change.rows and len(touched) == 1:
+            folders, base_rows = {touched[0]: self._WRITTEN}, change.count
+        else:
+            folders, base_rows = self._file(rows, change.draft, len(buckets), touched, patched)
 
-        buckets = list(buckets)
+        buckets, bases = list(buckets), len(folders) - len(patched)
         for number, folder in folders.items():
+            path = f"{change.version}/{folder}"
             if number in patched:
-                buckets[number] = replace(patched[number], patch=f"{name}/{folder}")
+                buckets[number] = replace(patched[number], patch=path)
             else:
-                buckets[number] = Bucket(f"{name}/{folder}", base_rows / (len(folders) - len(patched)))
+                buckets[number] = Bucket(path, base_rows / bases)
         return buckets
 
-    def _write_buckets(
-        self,
-        rows: DataFrame,
-        draft: str,
-        buckets: int,
-        touched: Sequence[int],
-        patched: Collection[int],
+    def _file(
+        self, rows: DataFrame, draft: str, buckets: int, touched: Sequence[int], patched: Collection
     ) -> tuple[Mapping[int, str], int]:
         """Write a folder per bucket. Returns their names, and how many rows aren't in patches."""
-        path = f"{draft}/{self._FILED}"
         if len(touched) == 1:
-            folder = f"{self._FILED}/bucket_no={touched[0]}"
-            found = write_measuring(rows, f"{draft}/{folder}", count=F.count("*"))
-            return {touched[0]: folder}, found["count"]
-        numbered = rows.withColumn("bucket_no", self._bucket_number(buckets))
+            rows = rows.withColumn("bucket_no", F.lit(touched[0]))
+        else:
+            rows = rows.withColumn("bucket_no", self._bucket_number(buckets))
+            rows = rows.hint("rebalance", "bucket_no")
+        path = f"{draft}/{self._FILED}"
         in_base = F.expr(f"bucket_no NOT IN ({', '.join(map(str, [-1, *patched]))})")
-        found = write_measuring(
-            numbered.hint("rebalance", "bucket_no"), path, ["bucket_no"], count=F.count_if(in_base)
-        )
+        found = write_measuring(rows, path, ["bucket_no"], count=F.count_if(in_base))
         names = Folder(self.spark, path).names("bucket_no=")
         return {int(n.partition("=")[2]): f"{self._FILED}/{n}" for n in names}, found["count"]
 

@@ -22,7 +22,7 @@ Position = str | int
 
 
 class Topic(Protocol):
-    """What a stream needs from a topic. If it ``keeps_order``, even bounded batches come in order."""
+    """What a stream needs from a topic. If it ``keeps_order``, all batches come in order."""
 
     spark: SparkSession
     keeps_order: bool

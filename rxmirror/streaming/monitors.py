@@ -136,7 +136,10 @@ class RegistrantTraffic:
         self.places = places
         counts = f"{REGISTRANT} bigint, records bigint"
         hours = TableSpec.of(
-            f"hour_start timestamp_ntz, {counts}", "hour_start", REGISTRANT, bucket_by=["hour_start"]
+            f"hour_start timestamp_ntz, {counts}",
+            "hour_start",
+            REGISTRANT,
+            bucket_by=["hour_start"],
         )
         leaders = TableSpec.of(
             f"window_start timestamp_ntz, place int, {counts}, window_records bigint",

@@ -38,11 +38,12 @@ def with_quarantine(
         .withColumn("payload", F.when(is_faulty, F.col("payload")))
         .persist()
     )
+    faulty = parsed.where(is_faulty).drop("records")
     try:
         run_together(
             warehouse.spark,
             lambda: handle(replace(batch, rows=parsed)),
-            lambda: warehouse.quarantine.append(parsed.where(is_faulty).drop("records"), batch.name),
+            lambda: warehouse.quarantine.append(faulty, batch.name),
         )
     finally:
         parsed.unpersist()

@@ -99,8 +99,9 @@ def test_a_kafka_address(spark):
 
 def test_options_reach_the_kafka_connector(spark, tmp_path):
     options = ["--topic-option=maxOffsetsPerTrigger=9", "--topic-option=kafka.client.id=a=b"]
+    folders = [f"--tables={tmp_path}", f"--checkpoint={tmp_path}/checkpoint"]
     with mock.patch("rxmirror.cli.stage_messages") as stage:
-        main(["stream", f"--tables={tmp_path}", "--topic=kafka://a:1/t", "--checkpoint=c", *options])
+        main(["stream", "--topic=kafka://a:1/drugs", *folders, *options])
     topic = stage.call_args.args[0].topic
     assert topic.options == {"maxOffsetsPerTrigger": "9", "kafka.client.id": "a=b"}
 

@@ -95,7 +95,8 @@ def test_a_strict_stream_stops_at_a_record_without_a_key(warehouse, topic, subsc
 
 
 def test_a_backlog_comes_in_bounded_batches_and_in_order(spark, data, tmp_path):
-    topic, messages = FolderTopic(spark, f"{tmp_path}/topic", batch_bytes=1), tuples(data.messages())
+    topic = FolderTopic(spark, f"{tmp_path}/topic", batch_bytes=1)
+    messages = tuples(data.messages())
     two_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}
     with overriding(spark, two_files):
         deliver(topic, *reversed(messages[:40]))
@@ -121,8 +122,8 @@ def test_the_files_of_an_archive_may_come_in_any_order(spark, warehouse, tmp_pat
 def test_a_later_batch_wins_a_tie_even_from_a_shorter_kafka_partition(spark, warehouse):
     write = StagingWriter(warehouse, arrival_offset=0)
     for number, (offset, partition) in enumerate([(900, 0), (3, 1)]):
-        record = sent("K", june(1), tenThuoc=f"batch {number}")
-        rows = frame(spark, MESSAGES, [message(offset * MAX_KAFKA_PARTITIONS + partition, [record])])
+        edit = [sent("K", june(1), tenThuoc=f"batch {number}")]
+        rows = frame(spark, MESSAGES, [message(offset * MAX_KAFKA_PARTITIONS + partition, edit)])
         write(MicroBatch(rows, number, "stream"))
     promote(warehouse)
     assert tuples(warehouse.main.read(), "tenthuoc") == [("batch 1",)]
@@ -227,7 +228,7 @@ def test_withdrawal_alerts(spark, data, feed, warehouse, tmp_path, monkeypatch):
     [
         (ThroughputMonitor, lambda monitor: monitor.hours.read(), "stream_throughput_hourly"),
         (DowntimeMonitor, lambda monitor: monitor.sessions.read(), "stream_downtime_sessions"),
-        (RegistrantTraffic, lambda traffic: traffic.leaders.read(), "stream_top_registrants_sliding"),
+        (RegistrantTraffic, lambda top: top.leaders.read(), "stream_top_registrants_sliding"),
     ],
     ids=["throughput", "downtime", "registrants"],
 )

@@ -64,7 +64,8 @@ def test_successive_crawls_carry_their_start_forward_in_the_portal_zone(spark, t
         place = {"record_id": record_id, "run_id": run_id, "skip_count": 0}
         return place | {"sodangky": key, "lastmodificationtime": version}
 
-    runs = [(1, "a", june(10), june(20), 9), (2, "b", june(1), None, 9), (3, "a", june(21), None, 9)]
+    runs = [(1, "a", june(10), june(20), 9), (2, "b", june(1), None, 9)]
+    runs.append((3, "a", june(21), None, 9))
     items = [
         item(-1, 2, "tie", "2025-06-01"),
         item(1, 1, "tie", "2025-05-31T17:00:00Z"),
