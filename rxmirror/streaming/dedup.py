@@ -40,13 +40,17 @@ class ResendFilter:
 
     def start(self, subscription: Subscription) -> StreamingQuery:
         # Streaming deduplication has no map-side step, so all copies of a record would meet in
-        # one task. The first, salted pass lets only one copy per salt get that far.
+        # one task. The first, salted pass lets only one copy per salt get that far, and forgets
+        # after a day on the wall clock.
         salts = subscription.remember("salts", lambda: spread_factor(self.records.spark))
         distinct = (
             decode_keyed(subscription.messages(), self.layout, source_zone=subscription.source_zone)
             .withColumn("digest", fingerprint(self.layout.columns))
             .withColumn("salt", F.pmod(F.xxhash64("message_id"), F.lit(salts)))
-            .dropDuplicates(["digest", "salt"])
+            .withColumn("seen_at", F.current_timestamp())
+            .withWatermark("seen_at", "12 hours")
+            .dropDuplicatesWithinWatermark(["digest", "salt"])
+            .drop("seen_at")
             .dropDuplicates(["digest"])
             .select(self.layout.columns)
         )

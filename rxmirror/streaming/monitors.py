@@ -1,7 +1,7 @@
 """Live totals over the topic.
 
 No message is ever too late to count, so these streams have no watermark. Their state is one row
-per hour or half hour, whatever the number of messages. Totals per registrant are kept in a table.
+per hour, session, or hour and registrant, whatever the number of messages.
 """
 
 from datetime import timedelta
@@ -70,8 +70,8 @@ class DowntimeMonitor:
     """Keeps ``sessions``: the topic's bursts of activity, and whether a long silence follows.
 
     A session ends when no message comes for more than ``gap``. Messages within one ``gap``-long
-    period always share a session, so the stream only totals periods, in parallel, and the
-    sessions are put together from those few rows. A late message can thus join two sessions.
+    period always share a session, so a batch is totalled per period, in parallel. Those few rows
+    are then joined up with the stored sessions from their time on, so a late message can join two.
     """
 
     def __init__(
@@ -92,29 +92,45 @@ class DowntimeMonitor:
         )
 
     def start(self, subscription: Subscription) -> StreamingQuery:
-        periods = (
-            subscription.messages()
-            .groupBy(floor_time(F.col("sent_at"), self.gap).alias("period"))
+        messages = subscription.messages()
+        sizes = messages.select("sent_at", F.octet_length("payload").alias("payload_bytes"))
+        return subscription.start(sizes, self.handle)
+
+    def handle(self, batch: MicroBatch) -> None:
+        """``sessions`` records the last batch that was added, so a replay adds nothing."""
+        if self.sessions.note().get("batch") == batch.name:
+            return
+        periods = checkpointed(
+            batch.rows.groupBy(floor_time(F.col("sent_at"), self.gap).alias("period"))
             .agg(
-                F.min("sent_at").alias("first"),
-                F.max("sent_at").alias("last"),
+                F.min("sent_at").alias("session_start"),
+                F.max("sent_at").alias("session_end"),
                 F.count("*").alias("messages"),
-                _payload_bytes(),
+                F.sum(F.zeroifnull("payload_bytes")).alias("payload_bytes"),
             )
+            .drop("period"),
+            earliest=F.min("session_start").cast("string"),
         )
-        return subscription.start(periods, self.handle, "complete")
-
-    def handle(self, batch: MicroBatch) -> None:
-        by_period, by_start = Window.orderBy("period"), Window.orderBy("session_start")
-        after_gap = F.col("first") > F.lag("last").over(by_period) + F.lit(self.gap)
+        if periods.count == 0:
+            return
+        earliest = F.lit(periods.totals["earliest"]).cast("timestamp_ntz")
+        stored = self.sessions.read()
+        is_settled = F.coalesce(F.col("next_session_start") <= earliest, F.lit(False))
+        recent = stored.where(~is_settled).select(periods.rows.columns).union(periods.rows)
+        sessions = stored.where(is_settled).union(self._joined_up(recent))
+        self.sessions.replace(sessions, batch=batch.name)
+
+    def _joined_up(self, bursts: DataFrame) -> DataFrame:
+        by_start = Window.orderBy("session_start")
+        reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         long_silence = F.col("next_session_start") > F.col("session_end") + F.lit(self.downtime)
-        self.sessions.replace(
-            batch.rows.withColumn("after_gap", after_gap)
-            .withColumn("session", F.count_if("after_gap").over(by_period))
+        return (
+            bursts.withColumn("after_gap", F.col("session_start") > reached + F.lit(self.gap))
+            .withColumn("session", F.count_if("after_gap").over(by_start))
             .groupBy("session")
             .agg(
-                F.min("first").alias("session_start"),
-                F.max("last").alias("session_end"),
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
                 F.sum("messages").alias("messages"),
                 F.sum("payload_bytes").alias("payload_bytes"),
             )
