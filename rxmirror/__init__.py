@@ -4,4 +4,4 @@ Data moves through three jobs: ``extract`` (portal to topic), ``stream`` (topic
 ``promote`` (staging to the main table). The README describes them and the reports built on top.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
