@@ -4,14 +4,19 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return exactly the columns they were given, whatever their names. Every stage
 reads whole texts, counts a null text as empty, accepts nulls in any other column, and turns no
 rows into no rows.
+
+    spark-submit corpus_pipeline.py DATASET OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxmirror.llm import plans
 from rxmirror.llm.exact_dedup import drop_exact_duplicates
 from rxmirror.llm.simhash import drop_near_duplicates
 from rxmirror.scratch import temporary_folder, write_and_read
+from rxmirror.session import get_session
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for one table per stage")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.dataset, arguments.output)
