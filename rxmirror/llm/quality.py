@@ -7,15 +7,16 @@ one. It is fitted on a bounded sample of labelled documents, and scores the corp
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from rxmirror.files import Folder
 from rxmirror.functions.rows import unused_name
 from rxmirror.llm.documents import text_of
 from rxmirror.llm.factorization import FactorizationMachine, SparseRow, Training
@@ -80,8 +81,8 @@ class Features:
     """How a document becomes a sparse row.
 
     Words are hashed into ``word_buckets``. Each statistic enters by its value and by its level.
-    Each ``metadata`` column enters by its hashed value, a number by its order of magnitude; null
-    is a value too.
+    Each entry of ``metadata``, a column or an SQL expression, enters by its hashed value, a number
+    by its order of magnitude; null is a value too.
     """
 
     metadata: Sequence[str] = ()
@@ -91,8 +92,7 @@ class Features:
         """The arguments of ``row``."""
         share = _METADATA_BUCKETS // max(len(self.metadata), 1)
         buckets = []
-        for place, name in enumerate(self.metadata):
-            value = F.col(name)
+        for place, value in enumerate(map(F.expr, self.metadata)):
             if isinstance(docs.select(value).schema[0].dataType, NumericType):
                 value = F.floor(F.log2(F.abs(value.cast("double")) + 1))
             buckets.append(place * share + F.pmod(F.xxhash64(value), F.lit(share)))
@@ -172,6 +172,17 @@ class QualityModel:
         )
         return cls(features, machine)
 
+    def save(self, spark: SparkSession, folder: str, name: str) -> None:
+        """Store the model as a new child of ``folder``."""
+        weights = {"bias": self.machine.bias, "parameters": self.machine.parameters.tolist()}
+        Folder(spark, folder).commit_note(name, {"features": asdict(self.features), **weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, name: str) -> "QualityModel":
+        stored = Folder(spark, folder).child(name).note()
+        machine = FactorizationMachine(stored["bias"], np.array(stored["parameters"], np.float32))
+        return cls(Features(**stored["features"]), machine)
+
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the column ``name``: from 0 to 1, how likely a document is to be good.
 

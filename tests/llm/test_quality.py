@@ -74,6 +74,12 @@ def test_the_filter_returns_the_columns_it_got(spark, model):
     assert dicts(model.keep_good(docs, 0.5)) == dicts(docs)[:1]
 
 
+def test_a_stored_model_scores_the_same(spark, model, examples, tmp_path):
+    model.save(spark, str(tmp_path), "model")
+    loaded = QualityModel.load(spark, str(tmp_path), "model")
+    assert dicts(loaded.score(examples[0])) == dicts(model.score(examples[0]))
+
+
 def test_the_sample_is_bounded_and_passes_over_unusable_labels(spark, examples, monkeypatch):
     docs, labels = examples
     seen = []
@@ -99,7 +105,7 @@ def test_held_out_labels_are_predicted_and_never_used(spark, dataset, tmp_path):
 
     changed = {
         "labels": f"SELECT doc_id, if(doc_id IN {held_out}, 1 - quality, quality) AS quality",
-        "documents": "SELECT * REPLACE ('xx' AS lang, 'other' AS source)",
+        "documents": "SELECT * REPLACE ('xx' AS lang, 'other' AS source, 0 AS n_chars)",
     }
     for table, select in changed.items():
         pq.write_table(query(dataset, f"{select} FROM {table}"), tmp_path / f"{table}.parquet")
