@@ -169,10 +169,14 @@ def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         sized = lookup(tiles, crowded.select(F.col("half").alias(end), "blocks"), [end], other)
         block = F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias(f"{end}_block")
         tiles = sized.select(*tiles.columns, block)
+    same_half = F.col("resident") == F.col("visitor")
+    tiles = tiles.where(~same_half | (F.col("visitor_block") <= F.col("resident_block")))
+    if blocks.is_small:
+        # No shuffled join will deal out the tiles of a crowded half.
+        tiles = tiles.repartition(spark.sparkContext.defaultParallelism, *tiles.columns)
     for end in ("resident", "visitor"):
         keys = [end, f"{end}_block"]
         tiles = tiles.join(blocks.join_side.toDF(*keys, f"{end}s"), keys)
-    has_pairs = (F.col("resident") != F.col("visitor")) | (F.size("residents") > 1)
-    has_pairs |= F.col("resident_block") != F.col("visitor_block")
+    has_pairs = (F.size("residents") > 1) | (F.col("residents") != F.col("visitors"))
     tiles = tiles.where(has_pairs).select("residents", "visitors")
     return tiles.mapInArrow(compare, "a long, b long")
