@@ -3,7 +3,8 @@
 A service that logs every request stores a conversation again and again, each time a little longer.
 A rolling hash over the turns gives every prefix a name; a conversation whose last hash names a
 proper prefix of another is such a snapshot, and an anti-join drops it. Only hashes are shuffled
-until then. All of this is Spark SQL.
+until then, and then hardly any text but that of the conversations that stay. All of this is
+Spark SQL.
 
 Turns are rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are never read. A null
 text counts as empty and a null role as "unknown". Rows without a ``conv_id`` belong to no
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmirror.llm.documents import text_of
-from rxmirror.operators.joins import lookup
+from rxmirror.llm.sieve import sift_by_key
 from rxmirror.operators.sequences import Measure, Sequences, following, rows_before
 from rxmirror.scratch import written
 
@@ -133,15 +134,16 @@ def format_chats(
     """
     prefixes = _prefixes(turns).withColumn("part", F.expr(f"position DIV {turns_per_part:d}"))
     parts = F.explode(F.sequence(F.lit(0), F.expr(f"(n_turns - 1) DIV {turns_per_part:d}")))
-    wanted = _maximal(prefixes).withColumn("part", parts)
+    maximal = written(_maximal(prefixes))
     later = written(prefixes.where("part > 0").select("conv_id", "place", "part"))
+    likely, _ = sift_by_key(turns.select("conv_id", "turn", "role", "text"), maximal, "conv_id")
     gathered = (
-        _placed(turns)
+        _placed(likely)
         .join(later.join_side, ["conv_id", "place"], "left")
         .fillna({"part": 0})
-        .join(wanted.hint("merge"), ["conv_id", "part"])
-        .groupBy("conv_id", "part", "n_turns", "copies")
+        .groupBy("conv_id", "part")
         .agg(F.collect_set(F.struct("place", "role", "text")).alias("turns"))
+        .join(maximal.rows.withColumn("part", parts).hint("merge"), ["conv_id", "part"])
         .withColumn("turns", F.array_distinct(F.sort_array("turns")))
     )
 

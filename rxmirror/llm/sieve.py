@@ -33,12 +33,17 @@ def sift(rows: DataFrame, others: DataFrame, slot: Column) -> tuple[DataFrame, D
     return paged.where(is_set).drop(page, words), paged.where(~is_set).drop(page, words)
 
 
+def sift_by_key(rows: DataFrame, few: Saved, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may occur in ``few``, and those whose key certainly doesn't."""
+    slots = min(_SLOTS_PER_KEY * max(few.count, 1), SLOTS)
+    return sift(rows, few.rows, F.pmod(F.xxhash64(key), F.lit(slots)))
+
+
 def join_few(rows: DataFrame, few: Saved, key: str, how: str = "inner") -> DataFrame:
     """Join wide ``rows`` to a narrow table that concerns few of them, and shuffle just those."""
     if few.is_small:
         return rows.join(few.join_side, key, how)
-    slot = F.pmod(F.xxhash64(key), F.lit(min(_SLOTS_PER_KEY * max(few.count, 1), SLOTS)))
-    possible, unmatched = sift(rows, few.rows, slot)
+    possible, unmatched = sift_by_key(rows, few, key)
     joined = possible.join(few.join_side, key, how)
     if how in ("left", "left_anti"):
         return joined.unionByName(unmatched, allowMissingColumns=True)
