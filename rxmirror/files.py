@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, written so that they appear all at once."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -135,6 +136,11 @@ class Series:
         """The name, within the folder, of a child."""
         return f"{series}/{number // 10_000:06d}/{number // 100 % 100:02d}/{number % 100:02d}"
 
+    @staticmethod
+    def has_form(name: str) -> bool:
+        """Whether ``member`` could have made this name."""
+        return re.fullmatch(r"[^/]+/\d{6}/\d\d/\d\d", name) is not None
+
     def __getitem__(self, number: int) -> str:
         return self.member(self.name, number)
 

@@ -55,7 +55,7 @@ def _has(text: Column, *sequels: str) -> Column:
     The pattern leaps from one of those to the next, and passes strings and nulls at once.
     """
     sequel = "|".join(sequels)
-    return text.rlike(rf'\A(?:[^:\]]*+[:\]](?:["n]|(?!{sequel})))*+[^:\]]*+[:\]]')
+    return text.rlike(rf'\A(?:[^:\]]*+[:\]](?: ?+["n]|(?!{sequel})))*+[^:\]]*+[:\]]')
 
 
 def _parse_framed(text: Column, frame: StructType, brackets: str = "[]") -> Column:

@@ -162,7 +162,8 @@ def _sift_archive(
 
 def advance_cursors(cursors: KeyedTable, runs: DataFrame, run_end: Column, **note) -> None:
     """Set the cursor of each job in ``runs`` to its latest ``run_end``. Other jobs keep theirs."""
-    cursors.upsert(runs.groupBy("job_name").agg(F.max(run_end).alias("last_crawl_time")), **note)
+    latest = runs.groupBy("job_name").agg(F.max(run_end).alias("last_crawl_time"))
+    cursors.upsert(latest, distinct=True, **note)
 
 
 def sift_pages(

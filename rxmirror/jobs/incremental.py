@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from rxmirror.functions.times import moment
 from rxmirror.operators.ranking import best_per_key
 from rxmirror.operators.records import DEFAULT_LOOKBACK, is_modified_since
-from rxmirror.scratch import written
 from rxmirror.sources.tables import KeyedTable, TableSpec
 
 
@@ -29,9 +28,7 @@ class IncrementalLoad:
     lookback: timedelta = DEFAULT_LOOKBACK
 
     def table(self, spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
-        """The current-state table. A row remembers its last ``load`` and that one's ``action``."""
-        last_write = StructType().add("load", "long").add("action", "string")
-        return KeyedTable.ensure(spark, path, TableSpec(schema, self.keys, last_write))
+        return KeyedTable.ensure(spark, path, TableSpec(schema, self.keys))
 
     def latest(self, versions: DataFrame) -> DataFrame:
         usable = versions.dropna(subset=[*self.keys, self.version])
@@ -45,17 +42,14 @@ class IncrementalLoad:
         if cursor is not None:
             recent = is_modified_since(F.col(self.version), moment(cursor), self.lookback)
             versions = versions.where(recent)
-        based_on, keys = table.version(), list(self.keys)
-        changes = written(self.latest(versions))
-        stored = table.read_around(changes.rows, version=based_on).select(keys)
-        known = stored.join(changes.select(*keys).join_side, keys, "left_semi")
-        judged = changes.rows.join(known.withColumn("action", F.lit("updated")), keys, "left")
-        judged = judged.withColumn("load", F.lit(based_on + 1).cast("long"))
-        table.upsert(judged.fillna({"action": "inserted"}), based_on)
+        table.upsert(self.latest(versions), distinct=True, cursor=str(cursor))
 
     def read_with_actions(self, table: KeyedTable) -> DataFrame:
-        """The table with the last load's ``action``: inserted, updated or untouched."""
-        version = table.version()
-        action = F.when(F.col("load") == version, F.col("action")).otherwise("untouched")
-        rows = table.read("load", "action", version=version)
-        return rows.withColumn("action", action).drop("load")
+        """The table with the last run's ``action``: inserted, updated or untouched."""
+        version, keys = table.version(), list(self.keys)
+        changed = table.read_written(version).select(keys)
+        before = table.read_around(changed, version=version - 1).select(keys)
+        action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("action")
+        actions = changed.union(before.join(changed, keys, "left_semi")).groupBy(keys).agg(action)
+        rows = table.read(version=version).join(actions, keys, "left")
+        return rows.fillna({"action": "untouched"})

@@ -159,5 +159,5 @@ def _commit(warehouse: Warehouse, based_on: int, changes: DataFrame, parts: list
     if not parts:
         return Promotion(parts, based_on)
     main, changes = warehouse.main, changes.drop("batch_id", "staged_at")
-    version = main.upsert(changes, based_on, lasting={"promoted": parts})
+    version = main.upsert(changes, based_on, distinct=True, lasting={"promoted": parts})
     return Promotion(parts, version, main.read_written(version))

@@ -3,35 +3,28 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxmirror.functions.rows import any_of
 
 
-def rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-
-
-def key_measures(keys: Sequence[str], null_is_value: bool = False) -> dict[str, Column]:
-    """Aggregates over ``rows_per_key``; see ``key_statistics``."""
-    missing = F.lit(False) if null_is_value else any_of(F.isnull(key) for key in keys)
-    rows = F.col("_rows")
-    return {
-        "row_count": F.coalesce(F.sum(rows), F.lit(0)),
-        "distinct_keys": F.count_if(~missing),
-        "null_keys": F.coalesce(F.sum(F.when(missing, rows)), F.lit(0)),
-        "repeated_keys": F.count_if(~missing & (rows > 1)),
-    }
-
-
-def key_statistics(rows: DataFrame, keys: Sequence[str], null_is_value: bool = False) -> DataFrame:
+def key_statistics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``row_count``, ``distinct_keys``, ``null_keys`` and ``repeated_keys``.
 
     ``null_keys`` counts the rows without a key, ``repeated_keys`` the keys held by several rows.
     """
-    measures = key_measures(keys, null_is_value)
-    return rows_per_key(rows, keys).agg(*(value.alias(name) for name, value in measures.items()))
+    missing, count = any_of(F.isnull(key) for key in keys), F.col("_rows")
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .agg(
+            F.coalesce(F.sum(count), F.lit(0)).alias("row_count"),
+            F.count_if(~missing).alias("distinct_keys"),
+            F.coalesce(F.sum(F.when(missing, count)), F.lit(0)).alias("null_keys"),
+            F.count_if(~missing & (count > 1)).alias("repeated_keys"),
+        )
+    )
 
 
 def key_report(key_columns: Mapping[str, DataFrame]) -> DataFrame:

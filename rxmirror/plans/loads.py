@@ -171,7 +171,7 @@ def incremental_load_other_table(spark: SparkSession, data_dir: str) -> DataFram
     """Keep each user's latest event: load up to the cursor, then merge the increment."""
     events = Dataset(spark, data_dir).table("events")
     table = EVENTS_LOAD.table(spark, Sandbox(spark, "events").location, events.schema)
-    table.insert(EVENTS_LOAD.latest(events.where(F.col("ts") <= moment(EVENTS_CURSOR))))
+    EVENTS_LOAD.run(events.where(F.col("ts") <= moment(EVENTS_CURSOR)), table, cursor=None)
     EVENTS_LOAD.run(events, table, EVENTS_CURSOR)
     others = [column for column in events.columns if column not in EVENTS_LOAD.keys]
     return EVENTS_LOAD.read_with_actions(table).select(*EVENTS_LOAD.keys, *others, "action")

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from rxmirror.files import ConcurrentWriteError, Folder, Series
 from rxmirror.functions.rows import any_of
-from rxmirror.operators.keys import key_statistics
 from rxmirror.operators.merge import with_keys, without_keys
 from rxmirror.scratch import join_side, row_size, write_measuring
 from rxmirror.session import run_together
@@ -119,6 +118,17 @@ class _Table:
             raise SchemaError(f"{self.folder.path} was written in another format")
         self._is_created = True
 
+    def _write(self, rows: DataFrame, path: str, **totals: Column) -> dict:
+        """Write and measure rows that fit the table and have their key."""
+        required = () if self.spec.null_is_value else self.spec.keys
+        lacks_key = F.count_if(any_of(F.isnull(key) for key in required))
+        found = write_measuring(self.spec.conform(rows), path, keyless=lacks_key, **totals)
+        if keyless := found.pop("keyless"):
+            raise KeyRuleError(
+                f"{self.folder.path} needs a key {list(required)}: {keyless} rows have none"
+            )
+        return found
+
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.folder.path}/{name}" for name in names]
 
@@ -225,14 +235,17 @@ class KeyedTable(_Table):
         """Make ``rows`` the whole table, recording ``note`` in the same step."""
         return self._commit(rows, self._or_current(based_on), note, keep_stored=False)
 
-    def upsert(self, changes: DataFrame, based_on: int | None = None, **note) -> int:
+    def upsert(
+        self, changes: DataFrame, based_on: int | None = None, distinct: bool = False, **note
+    ) -> int:
         """Insert or replace rows by key, recording ``note`` in the same step.
 
-        ``changes`` is computed once. Without rows or a note, no new version is made.
+        ``changes`` is computed once. Without rows or a note, no new version is made. A caller that
+        has just grouped its rows by key says they are ``distinct``, which spares a shuffle.
         """
         version = self._or_current(based_on)
         try:
-            return self._commit(changes, version, note, keep_stored=True)
+            return self._commit(changes, version, note, keep_stored=True, distinct=distinct)
         except _NothingChanged:
             return version
 
@@ -272,14 +285,16 @@ class KeyedTable(_Table):
         keys = join_side(changes.select(*self.spec.keys), key_bytes)
         return without_keys(rows, keys, self.spec.keys).union(changes)
 
-    def _commit(self, rows: DataFrame, based_on: int, note: dict, keep_stored: bool) -> int:
+    def _commit(
+        self, rows: DataFrame, based_on: int, note: dict, keep_stored: bool, distinct: bool = False
+    ) -> int:
         spec, before, name = self.spec, self.note(based_on), self._versions[based_on + 1]
         buckets = [Bucket(*entry) for entry in before["buckets"]] if keep_stored else [Bucket()]
         record = {**note, "lasting": before["lasting"] | note.get("lasting", {})}
         with self.folder.commit(name, record) as draft:
             path = f"{draft}/{self._WRITTEN}"
-            found = write_measuring(
-                spec.conform(rows),
+            found = self._write(
+                rows,
                 path,
                 count=F.count("*"),
                 key_bytes=F.sum(row_size(StructType([spec.schema[key] for key in spec.keys]))),
@@ -290,7 +305,7 @@ class KeyedTable(_Table):
                 change = _Change(stored.parquet(path), draft, name, **found)
                 _, buckets = run_together(
                     self.spark,
-                    lambda: self._check_keys(change.rows),
+                    lambda: distinct or self._refuse_repeats(change.rows),
                     lambda: self._merge(change, buckets),
                 )
             elif keep_stored and not note:
@@ -333,24 +348,22 @@ class KeyedTable(_Table):
         self, rows: DataFrame, draft: str, buckets: int, touched: Sequence[int], patched: Collection
     ) -> tuple[Mapping[int, str], int]:
         """Write a folder per bucket. Returns their names, and how many rows aren't in patches."""
+        path = f"{draft}/{self._FILED}"
         if len(touched) == 1:
-            rows = rows.withColumn("bucket_no", F.lit(touched[0]))
+            found = write_measuring(rows, f"{path}/bucket_no={touched[0]}", count=F.count("*"))
         else:
-            rows = rows.withColumn("bucket_no", self._bucket_number(buckets))
-            rows = rows.hint("rebalance", "bucket_no")
-        path = f"{draft}/{self._FILED}"
-        in_base = F.expr(f"bucket_no NOT IN ({', '.join(map(str, [-1, *patched]))})")
-        found = write_measuring(rows, path, ["bucket_no"], count=F.count_if(in_base))
+            numbered = rows.withColumn("bucket_no", self._bucket_number(buckets))
+            dealt_out = numbered.hint("rebalance", "bucket_no")
+            in_base = F.expr(f"bucket_no NOT IN ({', '.join(map(str, [-1, *patched]))})")
+            found = write_measuring(dealt_out, path, ["bucket_no"], count=F.count_if(in_base))
         names = Folder(self.spark, path).names("bucket_no=")
         return {int(n.partition("=")[2]): f"{self._FILED}/{n}" for n in names}, found["count"]
 
-    def _check_keys(self, rows: DataFrame) -> None:
-        found = key_statistics(rows, self.spec.keys, self.spec.null_is_value).first()
-        if found["null_keys"] or found["repeated_keys"]:
-            raise KeyRuleError(
-                f"{self.folder.path} needs a unique, non-null key {list(self.spec.keys)}: "
-                f"{found['null_keys']} rows have none, {found['repeated_keys']} keys are repeated"
-            )
+    def _refuse_repeats(self, rows: DataFrame) -> None:
+        repeated = rows.groupBy(*self.spec.keys).count().where("count > 1")
+        if worst := repeated.orderBy(F.desc("count")).first():
+            *key, count = worst
+            raise KeyRuleError(f"{self.folder.path} needs a unique key: {count} rows have {key}")
 
 
 @dataclass(frozen=True)
@@ -437,6 +450,8 @@ class BatchTable(_Table):
         return self._paths(sorted(obsolete))
 
     def _part(self, name: str) -> str:
+        if "/" in name and not Series.has_form(name):
+            raise ValueError(f"a batch can't be named {name}")
         return (self._STREAM if "/" in name else self._BATCH) + name
 
     def _listing(self) -> _Listing:
@@ -456,14 +471,6 @@ class BatchTable(_Table):
         names += (Series.member(name, n) for name, found in numbers.items() for n in found)
         return _Listing(numbers, names, record["marks"], set(record["retired"]), last)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        lacks_key = F.count_if(any_of(F.isnull(key) for key in self.spec.keys))
-        keyless = write_measuring(self.spec.conform(rows), path, keyless=lacks_key)["keyless"]
-        if keyless:
-            raise KeyRuleError(
-                f"{self.folder.path} needs a key {list(self.spec.keys)}: {keyless} rows have none"
-            )
-
 
 def obsolete_paths_under(spark: SparkSession, location: str) -> list[str]:
     """The obsolete paths of every table directly under ``location``."""

@@ -96,7 +96,7 @@ class VersionTracker:
         if not self.events.has_batch(batch.name):
             self.events.append(version_events(batch.rows, self.last_events), batch.name)
         stored = self.events.read_batch(batch.name).select(self.last_events.spec.schema.names)
-        self.last_events.upsert(best_per_key(stored, [KEY], ["event_no"]))
+        self.last_events.upsert(best_per_key(stored, [KEY], ["event_no"]), distinct=True)
 
 
 class WithdrawalWatch:
@@ -124,7 +124,7 @@ class WithdrawalWatch:
     def handle(self, batch: MicroBatch) -> None:
         if not self.alerts.has_batch(batch.name):
             self.alerts.append(self._new_alerts(batch.rows), batch.name)
-        self.raised.upsert(self.alerts.read_batch(batch.name).select(_LETTER))
+        self.raised.upsert(self.alerts.read_batch(batch.name).select(_LETTER), distinct=True)
 
     def _new_alerts(self, records: DataFrame) -> DataFrame:
         reports = checkpointed(

@@ -21,23 +21,10 @@ from rxmirror.sources.tables import KeyedTable, TableSpec
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 
 
-def _payload_bytes():
-    return F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes")
-
-
 def _sent_hour():
     return hour_start(F.col("sent_at")).alias("hour_start")
 
 
-def _keep_totals(
-    subscription: Subscription, totals: DataFrame, table: KeyedTable
-) -> StreamingQuery:
-    """Upsert the totals that each batch changed. They are absolute, so a replay does no harm."""
-    return subscription.start(
-        totals, lambda batch: table.upsert(checkpointed(batch.rows).rows), "update"
-    )
-
-
 class ThroughputMonitor:
     """Keeps ``hours``: messages, decoding failures, records and bytes per hour of ``sent_at``."""
 
@@ -60,10 +47,13 @@ class ThroughputMonitor:
                 F.count_if(size.isNull()).alias("unreadable"),
                 F.count_if(size == 0).alias("empty_arrays"),
                 F.sum(F.zeroifnull(size)).alias("records"),
-                _payload_bytes(),
+                F.sum(F.zeroifnull(F.octet_length("payload"))).alias("payload_bytes"),
             )
         )
-        return _keep_totals(subscription, totals, self.hours)
+        # The totals that a batch changed are absolute, so a replay does no harm.
+        return subscription.start(
+            totals, lambda batch: self.hours.upsert(batch.rows, distinct=True), "update"
+        )
 
 
 class DowntimeMonitor:
@@ -179,9 +169,9 @@ class RegistrantTraffic:
         if self.hours.note().get("batch") != batch.name:
             before = self.hours.read_around(added.rows).join(added.join_side, keys, "left_semi")
             totals = before.union(added.rows).groupBy(keys).agg(F.sum("records").alias("records"))
-            self.hours.upsert(totals, batch=batch.name)
+            self.hours.upsert(totals, distinct=True, batch=batch.name)
         touched = added.rows.select(self._hours_from("hour_start", -1).alias("window_start"))
-        self.leaders.upsert(self._rank(checkpointed(touched.distinct())))
+        self.leaders.upsert(self._rank(checkpointed(touched.distinct())), distinct=True)
 
     def _hours_from(self, start: str, direction: int) -> Column:
         """One row per hour of a window's length, forward or back from ``start``."""

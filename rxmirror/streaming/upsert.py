@@ -23,7 +23,8 @@ def merge_batch(batch: MicroBatch, warehouse: Warehouse, source_zone: str = "UTC
     offered = checkpointed(best_per_key(records, keys, rank)).rows
     version = main.version()
     stored = main.read_around(offered, "message_id", "pos", version=version)
-    main.upsert(drop_outranked(offered, stored, keys, rank, keep_ties=False), based_on=version)
+    winners = drop_outranked(offered, stored, keys, rank, keep_ties=False)
+    main.upsert(winners, based_on=version, distinct=True)
 
 
 def upsert_messages(subscription: Subscription, warehouse: Warehouse) -> StreamingQuery:

@@ -186,6 +186,8 @@ def test_retired_batches_of_a_stream_are_not_listed_again(batches, rows, monkeyp
 def test_a_batch_table_keeps_repeats_but_takes_a_name_once(batches, rows):
     with pytest.raises(KeyRuleError):
         batches.append(rows(("a", 1), (None, 1)), "first")
+    with pytest.raises(ValueError, match="can't be named"):
+        batches.append(rows(("a", 1)), "2025/06")
     assert batches.append(rows(("a", 1), ("a", 1)), "first")
     assert not batches.append(rows(("a", 1)), "first")
     assert tuples(batches.read()) == [("a", 1), ("a", 1)]
