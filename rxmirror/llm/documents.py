@@ -26,10 +26,10 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_of()).alias("content"))
 
 
-def one_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """One row per value of ``key``. The row's content decides which, so reruns agree."""
+def one_per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of ``keys``. The row's content decides which, so reruns agree."""
     place = unused_name(rows, "place")
-    by_content = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    by_content = Window.partitionBy(*keys).orderBy(F.xxhash64(F.struct("*").cast("string")))
     return rows.withColumn(place, F.row_number().over(by_content)).where(f"{place} = 1").drop(place)
 
 

@@ -24,6 +24,7 @@ from rxmirror.llm.documents import document_key, one_per_key, text_of
 from rxmirror.operators.joins import lookup
 from rxmirror.operators.sequences import Sequences, rows_before, sum_before
 from rxmirror.scratch import Saved, checkpointed, written
+from rxmirror.session import shuffle_partitions
 
 
 def word_count(text: Column | str = "text") -> Column:
@@ -124,18 +125,17 @@ class Mix:
         documents = lookup(sized.rows, _targets(sources, budget, max_epochs), ["queue"], "key")
         return cls(docs, documents, _schedule(documents, budget, max_epochs, seed))
 
-    def _positions(self) -> DataFrame:
-        positions = F.sort_array(F.collect_list("position")).alias("positions")
-        return self._draws.groupBy("key").agg(positions).hint("merge")
-
     def allocation(self) -> DataFrame:
         """One row per document, taken or not.
 
         It has ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the size
         ``taken`` with repeats counted, ``source``, ``copies`` and its ``first_position``.
         """
-        copies = F.coalesce(F.array_size("positions"), F.lit(0))
-        return self._documents.join(self._positions(), "key", "left").select(
+        drawn = self._draws.groupBy("key").agg(
+            F.count("*").alias("draws"), F.min("position").alias("first_position")
+        )
+        copies = F.zeroifnull("draws")
+        return self._documents.join(drawn.hint("merge"), "key", "left").select(
             "key.doc_id",
             "size",
             "source_size",
@@ -143,12 +143,16 @@ class Mix:
             (copies * F.col("size")).alias("taken"),
             "queue.source",
             copies.alias("copies"),
-            F.get("positions", 0).alias("first_position"),
+            "first_position",
         )
 
     def documents(self) -> DataFrame:
         """The mix in its order: a row of ``docs`` per draw, with the columns it came with."""
         key, at = unused_name(self.docs, "key"), unused_name(self.docs, "position")
-        distinct = one_per_key(self.docs.withColumn(key, _key()), key)
-        drawn = distinct.join(self._positions().toDF(key, at), key)
-        return drawn.withColumn(at, F.explode(at)).orderBy(at).drop(key, at)
+        draws = written(self._draws.toDF(key, at))
+        drawn = self.docs.withColumn(key, _key()).join(draws.join_side, key)
+        # Positions have no gaps, so they are cut into ranges without a sampling pass.
+        ranges = shuffle_partitions(self.docs.sparkSession)
+        own_range = F.floor(F.col(at) * ranges / max(draws.count, 1)).cast("int")
+        in_ranges = drawn.withColumn(key, own_range).repartitionById(ranges, key)
+        return one_per_key(in_ranges, key, at).sortWithinPartitions(key, at).drop(key, at)

@@ -69,6 +69,12 @@ def test_draws_follow_their_virtual_finish_times(spark, either_scale):
     assert abs(served.total() - budget) <= 4.5
 
 
+def test_texts_are_shuffled_to_meet_their_draws_and_to_take_their_place_only(spark, at_scale):
+    mixed = plans.usual_mix(corpus(spark, a=5, b=5)).documents()
+    plan = spark._jvm.PythonSQLUtils.explainString(mixed._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text", plan)) == 2
+
+
 def test_reruns_agree_whatever_the_partitioning_and_a_seed_reshuffles(spark):
     docs, weights = corpus(spark, a=50, b=50), frame(spark, WEIGHTS, [("a", 1), ("b", 2)])
 
