@@ -155,32 +155,56 @@ def encode_texts(
     return _id_lists(table, spelling)
 
 
+class Decoder:
+    """Turns lists of ids back into texts."""
+
+    def __init__(self, vocabulary: PieceVocabulary):
+        self._nothing = len(vocabulary.scores)
+        known = {n: piece.encode() for piece, n in vocabulary.ids.items()}
+        known |= {n: bytes([byte]) for byte, n in enumerate(vocabulary.byte_ids)}
+        self._surfaces = pa.array([known.get(n, b"") for n in range(self._nothing + 1)])
+
+    def texts(self, lists: pa.ListArray) -> pa.StringArray:
+        ids = lists.values.fill_null(self._nothing).to_numpy()
+        is_known = (ids >= 0) & (ids < self._nothing)
+        parts = self._surfaces.take(np.where(is_known, ids, self._nothing))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
+        texts = [text.decode(errors="replace").removeprefix(" ") for text in joined.to_pylist()]
+        return pa.array(texts, pa.string())
+
+
 def encode(
     docs: DataFrame,
     model_path: str | None = None,
     dropout: float = 0.1,
     seed: int = 0,
     vary_by: Sequence[Column | str] = ("doc_id",),
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``: each text under the merge-type SentencePiece model at ``model_path``.
 
     Each candidate merge is skipped with the probability ``dropout``, keyed by ``seed`` and the
     ``vary_by`` columns. With no dropout the ids are SentencePiece's own, except that a literal
-    U+2581 is spelled in bytes, so that it doesn't come back as a space.
+    U+2581 is spelled in bytes, so that it doesn't come back as a space. To ``verify`` is to decode
+    the ids in the same task, and to add whether that gave the text again as ``round_trip``.
 
     Texts of any length are encoded whole; null and empty ones get no ids. Rows that agree in text
     and ``vary_by``, where null is a value like any other, get the same ids. Other columns stay,
-    unless they are named ``piece_ids``.
+    unless they have the name of a new one.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
-    table = docs.sparkSession.sparkContext.broadcast(MergeTable(PieceVocabulary.read(model_path)))
+    vocabulary = PieceVocabulary.read(model_path)
+    shared = docs.sparkSession.sparkContext.broadcast((MergeTable(vocabulary), Decoder(vocabulary)))
 
     def encode_batch(texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
-        return [encode_texts(table.value, texts.to_pylist(), keys.to_numpy(), dropout)]
+        table, decoder = shared.value
+        ids = encode_texts(table, texts.to_pylist(), keys.to_numpy(), dropout)
+        return [ids, pc.equal(decoder.texts(ids), texts)] if verify else [ids]
 
+    columns = "piece_ids array<int>" + ", round_trip boolean" * verify
     key = F.xxhash64(F.lit(seed).cast("long"), *vary_by)
-    return add_by_batch(docs, "piece_ids array<int>", lambda: encode_batch, readable_text(), key)
+    return add_by_batch(docs, columns, lambda: encode_batch, readable_text(), key)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -190,18 +214,10 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     stand for nothing, and bytes that aren't UTF-8 for the replacement character. Other columns
     stay, unless they are named ``decoded``.
     """
-    vocabulary = PieceVocabulary.read(model_path)
-    nothing = len(vocabulary.scores)
-    known = {n: piece.encode() for piece, n in vocabulary.ids.items()}
-    known |= {n: bytes([byte]) for byte, n in enumerate(vocabulary.byte_ids)}
-    surfaces = pa.array([known.get(n, b"") for n in range(nothing + 1)])
+    decoder = Decoder(PieceVocabulary.read(model_path))
 
     def decode_batch(lists: pa.ListArray) -> list[pa.Array]:
-        ids = lists.values.fill_null(nothing).to_numpy()
-        parts = surfaces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
-        texts = [text.decode(errors="replace").removeprefix(" ") for text in joined.to_pylist()]
-        return [pa.array(texts, pa.string())]
+        return [decoder.texts(lists)]
 
     ids = F.col("piece_ids").cast("array<int>")
     return add_by_batch(encoded, "decoded string", lambda: decode_batch, ids)
