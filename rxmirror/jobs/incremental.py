@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxmirror.functions.times import moment
+from rxmirror.operators.merge import without_keys
 from rxmirror.operators.ranking import best_per_key
 from rxmirror.operators.records import DEFAULT_LOOKBACK, is_modified_since
 from rxmirror.sources.tables import KeyedTable, TableSpec
@@ -47,9 +48,10 @@ class IncrementalLoad:
     def read_with_actions(self, table: KeyedTable) -> DataFrame:
         """The table with the last run's ``action``: inserted, updated or untouched."""
         version, keys = table.version(), list(self.keys)
-        changed = table.read_written(version).select(keys)
-        before = table.read_around(changed, version=version - 1).select(keys)
-        action = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("action")
-        actions = changed.union(before.join(changed, keys, "left_semi")).groupBy(keys).agg(action)
-        rows = table.read(version=version).join(actions, keys, "left")
-        return rows.fillna({"action": "untouched"})
+        changed = table.read_written(version)
+        untouched = without_keys(table.read(version=version - 1), changed, keys)
+        known = table.read_around(changed, version=version - 1).select(keys)
+        judged = changed.join(known.withColumn("action", F.lit("updated")), keys, "left")
+        return untouched.withColumn("action", F.lit("untouched")).unionByName(
+            judged.fillna({"action": "inserted"})
+        )

@@ -168,7 +168,7 @@ class KeyedTable(_Table):
 
     Rows are filed in buckets by a hash of their key, and the buckets multiply as the table grows.
     An upsert merges its rows into the small *patch* of each bucket that it touches. Only when a
-    patch has grown to a share of its bucket is that one bucket rewritten.
+    patch has grown to a share of a full bucket is that one bucket rewritten.
 
     A writer whose rows depend on what it read passes that version as ``based_on``. If another
     writer got in between, the write fails with ``ConcurrentWriteError`` instead of undoing it.
@@ -320,10 +320,10 @@ class KeyedTable(_Table):
             touched = range(int(most_rows // self.BUCKET_ROWS))
             rewritten, patched, buckets = buckets, {}, [Bucket()] * len(touched)
         else:
-            touched, limit = change.touched, self.MAX_PATCH_SHARE
+            touched, limit = change.touched, self.MAX_PATCH_SHARE * self.BUCKET_ROWS
             each = change.count / len(touched), change.key_bytes / len(touched)
             grown = {number: buckets[number].plus(*each) for number in touched}
-            patched = {n: b for n, b in grown.items() if b.patch_rows <= limit * b.base_rows}
+            patched = {n: b for n, b in grown.items() if b.base and b.patch_rows <= limit}
             rewritten = [replace(b, base=None) if n in patched else b for n, b in grown.items()]
 
         rows = change.rows
