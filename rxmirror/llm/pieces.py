@@ -122,8 +122,8 @@ def _merge_by_heap(table: MergeTable, pre_token: list[int], key: int, dropout: f
     return symbols[:-1]
 
 
-def _id_lists(table: MergeTable, merged: Spelling) -> pa.ListArray:
-    """Each text's pieces, with unknown characters spelled in bytes."""
+def _piece_ids(table: MergeTable, merged: Spelling) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces, with unknown characters spelled in bytes, and how many each stretch has."""
     places = np.flatnonzero(merged.symbols <= table.unknown)
     symbols = merged.symbols[places]
     unknown = symbols == table.unknown
@@ -134,17 +134,17 @@ def _id_lists(table: MergeTable, merged: Spelling) -> pa.ListArray:
     spelled = np.frombuffer(strangers.tobytes().decode("utf-32-le").encode(), np.uint8)
     ids[ids == table.unknown] = table.byte_ids[spelled]
     offsets = np.append(0, np.cumsum(widths))[np.searchsorted(places, merged.borders)]
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+    return ids, np.diff(offsets)
 
 
-def encode_texts(
-    table: MergeTable, texts: Sequence[str], keys: np.ndarray, dropout: float
-) -> pa.ListArray:
-    """The piece ids of each text. ``keys`` has one 64-bit integer per text."""
-    spelling = table.spell(texts)
+def _merge_in_place(
+    table: MergeTable, spelling: Spelling, keys: np.ndarray, dropout: float
+) -> None:
+    """A pre-token is keyed by its place in the whole text, so the stretches change no result."""
     symbols, starts, lengths = spelling.symbols, spelling.cuts[:-1], np.diff(spelling.cuts)
-    text = np.cumsum(symbols[starts] == table.border) - 1
-    keys = keyed_hash(keys.view(np.uint64)[text], (starts - spelling.borders[text]).view(np.uint64))
+    stretch = np.cumsum(symbols[starts] == table.border) - 1
+    in_text = starts - spelling.borders[stretch] + spelling.offsets[stretch]
+    keys = keyed_hash(keys.view(np.uint64)[spelling.texts][stretch], in_text.view(np.uint64))
     for length in range(2, min(lengths.max(initial=0), _LONGEST_SCANNED) + 1):
         alike = np.flatnonzero(lengths == length)
         places = starts[alike, None] + np.arange(length)
@@ -152,7 +152,20 @@ def encode_texts(
     for long in np.flatnonzero(lengths > _LONGEST_SCANNED):
         places = slice(starts[long], starts[long] + lengths[long])
         symbols[places] = _merge_by_heap(table, symbols[places].tolist(), int(keys[long]), dropout)
-    return _id_lists(table, spelling)
+
+
+def encode_texts(
+    table: MergeTable, texts: Sequence[str], keys: np.ndarray, dropout: float
+) -> pa.ListArray:
+    """The piece ids of each text. ``keys`` has one 64-bit integer per text."""
+    parts, counts = [np.array([], np.int32)], np.zeros(len(texts), np.int32)
+    for spelling in table.spell(texts):
+        _merge_in_place(table, spelling, keys, dropout)
+        ids, per_stretch = _piece_ids(table, spelling)
+        parts.append(ids)
+        np.add.at(counts, spelling.texts, per_stretch)
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(parts))
 
 
 class Decoder:

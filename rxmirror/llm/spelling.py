@@ -2,9 +2,12 @@
 
 No piece can span two characters that stand side by side in no piece. Cutting there yields short
 *pre-tokens*, mostly words, that can be segmented independently without changing any result.
+
+Segmenting takes about a hundred bytes for each character, so a long text is handed on in
+*stretches* of whole pre-tokens.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -14,6 +17,7 @@ import pandas as pd
 from rxmirror.llm.vocabulary import PieceVocabulary
 
 _CODE_POINTS = 0x110000
+_CHARACTERS_AT_ONCE = 1 << 20
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 
@@ -29,16 +33,19 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Spelling:
-    """Some texts in a row, each with a leading space and between two border symbols.
+    """Some stretches of text in a row, each between two border symbols.
 
     ``characters`` are the code points and ``symbols`` their piece ids. ``borders`` and ``cuts`` are
     the places of the borders and of the pre-tokens' starts; a border is a pre-token of its own.
+    Per stretch, ``texts`` has the number of its text and ``offsets`` where in that text it starts.
     """
 
     characters: np.ndarray
     symbols: np.ndarray
     borders: np.ndarray
     cuts: np.ndarray
+    texts: np.ndarray
+    offsets: np.ndarray
 
 
 class Alphabet:
@@ -53,12 +60,37 @@ class Alphabet:
         pairs = {ord(a) << 32 | ord(b) for piece in vocabulary.ids for a, b in pairwise(piece)}
         self._neighbours = pd.Index(list(pairs), np.int64)
 
-    def spell(self, texts: Sequence[str]) -> Spelling:
-        framed = [f"\0 {text}" if text else "\0" for text in [*texts, ""]]
+    def spell(self, texts: Sequence[str]) -> Iterator[Spelling]:
+        """All ``texts`` in order, each with a leading space. Empty ones have no stretch."""
+        waiting, held = [], 0
+        for number, text in enumerate(texts):
+            for offset, stretch in self._stretches(f" {text}" if text else ""):
+                waiting.append((stretch, number, offset))
+                held += len(stretch)
+                if held >= _CHARACTERS_AT_ONCE:
+                    yield self._spell(*zip(*waiting))
+                    waiting, held = [], 0
+        if waiting:
+            yield self._spell(*zip(*waiting))
+
+    def _stretches(self, text: str) -> Iterator[tuple[int, str]]:
+        start = 0
+        while start < len(text):
+            end = start + _CHARACTERS_AT_ONCE
+            while end < len(text) and ord(text[end - 1]) << 32 | ord(text[end]) in self._neighbours:
+                end += 1
+            yield start, text[start:end]
+            start = end
+
+    def _spell(
+        self, stretches: Sequence[str], texts: Sequence[int], offsets: Sequence[int]
+    ) -> Spelling:
+        framed = [f"\0{stretch}" for stretch in [*stretches, ""]]
         lengths = np.array([len(text) for text in framed])
         borders = np.cumsum(lengths) - lengths
         characters = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32).copy()
         symbols = self._ids.take(characters)
         characters[borders], symbols[borders] = _CODE_POINTS, self.border
         apart = self._neighbours.get_indexer(pair_keys(characters[:-1], characters[1:])) < 0
-        return Spelling(characters, symbols, borders, np.flatnonzero(np.append(True, apart)))
+        cuts = np.flatnonzero(np.append(True, apart))
+        return Spelling(characters, symbols, borders, cuts, np.array(texts), np.array(offsets))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rxmirror.llm.documents import readable_text
-from rxmirror.llm.spelling import Alphabet, pair_keys, utf8_lengths
+from rxmirror.llm.spelling import Alphabet, Spelling, pair_keys, utf8_lengths
 from rxmirror.llm.vocabulary import PieceVocabulary
 from rxmirror.llm.workers import add_by_batch
 
@@ -53,7 +53,12 @@ class UnigramCounter:
         self._empty_match = numbers[""]
 
     def count(self, texts: Sequence[str]) -> np.ndarray:
-        spelling = self._alphabet.spell(texts)
+        counts = np.zeros(len(texts), np.int64)
+        for spelling in self._alphabet.spell(texts):
+            np.add.at(counts, spelling.texts, self._count_stretches(spelling))
+        return counts
+
+    def _count_stretches(self, spelling: Spelling) -> np.ndarray:
         offsets = 4 * np.append(spelling.cuts, len(spelling.characters))
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelling.characters)]
         pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(spelling.cuts), buffers)

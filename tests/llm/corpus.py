@@ -1,6 +1,10 @@
 """Small corpora for the tests. All texts in them are made up."""
 
+import io
 import random
+import re
+import tracemalloc
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
@@ -38,6 +42,24 @@ def prose(seed, words=120):
     return " ".join(text)
 
 
+def peak_memory(action):
+    """The most bytes that Python and NumPy hold at once for ``action``."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def shuffles_of(rows, *columns):
+    """How many shuffles in the plan of ``rows`` carry one of these columns."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return sum(not set(columns).isdisjoint(re.findall(r"(\w+)#", names)) for names in inputs)
+
+
 def documents(spark, rows):
     """From (doc_id, text) or (doc_id, text, source)."""
     full = [

@@ -3,11 +3,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from rxmirror.llm import plans
+from rxmirror.llm import plans, spelling
 from rxmirror.llm.token_counts import UnigramCounter, count_tokens
 from rxmirror.llm.vocabulary import PieceVocabulary
 from tests.helpers import dicts, physical_plan, query, tuples
-from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    documents,
+    odd_rows,
+    peak_memory,
+    prose,
+    with_clashing_columns,
+)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +47,20 @@ def test_the_trie_counts_like_a_search_of_the_whole_text(counter, viterbi, texts
     assert counter.count(texts).tolist() == [viterbi(text) for text in texts]
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 500])
+def test_stretches_change_no_count(counter, viterbi, monkeypatch, at_once):
+    texts = [prose(seed, 40) for seed in range(3)] + AWKWARD_TEXTS[1:]
+    monkeypatch.setattr(spelling, "_CHARACTERS_AT_ONCE", at_once)
+    assert counter.count(texts).tolist() == [viterbi(text) for text in texts]
+
+
+def test_a_long_text_takes_little_more_memory_than_itself(counter, monkeypatch):
+    text = prose(1, 1000) * 150
+    monkeypatch.setattr(spelling, "_CHARACTERS_AT_ONCE", 30_000)
+    counter.count(["builds the hash tables"])
+    assert peak_memory(lambda: counter.count([text])) < 5 * len(text)
+
+
 def test_a_shared_prefix_is_scored_once(counter, monkeypatch):
     scored, children = [], counter._children
     monkeypatch.setattr(
