@@ -1,8 +1,8 @@
 """Web archives (WARC 1.1) as a table of chunks, so that no record has to fit in memory.
 
 A record is one or more rows of the same ``record_id``, numbered by ``chunk_no`` from 0. Each has
-the record's ``warc_head`` and ``http_head``, a stretch of the payload in ``data``, and the length
-and SHA-1 of the payload so far. The row that ``is_last`` thus describes the whole payload.
+the record's ``warc_head`` and ``http_head`` and a stretch of the payload in ``data``. Reading adds
+the length and SHA-1 of the payload so far, so the row that ``is_last`` describes all of it.
 
 Executors stream the files through Arrow's file systems: local or mounted, HDFS, S3, GCS or Azure.
 """
@@ -27,12 +27,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxmirror.files import Folder
+from rxmirror.functions.json_text import let
 from rxmirror.llm.documents import text_of
-from rxmirror.llm.sieve import join_few
+from rxmirror.llm.sieve import join_few, sift_by_key
 from rxmirror.llm.workers import prepare_workers
 from rxmirror.operators.joins import lookup
 from rxmirror.scratch import written
 
+CHUNK_BYTES = 1 << 16
 _CHUNK_COLUMNS = """
     archive string, record_no long, record_id string, chunk_no int, is_last boolean,
     warc_head string, http_head binary, data binary, bytes_so_far long, sha1_so_far string,
@@ -44,6 +46,9 @@ _LONGEST_HEAD = 1 << 20
 _BATCH_BYTES = 4 << 20
 # The standard's name for a revisit whose payload equals an earlier one.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# The digits of base 32 in RFC 4648, and as Spark's conv reads them.
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
 def _field_pattern(name: str) -> str:
@@ -72,8 +77,28 @@ def _record_id(key: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page, F.lit(":"), F.hex(key["content"]), F.lit(">"))
 
 
+def _in_chunks(whole_records: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Cut each record's ``data`` into rows, without a shuffle. An empty payload keeps one row."""
+    if chunk_bytes < 1:
+        raise ValueError("chunk_bytes must be positive")
+
+    def cut(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(data, start, chunk_bytes))
+
+    # The size is taken first, so that the whole payload isn't copied into each of its chunks.
+    sized = whole_records.withColumn("size", F.length("data"))
+    stretches = F.posexplode(let(F.col("data"), cut)).alias("chunk_no", "data")
+    chunks = sized.select("record_id", "warc_head", "http_head", "size", stretches)
+    is_last = ((F.col("chunk_no").cast("long") + 1) * chunk_bytes >= F.col("size")).alias("is_last")
+    return chunks.select("record_id", "chunk_no", is_last, "warc_head", "http_head", "data")
+
+
 def page_records(
-    pages: DataFrame, min_revisit_bytes: int = 1000, fetched_at: datetime | None = None
+    pages: DataFrame,
+    min_revisit_bytes: int = 1000,
+    fetched_at: datetime | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """One record per row of ``pages`` (``page_id``, ``url``, ``html``), for ``write_archives``.
 
@@ -81,6 +106,8 @@ def page_records(
     least ``min_revisit_bytes``, the one with the largest ``page_id`` is a response and the others
     are revisits that refer to it. A null id is the smallest, a repeated row gives the same record
     again, and a null or empty url becomes about:blank. Other columns are never read.
+
+    A payload of over ``chunk_bytes`` takes several rows, so the writer never holds all of it.
     """
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
     for unsafe in "\r\n\t ":
@@ -123,21 +150,19 @@ def page_records(
     blocks = join_few(rows, revisits, "key", "left").withColumns(
         {
             "record_id": _record_id(F.col("key")),
-            "chunk_no": F.lit(0),
-            "is_last": F.lit(True),
             "http_head": http_head.cast("binary"),
             "data": F.when(revisit, F.lit(b"")).otherwise(F.col("payload")),
         }
     )
-    return blocks.select(
-        "record_id", "chunk_no", "is_last", warc_head.alias("warc_head"), "http_head", "data"
-    )
+    return _in_chunks(blocks.withColumn("warc_head", warc_head), chunk_bytes)
 
 
 def _compressed(chunks: Iterable[dict], level: int) -> Iterator[bytes]:
     """The bytes of an archive in which each record is a gzip member of its own."""
     expected = 0
     for chunk in chunks:
+        if chunk["warc_head"] is None:
+            raise ValueError("a chunk belongs to no record; write only those that are intact")
         if expected == 0:
             record_id, member = chunk["record_id"], zlib.compressobj(level, wbits=_GZIP_FORMAT)
             yield member.compress(chunk["warc_head"].encode() + chunk["http_head"])
@@ -242,7 +267,7 @@ def archive_chunks(uri: str, chunk_bytes: int) -> Iterator[dict]:
             yield place | {"is_last": False, "error": str(damage)}
 
 
-def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = 1 << 16) -> DataFrame:
+def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The archives under ``folder`` as rows of at most ``chunk_bytes`` of payload.
 
     Rows also name their ``archive`` and their ``record_no`` in it. An empty payload gives one row.
@@ -273,15 +298,39 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = 1 << 16) ->
     return listing.select("_metadata.file_path").mapInArrow(read, schema)
 
 
+def intact(chunks: DataFrame) -> DataFrame:
+    """The chunks of the undamaged records, in an order that ``write_archives`` takes.
+
+    Damage shows only at the end of a record, so it takes a pass over the archives to find it.
+    """
+    placed = chunks.withColumn("place", F.struct("archive", "record_no"))
+    damaged = written(placed.where("error IS NOT NULL").select("place"))
+    if damaged.is_small:
+        return placed.join(damaged.join_side, "place", "left_anti").drop("place")
+    suspects, others = sift_by_key(placed, damaged, "place")
+    cleared = suspects.join(damaged.join_side, "place", "left_anti").repartition("place")
+    return others.unionByName(cleared.sortWithinPartitions("place", "chunk_no")).drop("place")
+
+
+def _stated_sha1() -> Column:
+    """The SHA-1 in a record's header, in hexadecimal; most crawlers write it in base 32."""
+    digits = F.upper(F.regexp_extract(field("WARC-Payload-Digest"), r"(?i)^sha1:(\w+)", 1))
+    readable = F.translate(digits, _BASE32_DIGITS, _CONV_DIGITS)
+    # Eight digits in base 32 are ten in base 16.
+    quarters = (F.conv(F.substring(readable, start, 8), 32, 16) for start in range(1, 32, 8))
+    converted = F.concat(*(F.lpad(quarter, 10, "0") for quarter in quarters))
+    is_hex, is_base32 = digits.rlike("^[0-9A-F]{40}$"), digits.rlike("^[A-Z2-7]{32}$")
+    return F.lower(F.when(is_hex, digits).when(is_base32, converted))
+
+
 def records(chunks: DataFrame) -> DataFrame:
     """One row per complete record and per damage, from last chunks alone and without a shuffle.
 
-    A revisit holds no payload, so its ``payload_bytes`` and ``payload_digest`` are as its headers
-    state them.
+    ``payload_digest`` is a SHA-1 in lower-case hexadecimal. A revisit holds no payload, so that and
+    its ``payload_bytes`` are as its headers state them, and null where they don't.
     """
     revisit = field("WARC-Type") == "revisit"
     stated_bytes = field("Content-Length", "http_head").try_cast("long")
-    stated_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
     return chunks.where("is_last OR error IS NOT NULL").select(
         "archive",
         "record_id",
@@ -289,7 +338,7 @@ def records(chunks: DataFrame) -> DataFrame:
         field("WARC-Target-URI").alias("url"),
         field("WARC-Refers-To").alias("refers_to"),
         F.when(revisit, stated_bytes).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
-        F.when(revisit, stated_digest).otherwise(F.col("sha1_so_far")).alias("payload_digest"),
+        F.when(revisit, _stated_sha1()).otherwise(F.col("sha1_so_far")).alias("payload_digest"),
         (F.col("chunk_no") + 1).alias("n_chunks"),
         "error",
     )

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from rxmirror.llm import plans, warc
+from rxmirror.llm import plans, sieve, warc
 from tests.helpers import assert_same_rows, dicts, frame, query, tuples
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -26,6 +26,11 @@ def record(name, block, *fields):
     return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def rewritten(chunks, folder):
+    warc.write_archives(chunks, str(folder))
+    return b"".join(gzip.decompress(file.read_bytes()) for file in sorted(folder.glob("*.warc.gz")))
+
+
 def test_a_page_becomes_a_standard_record_in_a_gzip_member_of_its_own(spark, tmp_path):
     url = "http://a.example/x y\r\nWARC-Type: evil"
     pages = frame(spark, PAGES, [(1, url, "é"), (2, None, "")])
@@ -93,6 +98,48 @@ def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
     assert not list((tmp_path / "gaps").glob("*.warc.gz"))
 
 
+def test_a_page_is_cut_into_chunks_that_leave_no_trace_in_the_archive(spark, tmp_path):
+    rows = [(1, None, "aéé🙂"), (2, None, "12345678"), (3, None, None)]
+    pages, when = frame(spark, PAGES, rows).coalesce(1), datetime(2025, 6, 30, tzinfo=UTC)
+    cut, whole = (warc.page_records(pages, fetched_at=when, chunk_bytes=n) for n in (4, 100))
+    assert tuples(cut.select(warc.page_of("record_id"), "chunk_no", "is_last", "data")) == [
+        (1, 0, False, b"a\xc3\xa9\xc3"),
+        (1, 1, False, b"\xa9\xf0\x9f\x99"),
+        (1, 2, True, b"\x82"),
+        (2, 0, False, b"1234"),
+        (2, 1, True, b"5678"),
+        (3, 0, True, b""),
+    ]
+    assert rewritten(cut, tmp_path / "cut") == rewritten(whole, tmp_path / "whole")
+
+
+def test_a_revisit_states_its_digest_in_either_spelling(spark, tmp_path):
+    digests = [bytes(20), b"\xff" * 20, hashlib.sha1(b"payload").digest()]
+    stated = {f"sha1:{base64.b32encode(digest).decode()}": digest.hex() for digest in digests}
+    stated |= {f"SHA1:{digests[2].hex().upper()}": digests[2].hex(), f"md5:{'a' * 32}": None}
+    fields = ((text, f"WARC-Payload-Digest: {text}") for text in stated)
+    revisits = (record(name, b"", "WARC-Type: revisit", digest) for name, digest in fields)
+    (tmp_path / "revisits.warc").write_bytes(b"".join(revisits))
+    found = dicts(warc.records(warc.read_chunks(spark, str(tmp_path))))
+    assert {row["record_id"].strip("<>"): row["payload_digest"] for row in found} == stated
+
+
+def test_the_intact_records_of_a_damaged_archive_can_be_copied(
+    spark, either_scale, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(sieve, "SLOTS", 4)
+    sound = [record(f"sound{n}", b"%025d" % n) for n in range(20)]
+    wrong = record("wrong", b"x" * 25, "WARC-Payload-Digest: sha1:00")
+    (tmp_path / "in").mkdir()
+    content = b"".join([wrong, *sound, record("cut", b"y" * 50)[:-20]])
+    (tmp_path / "in" / "damaged.warc").write_bytes(content)
+    chunks = warc.read_chunks(spark, f"{tmp_path}/in", chunk_bytes=10)
+    with pytest.raises(Exception, match="belongs to no record"):
+        warc.write_archives(chunks, f"{tmp_path}/all")
+    copy = rewritten(warc.intact(chunks), tmp_path / "intact")
+    assert sorted(copy.split(b"WARC/")) == sorted(b"".join(sound).split(b"WARC/"))
+
+
 def test_a_huge_record_is_never_held_whole(tmp_path):
     payload = b"0123456789abcdef" * (4 << 20)
     (file := tmp_path / "huge.warc.gz").write_bytes(gzip.compress(record("huge", payload), 1))
