@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmirror.llm.documents import text_of
-from rxmirror.llm.sieve import sift_by_key
+from rxmirror.llm.sieve import join_few, sift_by_key
 from rxmirror.operators.sequences import Measure, Sequences, following, rows_before
 from rxmirror.scratch import written
 
 _ROLE_ORDER = ["system", "user", "assistant"]
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -39,17 +40,30 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def _placed(turns: DataFrame) -> DataFrame:
-    """Each turn with a ``place`` that sorts it, and tells it from all but its own repeats."""
-    role, text = F.coalesce("role", F.lit("unknown")), text_of()
-    place = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
+def _place(said: Column) -> Column:
+    """What sorts a turn, and tells it from all but its own repeats."""
+    number, role, text = said["turn"], said["role"], said["text"]
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
+    return F.struct(
+        F.isnull(number).alias("unnumbered"),
+        number.alias("turn"),
         (-F.array_position(F.lit(_ROLE_ORDER[::-1]), role)).alias("role_rank"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
-    )
+        F.substring(digest, 1, _DIGEST_BYTES).alias("digest"),
+    ).alias("place")
+
+
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each turn as its ``conv_id``, what was ``said``, and its ``place``."""
+    role = F.coalesce("role", F.lit("unknown")).alias("role")
+    said = F.struct("turn", role, text_of().alias("text"))
     named = turns.where(F.col("conv_id").isNotNull())
-    return named.select("conv_id", place.alias("place"), role.alias("role"), text.alias("text"))
+    return named.select("conv_id", said.alias("said"), _place(said))
+
+
+def _in_order(turns: Column) -> Column:
+    """Sort gathered turns. Digests don't compress, so they are computed again, not shuffled."""
+    placed = F.transform(turns, lambda said: F.struct(_place(said), said.alias("said")))
+    return F.array_distinct(F.sort_array(placed))["said"]
 
 
 def _rolling_hash(lane: int) -> Measure:
@@ -135,16 +149,16 @@ def format_chats(
     prefixes = _prefixes(turns).withColumn("part", F.expr(f"position DIV {turns_per_part:d}"))
     parts = F.explode(F.sequence(F.lit(0), F.expr(f"(n_turns - 1) DIV {turns_per_part:d}")))
     maximal = written(_maximal(prefixes))
-    later = written(prefixes.where("part > 0").select("conv_id", "place", "part"))
+    address = F.struct("conv_id", "place").alias("address")
+    later = written(prefixes.where("part > 0").select(address, "part"))
     likely, _ = sift_by_key(turns.select("conv_id", "turn", "role", "text"), maximal, "conv_id")
     gathered = (
-        _placed(likely)
-        .join(later.join_side, ["conv_id", "place"], "left")
+        join_few(_placed(likely).select("conv_id", "said", address), later, "address", "left")
         .fillna({"part": 0})
         .groupBy("conv_id", "part")
-        .agg(F.collect_set(F.struct("place", "role", "text")).alias("turns"))
+        .agg(F.collect_set("said").alias("turns"))
         .join(maximal.rows.withColumn("part", parts).hint("merge"), ["conv_id", "part"])
-        .withColumn("turns", F.array_distinct(F.sort_array("turns")))
+        .withColumn("turns", _in_order(F.col("turns")))
     )
 
     def has_marker(turn: Column) -> Column:

@@ -4,7 +4,7 @@ import random
 import re
 from itertools import permutations
 
-from rxmirror.llm import plans
+from rxmirror.llm import plans, sieve
 from rxmirror.llm.chats import ChatTemplate, format_chats, maximal_conversations
 from tests.helpers import dicts, frame, physical_plan, query, tuples
 from tests.llm.corpus import prose, with_clashing_columns
@@ -51,6 +51,14 @@ def test_a_long_conversation_is_rendered_whole_in_parts(spark, either_scale):
     assert trained == [f"{text}<|im_end|>" for _, text in long[1::2]]
 
 
+def test_a_full_sieve_changes_no_part(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(sieve, "SLOTS", 1)
+    chat = [("user", "a"), ("assistant", "b"), ("user", "c")]
+    parts = format_chats(logged(spark, [chat[:2], chat]), turns_per_part=2)
+    expected = [(1, 0, chat_ml(chat[:2])), (1, 1, chat_ml(chat[2:]))]
+    assert tuples(parts, "conv_id", "part", "text") == expected
+
+
 def test_odd_turns_have_a_defined_place(spark):
     long = prose(1, 100_000)
     rows = [
