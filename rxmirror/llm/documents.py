@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxmirror.functions.rows import unused_name
-from rxmirror.llm.sieve import join_few
+from rxmirror.llm.sieve import sift_by_key
 from rxmirror.scratch import written
 
 
@@ -37,11 +37,21 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
     ``verdicts`` has the ``key`` (see ``document_key``) of every row that has a duplicate, and
-    whether it is ``kept``. A kept key leaves one row, however often that row was repeated. The
-    other documents aren't shuffled.
+    whether it is ``kept``. A kept key leaves one row, however often that row was repeated. No row
+    is shuffled twice, and those without a duplicate only where the sieve can't tell them apart.
     """
     key, kept = unused_name(docs, "key"), unused_name(docs, "kept")
-    keyed = docs.withColumn(key, document_key())
     judged = written(verdicts.select("key", "kept").toDF(key, kept))
-    winners = one_per_key(join_few(keyed, judged.where(F.col(kept)), key, "left_semi"), key)
-    return join_few(keyed, judged, key, "left_anti").union(winners).drop(key)
+    # A join would cast the key to its stored type, and so forget how the rows are partitioned.
+    keyed = docs.withColumn(key, document_key().cast(judged.rows.schema[key].dataType))
+    if judged.is_small:
+        unique = keyed.join(judged.join_side, key, "left_anti")
+        chosen = keyed.join(judged.where(F.col(kept)).join_side, key, "left_semi")
+        winners = one_per_key(chosen, key)
+    else:
+        suspects, unique = sift_by_key(keyed, judged, key)
+        per_key = judged.rows.groupBy(key).agg(F.bool_or(kept).alias(kept))
+        # Repeats are dropped before the shuffle, and the join finds the rest partitioned by key.
+        decided = one_per_key(suspects, key).join(per_key.hint("merge"), key, "left")
+        winners = decided.where(F.coalesce(kept, F.lit(True))).drop(kept)
+    return unique.drop(key).union(winners.drop(key))

@@ -4,11 +4,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rxmirror.llm import exact_dedup, plans
+from rxmirror.llm import exact_dedup, plans, sieve
 from rxmirror.llm.cuckoo import CuckooFilter
 from rxmirror.llm.exact_dedup import DedupIndex, drop_exact_duplicates
 from tests.helpers import assert_same_rows, dicts, frame, query, tuples
-from tests.llm.corpus import documents, numbered, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    numbered,
+    odd_rows,
+    prose,
+    shuffles_of,
+    with_clashing_columns,
+)
 
 GROUP = ["doc_id", "keep_id", "group_size", "kept"]
 
@@ -61,6 +68,13 @@ def test_odd_rows_are_grouped_by_their_whole_text(spark, either_scale):
     assert Counter(doc_id for (doc_id,) in tuples(kept, "doc_id")) == Counter(winners)
 
 
+def test_a_full_sieve_loses_no_text_and_costs_one_shuffle(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(sieve, "SLOTS", 1)
+    kept = drop_exact_duplicates(documents(spark, [(1, "a"), (2, "a"), (2, "a"), (None, "b")]))
+    assert shuffles_of(kept, "text") == 1
+    assert tuples(kept, "text", "doc_id") == [("a", 2), ("b", None)]
+
+
 def test_texts_whose_digests_collide_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.unhex(F.sha2(text[0:1], 256)))
     rows = list(enumerate(["ab", "ac", "ab", "ad", "b"]))
