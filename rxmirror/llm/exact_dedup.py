@@ -12,6 +12,7 @@ it counts in its group, and just one of its occurrences can stay. Other columns
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from rxmirror.files import Folder
 from rxmirror.llm.cuckoo import CuckooFilter
 from rxmirror.llm.documents import document_key, survivors, text_of
-from rxmirror.llm.sieve import join_few
+from rxmirror.llm.sieve import SLOTS, join_few, sift
 from rxmirror.llm.workers import prepare_workers
 from rxmirror.operators.joins import lookup, salt
 from rxmirror.scratch import Saved, written
@@ -36,6 +37,10 @@ _FILTER, _STORED, _ASKED, _HIT = "filter", "stored", "asked", "hit"
 ShardStep = Callable[[CuckooFilter, list[bytes], list[bytes]], tuple[CuckooFilter, Iterable[bytes]]]
 
 
+class _Overflow(Exception):
+    """A filter is full, and its task lacks the stored keys to rebuild it from."""
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -44,6 +49,10 @@ def _bucket() -> Column:
     return F.pmod(F.hash("digest"), F.lit(_STORED_BUCKETS))
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(shards))
+
+
 def _content(docs: DataFrame) -> DataFrame:
     texts = docs.select(document_key().alias("key"), text_of().alias("text"))
     return texts.withColumn("digest", _digest(F.col("text"))).withColumn("bucket", _bucket())
@@ -59,10 +68,26 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([*counts, *repeated], pa.binary())], ["digest"])
 
 
-def _admit(live: CuckooFilter, stored: list[bytes], arrivals: list[bytes]):
+def _arrivals(keys: DataFrame) -> DataFrame:
+    return keys.select("digest").mapInArrow(_thin_out, "digest binary")
+
+
+def _stored_among(keys: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct digests of ``keys`` that are ``wanted``, and the few that pass for such."""
+    likely, _ = sift(keys.select("digest"), wanted, F.pmod(F.xxhash64("digest"), F.lit(SLOTS)))
+    return likely.distinct()
+
+
+def _admit(live: CuckooFilter, stored: list[bytes], arrivals: list[bytes], resize: bool = True):
+    """``stored`` needs the shard's digests that arrive again, and to ``resize``, all of them."""
+
     def store(digest: bytes) -> CuckooFilter:
         stored.append(digest)
-        return live if live.add(digest) else CuckooFilter.of(stored, room_for=live.capacity)
+        if live.add(digest):
+            return live
+        if not resize:
+            raise _Overflow
+        return CuckooFilter.of(stored, room_for=live.capacity)
 
     hits = set()
     for digest in arrivals:
@@ -89,22 +114,27 @@ def _probe(live: CuckooFilter, _: list[bytes], asked: list[bytes]):
 def _run_shards(
     step: ShardStep, shards: int, filters: DataFrame, stored: DataFrame, asked: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply ``step`` to each shard's filter and digests. Returns the new filters and the hits."""
+    """Apply ``step`` to each shard's filter and digests. Returns the new filters and the hits.
+
+    A shard that overflows comes back with null ``tags`` and no hits.
+    """
 
     def run(rows: pa.Table) -> pa.Table:
         tables, *digests = (
             rows["value"].filter(pc.equal(rows["role"], role)).to_pylist()
             for role in (_FILTER, _STORED, _ASKED)
         )
-        live, hits = step(CuckooFilter(*tables) if tables else CuckooFilter.of(()), *digests)
-        values = [bytes(live), *hits]
+        try:
+            live, hits = step(CuckooFilter(*tables) if tables else CuckooFilter.of(()), *digests)
+            values = pa.array([bytes(live), *hits])
+        except _Overflow:
+            values = pa.nulls(1, pa.binary())
         roles = [_FILTER] + [_HIT] * (len(values) - 1)
         return pa.table({"shard": [rows["shard"][0]] * len(values), "role": roles, "value": values})
 
-    shard = F.pmod(F.xxhash64("digest"), F.lit(shards))
     rows = filters.select("shard", F.lit(_FILTER).alias("role"), F.col("tags").alias("value"))
     for role, digests in ((_STORED, stored), (_ASKED, asked)):
-        rows = rows.union(digests.select(shard, F.lit(role), "digest"))
+        rows = rows.union(digests.select(_shard(shards), F.lit(role), "digest"))
     found = written(rows.groupBy("shard").applyInArrow(run, rows.schema.toNullable())).rows
     return (
         found.where(F.col("role") == _FILTER).select("shard", F.col("value").alias("tags")),
@@ -136,28 +166,43 @@ class DedupIndex:
         shards = shards or max(spread_factor(spark), keys.count // _DIGESTS_PER_SHARD)
         no_keys = keys.rows.limit(0)
         no_filters = no_keys.selectExpr("0L AS shard", "digest AS tags")
-        empty = cls(content.limit(0), no_keys, no_filters, no_keys.select("digest"), shards)
-        return empty._with(content, keys.rows)
+        filters, hits = _run_shards(_admit, shards, no_filters, no_keys, _arrivals(keys.rows))
+        return cls(content, keys.rows, filters, hits, shards)
 
     def insert(self, docs: DataFrame) -> "DedupIndex":
-        """Add documents. A filter that overflows is rebuilt twice as large from its stored keys."""
-        content = _content(docs)
-        return self._with(content, written(content.select("key", "digest")).rows)
+        """Add documents. A filter that overflows is rebuilt twice as large from its stored keys.
 
-    def _with(self, content: DataFrame, keys: DataFrame) -> "DedupIndex":
-        arrivals = keys.select("digest").mapInArrow(_thin_out, "digest binary")
-        stored = self.keys.select("digest").distinct()
-        filters, hits = _run_shards(_admit, self.shards, self.filters, stored, arrivals)
+        Of the other shards' keys, hardly any are shuffled but those that arrive again.
+        """
+        content = _content(docs)
+        keys = written(content.select("key", "digest")).rows
+        in_place, known = partial(_admit, resize=False), _stored_among(self.keys, keys)
+        filters, hits = _run_shards(in_place, self.shards, self.filters, known, _arrivals(keys))
+        full = written(filters.where("tags IS NULL").select(F.col("shard").alias("full_shard")))
+        if full.count:
+            resized, their_hits = self._resize(full, keys)
+            filters, hits = filters.where("tags IS NOT NULL").union(resized), hits.union(their_hits)
         content, keys = self.content.unionByName(content), self.keys.union(keys)
         return DedupIndex(content, keys, filters, self.hits.union(hits), self.shards)
 
+    def _resize(self, full: Saved, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Insert ``keys`` into the ``full`` shards again, with all their stored keys at hand."""
+
+        def of_full(rows: DataFrame, shard: Column) -> DataFrame:
+            return rows.join(full.join_side, shard == F.col("full_shard"), "left_semi")
+
+        filters, shard = of_full(self.filters, F.col("shard")), _shard(self.shards)
+        stored = of_full(self.keys, shard).select("digest").distinct()
+        return _run_shards(_admit, self.shards, filters, stored, _arrivals(of_full(keys, shard)))
+
     def delete(self, docs: DataFrame) -> "DedupIndex":
         """Remove the documents with these ``doc_id``. A digest goes with its last document."""
         ids = written(docs.select("doc_id").distinct()).join_side
         named = F.col("key.doc_id").eqNullSafe(F.col("doc_id"))
         keys = written(self.keys.join(ids, named, "left_anti")).rows
-        touched = self.keys.join(ids, named, "left_semi").select("digest").distinct()
-        dead = written(touched.join(keys.select("digest").distinct(), "digest", "left_anti"))
+        touched = written(self.keys.join(ids, named, "left_semi").select("digest").distinct()).rows
+        still_live = _stored_among(keys, touched).hint("merge")
+        dead = written(touched.join(still_live, "digest", "left_anti"))
         filters, _ = _run_shards(_evict, self.shards, self.filters, keys.limit(0), dead.rows)
         hits = self.hits.join(dead.join_side, "digest", "left_anti")
         content = self.content.join(ids, named, "left_anti")

@@ -105,6 +105,26 @@ def test_an_index_grows_shrinks_and_is_stored(spark, tmp_path):
     assert tuples(shrunk.find(asked)) == [(0, 0), (2, 5)]
 
 
+def test_an_insert_fetches_all_stored_keys_only_of_a_shard_that_overflows(spark, monkeypatch):
+    texts = exact_dedup._content(numbered(spark, map(str, range(1400))))
+    placed = tuples(texts.select(exact_dedup._shard(2), "key.doc_id", "text"))
+    roomy, crowded = ([row[1:] for row in placed if row[0] == shard] for shard in range(2))
+    first = roomy[:140] + crowded[:140]
+    more = roomy[140:150] + crowded[140:] + [(-1, roomy[0][1]), (-2, crowded[0][1])]
+    index = DedupIndex.of(documents(spark, first), shards=2)
+    run_shards, fetched = exact_dedup._run_shards, []
+
+    def counting(step, shards, tables, stored, asked):
+        fetched.append(stored.count())
+        return run_shards(step, shards, tables, stored, asked)
+
+    monkeypatch.setattr(exact_dedup, "_run_shards", counting)
+    grown = index.insert(documents(spark, more))
+    assert fetched == [2, 140]
+    assert sorted(live.capacity for live in filters(grown)) == [256, 1024]
+    assert Counter(tuples(grown.groups(), *GROUP)) == expected_groups(first + more)
+
+
 def test_no_documents_give_no_groups(spark):
     assert dicts(DedupIndex.of(documents(spark, [])).groups()) == []
 
