@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,20 +137,25 @@ def find_secrets(
 
 
 def redacted(text: Column | str, secrets: Column | str, mask: str = "[SECRET]") -> Column:
-    """``text`` with one ``mask`` in place of each secret, or of each set of overlapping ones."""
-    text = readable_text(text)
-
-    def cover(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.concat(gap, F.lit(mask))).otherwise("")
-        return F.struct(
-            F.concat(done["text"], added).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
+    """``text`` with one ``mask`` in place of each secret, or of each set of overlapping ones.
 
-    return F.aggregate(
-        secrets,
-        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        cover,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+    A null text counts as empty. Null ``secrets`` give null, so a text that wasn't scanned can't
+    pass for a clean one.
+    """
+
+    def cover(whole: str, spans: list[dict] | None) -> str | None:
+        if spans is None:
+            return None
+        parts, end = [], 0
+        for span in spans:
+            if span["start"] >= end:
+                parts += whole[end : span["start"]], mask
+            end = max(end, span["end"])
+        return "".join([*parts, whole[end:]])
+
+    # Spark's substring walks a text from its start, which is quadratic in one full of secrets.
+    @F.arrow_udf("string")
+    def cover_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(cover, texts.to_pylist(), spans.to_pylist()), pa.string())
+
+    return cover_all(readable_text(text), secrets)

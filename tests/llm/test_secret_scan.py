@@ -11,7 +11,7 @@ import pytest
 from rxmirror.llm import plans
 from rxmirror.llm.secret_scan import BASE_RULES, Scanner, find_secrets, redacted
 from rxmirror.llm.vocabulary import read_byte_ranks
-from tests.helpers import dicts, query, tuples
+from tests.helpers import dicts, frame, query, tuples
 from tests.llm.corpus import documents, numbered, odd_rows, prose, with_clashing_columns
 
 KEY = "q7Zr2LxV9mWk4TbY8nJc3HsD"
@@ -92,6 +92,18 @@ def test_redaction_masks_overlapping_secrets_once(spark):
     assert [text for _, text in tuples(masked)] == ["🙂 token=* and *!", "*", "clean", ""]
 
 
+def test_a_long_text_full_of_secrets_is_redacted_whole(spark):
+    lines = 100_000
+    found = find_secrets(numbered(spark, [f"é token={HEX}\n" * lines]))
+    assert tuples(found.select(redacted("text", "secrets", "*"))) == [("é token=*\n" * lines,)]
+
+
+def test_a_text_that_was_not_scanned_is_not_passed_as_clean(spark):
+    columns = "text string, secrets array<struct<kind: string, start: int, end: int>>"
+    unscanned = frame(spark, columns, [(f"token={KEY}", None)])
+    assert tuples(unscanned.select(redacted("text", "secrets"))) == [(None,)]
+
+
 def test_the_corpus_report_agrees_with_plain_patterns(spark, dataset):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
