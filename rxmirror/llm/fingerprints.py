@@ -22,6 +22,8 @@ GEAR = np.array([xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint
 # An entry of a fingerprint is a long: 47 bits of a chunk's digest, then 16 for its length.
 _LENGTH_MASK = (1 << 16) - 1
 _DIGEST_MASK = (1 << 63) - 1 - _LENGTH_MASK
+_WINDOW_BYTES = 32
+_BYTES_AT_ONCE = 1 << 16
 
 
 def gear_hashes(data: bytes) -> np.ndarray:
@@ -46,13 +48,22 @@ class Chunking:
         if not 0 < self.shortest <= self.usual <= self.longest <= _LENGTH_MASK:
             raise ValueError(f"chunk sizes must rise from 1 to at most {_LENGTH_MASK}")
 
+    def _possible_ends(self, data: bytes) -> tuple[list[int], list[int]]:
+        """Where a chunk may end before the usual size, and where from there on."""
+        early, late, chance = [], [], (1 << 32) // self.usual
+        for start in range(0, len(data), _BYTES_AT_ONCE):
+            run_up = min(start, _WINDOW_BYTES)
+            hashes = gear_hashes(data[start - run_up : start + _BYTES_AT_ONCE])[run_up:]
+            loose = np.flatnonzero(hashes < chance * self.normalisation)
+            ends = loose + (start + 1)
+            early += ends[hashes[loose] < chance // self.normalisation].tolist()
+            late += ends.tolist()
+        return [*early, len(data)], [*late, len(data)]
+
     def chunks(self, data: bytes) -> Iterator[bytes]:
-        hashes, size, chance = gear_hashes(data), len(data), (1 << 32) // self.usual
-        loose = np.flatnonzero(hashes < chance * self.normalisation)
-        strict = loose[hashes[loose] < chance // self.normalisation]
-        early, late = [*(strict + 1).tolist(), size], [*(loose + 1).tolist(), size]
+        early, late = self._possible_ends(data)
         start = 0
-        while start < size:
+        while start < len(data):
             end = early[bisect_left(early, start + self.shortest, hi=len(early) - 1)]
             if end > start + self.usual:
                 end = min(late[bisect_left(late, start + self.usual)], start + self.longest)

@@ -20,6 +20,7 @@ from rxmirror.files import Folder
 from rxmirror.functions.rows import unused_name
 from rxmirror.llm.documents import text_of
 from rxmirror.llm.factorization import FactorizationMachine, SparseRow, Training
+from rxmirror.llm.words import stretches, words_of
 from rxmirror.llm.workers import add_by_batch, add_by_row
 
 _PROSE_MARKS = ".,;:'\"()-"
@@ -50,12 +51,22 @@ def _repeated_share(hashes: np.ndarray) -> float:
     return np.count_nonzero(ordered[1:] == ordered[:-1]) / max(len(hashes), 1)
 
 
-def _structure(data: bytes, words: list[bytes], hashes: np.ndarray) -> np.ndarray:
+def _hashes_and_lengths(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Of each word, in order."""
+    hashes, lengths = [], []
+    for words in map(words_of, stretches(data)):
+        hashes.append(np.fromiter(map(crc32, words), np.int64, len(words)))
+        lengths.append(np.fromiter(map(len, words), np.int32, len(words)))
+    return np.concatenate(hashes), np.concatenate(lengths)
+
+
+def _structure(data: bytes, hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Statistics between 0 and 1. Their roots are taken, since small shares matter most."""
     lines = [line for line in map(bytes.strip, data.splitlines()) if line]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    n_words, n_lines = max(len(words), 1), max(len(lines), 1)
-    byte_counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
+    n_words, n_lines = max(len(hashes), 1), max(len(lines), 1)
+    byte_counts = sum(
+        np.bincount(np.frombuffer(stretch, np.uint8), minlength=256) for stretch in stretches(data)
+    )
     statistics = [
         *(_BYTE_CLASSES @ byte_counts / max(len(data), 1)),
         (np.log(n_words) / np.log(_MANY_WORDS)) ** 2,
@@ -70,7 +81,7 @@ def _structure(data: bytes, words: list[bytes], hashes: np.ndarray) -> np.ndarra
     return np.sqrt(np.minimum(statistics, 1))
 
 
-_STATISTICS = len(_structure(b"", [], np.array([], np.int64)))
+_STATISTICS = len(_structure(b"", *_hashes_and_lengths(b"")))
 _FIRST_LEVELS = _STATISTICS + (_LEVELS + 1) * np.arange(_STATISTICS)
 _FIRST_METADATA = _STATISTICS * (_LEVELS + 2)
 _FIRST_WORD = _FIRST_METADATA + _METADATA_BUCKETS
@@ -99,10 +110,9 @@ class Features:
         return [text_of().cast("binary"), F.array(*buckets).cast("array<int>")]
 
     def row(self, data: bytes, metadata: list[int]) -> SparseRow:
-        words = data.lower().split()
-        hashes = np.fromiter(map(crc32, words), np.int64, len(words))
+        hashes, lengths = _hashes_and_lengths(data)
         buckets, counts = np.unique(hashes % self.word_buckets, return_counts=True)
-        statistics = _structure(data, words, hashes)
+        statistics = _structure(data, hashes, lengths)
         features = (
             np.arange(_STATISTICS),
             _FIRST_LEVELS + (statistics * _LEVELS).astype(np.int64),
@@ -110,7 +120,7 @@ class Features:
             _FIRST_WORD + buckets,
         )
         flags = np.full(_STATISTICS + len(metadata), _STATISTICS**-0.5)
-        values = (2 * statistics, flags, np.sqrt(counts / max(len(words), 1)))
+        values = (2 * statistics, flags, np.sqrt(counts / max(len(hashes), 1)))
         return np.concatenate(features, dtype=np.int32), np.concatenate(values, dtype=np.float32)
 
     def penalties(self) -> np.ndarray:

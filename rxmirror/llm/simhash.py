@@ -10,7 +10,7 @@ after its smallest ``doc_id``. Null ids are passed over in that, and a repeated
 any other. Columns other than ``doc_id`` and ``text`` are never read.
 """
 
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,26 +19,28 @@ from xxhash import xxh64_intdigest
 
 from rxmirror.llm.anchors import hamming_links
 from rxmirror.llm.documents import document_key, survivors, text_of
+from rxmirror.llm.words import stretches, words_of
 from rxmirror.llm.workers import add_by_row
 from rxmirror.operators.graphs import connected_components
 from rxmirror.operators.joins import lookup
 from rxmirror.scratch import written
 
 _SEED = 42
-_SHINGLES_AT_ONCE = 1 << 15
+_SHINGLES_AT_ONCE = 1 << 13
 
 
 def simhash(data: bytes, shingle_words: int) -> int:
     """The fingerprint of a text in UTF-8, as a signed 64-bit integer."""
-    words = data.lower().split()
-    length = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, n, None) for n in range(length))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
+    words = chain.from_iterable(map(words_of, stretches(data)))
+    opening = list(islice(words, shingle_words))
+    readers = enumerate(tee(chain(opening, words), len(opening)))
+    shingles = map(b" ".join, zip(*(islice(reader, n, None) for n, reader in readers)))
+    hashes = map(xxh64_intdigest, shingles, repeat(_SEED))
+    votes, voters = np.zeros(64, np.int64), 0
+    while (some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), ">u8")).size:
+        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += some.size
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), signed=True)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
