@@ -5,17 +5,18 @@ All but the last return exactly the columns they were given, whatever their name
 reads whole texts, counts a null text as empty, accepts nulls in any other column, and turns no
 rows into no rows.
 
-    spark-submit corpus_pipeline.py DATASET OUTPUT
+    spark-submit corpus_pipeline.py DATASET OUTPUT [--resume]
 """
 
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxmirror.files import Folder
 from rxmirror.llm import plans
 from rxmirror.llm.exact_dedup import drop_exact_duplicates
 from rxmirror.llm.simhash import drop_near_duplicates
-from rxmirror.scratch import temporary_folder, write_and_read
+from rxmirror.scratch import temporary_folder
 from rxmirror.session import get_session
 
 
@@ -56,16 +57,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the dataset's documents, writing each result as Parquet for the next.
 
     The tables go to ``output``, under the names of their stages, or else stay in the shared folder
-    until the application ends.
+    until the application ends. Each appears only when it is complete. To ``resume`` is to go on
+    after those that a stopped run left there; the dataset must not have changed since.
     """
-    output = output or temporary_folder(spark)
+    tables, origin = Folder(spark, output or temporary_folder(spark)), {"dataset": str(sf_dir)}
     docs = plans.documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_and_read(stage(spark, docs, sf_dir), f"{output}/{name}")
+        table = tables.child(name)
+        if not table.exists():
+            # Whatever later table exists was made from another input than this stage will give.
+            resume = False
+            with tables.commit(name, origin) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+        elif not resume or table.note() != origin:
+            raise FileExistsError(f"{table.path} was written by another run")
+        docs = spark.read.parquet(table.path)
     return docs
 
 
@@ -73,5 +85,6 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("dataset", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for one table per stage")
+    parser.add_argument("--resume", action="store_true", help="go on with a stopped run's output")
     arguments = parser.parse_args()
-    run(get_session(), arguments.dataset, arguments.output)
+    run(get_session(), arguments.dataset, arguments.output, arguments.resume)
