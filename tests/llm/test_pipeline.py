@@ -27,6 +27,32 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, dataset, processor,
     assert all(processor.decode(row["piece_ids"]) == distinct[row["doc_id"]] for row in encoded)
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_table(spark, dataset, tmp_path, monkeypatch):
+    started, output = [], str(tmp_path)
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    stages = [keeping("first", "n_chars > 100"), keeping("second", "isnull(raise_error('lost'))")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, dataset, output)
+    stages[1] = keeping("second", "n_chars < 500")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, dataset, output)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, dataset.replace("sf0.01", "sf0.001"), output, resume=True)
+
+    result = corpus_pipeline.run(spark, dataset, output, resume=True)
+    assert started == ["first", "second", "second"]
+    expected = query(dataset, "SELECT * FROM documents WHERE n_chars BETWEEN 101 AND 499")
+    assert_same_rows(result.toArrow(), expected)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(prose(4, 50_000)), []], ids=["odd", "empty"])
 def test_every_stage_takes_odd_and_empty_tables(spark, data_root, rows):
     docs = with_clashing_columns(documents(spark, rows))
