@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache, reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,25 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed under the same name first."""
 
 
+@cache
+def _java(jvm, *names: str):
+    """A class or one of its static methods. Looking it up takes calls into the JVM."""
+    return reduce(getattr, names, jvm)
+
+
 class Folder:
     """A folder that may hold data files and one small JSON note about them."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = _java(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = (
+            parent._files if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        )
 
     def child(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     @property
     def uri(self) -> str:
@@ -45,8 +54,8 @@ class Folder:
         # All paths come over as one text, because every call into the JVM takes its time.
         jvm = self.spark._jvm
         entries = self._files.listStatus(self._path)
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        paths = _java(jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(entries)
+        listing = _java(jvm, "scala.collection.immutable.ArraySeq", "unsafeWrapArray")(paths)
         names = (path.rpartition("/")[2] for path in listing.mkString("\n").split("\n") if path)
         return sorted(name for name in names if name.startswith(prefixes))
 

@@ -71,7 +71,9 @@ class TableSpec:
             missing = sorted(expected.items() - found.items())
             unexpected = sorted(found.items() - expected.items())
             raise SchemaError(f"missing columns {missing}, unexpected columns {unexpected}")
-        return rows if rows.columns == list(expected) else rows.select(*expected)
+        if rows.columns == list(expected):
+            return rows
+        return rows.selectExpr(*(f"`{name}`" for name in expected))
 
 
 class _Table:
