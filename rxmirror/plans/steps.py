@@ -14,6 +14,7 @@ from rxmirror.operators.pages import page_status, planned_pages, unwrap_items
 from rxmirror.operators.ranking import best_with_totals
 from rxmirror.operators.records import DEFAULT_LOOKBACK, cast_types_counting_losses, flatten
 from rxmirror.scratch import new_folder
+from rxmirror.session import run_together
 from rxmirror.sources.dataset import Dataset
 from rxmirror.streaming.staging import streamed_rank
 
@@ -27,8 +28,12 @@ def paged_source_scan(spark: SparkSession, data_dir: str, store: str | None = No
     """
     crawl = Dataset(spark, data_dir).portal().crawl()
     uncounted = crawl.runs.where(planned_pages().isNull())
-    uncounted.write.parquet(store or new_folder(spark, "runs_without_count"))
-    return page_status(crawl.runs, crawl.fetches)
+    status, _ = run_together(
+        spark,
+        lambda: page_status(crawl.runs, crawl.fetches),
+        lambda: uncounted.write.parquet(store or new_folder(spark, "runs_without_count")),
+    )
+    return status
 
 
 def unwrap_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
