@@ -29,11 +29,11 @@ class Rule:
     group: int = 0
     min_length: int = 1
 
-    def spans(self, text: str) -> Iterator[Span]:
+    def matches(self, text: str) -> Iterator[re.Match[str]]:
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield self.kind, start, end
+                yield match
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
@@ -80,7 +80,12 @@ class Scanner:
     """Scans the texts of one task."""
 
     def __init__(
-        self, ranks: dict[bytes, int], rules: Sequence[Rule], min_length: int, threshold: float
+        self,
+        ranks: dict[bytes, int],
+        rules: Sequence[Rule],
+        min_length: int,
+        threshold: float,
+        whole_matches: bool = False,
     ):
         from tiktoken import Encoding
 
@@ -88,7 +93,7 @@ class Scanner:
             "scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
         self._candidate = re.compile(f"[A-Za-z0-9+/_-]{{{min_length},}}")
-        self._rules, self._threshold = rules, threshold
+        self._rules, self._threshold, self._whole_matches = rules, threshold, whole_matches
 
     def characters_per_token(self, word: str) -> float:
         stretches = (word[n : n + _STRETCH] for n in range(0, len(word), _STRETCH))
@@ -104,8 +109,11 @@ class Scanner:
                 yield RANDOM, start, end
 
     def scan(self, text: str) -> tuple[list[Span]]:
-        found = [span for rule in self._rules for span in rule.spans(text)]
-        reported = {span[1:] for span in found}
+        found, reported = [], set()
+        for rule in self._rules:
+            for match in rule.matches(text):
+                found.append((rule.kind, *match.span(0 if self._whole_matches else rule.group)))
+                reported.add(match.span(rule.group))
         found += (span for span in self._random_spans(text) if span[1:] not in reported)
         return (sorted(found, key=lambda span: span[1]),)
 
@@ -116,6 +124,7 @@ def find_secrets(
     rules: Sequence[Rule] = BASE_RULES,
     min_length: int = 20,
     max_characters_per_token: float = 1.9,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of everything that looks like one.
 
@@ -124,14 +133,18 @@ def find_secrets(
     vocabulary at ``ranks_path`` packs it at under ``max_characters_per_token``. Offsets count code
     points from 0, the end exclusive. Spans are sorted by start, then in the order of the rules.
 
+    A rule's span is the secret alone, which is what there is to mask. With ``whole_matches`` it is
+    all that the rule matched, so that an assignment starts at its name.
+
     Every row is scanned on its own and whole, whatever its length, its id or its repeats. Null and
     empty texts get an empty list. Other columns stay, unless they are named ``secrets``.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_byte_ranks(ranks_path))
+    settings = rules, min_length, max_characters_per_token, whole_matches
     return add_by_row(
         docs,
         "secrets array<struct<kind: string, start: int, end: int>>",
-        lambda: Scanner(ranks.value, rules, min_length, max_characters_per_token).scan,
+        lambda: Scanner(ranks.value, *settings).scan,
         readable_text(),
     )
 

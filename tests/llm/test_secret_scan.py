@@ -104,6 +104,24 @@ def test_a_text_that_was_not_scanned_is_not_passed_as_clean(spark):
     assert tuples(unscanned.select(redacted("text", "secrets"))) == [(None,)]
 
 
+def test_the_corpus_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        "🙂 PassWord' : \"hunter22\"": (1, 0, 0, "assign:2:23"),
+        "apikey:short my_API_KEY=abc.def": (1, 0, 0, "assign:16:31"),
+        f"{HEX} secret={HEX}": (1, 0, 2, "hex:0:24,assign:25:56,hex:32:56"),
+        f"passwd: {ACCESS}": (1, 1, 0, "assign:0:28,access:8:28"),
+        f"token={KEY}": (1, 0, 0, "assign:0:30"),
+        "token:token:abcdefg": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    numbered(spark, expected).write.parquet(f"{tmp_path}/documents.parquet")
+    report = plans.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (*counts, listed) in zip(report, expected.values(), strict=True):
+        assert [row["n_assign"], row["n_access"], row["n_hex"]] == counts
+        assert row["spans"] == listed
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_the_corpus_report_agrees_with_plain_patterns(spark, dataset):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
@@ -111,7 +129,7 @@ def test_the_corpus_report_agrees_with_plain_patterns(spark, dataset):
     report = {row["doc_id"]: row for row in dicts(plans.secret_spans(spark, dataset))}
     for doc in query(dataset, "SELECT doc_id, text FROM documents").to_pylist():
         spans = sorted(
-            (match.start(group), order, kind, match.end(group))
+            (match.start(), order, kind, match.end())
             for order, (kind, pattern, group, shortest) in enumerate(kinds)
             for match in re.finditer(pattern, doc["text"])
             if len(match[group]) >= shortest
