sync_successive_crawls: sift the archive once per sync

Symptom: Every sync read, flattened and dated the whole archive three times: for the rejects, for the sample that orders the messages, and for the messages themselves.
Evidence: Three syncs over 280,273 archived items ran nine full-width scans, 2,522,457 of the 3,589,426 rows read.
Fix: One pass keeps the items to send or to reject in a reliable checkpoint, and the sort and the rejects read that.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1656 -> 1644 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.28 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5490 -> 4914 s, shuffle 21.07 -> 21.07 GB, spill 0.00 -> 0.00 GB, read 32.19 -> 20.11 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -132,7 +132,10 @@ def _sift_archive(
     lookback: timedelta,
     source_zone: str,
 ) -> _Sifted:
-    """Items are sent in the order of their ids, which the header ``record_ids`` lists."""
+    """Items are sent in the order of their ids, which the header ``record_ids`` lists.
+
+    The archive is sifted once. The sort and the rejects read only the items to send or to reject.
+    """
     runs = crawl.runs.selectExpr(
         "run_id", "job_name", "started_at", "ended_at AS last_fetch_at", "string(NULL) AS failure"
     )
@@ -140,11 +143,16 @@ def _sift_archive(
     items = flatten(crawl.items, layout, [*PAGE, "record_id"])
     of_runs = outcomes.select("run_id", "last_crawl_time")
     items = lookup(items, of_runs, ["run_id"], spread_by="record_id", how="inner")
-    text = F.col(layout.version)
-    version = parse_time(text, source_zone)
+    text, version = F.col(layout.version), F.col("_version")
+    # All readers take whole rows, which a checkpoint stores and hands back faster than Parquet.
+    items = checkpointed(
+        items.withColumn("_version", parse_time(text, source_zone))
+        .where(version.isNull() | is_modified_since(version, F.col("last_crawl_time"), lookback))
+        .drop("last_crawl_time")
+    ).rows
 
     kept = (
-        items.where(is_modified_since(version, F.col("last_crawl_time"), lookback))
+        items.where(version.isNotNull())
         .withColumn("block", F.col("record_id") - F.pmod("record_id", F.lit(crawl.page_size)))
         .repartitionByRange("block")
     )

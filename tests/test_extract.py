@@ -10,10 +10,10 @@ from rxmirror.jobs.extract import extract
 from rxmirror.layout import DRUG_RECORD
 from rxmirror.operators.messages import explode_records
 from rxmirror.operators.pages import page_status
-from rxmirror.sources.portal import FetchPolicy, HttpTransport, LivePortal
-from rxmirror.sources.schemas import CURSORS
+from rxmirror.sources.portal import ArchivedCrawl, FetchPolicy, HttpTransport, LivePortal
+from rxmirror.sources.schemas import CURSORS, RUNS, archive_schema
 from rxmirror.sources.topics import FolderTopic
-from tests.helpers import body, crashing, frame, june, portal, sent, tuples
+from tests.helpers import body, counting_reads, crashing, frame, june, portal, sent, tuples
 
 
 def published_keys(topic):
@@ -116,6 +116,49 @@ def test_payloads_are_shuffled_once_even_if_nothing_is_broadcast(
     assert len(re.findall(r"\) Exchange\nInput .*payload", plan)) == 1
 
 
+def archive(spark, items):
+    """From (record_id, run_id, key, version text)."""
+    names = ["record_id", "run_id", "sodangky", "lastmodificationtime"]
+    rows = [dict(zip(names, item, strict=True), skip_count=0) for item in items]
+    return frame(spark, archive_schema(DRUG_RECORD), rows)
+
+
+def test_an_archive_is_read_once_for_its_messages_and_its_rejects(spark, warehouse, topic):
+    listed = [(1, 1, "K", "2025-06-20"), (2, 1, "undated", None), (3, 2, "other run", "2025-06-20")]
+    items, reads = counting_reads(archive(spark, listed))
+    runs = frame(spark, RUNS, [(1, "job", june(30), june(30), 2)])
+    extract(ArchivedCrawl(runs, items), topic, warehouse)
+    assert (published_keys(topic), warehouse.rejected_items.read().count()) == (["K"], 1)
+    assert reads.value == len(listed)
+
+
+def test_odd_archived_items_are_sent_in_order_or_rejected(spark, warehouse, topic, either_scale):
+    # The items and their damaged times are made up for this test.
+    items = [
+        (250, 1, "last", "2025-06-20"),
+        *[(7, 1, "twice", "2025-06-20")] * 2,
+        (5, 1, None, "2025-06-20"),
+        (-1, 2, "", "1999-01-01"),
+        (8, 1, "on the threshold", "2025-06-09"),
+        *[(9, 1, "undated", None)] * 2,
+        (10, 2, "day first", "20/06/2025"),
+        (11, 3, "other run", None),
+        (12, None, "no run", "2025-06-20"),
+    ]
+    runs = frame(spark, RUNS, [(1, "job", june(30), None, 9), (2, "new", june(30), None, None)])
+    warehouse.load(cursors=frame(spark, CURSORS, [("job", june(10))]))
+    extract(ArchivedCrawl(runs, archive(spark, items)), topic, warehouse, cursor_time=june(11))
+    extract(ArchivedCrawl(runs, archive(spark, [])), topic, warehouse, cursor_time="start")
+
+    assert published_keys(topic) == ["", None, "twice", "twice", "last"]
+    rejects = tuples(warehouse.rejected_items.read(), "run_id", "reason", "record")
+    assert [(*fault, json.loads(record)["soDangKy"]) for *fault, record in rejects] == [
+        *[(1, "null_version", "undated")] * 2,
+        (2, "bad_version", "day first"),
+    ]
+    assert tuples(warehouse.cursors.read()) == [("job", june(30)), ("new", june(30))]
+
+
 class FlakyPortal:
     """A made-up portal of 250 items. It fails twice on offset 100, and for good on some jobs."""
 
