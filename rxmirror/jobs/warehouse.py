@@ -9,7 +9,7 @@ from rxmirror.layout import BIGINT, DRUG_RECORD, INT, TEXT, TIME, RecordLayout
 from rxmirror.operators.keys import key_report
 from rxmirror.session import run_together
 from rxmirror.sources.schemas import CURSORS, MESSAGES, columns, joined, main_schema, staging_schema
-from rxmirror.sources.tables import BatchTable, KeyedTable, TableSpec
+from rxmirror.sources.tables import BatchTable, KeyedTable, StagingTable, TableSpec
 
 _ORIGIN = columns(message_id=BIGINT, pos=INT)
 _SOURCE_STATE = columns(source_state=TEXT, last_listed_run_id=BIGINT)
@@ -45,7 +45,7 @@ class Warehouse:
         self.location = str(location).rstrip("/")
         self.layout = layout
         self.main = KeyedTable(spark, f"{self.location}/main", main_spec(layout))
-        self.staging = BatchTable(spark, f"{self.location}/staging", staging_spec(layout))
+        self.staging = StagingTable(spark, f"{self.location}/staging", staging_spec(layout))
         self.cursors = KeyedTable(
             spark, f"{self.location}/cursors", TableSpec(CURSORS, ["job_name"])
         )

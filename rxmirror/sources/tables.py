@@ -399,7 +399,7 @@ class BatchTable(_Table):
         if self.has_batch(name):
             return False
         with self.folder.commit(self._part(name), note) as draft:
-            self._write(rows, draft)
+            note.update(self._write(rows, draft))
         return True
 
     def has_batch(self, name: str) -> bool:
@@ -439,7 +439,7 @@ class BatchTable(_Table):
         note |= {"marks": marks, "retired": sorted(retired)}
         with self.folder.commit(name, note) as draft:
             if replacement is not None:
-                self._write(replacement, draft)
+                note.update(self._write(replacement, draft))
 
     def obsolete_paths(self) -> list[str]:
         """The retired parts, except the one that records which they are."""
@@ -474,6 +474,21 @@ class BatchTable(_Table):
         return _Listing(numbers, names, record["marks"], set(record["retired"]), last)
 
 
+class StagingTable(BatchTable):
+    """A batch table that measures each part's last ``arrival_id`` while it writes the part."""
+
+    def last_arrival(self) -> int | None:
+        """The greatest stored ``arrival_id``. Only the parts whose note lacks it are scanned."""
+        notes = {part: self.note(part) for part in self.parts()}
+        arrivals = [note.get("last_arrival") for note in notes.values()]
+        if unmeasured := [part for part, note in notes.items() if "last_arrival" not in note]:
+            arrivals.append(self.read(parts=unmeasured).agg(F.max("arrival_id")).first()[0])
+        return max((arrival for arrival in arrivals if arrival is not None), default=None)
+
+    def _write(self, rows: DataFrame, path: str, **totals: Column) -> dict:
+        return super()._write(rows, path, last_arrival=F.max("arrival_id"), **totals)
+
+
 def obsolete_paths_under(spark: SparkSession, location: str) -> list[str]:
     """The obsolete paths of every table directly under ``location``."""
     kinds = {table_type.KIND: table_type for table_type in (KeyedTable, BatchTable)}

@@ -83,13 +83,8 @@ class StagingWriter:
         """A writer whose rows arrive after the ``last_arrival`` at the stream's first start: by
         default, that of the warehouse's staging."""
 
-        def last_staged() -> int | None:
-            parts = warehouse.staging.parts()
-            staged = warehouse.staging.read(parts=parts)
-            return staged.agg(F.max("arrival_id")).first()[0] if parts else None
-
         def after_backlog() -> int:
-            last = (last_arrival or last_staged)()
+            last = (last_arrival or warehouse.staging.last_arrival)()
             return 0 if last is None else last + 1
 
         return cls(

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from rxmirror.plans.cross_checks import sql_for
 from rxmirror.session import overriding
 from rxmirror.sources.dataset import Dataset
 from rxmirror.sources.schemas import MESSAGES
-from rxmirror.sources.tables import KeyedTable
+from rxmirror.sources.tables import BatchTable, KeyedTable
 from rxmirror.sources.topics import MAX_KAFKA_PARTITIONS, ArchivedTopic, FolderTopic
 from rxmirror.streaming.dedup import BoundedResendFilter, ResendFilter
 from rxmirror.streaming.events import VersionTracker, WithdrawalWatch
@@ -22,6 +23,7 @@ from rxmirror.streaming.staging import StagingWriter, stage_messages
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 from rxmirror.streaming.upsert import upsert_messages
 from tests.helpers import (
+    STAGING,
     Crash,
     assert_same_rows,
     crashing,
@@ -30,6 +32,7 @@ from tests.helpers import (
     june,
     message,
     query,
+    registration,
     sent,
     tuples,
 )
@@ -129,6 +132,39 @@ def test_a_later_batch_wins_a_tie_even_from_a_shorter_kafka_partition(spark, war
     assert tuples(warehouse.main.read(), "tenthuoc") == [("batch 1",)]
 
 
+def arrivals(spark, *ids):
+    return frame(spark, STAGING, [registration("K", arrival_id=arrival) for arrival in ids])
+
+
+def test_a_stream_finds_the_end_of_the_backlog_without_reading_it(spark, warehouse, subscription):
+    staging = warehouse.staging
+    staging.append(arrivals(spark, 90), "first")
+    staging.retire(staging.parts(), replacement=arrivals(spark, 7, 3))
+    staging.append(arrivals(spark, 5), "second")
+    for file in Path(staging.folder.path).rglob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert StagingWriter.for_subscription(subscription, warehouse).arrival_offset == 8
+
+
+@pytest.mark.parametrize(
+    ("measured", "unmeasured", "offset"),
+    [
+        ([], [], 0),
+        ([None], [None], 0),
+        ([-5, None], [], -4),
+        ([4, 4, 0], [2], 5),
+        ([2], [None, 6, 6], 7),
+    ],
+)
+def test_a_stream_starts_after_any_backlog(
+    spark, warehouse, subscription, measured, unmeasured, offset
+):
+    staging = warehouse.staging
+    staging.append(arrivals(spark, *measured), "measured")
+    BatchTable(spark, staging.folder.path, staging.spec).append(arrivals(spark, *unmeasured), "old")
+    assert StagingWriter.for_subscription(subscription, warehouse).arrival_offset == offset
+
+
 def test_staging_and_quarantine_share_one_read(warehouse, topic, subscription):
     deliver(topic, message(1, [sent("K")]), message(2, b"unreadable"))
     running = stage_messages(subscription, warehouse)
