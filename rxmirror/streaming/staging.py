@@ -15,7 +15,6 @@ from rxmirror.layout import RecordLayout
 from rxmirror.operators.messages import decode, decode_keyed, message_faults, with_records
 from rxmirror.operators.ranking import Rank, best_per_key, newest
 from rxmirror.scratch import checkpointed
-from rxmirror.session import run_together
 from rxmirror.sources.database import Database
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 
@@ -28,8 +27,8 @@ def streamed_rank(layout: RecordLayout, undated_wins: bool = True) -> Rank:
 def with_quarantine(
     batch: MicroBatch, warehouse: Warehouse, handle: Callable[[MicroBatch], Any]
 ) -> None:
-    """Hand a batch with its parsed ``records`` to ``handle``, and meanwhile keep those of its
-    messages that are unreadable or hold records without a key. Both share one read and one parse.
+    """Keep those of a batch's messages that are unreadable or hold records without a key, then
+    hand the batch with its parsed ``records`` to ``handle``. Both share one read and one parse.
     """
     layout, is_faulty = warehouse.layout, F.size("faults") > 0
     parsed = (
@@ -40,11 +39,9 @@ def with_quarantine(
     )
     faulty = parsed.where(is_faulty).drop("records")
     try:
-        run_together(
-            warehouse.spark,
-            lambda: handle(replace(batch, rows=parsed)),
-            lambda: warehouse.quarantine.append(faulty, batch.name),
-        )
+        # In turn: side by side, each job would parse the partitions that aren't cached yet.
+        warehouse.quarantine.append(faulty, batch.name)
+        handle(replace(batch, rows=parsed))
     finally:
         parsed.unpersist()
 

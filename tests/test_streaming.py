@@ -19,13 +19,14 @@ from rxmirror.sources.topics import MAX_KAFKA_PARTITIONS, ArchivedTopic, FolderT
 from rxmirror.streaming.dedup import BoundedResendFilter, ResendFilter
 from rxmirror.streaming.events import VersionTracker, WithdrawalWatch
 from rxmirror.streaming.monitors import DowntimeMonitor, RegistrantTraffic, ThroughputMonitor
-from rxmirror.streaming.staging import StagingWriter, stage_messages
+from rxmirror.streaming.staging import StagingWriter, stage_messages, with_quarantine
 from rxmirror.streaming.subscription import MicroBatch, Subscription
 from rxmirror.streaming.upsert import upsert_messages
 from tests.helpers import (
     STAGING,
     Crash,
     assert_same_rows,
+    counting_reads,
     crashing,
     deliver,
     frame,
@@ -172,6 +173,37 @@ def test_staging_and_quarantine_share_one_read(warehouse, topic, subscription):
     assert sum(progress.numInputRows for progress in running.recentProgress) == 2
 
 
+def test_a_batch_is_parsed_in_full_before_its_second_reader_starts(spark, warehouse):
+    messages, reads = counting_reads(frame(spark, MESSAGES, [message(n, []) for n in range(3)]))
+    seen = []
+
+    def handle(parsed):
+        seen.append(reads.value)
+        parsed.rows.collect()
+        seen.append(reads.value)
+
+    with_quarantine(MicroBatch(messages, 0, "stream"), warehouse, handle)
+    assert seen == [3, 3]
+
+
+@pytest.mark.parametrize("table", ["quarantine", "staging"])
+def test_a_replay_stages_and_quarantines_odd_messages_once(spark, warehouse, table):
+    # The damaged messages are made up for this test.
+    twice = [message(1, [sent("K"), sent(None), sent("")])] * 2
+    messages = [*twice, message(2, None), message(3, b"[{"), message(4, [])]
+    batch = MicroBatch(frame(spark, MESSAGES, messages), 0, "stream")
+    write = StagingWriter(warehouse, arrival_offset=0)
+    with crashing(getattr(warehouse, table), "append"):
+        write(batch)
+    write(batch)
+    assert tuples(warehouse.staging.read(), "sodangky") == [("",), ("K",)]
+    assert tuples(warehouse.quarantine.read(), "message_id", "faults.reason") == [
+        *[(1, ["null_key"])] * 2,
+        (2, ["empty"]),
+        (3, ["unreadable"]),
+    ]
+
+
 def test_one_machine_keeps_state_in_no_more_partitions_than_cores(spark, subscription, tmp_path):
     deliver(subscription.topic, message(1, []))
     with overriding(spark, {"spark.sql.shuffle.partitions": "5000"}):
