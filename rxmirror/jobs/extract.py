@@ -117,12 +117,14 @@ def _sift_fetches(
     fetches = lookup(crawl.fetches, with_cursor, ["run_id"], spread_by="fetch_id", how="inner")
     pages = written(sift_pages(fetches, layout, lookback, source_zone)).rows
     outcomes, chosen = complete_runs(runs, pages, crawl.page_size, **_outcome_totals("good_pages"))
+    chosen = checkpointed(chosen)
 
     payloads = pages.where(F.isnotnull("payload")).select(*PAGE, "fetch_id", "job_name", "payload")
-    messages = in_page_order(payloads, chosen).select("payload", headers_from("job_name", *PAGE))
+    in_order = in_page_order(payloads, chosen.rows)
+    messages = in_order.select("payload", headers_from("job_name", *PAGE))
     rejects = pages.select(*PAGE, "fetch_id", F.inline("rejects"))
-    rejects = rejects.join(chosen.select("fetch_id"), "fetch_id", "left_semi").drop("fetch_id")
-    return _Sifted(outcomes, messages, rejects)
+    rejects = rejects.join(chosen.select("fetch_id").join_side, "fetch_id", "left_semi")
+    return _Sifted(outcomes, messages, rejects.drop("fetch_id"))
 
 
 def _sift_archive(

@@ -177,7 +177,7 @@ def complete_runs(
 
     ``fetches`` needs ``item_count`` and its run's ``total_count``. No text of it is read.
     """
-    pages = _fetched_pages(fetches, page_size)
+    pages = checkpointed(_fetched_pages(fetches, page_size)).rows
     outcomes = checkpointed(_run_outcomes(runs, pages, page_size), **totals)
     complete = outcomes.where(F.isnull("failure")).select("run_id").join_side
     chosen = pages.where(F.isnotnull("first_usable")).join(complete, "run_id", "left_semi")

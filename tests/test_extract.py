@@ -13,7 +13,17 @@ from rxmirror.operators.pages import page_status
 from rxmirror.sources.portal import ArchivedCrawl, FetchPolicy, HttpTransport, LivePortal
 from rxmirror.sources.schemas import CURSORS, RUNS, archive_schema
 from rxmirror.sources.topics import FolderTopic
-from tests.helpers import body, counting_reads, crashing, frame, june, portal, sent, tuples
+from tests.helpers import (
+    body,
+    counting_reads,
+    crashing,
+    frame,
+    june,
+    physical_plan,
+    portal,
+    sent,
+    tuples,
+)
 
 
 def published_keys(topic):
@@ -116,6 +126,30 @@ def test_payloads_are_shuffled_once_even_if_nothing_is_broadcast(
     assert len(re.findall(r"\) Exchange\nInput .*payload", plan)) == 1
 
 
+def test_neither_messages_nor_rejects_choose_the_pages_again(spark, warehouse, topic, monkeypatch):
+    outputs = []
+    monkeypatch.setattr(topic, "publish", outputs.append)
+    monkeypatch.setattr(warehouse.rejected_items, "append", lambda rows, _: outputs.append(rows))
+    extract(portal(spark, [(1, "job", 0)], [(1, 0, body(sent("K", june(30))))]), topic, warehouse)
+    assert ["Aggregate" in physical_plan(rows) for rows in outputs] == [False, False]
+
+
+def test_only_the_chosen_fetches_give_messages_and_rejects(spark, warehouse, topic, either_scale):
+    runs = [(1, "job", 0), *[(2, "twice", 0)] * 2, (3, "gap", 1)]
+    fetches = [
+        (1, 0, None),
+        (1, 0, body(sent(None, june(20)), None)),
+        (1, 0, body(sent("again"), sent("again", june(20)))),
+        (1, None, body(sent("no offset"))),
+        (2, 0, body(sent("undated"), sent("", june(20)))),
+        (3, 0, body(sent("incomplete"))),
+        (None, 0, body(sent("no run"))),
+    ]
+    extract(portal(spark, runs, fetches), topic, warehouse)
+    assert published_keys(topic) == [None, "", ""]
+    assert tuples(warehouse.rejected_items.read(), "run_id", "pos") == [(1, 1), (2, 0), (2, 0)]
+
+
 def archive(spark, items):
     """From (record_id, run_id, key, version text)."""
     names = ["record_id", "run_id", "sodangky", "lastmodificationtime"]
